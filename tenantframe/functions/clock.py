@@ -22,6 +22,10 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return F.call_function("div", as_column(time) - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
+def from_micros(micros: ColumnOrName) -> Column:
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
+
+
 def floor_time(time: ColumnOrName, micros: int) -> Column:
     """The start of the window of ``micros`` microseconds that holds ``time``."""
     return as_column(time) - F.expr(_MICROSECOND) * F.pmod(epoch_micros(time), F.lit(micros))

@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from tenantframe.functions.clock import epoch_micros
 from tenantframe.operators.graph import follow_chains
 from tenantframe.operators.joins import lookup, union_all
-from tenantframe.operators.ordered import (
-    descending,
-    last_known,
-    plan_slices,
-    running_max,
-    with_running,
-)
-from tenantframe.operators.replay import replay
+from tenantframe.operators.ordered import descending, last_known, running_max, with_running
+from tenantframe.operators.replay import replay, too_long_to_replay
 from tenantframe.operators.writes import WRITE_ORDER, first_writes
 from tenantframe.sources.workspace import materialize
 
@@ -70,7 +64,7 @@ def judge_stamps(saves: DataFrame, rows: DataFrame) -> DataFrame:
     """
     log = saves.where("row_id IS NOT NULL").select("row_id", *_SAVE_COLUMNS)
     known = lookup(log.distinct(), rows.select("row_id", "updated_at"), "row_id", "inner")
-    slices = plan_slices(log, ["row_id"], WRITE_ORDER)
+    slices = too_long_to_replay(log, ["row_id"], WRITE_ORDER)
     if slices is None:
         return _replay_saves(known)
     busy = materialize(known.where(slices.is_split))

@@ -54,10 +54,8 @@ def foreign_key(name: str, parent: str, columns: Mapping[str, str]) -> Constrain
 
 def check_violations(rows: DataFrame, checks: Sequence[Constraint], name: str = "constraint_name") -> DataFrame:
     """Each row once for every check it breaks, from a single scan."""
-    broken = [_breaks_check(rule) for rule in checks]
-    names = F.array(*(F.when(breaks, rule.name) for breaks, rule in zip(broken, checks, strict=True)))
-    suspect = rows.where(" OR ".join(f"NOT ({rule.condition})" for rule in checks))
-    return suspect.withColumn(name, F.explode(names)).where(F.col(name).isNotNull())
+    names = F.array(*(F.when(_breaks(rule), rule.name) for rule in checks))
+    return rows.where(_breaks(*checks)).withColumn(name, F.explode(names)).where(F.col(name).isNotNull())
 
 
 def key_violations(rows: DataFrame, key: Constraint, *figures: Column) -> DataFrame:
@@ -89,7 +87,9 @@ def count_violations(
     counts = []
     if checks := [rule for rule in constraints if rule.kind == "check"]:
         names = F.lit([rule.name for rule in checks])
-        totals = rows.agg(F.array(*(F.count_if(_breaks_check(rule)) for rule in checks)).alias("totals"))
+        # Filtering first lets Parquet statistics prove a simple check for most files without reading them.
+        suspects = rows.where(_breaks(*checks))
+        totals = suspects.agg(F.array(*(F.count_if(_breaks(rule)) for rule in checks)).alias("totals"))
         counts.append(totals.select(F.explode(F.map_from_arrays(names, "totals"))))
     for rule in constraints:
         if rule.kind == "check":
@@ -155,8 +155,8 @@ def store_keyed(table: Table, rows: DataFrame, *key: str) -> DataFrame:
     return publish(table, draft, primary_key("primary_key", *key))
 
 
-def _breaks_check(rule: Constraint) -> Column:
-    return F.expr(f"NOT ({rule.condition})")
+def _breaks(*checks: Constraint) -> Column:
+    return F.expr(" OR ".join(f"NOT ({rule.condition})" for rule in checks))
 
 
 def _with_constraints(snapshot: Snapshot, constraints: Sequence[Constraint]) -> Snapshot:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tenantframe.session import side_by_side, small_frame
 from tenantframe.sources.files import Location
 from tenantframe.sources.snapshot import Batch
 from tenantframe.sources.table import Outputs, Table
+from tenantframe.sources.workspace import materialize
 
 
 class ErasureIncomplete(RuntimeError):
@@ -26,6 +27,10 @@ class Holding(NamedTuple):
     table: Table
     row_link: str | None = None
 
+    @property
+    def links(self) -> list[str]:
+        return ["tenant_id", self.row_link] if self.row_link else ["tenant_id"]
+
 
 class Copy(NamedTuple):
     """A copy of the shared table. One that is ``beyond_use`` is sealed, and filtered only when restored."""
@@ -41,9 +46,10 @@ class Erasure(NamedTuple):
     rows: DataFrame
 
     @classmethod
-    def requested(cls, tenants: DataFrame, rows: DataFrame) -> "Erasure":
-        leaving = leaving_tenants(tenants).select("tenant_id")
-        return cls(leaving, lookup(rows.select("row_id", "tenant_id"), leaving, "tenant_id", "semi"))
+    def requested(cls, tenants: DataFrame, rows: DataFrame) -> Self:
+        """Both lists are stored: Spark then knows their size, and while they are small shuffles no table."""
+        leaving = materialize(leaving_tenants(tenants).select("tenant_id"))
+        return cls(leaving, materialize(lookup(rows.select("row_id", "tenant_id"), leaving, "tenant_id", "semi")))
 
     def charge(self, held: DataFrame, row_link: str | None = None) -> DataFrame:
         """Add ``charged_to``: the leaving tenant on whose account a row goes, or null if it stays."""
@@ -145,17 +151,16 @@ def _charges(erasure: Erasure, name: str, holding: Holding) -> DataFrame:
     table, current = holding.table, holding.table.snapshot()
     in_use = {segment.path for segment in current.segments}
     stored = {s.path: version.changed(segments=(s,)) for version in table.history() for s in version.segments}
-    columns = ["tenant_id", *filter(None, [holding.row_link])]
-    located = (
-        table.read(part).select(*columns, F.lit(path).alias("location"), F.lit(path in in_use).alias("was_current"))
+    located = union_all(
+        table.read(part).select(*holding.links, F.lit(path).alias("location"), F.lit(path in in_use).alias("was_current"))
         for path, part in {table.path: current.changed(segments=()), **stored}.items()
         if Location(table.spark, path).exists()
     )
     return (
-        erasure.charge(union_all(located), holding.row_link)
+        erasure.charge(located.groupBy(*located.columns).count(), holding.row_link)
         .where("charged_to IS NOT NULL")
         .groupBy(F.lit(name).alias("table_name"), "location", "was_current", F.col("charged_to").alias("tenant_id"))
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
     )
 
 
@@ -165,9 +170,9 @@ def _erase_from(erasure: Erasure, holding: Holding, batch: Batch) -> int:
     if table.has_applied(batch):
         return table.read().count()
     draft = table.draft(erasure.remainder(table.read(), holding.row_link))
-    written = erasure.charge(table.read(draft), holding.row_link)
-    rows_left, missed = written.agg(F.count("*"), F.count("charged_to")).first()
+    written = erasure.charge(table.read(draft).groupBy(*holding.links).count(), holding.row_link)
+    rows_left, missed = written.agg(or_zero(F.sum("count")), F.count("charged_to")).first()
     if missed:
-        raise ErasureIncomplete(f"{missed} erased rows remain in {table.path}")
+        raise ErasureIncomplete(f"Erased rows remain in the draft of {table.path}")
     publish(table, draft, batch=batch)
     return rows_left

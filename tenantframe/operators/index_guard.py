@@ -17,8 +17,8 @@ from tenantframe.operators.catalog import COLUMN_SHAPE, INDEX_NAME, OBJECT_NAME
 from tenantframe.operators.conformance import DesiredState
 from tenantframe.operators.graph import nearest_marked
 from tenantframe.operators.joins import lookup, union_all
-from tenantframe.operators.ordered import descending, first_per_key, last_known, plan_slices, with_running
-from tenantframe.operators.replay import replay
+from tenantframe.operators.ordered import descending, first_per_key, last_known, with_running
+from tenantframe.operators.replay import replay, too_long_to_replay
 from tenantframe.sources.workspace import materialize
 
 CHANGE_ORDER = ("issued_at", "change_id")
@@ -71,24 +71,16 @@ def run_guarded(desired: DesiredState, actual: DataFrame, changes: DataFrame) ->
     guess of the state it starts in. Slices whose guess the earlier ones disprove run again, until none is
     left. The first wrong slice is always put right, so the result is exactly that of running in order.
     """
-    slices = plan_slices(changes, ["shard_id"], CHANGE_ORDER)
     statements = desired.with_new_fits(changes).select(
-        *_SHARD_INDEX,
-        *CHANGE_ORDER,
-        "change_kind",
-        "new_name",
-        "guard_on",
-        F.col("new_fits").alias("fits"),
-        (slices.number if slices else F.lit(0)).alias("slice"),
+        *_SHARD_INDEX, *CHANGE_ORDER, "change_kind", "new_name", "guard_on", F.col("new_fits").alias("fits")
     )
     held = desired.fits(actual)
-    if slices is None:
-        steps = _run_slices(desired, held.withColumn("slice", F.lit(0)), statements)
-    else:
-        whole = held.where(~slices.is_split).withColumn("slice", F.lit(0))
-        steps = _run_slices(desired, whole, statements.where(~slices.is_split)).union(
-            _settle_slices(desired, held, materialize(statements.where(slices.is_split)))
-        )
+    slices = too_long_to_replay(changes, ["shard_id"], CHANGE_ORDER)
+    is_whole = ~slices.is_split if slices else F.lit(True)
+    steps = _run_slices(desired, *(rows.where(is_whole).withColumn("slice", F.lit(0)) for rows in (held, statements)))
+    if slices:
+        sliced = materialize(slices.number(statements.where(slices.is_split), "slice"))
+        steps = steps.union(_settle_slices(desired, held.where(slices.is_split), sliced))
     return steps.where("change_id IS NOT NULL").select("change_id", "shard_id", "violations", "outcome", "entries")
 
 

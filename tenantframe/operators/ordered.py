@@ -1,38 +1,18 @@
 """Numbering, running totals and as-of matching that never put a large group in one task.
 
-A plain window sorts each group in a single task. Here a bounded sample finds the oversized groups and
-cuts them into consecutive slices. Every slice runs the window by itself, and a one-row summary of each
-slice carries the result forward to the later ones. The sample decides only the balance, never a value.
+A plain window sorts each group in a single task. Here oversized groups are first cut into slices. Every slice
+runs the window by itself, and a one-row summary of each carries the result forward to the later ones.
 """
 
-import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tenantframe.functions import ColumnOrName, as_column
 from tenantframe.operators.joins import lookup, union_all
-from tenantframe.session import shuffle_partitions
-
-GROUP_ROWS_SETTING = "spark.tenantframe.groupRows"
-DEFAULT_GROUP_ROWS = 50_000
-MAX_SLICES = 16_384
-
-_SLICES_PER_PARTITION = 8
-_SAMPLES_PER_SLICE = 20
-_SLICES_IN_HOT_GROUP = 4
-_EXACT_TIMES = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-
-
-def group_rows(spark: SparkSession) -> int:
-    """The size up to which a group is always left to one task, because splitting would cost more."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+from tenantframe.operators.slicing import slice_hot_groups, slice_whole, sort_key
 
 
 def descending(number: ColumnOrName) -> Column:
@@ -81,50 +61,6 @@ def last_known(value: ColumnOrName, include_current: bool = True) -> Running:
     )
 
 
-@dataclass(frozen=True)
-class Slices:
-    """Two functions of a row: whether its group is split, and its slice, which rises with the order."""
-
-    is_split: Column
-    number: Column
-
-
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Slices | None:
-    """Choose cut points in the groups that would overload a task; ``None`` if there are no such groups.
-
-    Without ``keys`` the whole frame is one group and is always cut. Unsplit groups lie in slice 0.
-    """
-    total, least_rows = rows.count(), group_rows(rows.sparkSession)
-    if keys and total <= least_rows:
-        return None
-    slice_count = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    sample_size = slice_count * _SAMPLES_PER_SLICE
-    fraction = min(1.0, sample_size / max(total, 1))
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    position = _sort_key([group, *order])
-    positions = rows.select(position.alias("position"))
-    sample = (
-        positions.sample(fraction, seed=0)
-        .orderBy("position")
-        .limit(2 * sample_size)
-        .select("position.part_0", F.to_json("position", _EXACT_TIMES))
-        .collect()
-    )
-    hot_samples = max(_SLICES_IN_HOT_GROUP * _SAMPLES_PER_SLICE, least_rows * fraction) if keys else 0
-    split_groups, cuts = [], []
-    for group_hash, members in itertools.groupby(sample, key=lambda row: row[0]):
-        points = [point for _, point in members]
-        if len(points) > hot_samples:
-            split_groups.append(group_hash)
-            cuts += points[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-    if keys and not split_groups:
-        return None
-    cut_type = ArrayType(positions.schema["position"].dataType)
-    cut_points = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _EXACT_TIMES)
-    is_split = group.isin(split_groups) if keys else F.lit(True)
-    return Slices(is_split, F.when(is_split, _cuts_up_to(position, cut_points, len(cuts)) + 1).otherwise(0))
-
-
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -134,18 +70,21 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates within each group of ``keys``, by an ascending ``order`` that has no ties.
 
-    ``rows`` may be evaluated more than once and must give the same rows each time. If that is costly,
-    pass as ``like`` a cheaper frame with about the same keys and order, such as the raw scan.
+    Without ``keys`` all rows form one group, and the result's partitions follow each other in that order.
+    ``rows`` may be evaluated more than once and must give the same rows each time. If that is costly, pass as
+    ``like`` a cheaper frame with about the same keys and order, such as the raw scan.
     """
-    slices = plan_slices(rows if like is None else like, keys, order)
+    sampled = rows if like is None else like
+    slices = slice_hot_groups(sampled, keys, order) if keys else slice_whole(sampled, order)
     if slices is None:
         whole_group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: running.over(whole_group) for name, running in columns.items()})
 
-    sliced = rows.withColumn("_slice", slices.number)
+    sliced = slices.number(rows, "_slice")
+    spread = sliced if keys else sliced.repartitionById(slices.count, "_slice")
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    local = sliced.withColumns({name: running.over(one_slice) for name, running in columns.items()})
-    # At most one row per sampled cut point and split group, so a few times MAX_SLICES at any data size.
+    local = spread.withColumns({name: running.over(one_slice) for name, running in columns.items()})
+    # One row for each cut point and split group, so a few times slicing.MAX_SLICES at any data size.
     carried = F.broadcast(_carried_forward(sliced.where(slices.is_split), keys, order, columns))
     whole = {name: running.combine(F.col(f"_before_{name}"), F.col(name)) for name, running in columns.items()}
     joined = lookup(local, carried, [*keys, "_slice"], null_matches=True)
@@ -216,36 +155,20 @@ def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], pick: Callable[..., Column]
 ) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(pick(values, _sort_key(order)).alias("_row")).select(*keys, "_row.*")
-
-
-def _sort_key(parts: Sequence[ColumnOrName]) -> Column:
-    return F.struct(*(as_column(part).alias(f"part_{i}") for i, part in enumerate(parts)))
-
-
-def _cuts_up_to(position: Column, cut_points: Column, cut_count: int) -> Column:
-    """How many sorted cut points are at or before ``position``, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(max(cut_count.bit_length(), 1)))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(
-            F.get(cut_points, passed + stride - 1) <= position, passed + stride
-        ).otherwise(passed),
-    )
+    return rows.groupBy(*keys).agg(pick(values, sort_key(order)).alias("_row")).select(*keys, "_row.*")
 
 
 def _carried_forward(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: Mapping[str, Running]
 ) -> DataFrame:
     """For each slice, the aggregates of all earlier slices of its group."""
-    position = _sort_key(order)
+    position = sort_key(order)
     summaries = sliced.groupBy(*keys, "_slice").agg(
         *(running.summarize(running.value, position).alias(name) for name, running in columns.items())
     )
-    # Split slices all have sign 1. Naming it spares a keyless window over these few rows Spark's warning
-    # about moving a whole table to one partition.
-    earlier = Window.partitionBy(*keys, F.signum("_slice")).orderBy("_slice")
+    # No slice is negative. Saying so spares a keyless window over these few rows Spark's warning about moving a
+    # whole table to one partition.
+    earlier = Window.partitionBy(*keys, F.col("_slice") < 0).orderBy("_slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         running.aggregate(F.col(name)).over(earlier).alias(f"_before_{name}")

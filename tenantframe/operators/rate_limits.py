@@ -2,18 +2,30 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantframe.functions import is_true
 from tenantframe.functions.clock import MINUTE_MICROS, epoch_micros, floor_time
-from tenantframe.operators.joins import lookup
-from tenantframe.operators.ordered import last_known, number_rows, running_count, with_running
+from tenantframe.functions.numbers import or_zero
+from tenantframe.operators.graph import follow_chains
+from tenantframe.operators.joins import lookup, union_all
+from tenantframe.operators.ordered import (
+    as_of,
+    descending,
+    first_per_key,
+    last_known,
+    number_rows,
+    running_count,
+    with_running,
+)
 from tenantframe.operators.replay import replay
+from tenantframe.sources.workspace import materialize
 
 REQUEST_ORDER = ("requested_at", "request_id")
 
-_SLOT = ["tenant_id", "slot"]
+_BURST = ["tenant_id", "burst"]
+_SLOT = [*_BURST, "slot"]
 
 
 def fixed_window(requests: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -34,48 +46,78 @@ def fixed_window(requests: DataFrame, tenants: DataFrame) -> DataFrame:
 def token_bucket(requests: DataFrame, tenants: DataFrame) -> DataFrame:
     """Mark as ``limited`` the requests that find no whole token in their tenant's bucket.
 
-    A bucket holds ``minute_quota`` tokens, starts full and refills steadily within a minute. It is exact,
-    yet a tenant's requests never pass through one task. Time is cut into slots no longer than it takes to
-    earn one token, and a slot's effect on the bucket depends only on how many requests it has and when the
-    first and last come. Only those summaries are replayed: about ``minute_quota`` a minute at most,
-    however heavy the traffic. Each request is then judged by its place within its slot.
+    A bucket holds ``minute_quota`` tokens, starts full and refills steadily within a minute. Every verdict
+    depends on the earlier ones, yet the result is exact without a tenant's requests passing through one task:
+
+    1. Counts per minute single out the bursts in which tokens can run short. Bursts are independent.
+    2. A burst is cut into slots no longer than it takes to earn one token. A slot's effect depends only on how
+       many requests it has and when the first and last come, so just those summaries are replayed: about
+       ``minute_quota`` of them a minute at most, however heavy the traffic.
+    3. Each request is judged by its place within its slot.
+    """
+    quotas = tenants.select("tenant_id", F.col("minute_quota").alias("quota"))
+    log = (
+        requests.where("tenant_id IS NOT NULL")
+        .select("request_id", "tenant_id", epoch_micros("requested_at").alias("at"))
+        .distinct()
+        .withColumn("minute", F.expr(f"(at - pmod(at, {MINUTE_MICROS})) div {MINUTE_MICROS}"))
+    )
+    log = materialize(lookup(log, _bursts(log, quotas), ["tenant_id", "minute"]).drop("minute"))
+    verdicts = [
+        log.where("quota IS NULL OR quota <= 0").withColumn("limited", F.col("quota").isNotNull()),
+        _judge_by_slots(log.where("quota > 1")),
+    ]
+    if not log.where("quota = 1").isEmpty():
+        verdicts.append(_judge_single_token(log.where("quota = 1")))
+    return union_all(part.select("request_id", "tenant_id", "limited") for part in verdicts)
+
+
+def _bursts(log: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The minutes in which a request may be refused or that lead up to one, with ``quota`` and ``burst``.
+
+    A bucket refills within a minute, so it never lacks more tokens than the previous minute had requests. If
+    two minutes together stay within the quota, the second refuses nothing and ends as if it had begun full.
+    A burst can therefore start from a full bucket at such a minute, as it can after an idle one.
     """
-    # With a quota of one, the bucket can fill up in the middle of a longer slot, so its slots are instants.
-    width = f"if(minute_quota > 1, greatest({MINUTE_MICROS} div minute_quota, 1), 1)"
-    timed = requests.where("tenant_id IS NOT NULL").select(
-        "request_id", "tenant_id", epoch_micros("requested_at").alias("at")
+    minutes = log.groupBy("tenant_id", "minute").agg(F.count("*").alias("requests"))
+    # A tenant has at most one row for each minute of the calendar here.
+    timeline = Window.partitionBy("tenant_id").orderBy("minute")
+    neighbours = {
+        name: or_zero(F.sum("requests").over(timeline.rangeBetween(offset, offset)))
+        for name, offset in {"before": -1, "after": 1}.items()
+    }
+    fresh_start = F.expr("if(before = 0 OR before + requests <= quota, minute, NULL)")
+    return (
+        lookup(minutes, quotas.dropna(), "tenant_id", "inner")
+        .withColumns(neighbours)
+        .where("requests + greatest(before, after) > quota")
+        .select("tenant_id", "minute", "quota", F.max(fresh_start).over(timeline).alias("burst"))
     )
-    log = lookup(timed, tenants.select("tenant_id", "minute_quota"), "tenant_id")
-    log = log.withColumn("slot", F.expr(f"at - pmod(at, {width})"))
-    once = log.distinct()
-
-    summaries = (
-        once.where("minute_quota > 0")
-        .groupBy(*_SLOT, "minute_quota")
-        .agg(F.count("*").alias("requests"), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+
+
+def _judge_by_slots(log: DataFrame) -> DataFrame:
+    slotted = log.withColumn("slot", F.expr(f"at - pmod(at, greatest({MINUTE_MICROS} div greatest(quota, 1), 1))"))
+    summaries = slotted.groupBy(*_SLOT, "quota").agg(
+        F.count("*").alias("requests"), F.min("at").alias("first_at"), F.max("at").alias("last_at")
     )
     shortages = replay(
         summaries,
-        ["tenant_id"],
+        _BURST,
         ["slot"],
-        ["slot", "minute_quota", "requests", "first_at", "last_at"],
+        ["slot", "quota", "requests", "first_at", "last_at"],
         _drain_bucket,
-        "tenant_id bigint, slot bigint, tokens bigint, next_token_at bigint",
+        "tenant_id bigint, burst bigint, slot bigint, tokens bigint, next_token_at bigint",
     )
     places = {"place": running_count(), "previous_at": last_known("at", include_current=False)}
-    placed = with_running(once, _SLOT, ["at", "request_id"], places, like=log)
+    placed = lookup(with_running(slotted, _SLOT, ["at", "request_id"], places), shortages, _SLOT)
     takes_next_token = "at >= next_token_at AND (place = tokens + 1 OR previous_at < next_token_at)"
-    return lookup(placed, shortages, _SLOT).selectExpr(
-        "request_id",
-        "tenant_id",
-        f"(minute_quota <= 0 OR (place > tokens AND NOT ({takes_next_token}))) IS TRUE AS limited",
-    )
+    return placed.withColumn("limited", F.expr(f"(place > tokens AND NOT ({takes_next_token})) IS TRUE"))
 
 
-def _drain_bucket(tenant: tuple, slots: Iterator[tuple]) -> Iterator[tuple]:
+def _drain_bucket(burst: tuple, slots: Iterator[tuple]) -> Iterator[tuple]:
     """For each slot with more requests than tokens, yield the tokens it finds and when the next one comes.
 
-    A token is worth a minute's microseconds and ``quota`` units flow in per microsecond: all is integer.
+    A token is worth a minute's microseconds and ``quota`` units flow in per microsecond, so all is integer.
     """
     token, level, clock = MINUTE_MICROS, 0, None
     for slot, quota, requests, first_at, last_at in slots:
@@ -83,7 +125,21 @@ def _drain_bucket(tenant: tuple, slots: Iterator[tuple]) -> Iterator[tuple]:
         level = full if clock is None else min(full, level + quota * (first_at - clock))
         tokens, begun = divmod(level, token)
         if tokens < requests:
-            yield *tenant, slot, tokens, first_at + (token - begun + quota - 1) // quota
+            yield *burst, slot, tokens, first_at + (token - begun + quota - 1) // quota
         level += quota * (last_at - first_at)
         level -= token * min(requests, level // token)
         clock = last_at
+
+
+def _judge_single_token(log: DataFrame) -> DataFrame:
+    """A bucket of one token can overflow in mid-slot, but it obeys a simpler rule.
+
+    After an accepted request, the next accepted one is the first that comes at least a minute later.
+    """
+    nodes = log.selectExpr(*_BURST, "at", "request_id AS node")
+    backwards = [descending("at"), descending("node")]
+    refilled = nodes.withColumn("at", F.col("at") + MINUTE_MICROS)
+    links = as_of(refilled, nodes.withColumn("next", F.col("node")), _BURST, backwards, backwards, "next")
+    accepted = follow_chains(first_per_key(nodes, _BURST, ["at", "node"]), links)
+    judged = log.join(accepted, F.col("request_id") == F.col("node"), "left")
+    return judged.withColumn("limited", F.col("node").isNull())

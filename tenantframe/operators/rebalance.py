@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tenantframe.functions.numbers import or_zero
 from tenantframe.operators.joins import lookup, union_all
-from tenantframe.operators.ordered import descending, group_rows, running_sum, with_running
+from tenantframe.operators.ordered import descending, running_sum, with_running
 from tenantframe.operators.replay import replay
+from tenantframe.operators.slicing import group_rows
 from tenantframe.operators.tenants import rows_per_tenant, with_figures
 from tenantframe.sources.workspace import materialize
 

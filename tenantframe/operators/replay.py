@@ -10,11 +10,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tenantframe.functions import ColumnOrName
+from tenantframe.operators.slicing import Slices, group_rows, slice_hot_groups
 from tenantframe.session import map_batches
 
 type Machine = Callable[[tuple, Iterator[tuple]], Iterable[tuple]]
 
 _OUTPUT_BATCH_ROWS = 10_000
+# Spreading a replay over tasks takes several passes, so it pays only for much larger groups than a window's.
+_GROUP_SIZE_FACTOR = 10
+
+
+def too_long_to_replay(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Slices | None:
+    """Slices of the groups that one task should not replay alone, if there are any."""
+    return slice_hot_groups(rows, keys, order, _GROUP_SIZE_FACTOR * group_rows(rows.sparkSession))
 
 
 def replay(

@@ -17,12 +17,10 @@ from tenantframe.sources.snapshot import Batch, Field, Snapshot, fields_of
 from tenantframe.sources.table import Table
 from tenantframe.sources.workspace import materialize
 
-VERSION = "row_version"
 VERSION_BYTES = "version_bytes"
 ACTION = "last_action"
 IS_DELETE = "is_delete"
 
-_BYTES_OF_VERSION = f"unhex(lpad(hex({VERSION}), 16, '0'))"
 _LANES_PER_PARTITION = 8
 
 
@@ -33,7 +31,7 @@ def update_where(rows: DataFrame, where: Column, assignments: Mapping[str, Colum
     )
 
 
-def stamp_versions(rows: DataFrame, key: str, above: int) -> DataFrame:
+def stamp_versions(rows: DataFrame, key: str, above: int, name: str = "row_version") -> DataFrame:
     """Give every row a distinct version greater than ``above``, the same one on every attempt.
 
     Rows are hashed into lanes that count in interleaved steps, so no task needs to hear from another
@@ -43,7 +41,7 @@ def stamp_versions(rows: DataFrame, key: str, above: int) -> DataFrame:
     step = F.row_number().over(Window.partitionBy("_lane").orderBy(key)).cast("bigint") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(key), F.lit(lanes)))
-        .withColumn(VERSION, step * lanes + F.col("_lane") + (above + 1))
+        .withColumn(name, step * lanes + F.col("_lane") + (above + 1))
         .drop("_lane")
     )
 
@@ -53,21 +51,35 @@ def assign_identity(rows: DataFrame, name: str, order: Sequence[str], after: int
     return number_rows(rows, order, name).withColumn(name, F.col(name) * step + after)
 
 
+def add_row_version(table: Table, name: str, key: str) -> None:
+    """Give a table a version column without rewriting it, for a ``VersionedTable`` to advance.
+
+    Nothing is known about the order of earlier changes, so first versions only have to be distinct. Stored
+    rows show their integer ``key`` as such, which is why it must be a trusted primary key.
+    """
+    current = table.snapshot()
+    if not any(rule.trusted and (rule.kind, rule.columns) == ("primary_key", [key]) for rule in current.constraints):
+        raise ValueError(f"{key} is not a trusted primary key")
+    table.commit(current.with_fields(Field(name, "bigint", initial=f"`{key}`")))
+
+
 class VersionedTable:
-    """Writes to a table with an integer ``key`` and a ``row_version``, each write being one commit.
+    """Writes to a table with an integer ``key`` and ``version``, each write being one commit.
 
     The highest id and version ever used are kept with the table rather than read off its rows, so that
     deleting rows never makes a number come twice. ``version_bytes`` is stored in step with the version,
     and ``last_action`` tells whether a row was 'kept' as first found, 'inserted', 'updated' or 'created'.
     """
 
-    def __init__(self, table: Table, key: str = "row_id"):
+    def __init__(self, table: Table, key: str = "row_id", version: str = "row_version"):
         self.table = table
         self.key = key
+        self.version = version
         current = table.snapshot()
         if "highest_version" not in current.properties:
+            as_bytes = f"unhex(lpad(hex(`{version}`), 16, '0'))"
             generated = current.with_fields(
-                Field(VERSION_BYTES, "binary", initial=_BYTES_OF_VERSION, computed=_BYTES_OF_VERSION),
+                Field(VERSION_BYTES, "binary", initial=as_bytes, computed=as_bytes),
                 Field(ACTION, "string", default="'inserted'", initial="'kept'"),
             )
             table.commit(self._with_marks(generated, table.read(current)))
@@ -93,7 +105,7 @@ class VersionedTable:
         if not self.table.has_applied(batch):
             rows = self.read()
             updated = rows.where(where).withColumns({**assignments, ACTION: F.lit("updated")})
-            stamped = stamp_versions(updated, self.key, self.highest_version)
+            stamped = stamp_versions(updated, self.key, self.highest_version, self.version)
             self._publish(rows.where(~is_true(where)).unionByName(stamped), batch)
 
     def merge(
@@ -120,14 +132,14 @@ class VersionedTable:
             inserts = materialize(inserts)
             parts.append(self._with_defaults(self._numbered(inserts, insert_order)))
             above += inserts.count()
-        parts.append(self._merged(stamp_versions(changes, self.key, above), create_missing))
+        parts.append(self._merged(stamp_versions(changes, self.key, above, self.version), create_missing))
         self._publish(union_all(parts), batch)
 
     def _numbered(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         highest_id, columns = self.highest_id, self.table.snapshot().names
         return (
             assign_identity(rows, self.key, order, highest_id)
-            .withColumn(VERSION, F.col(self.key) - highest_id + self.highest_version)
+            .withColumn(self.version, F.col(self.key) - highest_id + self.highest_version)
             .drop(*(name for name in order if name not in columns))
         )
 
@@ -142,7 +154,7 @@ class VersionedTable:
         values = [name for name in changes.columns if name not in (self.key, IS_DELETE)]
         packed = changes.select(self.key, F.struct(IS_DELETE, *values).alias("_change"))
         change = F.col("_change")
-        action = F.when(change.isNull(), F.col(ACTION)).when(F.col(VERSION).isNull(), "created")
+        action = F.when(change.isNull(), F.col(ACTION)).when(F.col(self.version).isNull(), "created")
         assignments = {name: F.coalesce(change[name], F.col(name)) for name in values}
         return (
             rows.join(packed, self.key, "full" if create_missing else "left")
@@ -158,7 +170,7 @@ class VersionedTable:
         publish(self.table, self._with_marks(draft, self.table.read(written)), batch=batch)
 
     def _with_marks(self, draft: Snapshot, written: DataFrame) -> Snapshot:
-        found = written.agg(F.max(self.key).alias("highest_id"), F.max(VERSION).alias("highest_version"))
+        found = written.agg(F.max(self.key).alias("highest_id"), F.max(self.version).alias("highest_version"))
         marks = {
             name: max((mark for mark in (value, draft.properties.get(name)) if mark is not None), default=0)
             for name, value in found.first().asDict().items()

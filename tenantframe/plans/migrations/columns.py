@@ -5,12 +5,11 @@ from tenantframe.operators.evolution import ColumnSwap
 from tenantframe.sources.snapshot import Field
 from tenantframe.sources.table import Table
 
-FILLER = Field("filler", "string", default=f"rpad(repeat({keyed_id_sql('filler', 'row_id')}, 20), 2000, ' ')")
+# A 36-character identifier, 20 times over, padded to 2000 characters.
+FILLER = Field("filler", "string", default=f"repeat({keyed_id_sql('filler', 'row_id')}, 20) || space(2000 - 20 * 36)")
 ROW_TOKEN = Field("row_token", "string", default=keyed_id_sql("row_token", "row_id"))
 CONTENT_LENGTH = Field("content_length", "int", default="length(content_text)")
 CONTENT_BYTES = Field("content_bytes", "bigint", default="octet_length(content_text)")
-# A first version only has to be distinct. Each task numbers its own share of the files, with no shuffle.
-DATA_VERSION = Field("data_version", "bigint", default="monotonically_increasing_id() + 1")
 
 _IS_AMOUNT = r"amount_text RLIKE r'\A *-?[0-9]{1,15}(\.[0-9]{1,2})? *\z'"
 _IS_CODE = r"ref_code RLIKE r'\A[A-Za-z]+-[0-9]{5}\z'"

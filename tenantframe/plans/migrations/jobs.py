@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tenantframe.operators import constraints, evolution
 from tenantframe.operators.evolution import Backfill
+from tenantframe.operators.versioning import add_row_version
 from tenantframe.plans.migrations import columns
 from tenantframe.sources.fleet import Fleet
-from tenantframe.sources.layout import Bucketed, Clustered, Layout
+from tenantframe.sources.layout import Bucketed, Clustered
 from tenantframe.sources.table import Outputs
 
 
 def online_schema_change(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take the table through a full migration, rewriting it only for the two columns that need it."""
+    """Take the table through a full migration, rewriting it just once, for the column with a computed default."""
     table = Fleet(spark, data_dir).checkout("tenant_rows", Outputs(spark, out_dir))
     constraints.drop_constraints(table, "pk_row_id", "always_true")
     evolution.drop_columns(table, "filler", "c1", "c2", "c3", "data_version")
@@ -27,7 +28,7 @@ def online_schema_change(spark: SparkSession, data_dir: str, out_dir: str | None
     evolution.drop_default(table, "c3")
     evolution.widen_column(table, "c3", "bigint")
 
-    evolution.rewrite_with_column(table, columns.DATA_VERSION, layout=Layout("row_id"))
+    add_row_version(table, "data_version", key="row_id")
     constraints.add_constraints(table, constraints.check("always_true", "1 = 1"))
     constraints.validate(table, names=["always_true"])
     return table.read().selectExpr(

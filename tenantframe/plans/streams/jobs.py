@@ -1,7 +1,7 @@
 """Jobs that follow an export's files as a stream until they have caught up.
 
-Run one again with the same ``out_dir`` to take in the files that arrived since, or to go on after a stop.
-For a query that keeps running, call the ``tenantframe.streaming`` function with an interval.
+Run one again with the same ``out_dir`` to take in the files that arrived since, or to go on after a stop. For a
+query that keeps running, call the ``follow`` method that the job uses with an interval in its settings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,39 +11,33 @@ from tenantframe.session import side_by_side
 from tenantframe.sources.fleet import Fleet
 from tenantframe.sources.layout import Bucketed
 from tenantframe.sources.table import Outputs
-from tenantframe.streaming.access import ingest_guarded, track_grants
-from tenantframe.streaming.changes import LiveBackfill, track_rows
+from tenantframe.streaming.access import GuardedIngest, LiveGrants
+from tenantframe.streaming.changes import LiveBackfill, RowStates
 from tenantframe.streaming.runner import StreamSettings
-from tenantframe.streaming.traffic import NeighbourWatch, track_quota_usage
-from tenantframe.streaming.upserts import UpsertTable
+from tenantframe.streaming.traffic import NeighbourWatch, QuotaUsage, settled_overages
 
 
 def stream_session_grants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Update a session's grant on every arriving login, so a reused session never keeps old privileges."""
+    """Update a session's grant on every arriving login, so that a reused session never keeps old privileges."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    sessions = UpsertTable(outputs.table("live_sessions"), ["session_id"])
-    track_grants(fleet.stream("logins"), sessions, _settings(outputs, "grants")).awaitTermination()
-    return sessions.read()
+    grants = LiveGrants(outputs.table("live_sessions"))
+    grants.follow(fleet.stream("logins"), _settings(outputs, "grants")).awaitTermination()
+    return grants.read()
 
 
-def stream_guarded_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: str | None = None
-) -> DataFrame:
+def stream_guarded_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check arriving inserts against the security policy, storing accepted rows and quarantining the rest."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    accepted, refused = outputs.table("ingested_rows"), outputs.table("ingest_quarantine")
-    settings = _settings(outputs, "ingest", horizon)
-    ingest_guarded(fleet.stream("row_writes"), fleet["session_details"], accepted, refused, settings).awaitTermination()
-    return accepted.read().union(refused.read()).select("write_id", "tenant_id", "content_text", "outcome")
+    ingest = GuardedIngest(outputs.table("ingested_rows"), outputs.table("refused_rows"), fleet["session_details"])
+    ingest.follow(fleet.stream("row_writes"), _settings(outputs, "ingest")).awaitTermination()
+    return ingest.read().select("write_id", "tenant_id", "content_text", "outcome")
 
 
-def stream_merge_writes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: str | None = None
-) -> DataFrame:
+def stream_merge_writes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every written row's latest state from writes that come late, twice or out of order."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    states = UpsertTable(outputs.table("row_states"), ["row_id"])
-    track_rows(fleet.stream("row_writes"), states, _settings(outputs, "rows", horizon)).awaitTermination()
+    states = RowStates(outputs.table("row_states"))
+    states.follow(fleet.stream("row_writes"), _settings(outputs, "row_states")).awaitTermination()
     return states.read()
 
 
@@ -60,26 +54,31 @@ def stream_migration_catch_up(
     return migration.finish().select("row_id", "content_text", "content_bytes", "last_write_id")
 
 
-def stream_quota_usage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: str | None = None
-) -> DataFrame:
+def stream_quota_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each tenant's requests and excess per minute up to date as requests arrive."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    usage = UpsertTable(outputs.table("quota_usage"), ["tenant_id", "window_start"])
-    settings = _settings(outputs, "quota", horizon)
-    track_quota_usage(fleet.stream("api_requests"), fleet["tenants"], usage, settings).awaitTermination()
+    usage = QuotaUsage(outputs.table("quota_usage"), fleet["tenants"])
+    usage.follow(fleet.stream("api_requests"), _settings(outputs, "quota")).awaitTermination()
     return usage.read()
 
 
-def stream_noisy_neighbours(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: str | None = None
+def stream_settled_overages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "2 days"
 ) -> DataFrame:
+    """Append each minute that a tenant spent over quota once it is final, as an immutable record for billing."""
+    fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
+    overages, path = settled_overages(fleet.stream("api_requests"), fleet["tenants"], lateness), outputs.path("overages")
+    _settings(outputs, "overages").writer(overages).start(path, format="parquet").awaitTermination()
+    return spark.read.schema(overages.schema).parquet(path)
+
+
+def stream_noisy_neighbours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise hourly noisy-neighbour alerts from the request stream, setting very late requests aside."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
     watch = NeighbourWatch(*map(outputs.table, ("hourly_requests", "neighbour_alerts", "late_requests")))
-    watch.follow(fleet.stream("api_requests"), _settings(outputs, "neighbours", horizon)).awaitTermination()
-    return watch.alerts().select("shard_id", "window_start", "tenant_id", "requests", "shard_requests")
+    watch.follow(fleet.stream("api_requests"), _settings(outputs, "neighbours")).awaitTermination()
+    return watch.read()
 
 
-def _settings(outputs: Outputs, name: str, horizon: str | None = None) -> StreamSettings:
-    return StreamSettings(outputs.path(f"progress/{name}"), horizon=horizon)
+def _settings(outputs: Outputs, name: str) -> StreamSettings:
+    return StreamSettings(outputs.path(f"progress/{name}"))

@@ -1,5 +1,6 @@
 """Structured Streaming forms of the operators that act on arriving rows.
 
-Each function starts a query that keeps stored tables current. Tables record the micro-batch that changed
-them, so a batch that Spark delivers again after a restart is not applied twice.
+Most of them must be exact however late or often a row comes, which no watermark allows. Their state is
+therefore kept in stored tables, where it can grow, be queried, and be processed by any number of executors.
+Each table records the micro-batch that changed it, so a batch delivered again after a restart is harmless.
 """

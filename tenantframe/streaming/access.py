@@ -4,28 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenantframe.operators.sessions import LOGIN_ORDER, reads_everything
+from tenantframe.operators.sessions import GRANT_COLUMNS, LOGIN_ORDER, reads_everything
 from tenantframe.operators.writes import judge_inserts
 from tenantframe.sources.snapshot import Batch
 from tenantframe.sources.table import Table, write_with_quarantine
-from tenantframe.streaming.runner import StreamSettings, first_arrivals, start
+from tenantframe.streaming.runner import StreamSettings, follow, follow_first_arrivals
 from tenantframe.streaming.upserts import UpsertTable
 
 
-def track_grants(logins: DataFrame, sessions: UpsertTable, settings: StreamSettings) -> StreamingQuery:
-    """Keep each session's grant that of its latest login, in whatever order logins arrive."""
-    grant = F.struct(*LOGIN_ORDER, "tenant_id", reads_everything().alias("read_all"))
-    latest = logins.groupBy("session_id").agg(F.max(grant).alias("grant"), F.count("*").alias("login_count"))
-    return start(latest.select("session_id", "grant.*", "login_count").drop("login_at"), sessions.upsert, settings)
+class LiveGrants:
+    """A session table in which every grant is that of the session's latest login, in whatever order they come."""
 
+    def __init__(self, table: Table):
+        self._sessions = UpsertTable(table, ["session_id"], {"latest": F.max, "login_count": F.sum})
 
-def ingest_guarded(
-    writes: DataFrame, sessions: DataFrame, accepted: Table, quarantine: Table, settings: StreamSettings
-) -> StreamingQuery:
-    """Append each arriving insert once: to ``accepted`` if its writer's grant covers it, else aside."""
+    def follow(self, logins: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        grant = F.struct(*LOGIN_ORDER, "tenant_id", reads_everything().alias("read_all"))
+        grants = logins.select("session_id", grant.alias("latest"), F.lit(1).alias("login_count"))
+        return follow(grants, self._sessions.upsert, settings)
 
-    def store(inserts: DataFrame, batch: Batch) -> None:
-        refused = F.col("outcome") != "accepted"
-        write_with_quarantine(judge_inserts(inserts, sessions), refused, accepted, quarantine, append=True, batch=batch)
+    def read(self) -> DataFrame:
+        return self._sessions.read().select("session_id", *(f"latest.{name}" for name in GRANT_COLUMNS), "login_count")
 
-    return start(first_arrivals(writes.where("write_kind = 'insert'"), "write_id", settings), store, settings)
+
+class GuardedIngest:
+    """Appends each arriving insert once: to ``accepted`` if its writer's grant covers it, else to ``quarantine``."""
+
+    def __init__(self, accepted: Table, quarantine: Table, sessions: DataFrame):
+        self._accepted = accepted
+        self._quarantine = quarantine
+        self._sessions = sessions
+
+    def follow(self, writes: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        return follow_first_arrivals(writes.where("write_kind = 'insert'"), "write_id", self._store, settings)
+
+    def read(self) -> DataFrame:
+        """The rows of both tables, with their ``outcome``."""
+        return self._accepted.read().unionByName(self._quarantine.read())
+
+    def _store(self, inserts: DataFrame, batch: Batch) -> None:
+        judged, refused = judge_inserts(inserts, self._sessions), F.col("outcome") != "accepted"
+        write_with_quarantine(judged, refused, self._accepted, self._quarantine, append=True, batch=batch)

@@ -9,27 +9,34 @@ from tenantframe.operators.evolution import Backfill
 from tenantframe.operators.writes import WRITE_ORDER, last_writes
 from tenantframe.sources.snapshot import Batch, Field
 from tenantframe.sources.table import Table
-from tenantframe.streaming.runner import StreamSettings, first_arrivals, start
+from tenantframe.streaming.runner import StreamSettings, follow, follow_first_arrivals
 from tenantframe.streaming.upserts import UpsertTable
 
 
-def track_rows(writes: DataFrame, states: UpsertTable, settings: StreamSettings) -> StreamingQuery:
-    """Keep each written row's last write. Deleted rows stay as marks, so a late update cannot revive one."""
-    targeted = writes.where("row_id IS NOT NULL AND write_kind IN ('update', 'delete')").selectExpr(
-        "row_id",
-        *WRITE_ORDER,
-        "received_at",
-        "write_kind = 'delete' AS is_deleted",
-        "if(write_kind = 'delete', NULL, content_text) AS content_text",
-    )
-    write = F.struct(*WRITE_ORDER, "is_deleted", "content_text")
-    latest = (
-        first_arrivals(targeted, "write_id", settings)
-        .groupBy("row_id")
-        .agg(F.max(write).alias("last"), F.count("*").alias("write_count"))
-        .selectExpr("row_id", "last.write_id AS last_write_id", "last.is_deleted", "last.content_text", "write_count")
-    )
-    return start(latest, states.upsert, settings)
+class RowStates:
+    """Each written row's last write. A deleted row stays as a mark, so that a late update cannot revive it."""
+
+    def __init__(self, table: Table):
+        self._states = UpsertTable(table, ["row_id"], {"latest": F.max, "write_count": F.sum})
+
+    def follow(self, writes: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        targeted = writes.where("row_id IS NOT NULL AND write_kind IN ('update', 'delete')").selectExpr(
+            "row_id",
+            *WRITE_ORDER,
+            "received_at",
+            "write_kind = 'delete' AS is_deleted",
+            "if(write_kind = 'delete', NULL, content_text) AS content_text",
+        )
+        return follow_first_arrivals(targeted, "write_id", self._store, settings)
+
+    def read(self) -> DataFrame:
+        return self._states.read().selectExpr(
+            "row_id", "latest.write_id AS last_write_id", "latest.is_deleted", "latest.content_text", "write_count"
+        )
+
+    def _store(self, writes: DataFrame, batch: Batch) -> None:
+        write = F.struct(*WRITE_ORDER, "is_deleted", "content_text")
+        self._states.upsert(writes.select("row_id", write.alias("latest"), F.lit(1).alias("write_count")), batch)
 
 
 class LiveBackfill:
@@ -52,7 +59,7 @@ class LiveBackfill:
             self.updates.append(last_writes(arrived, "content_text").withColumn(self.column.name, value), batch=batch)
 
         texts = writes.where("write_kind = 'update' AND content_text IS NOT NULL")
-        return start(texts.select("row_id", *WRITE_ORDER, "content_text"), store, settings)
+        return follow(texts.select("row_id", *WRITE_ORDER, "content_text"), store, settings)
 
     def read(self) -> DataFrame:
         """The table as it stands, with the ``last_write_id`` of each updated row."""

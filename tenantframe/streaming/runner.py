@@ -1,73 +1,85 @@
-"""Starts streaming queries whose micro-batches are written to stored tables exactly once."""
+"""Starts streaming queries whose micro-batches reach stored tables exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tenantframe.functions.clock import epoch_micros
-from tenantframe.sources.snapshot import Batch
-from tenantframe.sources.workspace import scratch_copy
+from tenantframe.sources.snapshot import Batch, Snapshot
+from tenantframe.sources.table import Table
 
-# State grows with the stream, so it is kept on disk rather than on the heap, and saved as changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_starting = threading.Lock()
+type BatchHandler = Callable[[DataFrame, Batch], object]
+
+_LATEST = "latest_arrival_by_folder"
 
 
 class StreamSettings(NamedTuple):
-    checkpoint: str
-    """A shared folder for the query's progress and state. Keep it for as long as the query's tables."""
+    progress: str
+    """A shared folder for what the query has read so far. Keep it for as long as the query's tables."""
     every: str | None = None
-    """Keep running at this interval, like '1 minute'. Without it, stop when caught up."""
-    horizon: str | None = None
-    """Forget ids after this long, like '3 days', which bounds the state but drops rows that are later
-    still. Without it, no row is ever dropped and a copy is recognised however late it comes."""
+    """Keep running at this interval, like '10 minutes'. Without it, stop when caught up."""
+    horizon: timedelta | None = None
+    """How long after a row's first arrival its copies are still recognised. Without it, for ever."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        return stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{self.progress}/checkpoint")
+
+
+def follow(stream: DataFrame, apply: BatchHandler, settings: StreamSettings) -> StreamingQuery:
+    """Call ``apply`` with the rows of each micro-batch and the name to record it under."""
+    return settings.writer(stream).foreachBatch(lambda rows, n: apply(rows, Batch(settings.progress, n))).start()
 
 
-def first_arrivals(stream: DataFrame, key: str, settings: StreamSettings) -> DataFrame:
-    """The stream without the copies of rows that it has already delivered."""
-    if settings.horizon is None:
-        return stream.dropDuplicates([key])
-    timed = stream.withColumn("_arrival", F.timestamp_micros(epoch_micros("received_at")))
-    return timed.withWatermark("_arrival", settings.horizon).dropDuplicates([key, "_arrival"]).drop("_arrival")
+def follow_first_arrivals(stream: DataFrame, key: str, apply: BatchHandler, settings: StreamSettings) -> StreamingQuery:
+    """Like ``follow``, but of the identical rows that share a ``key`` only the first is ever delivered."""
+    ledger = ArrivalLedger(Table(stream.sparkSession, f"{settings.progress}/arrivals"), key, settings.horizon)
+    return follow(stream, lambda rows, batch: apply(ledger.admit(rows, batch), batch), settings)
 
 
-def start(stream: DataFrame, apply: Callable[[DataFrame, Batch], None], settings: StreamSettings) -> StreamingQuery:
-    """Call ``apply`` with the new or changed rows of each micro-batch and the name to record it under.
+class ArrivalLedger(NamedTuple):
+    """The distinct rows that a stream has delivered, in one folder for each micro-batch.
 
-    The rows are first computed into a scratch table. Stateful steps thus run once however often ``apply``
-    reads them, and ``apply`` runs as an ordinary batch job, with adaptive handling of skewed joins.
+    A copy carries the ``received_at`` of its original. So only rows that are no newer than the ledger need
+    checking at all, and only against the folders that reach up to the oldest of them.
     """
-    spark = stream.sparkSession
-
-    def handle(rows: DataFrame, number: int) -> None:
-        with scratch_copy(spark, rows) as stored:
-            apply(stored, Batch(settings.checkpoint, number))
-
-    trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _state_on_disk(spark):
-        return writer.option("checkpointLocation", settings.checkpoint).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open, just while a query copies them."""
-    with _starting:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+
+    table: Table
+    key: str
+    horizon: timedelta | None = None
+
+    def admit(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Record and return the rows not seen before; the same ones if the latest batch comes again."""
+        current = self.table.snapshot()
+        if not current.has_applied(batch):
+            draft = self.table.draft(self._unseen(rows, current), current, append=True)
+            current = self.table.commit(self._indexed(draft), batch)
+        return self.table.read(current.changed(segments=current.segments[-1:]))
+
+    def _unseen(self, rows: DataFrame, ledger: Snapshot) -> DataFrame:
+        if latest := ledger.properties.get(_LATEST):
+            arrival = epoch_micros("received_at")
+            suspects = rows.where(arrival <= max(latest.values()))
+            if (oldest := suspects.agg(F.min(arrival)).first()[0]) is not None:
+                recent = tuple(s for s in ledger.segments if s.path in latest and latest[s.path] >= oldest)
+                known = self.table.read(ledger.changed(segments=recent))
+                copied = known.join(suspects.select(self.key).distinct(), self.key, "semi")
+                return rows.distinct().join(copied, self.key, "anti")
+        return rows.distinct()
+
+    def _indexed(self, draft: Snapshot) -> Snapshot:
+        """Note the latest arrival in the new folder, and let go of folders that are empty or too old."""
+        *older, added = draft.segments
+        latest = dict(draft.properties.get(_LATEST, {}))
+        newest = self.table.read(draft.changed(segments=(added,))).agg(epoch_micros(F.max("received_at"))).first()[0]
+        if newest is not None:
+            latest[added.path] = newest
+            if self.horizon is not None:
+                cutoff = newest - self.horizon // timedelta(microseconds=1)
+                latest = {path: arrival for path, arrival in latest.items() if arrival >= cutoff}
+        kept = (*(segment for segment in older if segment.path in latest), added)
+        return draft.changed(segments=kept).with_properties(**{_LATEST: latest})

@@ -1,81 +1,105 @@
 """Quota usage and noisy-neighbour alerts from arriving requests."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenantframe.functions.clock import HOUR_MICROS, MINUTE_MICROS, floor_time, utc_stamp
+from tenantframe.functions.clock import HOUR_MICROS, MINUTE_MICROS, epoch_micros, floor_time, from_micros, utc_stamp
 from tenantframe.functions.numbers import excess_over
 from tenantframe.operators.joins import lookup
 from tenantframe.operators.usage import dominant_tenants
 from tenantframe.session import side_by_side
 from tenantframe.sources.snapshot import Batch
 from tenantframe.sources.table import Table
-from tenantframe.streaming.runner import StreamSettings, first_arrivals, start
+from tenantframe.streaming.runner import StreamSettings, follow_first_arrivals
 from tenantframe.streaming.upserts import UpsertTable
 
+TENANT_MINUTE = ("tenant_id", "window_start")
 SHARD_HOUR = ("shard_id", "window_start")
 
 
-def track_quota_usage(
-    requests: DataFrame, tenants: DataFrame, usage: UpsertTable, settings: StreamSettings
-) -> StreamingQuery:
-    """Keep each tenant's requests and excess for every minute, counting late requests in their own."""
+class QuotaUsage:
+    """Each tenant's requests and excess for every minute. A late request counts in its own minute."""
+
+    def __init__(self, table: Table, tenants: DataFrame):
+        self._usage = UpsertTable(table, TENANT_MINUTE, {"requests": F.sum, "minute_quota": F.max})
+        self._quotas = tenants.select("tenant_id", "minute_quota")
+
+    def follow(self, requests: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        minute = floor_time("requested_at", MINUTE_MICROS).alias("window_start")
+        named = requests.where("tenant_id IS NOT NULL").select("request_id", "received_at", "tenant_id", minute)
+        return follow_first_arrivals(named, "request_id", self._store, settings)
+
+    def read(self) -> DataFrame:
+        return _with_excess(self._usage.read())
+
+    def _store(self, requests: DataFrame, batch: Batch) -> None:
+        counts = requests.groupBy(*TENANT_MINUTE).agg(F.count("*").alias("requests"))
+        self._usage.upsert(lookup(counts, self._quotas, "tenant_id"), batch)
+
 
-    def store(counts: DataFrame, batch: Batch) -> None:
-        judged = lookup(counts, tenants.select("tenant_id", "minute_quota"), "tenant_id")
-        excess = excess_over("requests", "minute_quota").alias("excess_requests")
-        usage.upsert(judged.select(*counts.columns, excess), batch)
+def settled_overages(requests: DataFrame, tenants: DataFrame, lateness: str) -> DataFrame:
+    """A stream of the minutes in which a tenant exceeded its quota, each emitted once and never revised.
 
-    named = requests.where("tenant_id IS NOT NULL").select(
-        "request_id", "tenant_id", "received_at", floor_time("requested_at", MINUTE_MICROS).alias("window_start")
+    A minute is final once a request made ``lateness`` after it has arrived; requests for it that come later
+    still are ignored. In exchange for that, the state covers no more than ``lateness``.
+    """
+    timed = requests.where("tenant_id IS NOT NULL").select(
+        "request_id", "tenant_id", F.timestamp_micros(epoch_micros("requested_at")).alias("made_at")
     )
-    minutes = first_arrivals(named, "request_id", settings).groupBy("tenant_id", "window_start")
-    return start(minutes.agg(F.count("*").alias("requests")), store, settings)
+    minutes = (
+        timed.withWatermark("made_at", lateness)
+        .dropDuplicates(["request_id", "made_at"])
+        .groupBy("tenant_id", F.window("made_at", "1 minute"))
+        .agg(F.count("*").alias("requests"))
+        .select("tenant_id", from_micros(F.unix_micros("window.start")).alias("window_start"), "requests")
+    )
+    return _with_excess(minutes.join(tenants, "tenant_id")).where("excess_requests > 0")
 
 
-class NeighbourWatch(NamedTuple):
+class NeighbourWatch:
     """Hourly alerts for tenants that make more than half of a shared shard's requests.
 
-    Each micro-batch adds its counts to ``counts`` and judges again just the hours that it touched, so a
-    later arrival can withdraw an alert. Requests that took longer than ``max_delay`` to reach the
-    collector go to ``too_late`` instead; that depends on the request alone, not on the order of arrival.
+    Each micro-batch adds to ``counts`` and judges again the hours from its oldest request on, so a later arrival
+    can withdraw an alert. Requests that took longer than ``max_delay`` to reach the collector go to ``too_late``
+    instead; that depends on the request alone, not on the order of arrival.
     """
 
-    counts: Table
-    verdicts: Table
-    too_late: Table
-    min_requests: int = 20
-    max_delay: str = "1 hour"
+    def __init__(self, counts: Table, alerts: Table, too_late: Table, min_requests: int = 20, max_delay: str = "1 hour"):
+        self._counts = UpsertTable(counts, (*SHARD_HOUR, "tenant_id"), {"requests": F.sum})
+        self._alerts = UpsertTable(alerts, SHARD_HOUR, {"verdict": F.max})
+        self._too_late = too_late
+        self._min_requests = min_requests
+        self._is_late = F.expr(f"received_at > requested_at + INTERVAL {max_delay}")
 
     def follow(self, requests: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return start(first_arrivals(requests, "request_id", settings), self._store, settings)
+        needed = requests.select("request_id", "tenant_id", "shard_id", "requested_at", "received_at")
+        return follow_first_arrivals(needed, "request_id", self._store, settings)
 
-    def alerts(self) -> DataFrame:
-        return UpsertTable(self.verdicts, SHARD_HOUR).read().where("tenant_id IS NOT NULL")
+    def read(self) -> DataFrame:
+        """The alerts that stand."""
+        return self._alerts.read().select(*SHARD_HOUR, "verdict.*").where("tenant_id IS NOT NULL").drop("batch_no")
 
     def _store(self, requests: DataFrame, batch: Batch) -> None:
-        is_late = F.expr(f"received_at > requested_at + INTERVAL {self.max_delay}")
-        timely = requests.where(~is_late & F.col("tenant_id").isNotNull()).select(
-            "shard_id", floor_time("requested_at", HOUR_MICROS).alias("window_start"), "tenant_id"
-        )
-        new_counts = timely.groupBy(*timely.columns).agg(F.count("*").alias("requests"))
-        *_, span = side_by_side(
+        hour = floor_time("requested_at", HOUR_MICROS).alias("window_start")
+        timely = requests.where(~self._is_late & F.col("tenant_id").isNotNull())
+        counted = timely.select("shard_id", hour, "tenant_id", F.lit(1).alias("requests"))
+        *_, (first_hour,) = side_by_side(
             requests.sparkSession,
-            lambda: self.too_late.append(requests.where(is_late), batch=batch),
-            lambda: self.counts.append(new_counts, batch=batch),
-            lambda: timely.agg(F.min("window_start"), F.max("window_start")).first(),
+            lambda: self._too_late.append(requests.where(self._is_late), batch=batch),
+            lambda: self._counts.upsert(counted, batch),
+            lambda: timely.agg(floor_time(F.min("requested_at"), HOUR_MICROS)).first(),
         )
 
-        # The time range reaches the Parquet reader, which then skips the counts of long-finished hours.
-        recent = F.col("window_start").between(*map(utc_stamp, span)) if span[0] else F.lit(False)
-        touched = timely.select(*SHARD_HOUR).distinct()
-        totals = (
-            lookup(self.counts.read().where(recent), touched, SHARD_HOUR, "semi")
-            .groupBy(*timely.columns)
-            .agg(F.sum("requests").alias("requests"))
-        )
-        alerts = dominant_tenants(totals, SHARD_HOUR).where(F.col("shard_requests") >= self.min_requests)
-        UpsertTable(self.verdicts, SHARD_HOUR).upsert(touched.join(alerts, list(SHARD_HOUR), "left"), batch)
+        # The time bound reaches the Parquet reader, which then skips the counts of long-finished hours.
+        recent = F.col("window_start") >= utc_stamp(first_hour) if first_hour else F.lit(False)
+        raised = dominant_tenants(self._counts.read().where(recent), SHARD_HOUR)
+        raised = raised.where(F.col("shard_requests") >= self._min_requests)
+        standing = self.read().where(recent) if self._alerts.table.exists() else counted.limit(0)
+        verdict = F.struct(F.lit(batch.number).alias("batch_no"), "tenant_id", "requests", "shard_requests")
+        verdicts = standing.select(*SHARD_HOUR).join(raised, list(SHARD_HOUR), "full")
+        self._alerts.upsert(verdicts.select(*SHARD_HOUR, verdict.alias("verdict")), batch)
+
+
+def _with_excess(minutes: DataFrame) -> DataFrame:
+    return minutes.select(*TENANT_MINUTE, "requests", excess_over("requests", "minute_quota").alias("excess_requests"))

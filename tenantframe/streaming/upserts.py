@@ -1,40 +1,45 @@
-"""A keyed table that takes frequent small upserts."""
+"""A keyed table of aggregates that takes frequent small upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from tenantframe.operators.ordered import last_per_key
 from tenantframe.sources.snapshot import Batch
 from tenantframe.sources.table import Table
 
-_SEQUENCE = "upsert_no"
 
+class UpsertTable(NamedTuple):
+    """An upsert appends its own rows as a layer, and readers combine the layers of each key.
 
-class UpsertTable:
-    """An upsert appends just the changed rows, and readers take each key's latest.
-
-    A micro-batch therefore costs what it changes rather than what the table holds. After ``max_layers``
-    upserts the layers are folded into one, which keeps reading cheap.
+    ``merges`` gives each value column an aggregate that may be applied in any order and grouping, such as a
+    sum or a maximum. A micro-batch thus costs what it changes rather than what the table holds. Every
+    ``fan_in`` layers of like age are folded into one, so their number grows only logarithmically.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], max_layers: int = 32):
-        self.table = table
-        self.keys = keys
-        self.max_layers = max_layers
+    table: Table
+    keys: Sequence[str]
+    merges: Mapping[str, Callable[[str], Column]]
+    fan_in: int = 8
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Store ``rows``, at most one per key, unless ``batch`` was already applied."""
-        sequence = F.lit(self.table.snapshot().version).cast("bigint")
-        self.table.append(rows.withColumn(_SEQUENCE, sequence), batch=batch)
-        if len(self.table.snapshot().segments) > self.max_layers:
-            self.table.commit(self.table.draft(self._latest()))
+        """Merge ``rows`` into the table, unless ``batch`` was already applied."""
+        current = self.table.snapshot()
+        if current.has_applied(batch):
+            return
+        kept, turn = len(current.segments), current.version + 1
+        while turn % self.fan_in == 0:
+            kept, turn = max(kept - (self.fan_in - 1), 0), turn // self.fan_in
+        if folded := current.segments[kept:]:
+            rows = rows.unionByName(self.table.read(current.changed(segments=folded)))
+        base = current.changed(segments=current.segments[:kept])
+        self.table.commit(self.table.draft(self._merged(rows), base, append=True), batch)
 
     def read(self) -> DataFrame:
-        return self._latest().drop(_SEQUENCE)
-
-    def _latest(self) -> DataFrame:
+        """One row for each key."""
         current = self.table.snapshot()
         layers = self.table.read(current)
-        return last_per_key(layers, self.keys, [_SEQUENCE]) if len(current.segments) > 1 else layers
+        return self._merged(layers) if len(current.segments) > 1 else layers
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(merge(name).alias(name) for name, merge in self.merges.items()))
