@@ -14,12 +14,14 @@ from tenantframe.functions.text import ascii_lower, concat_text, quote_name
 from tenantframe.operators.catalog import COLUMN_SHAPE, INDEX_NAME, OBJECT_NAME
 from tenantframe.operators.constraints import check, check_violations, colliding_rows
 from tenantframe.operators.joins import absent_items, lookup, union_all
+from tenantframe.operators.ordered import first_per_key
 from tenantframe.session import side_by_side, small_frame
 from tenantframe.sources.files import new_folder
 from tenantframe.sources.table import Outputs
 
 # A desired state is a hand-kept declaration of one database's indexes; it does not grow with the fleet.
 MAX_DECLARED_ROWS = 100_000
+DEFINITION_FIELDS = ("column_name", "key_ordinal", "is_descending", "is_included")
 
 
 def _repeats(values: str) -> str:
@@ -152,6 +154,32 @@ class DesiredState:
         present = actual.join(self.indexes(), list(INDEX_NAME), "semi").select("shard_id", *INDEX_NAME).distinct()
         return stand_ins.join(present, present.columns, "anti").select(*present.columns, "found_name")
 
+    def repairs(self, actual: DataFrame, shards: DataFrame) -> DataFrame:
+        """The cheapest statement that puts each broken index right, in the form of an index change.
+
+        An absent index is renamed back if it survives under a name that nothing else needs. Any other is
+        created anew from its declaration.
+        """
+        stand_in = ["shard_id", *OBJECT_NAME, "found_name"]
+        spare = lookup(self.renamed_indexes(actual), self.indexes(), dict(zip(stand_in[1:], INDEX_NAME)), "anti")
+        chosen = first_per_key(first_per_key(spare, stand_in, ["index_name"]), ["shard_id", *INDEX_NAME], ["found_name"])
+        definitions = self.entries.groupBy(*INDEX_NAME).agg(
+            F.sort_array(F.collect_list(F.struct(*DEFINITION_FIELDS))).alias("definition")
+        )
+        broken = self.unmet(actual, shards).select("shard_id", *INDEX_NAME).distinct()
+        return (
+            broken.join(chosen, broken.columns, "left")
+            .join(F.broadcast(definitions), list(INDEX_NAME))
+            .selectExpr(
+                "shard_id",
+                "if(found_name IS NULL, 'create', 'rename') AS change_kind",
+                *OBJECT_NAME,
+                "coalesce(found_name, index_name) AS index_name",
+                "if(found_name IS NULL, NULL, index_name) AS new_name",
+                "if(found_name IS NULL, definition, NULL) AS new_columns",
+            )
+        )
+
     def coverage(self, indexes: DataFrame, objects: DataFrame) -> DataFrame:
         """Whether each declaration takes part in checks, and how many shards have an index of its name."""
         kinds = self.declared.groupBy(*INDEX_NAME).agg(

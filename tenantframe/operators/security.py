@@ -92,7 +92,8 @@ def sql_predicate(spark: SparkSession, name: str, query: str) -> Predicate:
 
     Spark inlines the function as a semi join, so a tenant that matches twice never doubles a row.
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(tenant BIGINT) RETURNS TABLE RETURN {query}")
+    body = f"SELECT true AS allowed FROM ({query}\n)"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(tenant BIGINT) RETURNS TABLE RETURN {body}")
     return lambda tenant: F.expr(f"EXISTS (SELECT 1 FROM {name}(`{tenant}`))")
 
 
@@ -181,6 +182,16 @@ def row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
+def policy_effect(policy: Policy, rows: DataFrame, by: str) -> DataFrame:
+    """The rows that a policy shows and hides for each value of ``by``, testing tenants rather than rows."""
+    counts = rows.groupBy(by, policy.tenant_column).count()
+    shown = policy.visible(counts).groupBy(by).agg(F.sum("count").alias("shown"))
+    totals = counts.groupBy(by).agg(F.sum("count").alias("total"))
+    return lookup(totals, shown, by, null_matches=True).select(
+        by, or_zero("shown").alias("visible_rows"), (F.col("total") - or_zero("shown")).alias("hidden_rows")
+    )
+
+
 def visible_counts(sessions: DataFrame, rows: DataFrame) -> DataFrame:
     """What a secured count would give each session, from one count per tenant."""
     visible = (

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantframe.functions import is_true
+from tenantframe.operators.constraints import publish
 from tenantframe.operators.joins import lookup, union_all
 from tenantframe.operators.ordered import as_of, last_per_key
 from tenantframe.sources.generate import SLOT_COUNT, number_series
+from tenantframe.sources.snapshot import fields_of
 from tenantframe.sources.table import Table
 
 type GrantRule = Literal["first_known", "any"]
@@ -50,7 +52,8 @@ def merge_grants(sessions: DataFrame, grants: DataFrame) -> DataFrame:
 
 def record_grants(sessions: Table, grants: DataFrame) -> DataFrame:
     """Upsert ``grants`` into a stored session table, in one commit, and return its rows."""
-    return sessions.replace(merge_grants(sessions.read(), grants))
+    merged = merge_grants(sessions.read(), grants)
+    return publish(sessions, sessions.draft(merged, sessions.snapshot().including(*fields_of(merged.schema))))
 
 
 def unprivileged_sessions(

@@ -58,8 +58,7 @@ def move_home(table: Table, homes: DataFrame, staging: Table, batch: Batch) -> D
         layout = Bucketed("shard_id", "tenant_id", "row_id")
         verify_row_counts(rows, staging.replace(send_home(rows, homes), layout, batch))
         staged = staging.snapshot()
-        widened = current.with_fields(*(column for column in staged.fields if column.name not in current.names))
-        publish(table, widened.changed(segments=staged.segments), batch=batch)
+        publish(table, current.including(*staged.fields).changed(segments=staged.segments), batch=batch)
     return table.read()
 
 

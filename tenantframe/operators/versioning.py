@@ -125,8 +125,8 @@ class VersionedTable:
         if self.table.has_applied(batch):
             return
         current = self.table.snapshot()
-        if added := [f for f in fields_of(changes.drop(IS_DELETE).schema) if f.name not in current.names]:
-            self.table.commit(current.with_fields(*added))
+        if (extended := current.including(*fields_of(changes.drop(IS_DELETE).schema))) != current:
+            self.table.commit(extended)
         parts, above = [], self.highest_version
         if inserts is not None:
             inserts = materialize(inserts)

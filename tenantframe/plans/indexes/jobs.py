@@ -78,6 +78,14 @@ def renamed_index_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return desired.renamed_indexes(actual)
 
 
+def plan_index_repairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the index statements that would bring every shard back to the desired state, and list them."""
+    fleet = Fleet(spark, data_dir)
+    desired, actual = _desired_and_actual(fleet)
+    stored = Outputs(spark, out_dir).table("index_repairs").replace(desired.repairs(actual, fleet["shards"]))
+    return stored.withColumn("column_count", F.array_size("new_columns")).drop("new_columns")
+
+
 def fleet_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns in which a shard differs from the rest of a fleet that should be uniform."""
     return catalog.schema_drift(Fleet(spark, data_dir)["catalog_objects"])

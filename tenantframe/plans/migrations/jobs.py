@@ -70,7 +70,7 @@ def resumable_column_backfill(
     """Fill two required columns in batches, stopping every few batches and resuming from what is stored."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
     outputs.table("tenant_rows").replace(
-        fleet["tenant_rows"], Bucketed("row_id", count=batches), fleet.batch("tenant_rows", "copy")
+        fleet["tenant_rows"], Bucketed("row_id", count=batches), fleet.batch("copy", "tenant_rows")
     )
     while True:
         backfill = Backfill(outputs.table("tenant_rows"), columns.CONTENT_LENGTH, columns.ROW_TOKEN)

@@ -26,7 +26,7 @@ def erase_tenants(spark: SparkSession, data_dir: str, out_dir: str | None = None
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
     holdings = {name: Holding(fleet.checkout(name, outputs), link) for name, link in TENANT_TABLES.items()}
     erasure = Erasure.requested(fleet["tenants"], fleet["tenant_rows"])
-    return erase(erasure, holdings, outputs, fleet.batch("tenants", "erasure"))
+    return erase(erasure, holdings, outputs, fleet.batch("erasure", *TENANT_TABLES))
 
 
 def overdue_erasures(

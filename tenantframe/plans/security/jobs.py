@@ -25,6 +25,8 @@ ROUTE_REPORT = """
     SEMI JOIN tenant_rows USING (row_id)
     GROUP BY route"""
 
+IN_GOOD_STANDING = "SELECT 1 FROM tenant_directory WHERE tenant_id = tenant AND erase_requested_at IS NULL"
+
 
 def secured_row_count(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, login_ids: Sequence[int] = ()
@@ -106,6 +108,18 @@ def role_policy_counts(spark: SparkSession, data_dir: str, role: str = "is_owner
     return security.role_members(fleet["logins"], role).withColumn("visible_rows", visible)
 
 
+def sql_predicate_counts(spark: SparkSession, data_dir: str, allowed_if: str = IN_GOOD_STANDING) -> DataFrame:
+    """Try out a predicate written in SQL: count on each shard the rows that it would show and hide.
+
+    ``allowed_if`` is a query on ``tenant`` and the view ``tenant_directory`` that returns a row for an allowed
+    tenant. The default hides tenants that are unlisted or await erasure.
+    """
+    fleet = Fleet(spark, data_dir)
+    fleet["tenants"].createOrReplaceTempView("tenant_directory")
+    policy = Policy(security.sql_predicate(spark, "tenant_is_allowed", allowed_if))
+    return security.policy_effect(policy, fleet["tenant_rows"], "shard_id")
+
+
 def visible_counts_all_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that every session can see, zeros included."""
     fleet = Fleet(spark, data_dir)
@@ -128,7 +142,7 @@ def guarded_insert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         outputs.table("accepted_inserts"),
         outputs.table("refused_inserts"),
         append=True,
-        batch=fleet.batch("row_writes", "guarded_insert"),
+        batch=fleet.batch("guarded_insert", "row_writes"),
     )
     return stored.select("write_id", "session_id", "tenant_id", "outcome")
 
@@ -136,7 +150,7 @@ def guarded_insert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def guarded_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let updates reach only visible rows, and refuse those that would move a row out of the writer's sight."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    batch = fleet.batch("row_writes", "guarded_update")
+    batch = fleet.batch("guarded_update", "row_writes", "tenant_rows")
     updates = fleet.writes("row_id", "session_id", "login_id", "tenant_id", "content_text", "write_at", kinds=["update"])
     judged = write_with_quarantine(
         judge_updates(updates, fleet["session_details"], fleet["tenant_rows"]),

@@ -25,7 +25,8 @@ def refresh_session_grants(
     """Set each session's tenant and read-everything flag from the role tests of its latest login."""
     fleet = Fleet(spark, data_dir)
     table = fleet.checkout("session_details", Outputs(spark, out_dir))
-    return sessions.record_grants(table, sessions.current_grants(fleet["logins"], rule))
+    refreshed = sessions.record_grants(table, sessions.current_grants(fleet["logins"], rule))
+    return refreshed.select("session_id", *sessions.GRANT_COLUMNS, "merge_action")
 
 
 def stale_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

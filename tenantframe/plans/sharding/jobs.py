@@ -38,7 +38,7 @@ def move_rows_to_home_shard(spark: SparkSession, data_dir: str, out_dir: str | N
         fleet.checkout("tenant_rows", outputs),
         sharding.tenant_homes(fleet["tenants"], fleet["shards"]),
         outputs.table("staged_placement"),
-        fleet.batch("tenant_rows", "move_home"),
+        fleet.batch("move_home", "tenant_rows", "tenants", "shards"),
     )
     return moved.select("row_id", "tenant_id", "old_shard_id", "shard_id", "row_version", "outcome")
 

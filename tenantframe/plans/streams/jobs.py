@@ -47,7 +47,7 @@ def stream_migration_catch_up(
     """Backfill each text's size in bytes, in stages, while updates to the texts keep arriving."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
     rows = outputs.table("tenant_rows")
-    rows.replace(fleet["tenant_rows"], Bucketed("row_id", count=stages), fleet.batch("tenant_rows", "copy"))
+    rows.replace(fleet["tenant_rows"], Bucketed("row_id", count=stages), fleet.batch("copy", "tenant_rows"))
     migration = LiveBackfill(rows, outputs.table("text_updates"), CONTENT_BYTES)
     following = migration.follow(fleet.stream("row_writes"), _settings(outputs, "migration"))
     side_by_side(spark, migration.backfill.run, following.awaitTermination)

@@ -25,7 +25,7 @@ def versioned_insert_and_update(spark: SparkSession, data_dir: str, out_dir: str
         writes.last_writes(updates, "content_text").select("row_id", "content_text"),
         inserts=inserts,
         insert_order=["write_id"],
-        batch=fleet.batch("row_writes", "insert_and_update"),
+        batch=fleet.batch("insert_and_update", "row_writes"),
     )
     return table.read().selectExpr(
         "row_id",
@@ -42,7 +42,7 @@ def optimistic_update(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Apply queued updates only where the version that the client read is still current."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
     table, applied = VersionedTable(fleet.checkout("tenant_rows", outputs)), outputs.table("applied_updates")
-    batch = fleet.batch("row_writes", "optimistic_update")
+    batch = fleet.batch("optimistic_update", "row_writes", "tenant_rows")
     updates = fleet.writes("row_id", "read_version", "content_text", "write_at", kinds=["update"])
     judged = write_with_quarantine(
         writes.judge_versions(updates, table.read()),
@@ -66,7 +66,7 @@ def merge_row_writes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     changes = writes.last_writes(queued, "write_kind", "tenant_id", "content_text").selectExpr(
         "row_id", "tenant_id", "content_text", "write_id AS last_write_id", "write_kind = 'delete' AS is_delete"
     )
-    table.merge(changes, create_missing=True, batch=fleet.batch("row_writes", "merge"))
+    table.merge(changes, create_missing=True, batch=fleet.batch("merge", "row_writes"))
     return table.read().selectExpr(
         "row_id", "tenant_id", "content_text", "last_action AS merge_action", "last_write_id", "row_version"
     )
@@ -79,7 +79,7 @@ def governed_write_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
     table, applied = VersionedTable(fleet.checkout("tenant_rows", outputs)), outputs.table("applied_writes")
-    batch = fleet.batch("row_writes", "governed_writes")
+    batch = fleet.batch("governed_writes", "row_writes", "tenant_rows")
     values = ("tenant_id", "content_text")
     queued = fleet.writes("write_kind", "row_id", *values, "session_id", "login_id", "read_version", "write_at")
     judged = write_with_quarantine(

@@ -61,9 +61,9 @@ class Fleet:
         reader = self.spark.readStream.schema(schema_of(name))
         return reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(pattern)
 
-    def batch(self, name: str, step: str) -> Batch:
-        """Names one step over a table's present files, so that a rerun does not apply them twice."""
-        return Batch(f"{step}:{Location(self.spark, self.path(name)).fingerprint()}")
+    def batch(self, step: str, *names: str) -> Batch:
+        """Names one step over the present files of some tables, so that a rerun does not take it twice."""
+        return Batch(" ".join([step, *(Location(self.spark, self.path(name)).fingerprint() for name in names)]))
 
     def checkout(self, name: str, outputs: Outputs) -> Table:
         """A table that can be changed, whose first version is the export itself."""

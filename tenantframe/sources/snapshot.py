@@ -90,6 +90,10 @@ class Snapshot:
             raise ValueError(f"The table already has columns {sorted(taken)}")
         return replace(self, fields=self.fields + added)
 
+    def including(self, *wanted: Field) -> Self:
+        """Add those of the columns that the table does not have yet."""
+        return self.with_fields(*(column for column in wanted if column.name not in self.names))
+
     def with_field_changed(self, name: str, **parts: Any) -> Self:
         if name not in self.names:
             raise ValueError(f"The table has no column {name}")

@@ -1,24 +1,83 @@
 """Builds small exports and compares frames with SQL."""
 
+import inspect
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tenantframe.plans import Job, equivalent_sql
 from tenantframe.sources.schemas import TABLE_NAMES, schema_of
+from tenantframe.sources.table import Table
+from tenantframe.sources.workspace import materialize
 
 START = datetime(2024, 3, 10)
 _FILLERS = {"bigint": 1, "int": 1, "string": "x", "boolean": False, "timestamp_ntz": START}
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Export:
+    """An export on which each job runs once for all tests. Jobs that are started ahead run side by side."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_root: Path):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.out_root = out_root
+        self._pool = ThreadPoolExecutor(max_workers=6)
+        self._runs: dict[Job, Future] = {}
+
+    def start(self, job: Job) -> Future:
+        if job not in self._runs:
+            stores = "out_dir" in inspect.signature(job).parameters
+            options = {"out_dir": str(self.out_root / job.__name__)} if stores else {}
+            self._runs[job] = self._pool.submit(lambda: materialize(job(self.spark, self.data_dir, **options)))
+        return self._runs[job]
+
+    def report(self, job: Job) -> DataFrame:
+        return self.start(job).result()
+
+    def table(self, job: Job, name: str) -> Table:
+        """One of the tables that a job stored."""
+        self.report(job)
+        return Table(self.spark, str(self.out_root / job.__name__ / name))
+
+    def sql(self, sql: str) -> list[tuple]:
+        return in_order(sql_rows(self.data_dir, sql))
+
+    def close(self) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def stopped_before_commit(table_name: str, version: int) -> Iterator[None]:
+    """Expect the block to die just before it would commit a version of a table, as if its cluster were lost."""
+    commit = Table.commit
+
+    def dying_commit(table: Table, draft, *arguments, **options):
+        if table.path.endswith(f"/{table_name}") and draft.version + 1 == version:
+            raise InterruptedError("stopped on purpose")
+        return commit(table, draft, *arguments, **options)
+
+    with mock.patch.object(Table, "commit", dying_commit), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def stored_in_order(table: Table, *columns: str) -> list[tuple]:
+    """Some columns of a table, in the order of its files and of the rows within them."""
+    files = sorted(path.removeprefix("file://") for path in table.read().inputFiles())
+    return [tuple(row.values()) for path in files for row in pq.ParquetFile(path).read(list(columns)).to_pylist()]
+
+
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
@@ -39,8 +98,10 @@ def add_file(export: Path, name: str, rows: Sequence[Mapping]) -> None:
     records = [{**required, schema.names[0]: position, **row} for position, row in enumerate(rows, 1)]
     folder = export / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    path = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+    name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+    # A running stream ignores the underscore name, so it never sees half a file.
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def write_export(export: Path, **tables: Sequence[Mapping]) -> str:
