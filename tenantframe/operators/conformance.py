@@ -162,7 +162,8 @@ class DesiredState:
         """
         stand_in = ["shard_id", *OBJECT_NAME, "found_name"]
         spare = lookup(self.renamed_indexes(actual), self.indexes(), dict(zip(stand_in[1:], INDEX_NAME)), "anti")
-        chosen = first_per_key(first_per_key(spare, stand_in, ["index_name"]), ["shard_id", *INDEX_NAME], ["found_name"])
+        used_once = first_per_key(spare, stand_in, ["index_name"])
+        chosen = first_per_key(used_once, ["shard_id", *INDEX_NAME], ["found_name"])
         definitions = self.entries.groupBy(*INDEX_NAME).agg(
             F.sort_array(F.collect_list(F.struct(*DEFINITION_FIELDS))).alias("definition")
         )

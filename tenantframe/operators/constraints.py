@@ -102,6 +102,12 @@ def count_violations(
     return dict(union_all(counts).collect()) if counts else {}
 
 
+def require(rows: DataFrame, constraints: Sequence[Constraint], parents: Parents | None = None) -> None:
+    """Raise ``ConstraintViolation`` unless the rows keep all of the constraints."""
+    if broken := {name: count for name, count in count_violations(rows, constraints, parents).items() if count}:
+        raise ConstraintViolation(broken)
+
+
 def add_constraints(table: Table, *constraints: Constraint) -> None:
     """Record constraints as untrusted, without reading a row. They replace any of the same names."""
     table.commit(_with_constraints(table.snapshot(), constraints))
@@ -137,14 +143,12 @@ def publish(
     current = table.snapshot()
     trusted = {rule.name for rule in current.constraints if rule.trusted} - {rule.name for rule in required}
     kept = [rule for rule in draft.constraints if rule.name in trusted]
-    added = tuple(segment for segment in draft.segments if segment not in current.segments)
-    per_row = [rule for rule in kept if added and rule.kind in ("check", "foreign_key")]
-    across_rows = [rule for rule in kept if added and rule not in per_row]
-
-    violations = count_violations(table.read(draft), [*across_rows, *required], parents)
-    violations |= count_violations(table.read(draft.changed(segments=added)), per_row, parents)
-    if broken := {name: count for name, count in violations.items() if count}:
-        raise ConstraintViolation(broken)
+    added = draft.beyond(current)
+    at_risk = kept if added.segments else []
+    if per_row := [rule for rule in at_risk if rule.kind in ("check", "foreign_key")]:
+        require(table.read(added), per_row, parents)
+    if whole_table := [*(rule for rule in at_risk if rule not in per_row), *required]:
+        require(table.read(draft), whole_table, parents)
     trust = dict.fromkeys((rule.name for rule in (*kept, *required)), True)
     return table.read(table.commit(_with_constraints(draft, required).with_trust(trust), batch))
 

@@ -1,7 +1,6 @@
 """Deletes that respect parent links: either they are refused, or the dependent rows go too."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tenantframe.operators.constraints import publish
 from tenantframe.operators.graph import nearest_marked

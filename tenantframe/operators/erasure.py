@@ -1,6 +1,6 @@
 """Erases tenants from related tables and from copies of them, and accounts for what went."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -14,7 +14,6 @@ from tenantframe.session import side_by_side, small_frame
 from tenantframe.sources.files import Location
 from tenantframe.sources.snapshot import Batch
 from tenantframe.sources.table import Outputs, Table
-from tenantframe.sources.workspace import materialize
 
 
 class ErasureIncomplete(RuntimeError):
@@ -46,21 +45,28 @@ class Erasure(NamedTuple):
     rows: DataFrame
 
     @classmethod
-    def requested(cls, tenants: DataFrame, rows: DataFrame) -> Self:
-        """Both lists are stored: Spark then knows their size, and while they are small shuffles no table."""
-        leaving = materialize(leaving_tenants(tenants).select("tenant_id"))
-        return cls(leaving, materialize(lookup(rows.select("row_id", "tenant_id"), leaving, "tenant_id", "semi")))
+    def requested(cls, tenants: DataFrame, rows: DataFrame, outputs: Outputs) -> Self:
+        """Add the tenants that now ask for erasure to those on record in ``outputs``.
+
+        The record outlives the data, because a backup may be restored years later. Being stored, its size is also
+        known, so that while it is small Spark filters the large tables without shuffling them.
+        """
+        leaving = _on_record(outputs.table("erased_tenants"), leaving_tenants(tenants).select("tenant_id"))
+        owned = lookup(rows.select("row_id", "tenant_id"), leaving, "tenant_id", "semi")
+        return cls(leaving, _on_record(outputs.table("erased_rows"), owned))
+
+    @classmethod
+    def recorded(cls, outputs: Outputs) -> Self:
+        return cls(outputs.table("erased_tenants").read(), outputs.table("erased_rows").read())
 
     def charge(self, held: DataFrame, row_link: str | None = None) -> DataFrame:
         """Add ``charged_to``: the leaving tenant on whose account a row goes, or null if it stays."""
-        reasons = {}
-        if "tenant_id" in held.columns:
-            reasons["_own"] = ({"tenant_id": "tenant_id"}, self.tenants.selectExpr("tenant_id", "tenant_id AS _own"))
+        columns = held.columns
+        if "tenant_id" in columns:
+            held = lookup(held, self.tenants.selectExpr("tenant_id", "tenant_id AS _own"), "tenant_id")
         if row_link:
-            reasons["_linked"] = ({row_link: "row_id"}, self.rows.selectExpr("row_id", "tenant_id AS _linked"))
-        for keys, directory in reasons.values():
-            held = lookup(held, directory, keys)
-        return held.withColumn("charged_to", F.coalesce(*reasons)).drop(*reasons)
+            held = lookup(held, self.rows.selectExpr("row_id", "tenant_id AS _linked"), {row_link: "row_id"})
+        return held.select(*columns, F.coalesce(*held.columns[len(columns) :]).alias("charged_to"))
 
     def remainder(self, held: DataFrame, row_link: str | None = None) -> DataFrame:
         return self.charge(held, row_link).where("charged_to IS NULL").drop("charged_to")
@@ -70,16 +76,22 @@ def leaving_tenants(tenants: DataFrame) -> DataFrame:
     return tenants.where("erase_requested_at IS NOT NULL")
 
 
-def erase(erasure: Erasure, holdings: Mapping[str, Holding], outputs: Outputs, batch: Batch) -> DataFrame:
+def erase(
+    erasure: Erasure, holdings: Mapping[str, Holding], outputs: Outputs, batch: Batch, copy_dirs: Sequence[str] = ()
+) -> DataFrame:
     """Publish every table without the erased rows, and report how many went for each tenant and table.
 
     The ledger is stored before anything changes and each table records ``batch``, so a rerun finishes the
-    remaining tables and gives the same report. Table ``erasure_leftovers`` lists the older files that
-    still hold erased rows; the erasure is complete only when their owners have removed them.
+    remaining tables and gives the same report. Table ``erasure_leftovers`` lists the older versions, and the
+    Parquet copies of the shared table in ``copy_dirs``, that still hold erased rows. The erasure is complete only
+    when their owners have removed them.
     """
     spark = outputs.spark
-    charges = union_all(_charges(erasure, name, holding) for name, holding in holdings.items())
-    ledger = outputs.table("erasure_ledger").replace(charges, batch=batch)
+    charges = [_charges(erasure, name, _all_folders(holding), holding.row_link) for name, holding in holdings.items()]
+    for path in copy_dirs:
+        copied = _located(spark.read.parquet(path), ["tenant_id", "row_id"], path, False)
+        charges.append(_charges(erasure, "copy", copied, "row_id"))
+    ledger = outputs.table("erasure_ledger").replace(union_all(charges), batch=batch)
     leftovers = ledger.groupBy("table_name", "location").agg(F.sum("row_count").alias("rows_held"))
     *rows_left, _ = side_by_side(
         spark,
@@ -146,18 +158,34 @@ def erasure_progress(
     )
 
 
-def _charges(erasure: Erasure, name: str, holding: Holding) -> DataFrame:
-    """Rows to erase by tenant, in every folder that any version of the table has used."""
+def _on_record(table: Table, found: DataFrame) -> DataFrame:
+    """Append the rows whose id, the first column, is new, and return all rows."""
+    table.append(found.join(table.read(), found.columns[0], "anti") if table.exists() else found)
+    return table.read()
+
+
+def _located(rows: DataFrame, links: Sequence[str], path: str, is_current: bool) -> DataFrame:
+    present = (name for name in links if name in rows.columns)
+    return rows.select(*present, F.lit(path).alias("location"), F.lit(is_current).alias("was_current"))
+
+
+def _all_folders(holding: Holding) -> DataFrame:
+    """The links of the rows in every folder that any version of a table has used and that is still there."""
     table, current = holding.table, holding.table.snapshot()
     in_use = {segment.path for segment in current.segments}
-    stored = {s.path: version.changed(segments=(s,)) for version in table.history() for s in version.segments}
-    located = union_all(
-        table.read(part).select(*holding.links, F.lit(path).alias("location"), F.lit(path in in_use).alias("was_current"))
-        for path, part in {table.path: current.changed(segments=()), **stored}.items()
+    parts = {table.path: current.changed(segments=())}
+    parts |= {part.path: version.changed(segments=(part,)) for version in table.history() for part in version.segments}
+    return union_all(
+        _located(table.read(part), holding.links, path, path in in_use)
+        for path, part in parts.items()
         if Location(table.spark, path).exists()
     )
+
+
+def _charges(erasure: Erasure, name: str, located: DataFrame, row_link: str | None) -> DataFrame:
+    """How many rows are to be erased in each location on account of each tenant."""
     return (
-        erasure.charge(located.groupBy(*located.columns).count(), holding.row_link)
+        erasure.charge(located.groupBy(*located.columns).count(), row_link)
         .where("charged_to IS NOT NULL")
         .groupBy(F.lit(name).alias("table_name"), "location", "was_current", F.col("charged_to").alias("tenant_id"))
         .agg(F.sum("count").alias("row_count"))

@@ -6,13 +6,14 @@ runs the window by itself, and a one-row summary of each carries the result forw
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenantframe.functions import ColumnOrName, as_column
 from tenantframe.operators.joins import lookup, union_all
-from tenantframe.operators.slicing import slice_hot_groups, slice_whole, sort_key
+from tenantframe.operators.slicing import Slices, slice_hot_groups, slice_whole, sort_key
 
 
 def descending(number: ColumnOrName) -> Column:
@@ -84,8 +85,8 @@ def with_running(
     spread = sliced if keys else sliced.repartitionById(slices.count, "_slice")
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     local = spread.withColumns({name: running.over(one_slice) for name, running in columns.items()})
-    # One row for each cut point and split group, so a few times slicing.MAX_SLICES at any data size.
-    carried = F.broadcast(_carried_forward(sliced.where(slices.is_split), keys, order, columns))
+    # One row for each cut point, so at most twice slicing.MAX_SLICES at any data size.
+    carried = F.broadcast(_carried_forward(sliced, slices, keys, order, columns))
     whole = {name: running.combine(F.col(f"_before_{name}"), F.col(name)) for name, running in columns.items()}
     joined = lookup(local, carried, [*keys, "_slice"], null_matches=True)
     return joined.withColumns(whole).select(*local.drop("_slice").columns)
@@ -159,19 +160,26 @@ def _one_per_key(
 
 
 def _carried_forward(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: Mapping[str, Running]
+    sliced: DataFrame,
+    slices: Slices,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: Mapping[str, Running],
 ) -> DataFrame:
     """For each slice, the aggregates of all earlier slices of its group."""
-    position = sort_key(order)
-    summaries = sliced.groupBy(*keys, "_slice").agg(
-        *(running.summarize(running.value, position).alias(name) for name, running in columns.items())
+    # Rows without a value add nothing. In an as-of match that spares reading the events here at all.
+    has_value = reduce(Column.__or__, (running.value.isNotNull() for running in columns.values()))
+    summaries = (
+        sliced.where(slices.is_split & has_value)
+        .groupBy(*keys, "_slice")
+        .agg(*(running.summarize(running.value, sort_key(order)).alias(name) for name, running in columns.items()))
     )
     # No slice is negative. Saying so spares a keyless window over these few rows Spark's warning about moving a
     # whole table to one partition.
-    earlier = Window.partitionBy(*keys, F.col("_slice") < 0).orderBy("_slice")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        running.aggregate(F.col(name)).over(earlier).alias(f"_before_{name}")
-        for name, running in columns.items()
+    so_far = Window.partitionBy(*keys, F.col("_slice") < 0).orderBy("_slice")
+    carried = {f"_before_{name}": running.aggregate(F.col(name)).over(so_far) for name, running in columns.items()}
+    return (
+        summaries.withColumns({**carried, "_until": F.coalesce(F.lead("_slice").over(so_far), slices.last_of_group)})
+        .where("_slice < _until")
+        .selectExpr(*keys, "explode(sequence(_slice + 1, _until)) AS _slice", *carried)
     )
-    return summaries.select(*keys, "_slice", *carried)

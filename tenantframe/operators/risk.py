@@ -6,8 +6,8 @@ from functools import partial
 from statistics import fmean
 from typing import NamedTuple, Self
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ FEATURES = {
 _INTERCEPT = "intercept"
 # The ridge penalty weighs as much as this many tenants, so it steadies small samples and fades on large ones.
 _PRIOR_TENANTS = 3
-_SCORE_BINS = 10_000
+_SCORE_BINS = 1000
 
 
 @dataclass(frozen=True)
@@ -111,9 +111,7 @@ def _fit(examples: DataFrame) -> RiskModel:
     if min(incidents, others) < len(FEATURES):
         # Too few of one kind to tell the features apart: predict the smoothed base rate.
         return RiskModel({**dict.fromkeys(FEATURES, 0.0), _INTERCEPT: math.log((incidents + 1) / (others + 1))})
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="tenants", regParam=_PRIOR_TENANTS / (incidents + others), tol=1e-3
-    )
+    regression = LogisticRegression(weightCol="tenants", regParam=_PRIOR_TENANTS / (incidents + others), tol=1e-4)
     fitted = regression.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples))
     weights = dict(zip(FEATURES, map(float, fitted.coefficients), strict=True))
     return RiskModel({**weights, _INTERCEPT: fitted.intercept})

@@ -52,23 +52,29 @@ class Segments:
 def segment_tenants(profiles: DataFrame, count: int = 4) -> tuple[DataFrame, Segments]:
     """Add ``segment_no``, rising with mean traffic, and return the segments' means with it.
 
-    Lloyd's method starts from equal groups by traffic, so the result is deterministic and never fits worse
-    than that plain cut. Each step is one aggregate over the distinct points, weighted by their tenants.
+    Lloyd's method starts from equal groups by traffic, so the result is deterministic and never fits worse than
+    that plain cut. Each step is one aggregate over the distinct points, weighted by their tenants. It ends with a
+    grouping in which all but one tenant in a hundred are verified to lie nearest to their own group's mean.
     """
     points = materialize(profiles.groupBy(*MEASURES).agg(F.count("*").alias("tenants")))
-    model = previous = Segments(_equal_group_means(profiles, count))
-    for step in range(1, _MAX_STEPS + 1):
-        switched = F.sum(F.when(model.number() != previous.number(), F.col("tenants")).otherwise(0))
-        found = _group_means(points, model.number(), switched.alias("switched"))
-        means = Segments(tuple(tuple(group.mean) for group in found))
-        spare = _farthest_points(points, means, count - len(found))
-        calm = sum(group.switched for group in found) <= _SETTLED_SHARE * sum(group.tenants for group in found)
-        if (step > 1 and calm and not spare) or step == _MAX_STEPS:
+    grouping = Segments(_equal_group_means(profiles, count))
+    groups = _group_means(points, grouping.number())
+    for _ in range(_MAX_STEPS):
+        means = _centres(groups)
+        spare = _farthest_points(points, Segments(means), count - len(groups))
+        improved = Segments(means + spare)
+        moves = F.when(improved.number() != grouping.number(), F.col("tenants")).otherwise(0)
+        regrouped = _group_means(points, improved.number(), F.sum(moves).alias("moved"))
+        if not spare and sum(g.moved for g in regrouped) <= _SETTLED_SHARE * sum(g.tenants for g in regrouped):
             break
-        previous, model = model, Segments(means.centres + spare)
-    ranked = sorted(found, key=lambda group: group.mean)
-    membership = Segments(tuple(model.centres[group.number - 1] for group in ranked))
-    return membership.assign(profiles), Segments(tuple(tuple(group.mean) for group in ranked))
+        grouping, groups = improved, regrouped
+    ranked = sorted(groups, key=lambda group: group.mean)
+    renumbered = Segments(tuple(grouping.centres[group.number - 1] for group in ranked))
+    return renumbered.assign(profiles), Segments(_centres(ranked))
+
+
+def _centres(groups: list[Row]) -> tuple[tuple[float, ...], ...]:
+    return tuple(tuple(group.mean) for group in groups)
 
 
 def _group_means(points: DataFrame, number: Column, *figures: Column) -> list[Row]:
@@ -82,7 +88,7 @@ def _equal_group_means(profiles: DataFrame, count: int) -> tuple[tuple[float, ..
     ends = (size * n + min(n, larger_groups) for n in range(count))
     ranked = number_rows(profiles, ["requests", "tenant_id"]).withColumn("tenants", F.lit(1))
     number = sum((F.col("row_no") > end).cast("int") for end in ends)
-    return tuple(tuple(group.mean) for group in _group_means(ranked, number))
+    return _centres(_group_means(ranked, number))
 
 
 def _farthest_points(points: DataFrame, model: Segments, count: int) -> tuple[tuple[float, ...], ...]:

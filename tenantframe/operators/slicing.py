@@ -5,7 +5,7 @@ function of the row, the same on every retry, and the sample decides only the ba
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,16 +40,29 @@ def sort_key(parts: Sequence[ColumnOrName]) -> Column:
 
 @dataclass(frozen=True)
 class Slices:
-    """Sorted ``cuts``, as JSON, among the values of ``position``; they apply to rows that are ``is_split``."""
+    """How some groups are cut. Slices are numbered from 0, on through all of those groups."""
 
-    is_split: Column
+    group: Column
+    """A hash of the row's group."""
     position: Column
+    """That hash followed by the row's place in the order."""
     cuts: Sequence[str]
+    """The positions at which a new slice begins, in order, as JSON."""
+    last_slices: Mapping[int, int]
+    """The hash of each split group, with the number of its last slice."""
 
     @property
     def count(self) -> int:
         return len(self.cuts) + 1
 
+    @property
+    def is_split(self) -> Column:
+        return self.group.isin(*self.last_slices)
+
+    @property
+    def last_of_group(self) -> Column:
+        return F.expr(f"map({', '.join(f'{group}L, {last}' for group, last in self.last_slices.items())})")[self.group]
+
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice, which rises with its position. A group that is not split has one slice.
 
@@ -68,10 +81,12 @@ class Slices:
 
 def slice_whole(rows: DataFrame, order: Sequence[ColumnOrName]) -> Slices:
     """Cut all rows into about as many slices as there are shuffle partitions."""
-    position = sort_key([F.lit(0), *order])
+    group = F.lit(0)
+    position = sort_key([group, *order])
     sample, _ = _sample(rows, position, rows.count())
     step = _sample_size(rows.sparkSession) // min(shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    return Slices(F.lit(True), position, [point for _, point in sample[step::step]])
+    cuts = [point for _, point in sample[step : len(sample) - step // 2 : step]]
+    return Slices(group, position, cuts, {0: len(cuts)})
 
 
 def slice_hot_groups(
@@ -84,13 +99,13 @@ def slice_hot_groups(
     group = F.xxhash64(*keys)
     position = sort_key([group, *order])
     sample, fraction = _sample(rows, position, total)
-    hot_groups, cuts = [], []
+    cuts, last_slices = [], {}
     for group_hash, members in itertools.groupby(sample, key=lambda row: row[0]):
         points = [point for _, point in members]
         if len(points) > max(_SLICES_IN_HOT_GROUP * _SAMPLES_PER_SLICE, least_rows * fraction):
-            hot_groups.append(group_hash)
             cuts += points[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-    return Slices(group.isin(hot_groups), position, cuts) if hot_groups else None
+            last_slices[group_hash] = len(cuts)
+    return Slices(group, position, cuts, last_slices) if cuts else None
 
 
 def _sample_size(spark: SparkSession) -> int:

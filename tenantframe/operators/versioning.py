@@ -166,8 +166,7 @@ class VersionedTable:
     def _publish(self, rows: DataFrame, batch: Batch | None, append: bool = False) -> None:
         current = self.table.snapshot()
         draft = self.table.draft(rows, current, append=append)
-        written = draft.changed(segments=tuple(s for s in draft.segments if s not in current.segments))
-        publish(self.table, self._with_marks(draft, self.table.read(written)), batch=batch)
+        publish(self.table, self._with_marks(draft, self.table.read(draft.beyond(current))), batch=batch)
 
     def _with_marks(self, draft: Snapshot, written: DataFrame) -> Snapshot:
         found = written.agg(F.max(self.key).alias("highest_id"), F.max(self.version).alias("highest_version"))

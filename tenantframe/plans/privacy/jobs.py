@@ -1,5 +1,7 @@
 """Jobs that erase tenants, track erasure deadlines and check where data lies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantframe.functions.clock import utc_stamp
@@ -21,12 +23,18 @@ TENANT_TABLES = {
 }
 
 
-def erase_tenants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Remove the data of tenants that asked for erasure from all related tables, and account for it."""
+def erase_tenants(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, copy_dirs: Sequence[str] = ()
+) -> DataFrame:
+    """Remove the data of tenants that asked for erasure from all related tables, and account for it.
+
+    Table ``erasure_leftovers`` lists where the data still lies: in the export, in older versions of the tables, and
+    in those Parquet copies of the shared table that ``copy_dirs`` names.
+    """
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
     holdings = {name: Holding(fleet.checkout(name, outputs), link) for name, link in TENANT_TABLES.items()}
-    erasure = Erasure.requested(fleet["tenants"], fleet["tenant_rows"])
-    return erase(erasure, holdings, outputs, fleet.batch("erasure", *TENANT_TABLES))
+    erasure = Erasure.requested(fleet["tenants"], fleet["tenant_rows"], outputs)
+    return erase(erasure, holdings, outputs, fleet.batch("erasure", *TENANT_TABLES), copy_dirs)
 
 
 def overdue_erasures(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tenantframe.operators import security
@@ -43,25 +43,18 @@ def secured_row_count(
         chosen = first_per_key(grants, ["read_all"], ["login_id"]).select(*grants.columns)
     tables = SecuredTables(spark, {"tenant_rows": fleet["tenant_rows"]})
 
-    def count(caller: Caller, tenant: int | None) -> DataFrame:
-        tables.bind(Policy.for_caller(sessions.read(), caller))
-        return tables.sql(ROW_COUNTS, tenant=tenant)
+    def count_as(login: Row) -> DataFrame:
+        tables.bind(Policy.for_caller(sessions.read(), Caller(login.session_id, login.login_id)))
+        return tables.sql(ROW_COUNTS, tenant=login.tenant_id)
 
-    reports = [small_frame(spark, [], f"{grants.schema.toDDL()}, rows_before long, rows_after long, own_rows long")]
+    reports = []
     for login in chosen.collect():
-        caller, grant = Caller(login.session_id, login.login_id), small_frame(spark, [login], grants.schema)
         sessions.commit(sessions.blank(schema_of("session_details")))
-        before = count(caller, login.tenant_id)
-        record_grants(sessions, grant)
-        reports.append(
-            count(caller, login.tenant_id).select(
-                *(F.lit(login[name]).cast(kind).alias(name) for name, kind in grants.dtypes),
-                before.select("all_rows").scalar().alias("rows_before"),
-                F.col("all_rows").alias("rows_after"),
-                "own_rows",
-            )
-        )
-    return union_all(reports)
+        before = count_as(login).select("all_rows").scalar()
+        record_grants(sessions, small_frame(spark, [login], grants.schema))
+        after = count_as(login).withColumnRenamed("all_rows", "rows_after")
+        reports.append(_labelled(after, **login.asDict(), rows_before=before))
+    return _stacked(spark, reports, f"{grants.schema.toDDL()}, rows_before bigint, rows_after bigint, own_rows bigint")
 
 
 def secured_rows_for_session(spark: SparkSession, data_dir: str, caller: Sequence[int] | None = None) -> DataFrame:
@@ -78,14 +71,14 @@ def compare_predicate_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same two counts under each form of the security predicate, to show that the forms agree."""
     fleet = Fleet(spark, data_dir)
     sessions, tables = fleet["session_details"], SecuredTables(spark, {"tenant_rows": fleet["tenant_rows"]})
-    reports = [small_frame(spark, [], "session_id long, form_name string, read_all boolean, all_rows long, own_rows long")]
+    reports = []
     for grant in _first_complete_grants(sessions).collect():
         for name, form in PREDICATE_FORMS.items():
             tables.bind(Policy.for_caller(sessions, Caller(grant.session_id, grant.login_id), form))
-            labels = {"session_id": grant.session_id, "form_name": name, "read_all": grant.read_all}
             counts = tables.sql(ROW_COUNTS, tenant=grant.tenant_id)
-            reports.append(counts.withColumns({label: F.lit(value) for label, value in labels.items()}))
-    return union_all(reports)
+            reports.append(_labelled(counts, session_id=grant.session_id, form_name=name, read_all=grant.read_all))
+    schema = "session_id bigint, form_name string, read_all boolean, all_rows bigint, own_rows bigint"
+    return _stacked(spark, reports, schema)
 
 
 def secured_view_lifecycle(spark: SparkSession, data_dir: str, caller: Sequence[int] | None = None) -> DataFrame:
@@ -151,7 +144,8 @@ def guarded_update(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Let updates reach only visible rows, and refuse those that would move a row out of the writer's sight."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
     batch = fleet.batch("guarded_update", "row_writes", "tenant_rows")
-    updates = fleet.writes("row_id", "session_id", "login_id", "tenant_id", "content_text", "write_at", kinds=["update"])
+    values = ("tenant_id", "content_text")
+    updates = fleet.writes("row_id", "session_id", "login_id", *values, "write_at", kinds=["update"])
     judged = write_with_quarantine(
         judge_updates(updates, fleet["session_details"], fleet["tenant_rows"]),
         F.col("outcome") == "refused",
@@ -159,12 +153,21 @@ def guarded_update(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         outputs.table("refused_updates"),
         batch=batch,
     )
-    final = last_writes(judged.where("outcome = 'accepted'"), "tenant_id", "content_text")
+    final = last_writes(judged.where("outcome = 'accepted'"), *values)
     table = VersionedTable(fleet.checkout("tenant_rows", outputs))
-    table.merge(final.select("row_id", "tenant_id", "content_text"), batch=batch)
+    table.merge(final.select("row_id", *values), batch=batch)
     return judged.select("write_id", "old_tenant_id", "new_tenant_id", "outcome")
 
 
+def _labelled(counts: DataFrame, **labels: object) -> DataFrame:
+    return counts.withColumns({name: F.lit(value) for name, value in labels.items()})
+
+
+def _stacked(spark: SparkSession, reports: Sequence[DataFrame], schema: str) -> DataFrame:
+    """The reports as one frame with the columns of ``schema``, even if there are none."""
+    return union_all([small_frame(spark, [], schema), *reports])
+
+
 def _first_complete_grants(sessions: DataFrame) -> DataFrame:
     """For each value of ``read_all``, the lowest session whose grant has a login and a tenant."""
     return first_per_key(sessions.where("login_id IS NOT NULL AND tenant_id IS NOT NULL"), ["read_all"], ["session_id"])

@@ -67,7 +67,8 @@ def stream_settled_overages(
 ) -> DataFrame:
     """Append each minute that a tenant spent over quota once it is final, as an immutable record for billing."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    overages, path = settled_overages(fleet.stream("api_requests"), fleet["tenants"], lateness), outputs.path("overages")
+    overages = settled_overages(fleet.stream("api_requests"), fleet["tenants"], lateness)
+    path = outputs.path("settled_overages")
     _settings(outputs, "overages").writer(overages).start(path, format="parquet").awaitTermination()
     return spark.read.schema(overages.schema).parquet(path)
 

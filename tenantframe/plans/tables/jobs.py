@@ -10,7 +10,7 @@ from tenantframe.operators.joins import lookup
 from tenantframe.operators.ordered import descending, number_rows, top_per_key
 from tenantframe.sources.fleet import Fleet
 from tenantframe.sources.generate import SLOT_COUNT, generate_tenant_table
-from tenantframe.sources.layout import Clustered
+from tenantframe.sources.layout import Clustered, Layout
 from tenantframe.sources.table import Outputs, write_with_quarantine
 
 
@@ -79,7 +79,8 @@ def export_newest_first(spark: SparkSession, data_dir: str, out_dir: str | None
     """Export the whole table with the latest change first, numbered without gaps."""
     rows = Fleet(spark, data_dir)["tenant_rows"].select("row_id", "tenant_id", "row_version")
     numbered = number_rows(rows, [descending("row_version"), "row_id"])
-    return Outputs(spark, out_dir).table("rows_newest_first").replace(numbered, Clustered("row_no"))
+    # Numbering leaves the partitions in order, so the files need no second shuffle to follow each other.
+    return Outputs(spark, out_dir).table("rows_newest_first").replace(numbered, Layout("row_no"))
 
 
 def profile_columns(spark: SparkSession, data_dir: str, table: str = "tenant_rows") -> DataFrame:

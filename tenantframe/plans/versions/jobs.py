@@ -1,11 +1,12 @@
 """Jobs that change versioned rows, extract their changes, and find updates that went wrong."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantframe.functions.clock import utc_stamp
 from tenantframe.functions.numbers import bytes_to_long, long_to_hex, low_int, or_zero
-from tenantframe.functions.text import concat_text
 from tenantframe.operators import concurrency, writes
 from tenantframe.operators.comparison import behind_live, compare_tables
 from tenantframe.operators.extracts import extract_changes
@@ -14,6 +15,9 @@ from tenantframe.operators.versioning import VersionedTable
 from tenantframe.sources.fleet import Fleet
 from tenantframe.sources.table import Outputs, write_with_quarantine
 
+OLD_DRAFTS = "row_state = 'draft' AND updated_at < TIMESTAMP_NTZ '2024-01-01'"
+ARCHIVE = {"row_state": "'archived'", "ref_code": "row_state || ':' || coalesce(ref_code, '')"}
+
 
 def versioned_insert_and_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert and then update rows in a table that hands out ids and row versions by itself."""
@@ -103,23 +107,18 @@ def bulk_update_where(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    idle_before: str = "2024-01-01",
+    where: str = OLD_DRAFTS,
+    assignments: Mapping[str, str] = ARCHIVE,
     run_at: str | None = "2024-03-19",
 ) -> DataFrame:
-    """Archive old drafts in one update that sets several columns and advances the row versions.
+    """Set several columns of the matching rows in one update that advances their versions.
 
-    ``run_at`` is the UTC time to stamp them with; ``None`` means now.
+    ``where`` and ``assignments`` are SQL on the old values; by default they archive old drafts. ``run_at`` is the
+    UTC time to stamp the rows with, and ``None`` means now.
     """
-    fleet = Fleet(spark, data_dir)
-    table = VersionedTable(fleet.checkout("tenant_rows", Outputs(spark, out_dir)))
-    table.update_where(
-        (F.col("row_state") == "draft") & (F.col("updated_at") < utc_stamp(idle_before)),
-        {
-            "row_state": F.lit("archived"),
-            "ref_code": concat_text(F.col("row_state"), ":", F.col("ref_code")),
-            "updated_at": utc_stamp(run_at),
-        },
-    )
+    table = VersionedTable(Fleet(spark, data_dir).checkout("tenant_rows", Outputs(spark, out_dir)))
+    values = {name: F.expr(value) for name, value in assignments.items()}
+    table.update_where(F.expr(where), {"updated_at": utc_stamp(run_at), **values})
     return table.read().selectExpr(
         "row_id", "last_action = 'updated' AS was_matched", "row_state", "ref_code", "updated_at", "row_version"
     )

@@ -82,6 +82,11 @@ class Snapshot:
     def changed(self, **parts: Any) -> Self:
         return replace(self, **parts)
 
+    def beyond(self, earlier: Self) -> Self:
+        """Just the files that ``earlier`` does not have."""
+        known = {segment.path for segment in earlier.segments}
+        return replace(self, segments=tuple(segment for segment in self.segments if segment.path not in known))
+
     def with_properties(self, **properties: Any) -> Self:
         return replace(self, properties={**self.properties, **properties})
 

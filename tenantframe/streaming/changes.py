@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenantframe.operators.constraints import check, not_null, publish
+from tenantframe.operators.constraints import check, require
 from tenantframe.operators.evolution import Backfill
-from tenantframe.operators.writes import WRITE_ORDER, last_writes
+from tenantframe.operators.writes import WRITE_ORDER
 from tenantframe.sources.snapshot import Batch, Field
 from tenantframe.sources.table import Table
 from tenantframe.streaming.runner import StreamSettings, follow, follow_first_arrivals
@@ -42,42 +42,36 @@ class RowStates:
 class LiveBackfill:
     """Adds a ``column``, whose default derives it from ``content_text``, while that text is being updated.
 
-    The backfill rewrites only ``rows`` and the stream appends only to ``updates``, so the two run at once
-    and restart independently. Readers lay each row's last update over it, which no backfill can undo.
+    The backfill rewrites only ``rows`` and the stream writes only to ``updates``, so the two run at once and
+    restart independently. Readers lay each row's last update over it, which no backfill can undo.
     """
 
     def __init__(self, rows: Table, updates: Table, column: Field):
-        self.updates = updates
-        self.column = column
         self.backfill = Backfill(rows, column)
+        self._updates = UpsertTable(updates, ["row_id"], {"latest": F.max})
+        self._column = column
 
     def follow(self, writes: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        """Store arriving updates with both the text and the new column."""
-
-        def store(arrived: DataFrame, batch: Batch) -> None:
-            value = F.expr(self.column.default).cast(self.column.type)
-            self.updates.append(last_writes(arrived, "content_text").withColumn(self.column.name, value), batch=batch)
-
-        texts = writes.where("write_kind = 'update' AND content_text IS NOT NULL")
-        return follow(texts.select("row_id", *WRITE_ORDER, "content_text"), store, settings)
+        """Store arriving updates with both the text and the new column. A copy of one changes nothing."""
+        derived = F.expr(self._column.default).cast(self._column.type).alias(self._column.name)
+        texts = writes.where("write_kind = 'update' AND row_id IS NOT NULL AND content_text IS NOT NULL")
+        updates = texts.select("row_id", F.struct(*WRITE_ORDER, "content_text", derived).alias("latest"))
+        return follow(updates, self._updates.upsert, settings)
 
     def read(self) -> DataFrame:
         """The table as it stands, with the ``last_write_id`` of each updated row."""
         rows = self.backfill.table.read()
-        if not self.updates.exists():
+        if not self._updates.table.exists():
             return rows.withColumn("last_write_id", F.lit(None).cast("bigint"))
-        values = ("content_text", self.column.name)
-        latest = last_writes(self.updates.read(), *values).select(
-            "row_id", F.col("write_id").alias("last_write_id"), F.struct(*values).alias("_update")
-        )
-        overlaid = {name: F.coalesce(f"_update.{name}", name) for name in values}
-        return rows.join(latest, "row_id", "left").withColumns(overlaid).drop("_update")
+        overlaid = {name: F.coalesce(f"latest.{name}", name) for name in ("content_text", self._column.name)}
+        updated = rows.join(self._updates.read(), "row_id", "left")
+        return updated.withColumns({**overlaid, "last_write_id": F.col("latest.write_id")}).drop("latest")
 
     def finish(self) -> DataFrame:
-        """Declare the column required, after verifying it on every stored row and every stored update."""
-        name = self.column.name
-        fits = check(f"{name}_fits", f"`{name}` = ({self.column.default})", name, "content_text")
-        if self.updates.exists():
-            publish(self.updates, self.updates.snapshot(), not_null(name), fits)
+        """Declare the column required, after verifying it on every stored update and every stored row."""
+        name = self._column.name
+        fits = check(f"{name}_fits", f"`{name}` <=> ({self._column.default})", name, "content_text")
+        if self._updates.table.exists():
+            require(self._updates.read().select("latest.*"), [fits])
         self.backfill.finish(fits)
         return self.read()

@@ -65,7 +65,9 @@ class NeighbourWatch:
     instead; that depends on the request alone, not on the order of arrival.
     """
 
-    def __init__(self, counts: Table, alerts: Table, too_late: Table, min_requests: int = 20, max_delay: str = "1 hour"):
+    def __init__(
+        self, counts: Table, alerts: Table, too_late: Table, min_requests: int = 20, max_delay: str = "1 hour"
+    ):
         self._counts = UpsertTable(counts, (*SHARD_HOUR, "tenant_id"), {"requests": F.sum})
         self._alerts = UpsertTable(alerts, SHARD_HOUR, {"verdict": F.max})
         self._too_late = too_late
@@ -73,7 +75,8 @@ class NeighbourWatch:
         self._is_late = F.expr(f"received_at > requested_at + INTERVAL {max_delay}")
 
     def follow(self, requests: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        needed = requests.select("request_id", "tenant_id", "shard_id", "requested_at", "received_at")
+        whole_if_late = F.when(self._is_late, F.struct(*requests.columns)).alias("late")
+        needed = requests.select("request_id", "tenant_id", "shard_id", "requested_at", "received_at", whole_if_late)
         return follow_first_arrivals(needed, "request_id", self._store, settings)
 
     def read(self) -> DataFrame:
@@ -82,11 +85,11 @@ class NeighbourWatch:
 
     def _store(self, requests: DataFrame, batch: Batch) -> None:
         hour = floor_time("requested_at", HOUR_MICROS).alias("window_start")
-        timely = requests.where(~self._is_late & F.col("tenant_id").isNotNull())
+        timely = requests.where(~self._is_late).where("tenant_id IS NOT NULL")
         counted = timely.select("shard_id", hour, "tenant_id", F.lit(1).alias("requests"))
         *_, (first_hour,) = side_by_side(
             requests.sparkSession,
-            lambda: self._too_late.append(requests.where(self._is_late), batch=batch),
+            lambda: self._too_late.append(requests.where(self._is_late).select("late.*"), batch=batch),
             lambda: self._counts.upsert(counted, batch),
             lambda: timely.agg(floor_time(F.min("requested_at"), HOUR_MICROS)).first(),
         )

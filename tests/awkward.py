@@ -22,6 +22,7 @@ MAYBE = [True, False, False, None]
 OBJECTS = [("core", "orders"), ("core", "Orders"), ("a]b", "é"), ("core", "scratch")]
 INDEXES = ["ix_a", "ix_b", "IX_A", "ix_old"]
 COLUMNS = ["c1", "c2", "C1", "p]"]
+TYPES = ["int", "int", "Zip"]
 HTML = ["<!-- CSS -->", "<!-- css -->", "<!-- End CSS -->", "<!-- END CSS -->", "<!-- Cſſ -->", "<p>😀</p>", "\r\n"]
 STYLES = ["", "\n", "a{}\r\nb{}\rc{}\n\n", "$1 \\ $0", "<!-- End CSS -->", None]
 PATHS = ["a.html", "B.HTML", "_drafts/a.html", "xlayouts/a.html", "_Layouts/a.html", "a.html.bak", "a.html\n", "axhtml"]
@@ -164,7 +165,7 @@ def _requests(draw: random.Random) -> list[dict]:
         crowded = [draw.randint(0, 3), 10 * draw.randint(0, 30), draw.randint(0, 400_000_000) / 1e6]
         return GAP + draw.choice([*crowded, 86400 * draw.choice([1, 2, 4]) + draw.randint(0, 70)])
 
-    versions = [b"", b"\x01" * 7, b"\x01" * 9, b"\xff" * 8, b"\x80" + b"\x00" * 7, (2**31).to_bytes(8), (30).to_bytes(8)]
+    versions = [b"", b"7 bytes", b"nine byte", *(n.to_bytes(8, signed=True) for n in (-1, -(2**63), 2**31, 30))]
     return [
         {
             "request_id": request,
@@ -215,7 +216,7 @@ def _catalogs(draw: random.Random) -> dict[str, list[dict]]:
     for shard in range(0, 12):
         for object_id, (schema, table) in enumerate(draw.sample(OBJECTS, draw.randint(3, 4))):
             columns = [
-                {"column_id": n, "column_name": name, "type_name": draw.choice(["int", "int", "Zip"]), "is_nullable": True}
+                {"column_id": n, "column_name": name, "type_name": draw.choice(TYPES), "is_nullable": n > 0}
                 for n, name in enumerate(draw.sample(COLUMNS, draw.choice([0, 3, 4, 4, 4])))
             ]
             ids = {"shard_id": shard, "object_id": object_id}
@@ -260,11 +261,13 @@ def _site_files(draw: random.Random) -> list[dict]:
             "tags": draw.choice([["a"], ["a", None, ""], [None], [], None]),
         }
 
-    def text(site: int, path: str) -> str | None:
-        return STYLES[site] if path == "style.css" else _or_null(draw, "".join(draw.choices(HTML, k=draw.randint(0, 9))))
+    def file(site: int, path: str) -> dict:
+        page = _or_null(draw, "".join(draw.choices(HTML, k=draw.randint(0, 9))))
+        text = STYLES[site] if path == "style.css" else page
+        return {"site_id": site, "file_path": path, "file_text": text, "front_matter": _or_null(draw, front_matter())}
 
     return [
-        {"site_id": site, "file_path": path, "file_text": text(site, path), "front_matter": _or_null(draw, front_matter())}
+        file(site, path)
         for site in range(len(STYLES) + 1)
         for path in PATHS + (["style.css", "_config.yml"] if site < len(STYLES) else ["Style.css"])
     ]

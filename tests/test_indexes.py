@@ -182,5 +182,6 @@ def test_the_planned_repairs_make_the_fleet_conform(spark, sample_dir, tmp_path)
 
     repairs = Outputs(spark, tmp_path).table("index_repairs").read()
     issued = repairs.selectExpr("*", "xxhash64(*) AS change_id", "TIMESTAMP_NTZ '2024-01-01' AS issued_at")
-    repaired = index_guard.entries_after(catalog.index_entries(fleet["catalog_indexes"], fleet["catalog_objects"]), issued)
+    exported = catalog.index_entries(fleet["catalog_indexes"], fleet["catalog_objects"])
+    repaired = index_guard.entries_after(exported, issued)
     assert DesiredState(fleet["desired_state"]).unmet(repaired, fleet["shards"]).isEmpty()

@@ -96,7 +96,8 @@ def test_all_segments_are_used_even_if_nearly_every_tenant_is_idle(spark):
 
 
 def test_fewer_points_than_segments_get_one_each(frame):
-    profiles = frame("tenant_id int, requests int, peak_minute int, stored_rows int", *[(n, n % 2, 0, 0) for n in range(9)])
+    tenants = [(n, n % 2, 0, 0) for n in range(9)]
+    profiles = frame("tenant_id int, requests int, peak_minute int, stored_rows int", *tenants)
     assert set(rows_of(segment_tenants(profiles)[0], "requests", "segment_no")) == {(0, 1), (1, 2)}
 
 

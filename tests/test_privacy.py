@@ -6,7 +6,7 @@ import pytest
 from tenantframe.operators.erasure import Copy, Erasure, purge_copies, restore_backup
 from tenantframe.plans.privacy import jobs
 from tenantframe.sources.table import Outputs
-from tests.support import assert_agrees_with_its_sql, at, rows_of, stopped_before_commit
+from tests.support import assert_agrees_with_its_sql, at, rows_of, stopped_before_commit, write_export
 
 LEAVING = "(SELECT tenant_id FROM tenants WHERE erase_requested_at IS NOT NULL)"
 
@@ -38,7 +38,8 @@ def test_an_erasure_that_stopped_halfway_finishes_with_the_same_report(spark, aw
 def test_copies_are_purged_sealed_or_left_for_their_owner(spark, frame, tmp_path):
     outputs = Outputs(spark, tmp_path)
     rows = frame("row_id bigint, tenant_id bigint", (1, 1), (2, 2), (3, 9))
-    erasure = Erasure.requested(frame("tenant_id bigint, erase_requested_at timestamp_ntz", (1, at(0)), (2, None)), rows)
+    tenants = frame("tenant_id bigint, erase_requested_at timestamp_ntz", (1, at(0)), (2, None))
+    erasure = Erasure.requested(tenants, rows, outputs)
     copies = {name: Copy(outputs.table(name), name == "backup") for name in ("lookup", "backup", "foreign")}
     copies["lookup"].table.replace(rows.select("row_id"))
     copies["backup"].table.replace(rows)
@@ -56,6 +57,18 @@ def test_copies_are_purged_sealed_or_left_for_their_owner(spark, frame, tmp_path
     assert rows_of(restore_backup(erasure, copies["backup"].table, outputs.table("restored"))) == [(2, 2), (3, 9)]
 
 
+def test_an_erasure_lists_copies_and_is_remembered_after_the_tenant_is_gone(spark, frame, tmp_path):
+    copy, out_dir = str(tmp_path / "copy"), tmp_path / "out"
+    frame("row_id bigint", (1,), (2,)).write.parquet(copy)
+    rows = [{"tenant_id": 1}, {"tenant_id": 2}]
+    monday = write_export(tmp_path / "monday", tenants=[{"erase_requested_at": at(0)}], tenant_rows=rows)
+    jobs.erase_tenants(spark, monday, out_dir, copy_dirs=[copy])
+    assert ("copy", copy, 1) in rows_of(Outputs(spark, out_dir).table("erasure_leftovers").read())
+
+    jobs.erase_tenants(spark, write_export(tmp_path / "tuesday"), out_dir)
+    assert rows_of(Erasure.recorded(Outputs(spark, out_dir)).remainder(spark.read.parquet(copy), "row_id")) == [(2,)]
+
+
 def test_a_cascade_leaves_no_row_whose_parent_went(export):
     doomed = {row_id for (row_id,) in rows_of(export.report(jobs.cascade_delete), "row_id")}
     left = export.table(jobs.cascade_delete, "tenant_rows").read()

@@ -79,7 +79,9 @@ def test_write_checks_are_optional(sessions, facts, table):
 
 
 def test_callers_in_one_spark_session_stay_apart(spark, sessions, facts):
-    query = "WITH mine AS (SELECT id, '{x}' AS note FROM facts) SELECT id FROM mine WHERE id > :n ORDER BY id DESC -- end"
+    query = """
+        WITH mine AS (SELECT id, '{braces}' AS note FROM facts)
+        SELECT id FROM mine WHERE id > :n ORDER BY id DESC -- a closing comment"""
     one, two = (SecuredTables(spark, {"facts": facts}, Policy.for_caller(sessions, c)) for c in (ONE, TWO))
     two.switch(enabled=False)
     assert [row.id for row in one.sql(query, n=0).collect()] == [2, 1]
@@ -138,11 +140,12 @@ def test_refused_inserts_are_stored_apart(export):
 def test_only_accepted_updates_reach_the_table(export):
     accepted = {row.write_id for row in export.report(jobs.guarded_update).collect() if row.outcome == "accepted"}
     expected = {row[0]: row for row in export.sql("SELECT row_id, tenant_id, content_text FROM tenant_rows")}
-    for _, write, *new in export.sql("SELECT write_at, write_id, row_id, tenant_id, content_text FROM row_writes")[::-1]:
-        if write in accepted and isinstance(expected[new[0]], tuple):
-            expected[new[0]] = [old if value is None else value for old, value in zip(expected[new[0]], new)]
+    queued = export.sql("SELECT write_at, write_id, row_id, tenant_id, content_text FROM row_writes")
+    last_accepted = {new[0]: new for _, write, *new in queued if write in accepted}
+    for row_id, new in last_accepted.items():
+        expected[row_id] = tuple(old if value is None else value for old, value in zip(expected[row_id], new))
     stored = export.table(jobs.guarded_update, "tenant_rows").read()
-    assert rows_of(stored, "row_id", "tenant_id", "content_text") == [tuple(row) for row in expected.values()]
+    assert rows_of(stored, "row_id", "tenant_id", "content_text") == list(expected.values())
 
 
 def test_seeded_sessions_are_stored_in_order_under_a_trusted_key(export):
