@@ -14,9 +14,15 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def concat_text(*pieces: Column | str) -> Column:
-    """Join columns and literal strings; a null piece adds nothing."""
-    return F.concat_ws("", *map(F.lit, pieces))
+def fill_template(template: str, **values: Column) -> Column:
+    """``template`` with each ``{name}`` replaced by its value, or else by the column of that name.
+
+    A null adds nothing, and nothing is escaped.
+    """
+    pieces = []
+    for literal, name, _, _ in string.Formatter().parse(template):
+        pieces += [F.lit(literal), values.get(name, name)] if name else [F.lit(literal)]
+    return F.concat_ws("", *pieces)
 
 
 def text_or(text: ColumnOrName, fallback: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantframe.functions.numbers import or_zero
-from tenantframe.functions.text import ascii_lower, concat_text, quote_name
+from tenantframe.functions.text import ascii_lower, fill_template, quote_name
 from tenantframe.operators.catalog import COLUMN_SHAPE, INDEX_NAME, OBJECT_NAME
 from tenantframe.operators.constraints import check, check_violations, colliding_rows
 from tenantframe.operators.joins import absent_items, lookup, union_all
@@ -21,19 +21,22 @@ from tenantframe.sources.table import Outputs
 
 # A desired state is a hand-kept declaration of one database's indexes; it does not grow with the fleet.
 MAX_DECLARED_ROWS = 100_000
-DEFINITION_FIELDS = ("column_name", "key_ordinal", "is_descending", "is_included")
-
-
-def _repeats(values: str) -> str:
-    return f"size({values}) > size(array_distinct({values}))"
 
+# The log line for an unmet entry.
+VIOLATION_MESSAGE = (
+    "ERROR: Index or its column does not match desired state. "
+    "Object={schema_name}.{object_name} - Index={index_name} - Column={column_name}"
+)
 
+DEFINITION_FIELDS = ("column_name", "key_ordinal", "is_descending", "is_included")
+_ALL_DIFFERENT = "size({0}) = size(array_distinct({0}))"
+_IS_COMPLETE = " AND ".join(f"part.{name} IS NOT NULL" for name in DEFINITION_FIELDS)
 DEFINITION_RULES = (
     check("no_columns", "new_columns IS NOT NULL AND size(new_columns) > 0"),
-    check("null_field", f"forall(new_columns, c -> {' AND '.join(f'c.{n} IS NOT NULL' for n in COLUMN_SHAPE)})"),
+    check("null_field", f"forall(new_columns, part -> {_IS_COMPLETE})"),
     check("negative_ordinal", "array_min(new_columns.key_ordinal) >= 0"),
-    check("repeated_column", "NOT " + _repeats("array_compact(new_columns.column_name)")),
-    check("repeated_ordinal", "NOT " + _repeats("filter(new_columns.key_ordinal, place -> place > 0)")),
+    check("repeated_column", _ALL_DIFFERENT.format("array_compact(new_columns.column_name)")),
+    check("repeated_ordinal", _ALL_DIFFERENT.format("filter(new_columns.key_ordinal, place -> place > 0)")),
 )
 
 
@@ -217,16 +220,7 @@ class DesiredState:
 
 def violation_message() -> Column:
     """One readable line for an unmet entry."""
-    return concat_text(
-        "ERROR: Index or its column does not match desired state. Object=",
-        quote_name("schema_name"),
-        ".",
-        quote_name("object_name"),
-        " - Index=",
-        quote_name("index_name"),
-        " - Column=",
-        quote_name("column_name"),
-    )
+    return fill_template(VIOLATION_MESSAGE, **{name: quote_name(name) for name in (*INDEX_NAME, "column_name")})
 
 
 def write_log(messages: DataFrame, folder: str) -> str:

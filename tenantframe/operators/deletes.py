@@ -18,10 +18,9 @@ def publish_deletes(table: Table, deleted: DataFrame, violations: Table, batch:
     stored in ``violations``. Readers move to the new table in one step, after the check.
     """
     current = table.read(table.snapshot_before(batch))
-    named = deleted.select("row_id").distinct()
-    removed = current.join(named, "row_id", "semi").select("row_id", "tenant_id")
+    removed = materialize(lookup(current, deleted.select("row_id").distinct(), "row_id", "semi")["row_id", "tenant_id"])
     children = lookup(current, removed, {"parent_row_id": "row_id", "tenant_id": "tenant_id"}, "semi")
-    dangling = violations.replace(children.join(named, "row_id", "anti").select("row_id", "tenant_id", "parent_row_id"))
+    dangling = violations.replace(children.join(removed, "row_id", "anti")["row_id", "tenant_id", "parent_row_id"])
     faults = rows_per_tenant(dangling, "violations")
     if not table.has_applied(batch):
         allowed = lookup(removed, faults, "tenant_id", "anti")
@@ -46,4 +45,4 @@ def cascade(rows: DataFrame, tenants: DataFrame, deleted: DataFrame) -> DataFram
     doomed = nearest_marked(materialize(nodes.where("marked OR parent IS NOT NULL"))).selectExpr(
         "node AS row_id", "target AS cause_row_id", "CAST(hops AS int) AS link_count"
     )
-    return rows.select("row_id", "tenant_id").join(doomed, "row_id")
+    return materialize(rows.select("row_id", "tenant_id").join(doomed, "row_id"))

@@ -28,20 +28,20 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
     walks = nodes.where("marked OR parent IS NOT NULL").selectExpr(
         "node", "if(marked, node, parent) AS target", "if(marked, 0L, 1L) AS hops", "marked AS arrived"
     )
-    reach = 1
+    finished, reach = [walks.where("arrived")], 1
     while True:
-        onward = walks.selectExpr("node AS via", "target AS beyond", "hops AS more", "arrived AS arrives")
+        onward = union_all([*finished[:-1], walks]).toDF("via", "beyond", "more", "arrives")
         underway = walks.where("NOT arrived")
         for _ in range(_JUMPS_PER_PASS):
             underway = lookup(underway, onward, {"target": "via"}, "inner").selectExpr(
                 "node", "beyond AS target", "hops + more AS hops", "arrives AS arrived"
             )
-        walks = materialize(walks.where("arrived").union(underway))
+        walks = materialize(underway)
+        finished.append(walks.where("arrived"))
         reach *= _JUMPS_PER_PASS + 1
-        longest = walks.where("arrived").agg(F.max("hops")).first()[0]
         # All walks shorter than the reach have arrived. If none is that long, no longer one can exist.
-        if longest is None or longest < reach - 1:
-            return walks.where("arrived").drop("arrived")
+        if finished[-1].where(F.col("hops") == reach - 1).isEmpty():
+            return union_all(finished).drop("arrived")
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ def lookup(
         # with an aggregate on the same key. greatest(k, k) is k, but is planned as a different key.
         left, right = F.greatest(ours, ours), F.greatest(hidden[theirs], hidden[theirs])
         conditions.append(left.eqNullSafe(right) if null_matches else left == right)
+        if how in ("inner", "semi") and not null_matches:
+            conditions.append(F.col(ours).isNotNull())
     return rows.join(directory.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenantframe.functions import is_true
 from tenantframe.functions.clock import format_date
 from tenantframe.functions.numbers import or_zero
-from tenantframe.functions.text import concat_text, matches_wildcard, text_or
+from tenantframe.functions.text import fill_template, matches_wildcard, text_or
 from tenantframe.operators.joins import lookup
 
 # A site's conventions: its stylesheet, its settings file, and the language of a site that names none.
@@ -18,6 +18,31 @@ STYLESHEET_PATH = "style.css"
 SETTINGS_PATH = "_config.yml"
 DEFAULT_LANGUAGE = "en-US"
 
+# The block that holds an inlined stylesheet, and what separates the stylesheet's lines in it.
+STYLE_BLOCK = "{start}\n    <style>\n        {lines}\n    </style>\n    {end}"
+STYLE_LINE_SEPARATOR = "\r\n        "
+
+# The layouts of a post, of its tags and of the page around it.
+ARTICLE_LAYOUT = "<small>{date}</small>\n<h1>{title}</h1>\n\n{file_text}\n\n{tag_block}\n"
+TAG_BLOCK_LAYOUT = "\n  <small>tags: <em>{tags}</em></small>\n"
+TAG_SEPARATOR = "</em> - <em>"
+PAGE_LAYOUT = """<!DOCTYPE html>
+<html lang="{lang}">
+<head>
+<meta charset="utf-8">
+<title>{site_title}</title>
+<link rel="stylesheet" href="/style.css">
+</head>
+<body>
+<header><h1>{site_title}</h1></header>
+<main>
+{article_html}</main>
+</body>
+</html>
+"""
+
+_LINE_BREAK = r"(\r\n|\n|\r)"
+
 
 class PathFilter(NamedTuple):
     """Paths that fit one of the ``include`` wildcards and none of the ``exclude`` ones."""
@@ -74,14 +99,10 @@ def replace_marked_blocks(pages: DataFrame, fragment: str, markers: Markers = ST
 
 def restyle(files: DataFrame, pages: PathFilter = PAGES, markers: Markers = STYLE_MARKERS) -> DataFrame:
     """All files, with each site's stylesheet inlined in its pages; ``is_page`` tells which those are."""
-    line_break, indent = r"(\r\n|\n|\r)", " " * 4
-    lines = F.regexp_replace("file_text", rf"{line_break}\z", "")
-    fragment = F.concat(
-        F.lit(f"{markers.start}\n{indent}<style>\n{indent * 2}"),
-        F.regexp_replace(lines, line_break, f"\r\n{indent * 2}"),
-        F.lit(f"\n{indent}</style>\n{indent}{markers.end}"),
-    )
-    styles = files.where(F.col("file_path") == STYLESHEET_PATH).select("site_id", fragment.alias("fragment"))
+    lines = F.regexp_replace(F.regexp_replace("file_text", rf"{_LINE_BREAK}\z", ""), _LINE_BREAK, STYLE_LINE_SEPARATOR)
+    fragment = fill_template(STYLE_BLOCK, start=F.lit(markers.start), lines=lines, end=F.lit(markers.end))
+    sheets = files.where(F.col("file_path") == STYLESHEET_PATH).where("file_text IS NOT NULL")
+    styles = sheets.select("site_id", fragment.alias("fragment"))
     styled = lookup(files.withColumn("is_page", pages.matches()), styles, "site_id")
     styled = styled.withColumn("fragment", F.when(F.col("is_page"), F.col("fragment")))
     return replace_marked_blocks(styled, "fragment", markers).drop("fragment")
@@ -92,28 +113,12 @@ def render_posts(files: DataFrame) -> DataFrame:
     settings = files.where(F.col("file_path") == SETTINGS_PATH).selectExpr(
         "site_id", "front_matter.lang AS lang", "front_matter.title AS site_title"
     )
-    tags = F.array_join("front_matter.tags", "</em> - <em>", "")
-    article = concat_text(
-        "<small>",
-        format_date("front_matter.post_date"),
-        "</small>\n<h1>",
-        F.col("front_matter.title"),
-        "</h1>\n\n",
-        F.col("file_text"),
-        "\n\n",
-        F.concat(F.lit("\n  <small>tags: <em>"), tags, F.lit("</em></small>\n")),
-        "\n",
-    )
-    page = concat_text(
-        '<!DOCTYPE html>\n<html lang="',
-        F.col("lang"),
-        '">\n<head>\n<meta charset="utf-8">\n<title>',
-        F.col("site_title"),
-        f'</title>\n<link rel="stylesheet" href="/{STYLESHEET_PATH}">\n</head>\n<body>\n<header><h1>',
-        F.col("site_title"),
-        "</h1></header>\n<main>\n",
-        F.col("article_html"),
-        "</main>\n</body>\n</html>\n",
+    tags = F.col("front_matter.tags")
+    article = fill_template(
+        ARTICLE_LAYOUT,
+        date=format_date("front_matter.post_date"),
+        title=F.col("front_matter.title"),
+        tag_block=F.when(tags.isNotNull(), fill_template(TAG_BLOCK_LAYOUT, tags=F.array_join(tags, TAG_SEPARATOR, ""))),
     )
     return (
         lookup(files.where("front_matter.layout = 'post'"), settings, "site_id")
@@ -125,5 +130,5 @@ def render_posts(files: DataFrame) -> DataFrame:
             text_or("site_title", F.col("site_name")).alias("site_title"),
             article.alias("article_html"),
         )
-        .withColumn("page_html", page)
+        .withColumn("page_html", fill_template(PAGE_LAYOUT))
     )

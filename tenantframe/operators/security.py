@@ -123,8 +123,9 @@ class Policy:
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Append ``rows`` as one statement: if any is refused, raise and publish none."""
-        self._refuse_any(rows, self.after_insert)
-        publish(table, table.draft(rows, append=True))
+        draft = table.draft(rows, append=True)
+        self._refuse_any(table.read(draft.beyond(table.snapshot())), self.after_insert)
+        publish(table, draft)
 
     def update(self, table: Table, where: Column, assignments: Mapping[str, Column]) -> None:
         """Update the visible rows that match, as one statement that fails if any result is refused."""

@@ -33,9 +33,12 @@ class Location:
 
     def fingerprint(self) -> str:
         """Text that changes when files here are added, removed or replaced."""
-        summary = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self.absolute()}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
+        status = self._fs.getFileStatus(self._path)
+        if status.isFile():
+            return f"{self.absolute()}:{status.getLen()}:{status.getModificationTime()}"
+        # Object stores keep no time for a folder, so Spark digests the files' listing; it reads no content.
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return f"{self.absolute()}:{files.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}"
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

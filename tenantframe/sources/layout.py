@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tenantframe.session import shuffle_partitions
 
 BUCKET = "bucket_of_row"
+# Up to this many folders, every task can write a file to each without the files becoming too small.
+_FOLDERS_WITHOUT_SHUFFLE = 8
 
 
 class Layout:
@@ -48,8 +50,11 @@ class Bucketed(Layout):
         return self._count or shuffle_partitions(rows.sparkSession)
 
     def arrange(self, rows: DataFrame, *folders: str) -> DataFrame:
-        bucket = F.coalesce(F.pmod(self.bucket_by, F.lit(self.count(rows))), F.lit(0))
-        return super().arrange(rows.withColumn(BUCKET, bucket).hint("rebalance", *folders, BUCKET), *folders)
+        count = self.count(rows)
+        bucketed = rows.withColumn(BUCKET, F.coalesce(F.pmod(self.bucket_by, F.lit(count)), F.lit(0)))
+        if count > _FOLDERS_WITHOUT_SHUFFLE:
+            bucketed = bucketed.hint("rebalance", *folders, BUCKET)
+        return super().arrange(bucketed, *folders)
 
 
 AS_COMPUTED = Layout()

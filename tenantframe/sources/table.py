@@ -70,7 +70,7 @@ class Table:
         for segment in snapshot.segments:
             paths[tuple(segment.columns.items())].append(segment.path)
         if not paths:
-            return self.spark.range(0).selectExpr(*(_typed("NULL", column) for column in snapshot.fields))
+            return self.spark.range(0).selectExpr(*(_typed("NULL", column) for column in snapshot.fields)).limit(0)
         parts = (self._scan(alike, dict(stored), snapshot.fields) for stored, alike in paths.items())
         return reduce(DataFrame.union, parts)
 
@@ -135,10 +135,11 @@ class Table:
             self.commit(start.changed(segments=(Segment(source.absolute(), types_of(start.fields)),)), origin)
 
     def discard_superseded(self) -> list[str]:
-        """Remove folders that only earlier versions use, if this run wrote them. Returns those left."""
+        """Remove the folders of earlier versions and abandoned drafts, if this run wrote them. Returns the rest."""
+        folders = {segment.folder for version in self.history() for segment in version.segments}
+        folders |= {f"{self.path}/data/{name}" for name in Location(self.spark, f"{self.path}/data").child_names()}
         in_use = {segment.folder for segment in self.snapshot().segments}
-        ever_used = {segment.folder for version in self.history() for segment in version.segments}
-        return [folder for folder in sorted(ever_used - in_use) if not discard(self.spark, folder)]
+        return [folder for folder in sorted(folders - in_use) if not discard(self.spark, folder)]
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
@@ -163,7 +164,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
-        self.root = str(out_dir).rstrip("/") if out_dir else new_folder(f"{shared_folder(spark)}/outputs")
+        self.root = Location(spark, str(out_dir or new_folder(f"{shared_folder(spark)}/outputs"))).absolute()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -47,7 +47,7 @@ def test_text_expressions(frame):
     rows = frame("t string", ("A]É",), ("",), (None,))
     assert values(rows, text.ascii_lower("t")) == ["a]É", "", None]
     assert values(rows, text.quote_name("t")) == ["[A]]É]", "[]", None]
-    assert values(rows, text.concat_text("<", F.col("t"), ">")) == ["<A]É>", "<>", "<>"]
+    assert values(rows, text.fill_template("<{t}{end}", end=F.lit(">"))) == ["<A]É>", "<>", "<>"]
     assert values(rows, text.text_or("t", F.lit("-"))) == ["A]É", "-", "-"]
 
 

@@ -48,9 +48,9 @@ def test_appends_match_by_name_and_apply_a_batch_once(frame, table):
         table.append(frame("c int", (1,)))
 
 
-@pytest.mark.parametrize("key", [-3, 0, 5, 77])
-def test_one_key_of_a_bucketed_table_is_read_from_one_folder(spark, table, key):
-    table.replace(spark.range(100).selectExpr("id", "id % 20 - 10 AS key"), Bucketed("key"))
+@pytest.mark.parametrize(("key", "folders"), [(-3, None), (77, None), (-3, 20), (0, 20)])
+def test_one_key_of_a_bucketed_table_is_read_from_one_folder(spark, table, key, folders):
+    table.replace(spark.range(100).selectExpr("id", "id % 20 - 10 AS key"), Bucketed("key", count=folders))
     found = table.read_key("key", key)
     assert rows_of(found) == [(n, key) for n in range(100) if n % 20 - 10 == key]
     assert len({Path(file).parent for file in found.inputFiles()}) == 1
@@ -144,6 +144,11 @@ def test_the_lookup_for_one_tenant_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(tenant_id,1)" in executed_plan(alone)
 
 
+def test_each_task_trims_a_tenant_to_its_newest_rows_before_the_shuffle(spark, sample_dir):
+    plan = executed_plan(jobs.top_rows_per_tenant(spark, sample_dir))
+    assert "WindowGroupLimit" in plan.partition("Exchange hashpartitioning")[2]
+
+
 def test_outliers_over_a_whole_table(frame):
     rows = frame("key int", *[(1,)] * 7, (2,), (None,))
     assert rows_of(outlier_keys(rows, "key", 2)) == [(1, 7, 7 / 3)]
