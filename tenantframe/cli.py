@@ -3,18 +3,26 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+import types
+import typing
+from collections.abc import Mapping, Sequence
 
 from tenantframe.plans import Job, all_jobs
 from tenantframe.session import build_session
+from tenantframe.sources.files import Location
 from tenantframe.sources.workspace import release_scratch
 
+_OUT_DIR_HELP = "where to keep the job's tables; default: under spark.checkpoint.dir, or nowhere if that is unset"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
-    options = vars(_parser(jobs).parse_args(arguments))
+    parser = build_parser(jobs)
+    options = vars(parser.parse_args(arguments))
     job, master, report, shown = (options.pop(name) for name in ("job", "master", "report", "show"))
     spark = build_session(master)
+    if report and Location(spark, report).exists():
+        parser.error(f"{report} already exists")
     try:
         result = jobs[job](spark, **options)
         if report:
@@ -25,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         release_scratch(spark)
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand for each job, whose options are the job's own parameters."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="the folder of the fleet export")
@@ -39,16 +47,26 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[shared], help=purpose.splitlines()[0], description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            is_text = isinstance(parameter.default, str) or parameter.annotation == str | None
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=_text if is_text else json.loads,
                 default=parameter.default,
-                metavar="TEXT" if is_text else "JSON",
-                help=f"default: {json.dumps(parameter.default)}",
+                help=_OUT_DIR_HELP if parameter.name == "out_dir" else "default: %(default)s",
+                **_how_to_parse(parameter.annotation),
             )
     return parser
 
 
-def _text(value: str) -> str | None:
-    return None if value == "null" else value
+def _how_to_parse(annotation: object) -> dict:
+    """The ``add_argument`` settings for a parameter of this type."""
+    outer, inner = typing.get_origin(annotation), typing.get_args(annotation)
+    if outer is types.UnionType:
+        return {"type": lambda text: None if text == "None" else inner[0](text)}
+    if outer is Sequence:
+        return {"nargs": "*", "type": inner[0]}
+    if outer is Mapping:
+        return {"type": json.loads, "metavar": "JSON"}
+    if outer is typing.Literal:
+        return {"choices": inner}
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": annotation}

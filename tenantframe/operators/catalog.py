@@ -9,6 +9,7 @@ from tenantframe.sources.workspace import materialize
 
 OBJECT_NAME = ("schema_name", "object_name")
 INDEX_NAME = (*OBJECT_NAME, "index_name")
+SHARD_INDEX = ("shard_id", *INDEX_NAME)
 COLUMN_NAME = (*OBJECT_NAME, "column_name")
 COLUMN_SHAPE = ("column_name", "key_ordinal", "is_included", "is_descending")
 ABSENT = "absent"

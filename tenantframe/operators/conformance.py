@@ -13,8 +13,7 @@ from tenantframe.functions.numbers import or_zero
 from tenantframe.functions.text import ascii_lower, fill_template, quote_name
 from tenantframe.operators.catalog import COLUMN_SHAPE, INDEX_NAME, OBJECT_NAME
 from tenantframe.operators.constraints import check, check_violations, colliding_rows
-from tenantframe.operators.joins import absent_items, lookup, union_all
-from tenantframe.operators.ordered import first_per_key
+from tenantframe.operators.joins import absent_items, union_all
 from tenantframe.session import side_by_side, small_frame
 from tenantframe.sources.files import new_folder
 from tenantframe.sources.table import Outputs
@@ -145,45 +144,6 @@ class DesiredState:
         joined = changes.join(F.broadcast(wanted), list(OBJECT_NAME), "left")
         return joined.withColumn("new_fits", F.expr(met)).drop("wanted")
 
-    def renamed_indexes(self, actual: DataFrame) -> DataFrame:
-        """Required indexes that a shard lacks by name but has, in full, under ``found_name``."""
-        owners = F.broadcast(self.indexes().selectExpr("index_name", "needs", "needs[0] AS entry_no"))
-        stand_ins = (
-            self.fits(actual)
-            .selectExpr("shard_id", *OBJECT_NAME, "index_name AS found_name", "fits", "explode(fits) AS entry_no")
-            .join(owners, "entry_no")
-            .where("found_name != index_name AND size(array_except(needs, fits)) = 0")
-        )
-        present = actual.join(self.indexes(), list(INDEX_NAME), "semi").select("shard_id", *INDEX_NAME).distinct()
-        return stand_ins.join(present, present.columns, "anti").select(*present.columns, "found_name")
-
-    def repairs(self, actual: DataFrame, shards: DataFrame) -> DataFrame:
-        """The cheapest statement that puts each broken index right, in the form of an index change.
-
-        An absent index is renamed back if it survives under a name that nothing else needs. Any other is
-        created anew from its declaration.
-        """
-        stand_in = ["shard_id", *OBJECT_NAME, "found_name"]
-        spare = lookup(self.renamed_indexes(actual), self.indexes(), dict(zip(stand_in[1:], INDEX_NAME)), "anti")
-        used_once = first_per_key(spare, stand_in, ["index_name"])
-        chosen = first_per_key(used_once, ["shard_id", *INDEX_NAME], ["found_name"])
-        definitions = self.entries.groupBy(*INDEX_NAME).agg(
-            F.sort_array(F.collect_list(F.struct(*DEFINITION_FIELDS))).alias("definition")
-        )
-        broken = self.unmet(actual, shards).select("shard_id", *INDEX_NAME).distinct()
-        return (
-            broken.join(chosen, broken.columns, "left")
-            .join(F.broadcast(definitions), list(INDEX_NAME))
-            .selectExpr(
-                "shard_id",
-                "if(found_name IS NULL, 'create', 'rename') AS change_kind",
-                *OBJECT_NAME,
-                "coalesce(found_name, index_name) AS index_name",
-                "if(found_name IS NULL, NULL, index_name) AS new_name",
-                "if(found_name IS NULL, definition, NULL) AS new_columns",
-            )
-        )
-
     def coverage(self, indexes: DataFrame, objects: DataFrame) -> DataFrame:
         """Whether each declaration takes part in checks, and how many shards have an index of its name."""
         kinds = self.declared.groupBy(*INDEX_NAME).agg(
@@ -260,9 +220,10 @@ def ensure_conformance(
     outputs: Outputs,
     return_rows: bool = True,
     log_errors: bool = False,
+    ignore_case: bool = False,
 ) -> ConformanceReport:
     """Check the fleet and the declarations themselves, and store what is wrong with either."""
-    unmet = desired.unmet(actual, shards).select(
+    unmet = desired.unmet(actual, shards, ignore_case).select(
         "shard_id", "desired_id", F.lit("ERROR").alias("outcome"), *INDEX_NAME, *COLUMN_SHAPE
     )
     errors, faults = side_by_side(

@@ -18,9 +18,11 @@ def publish_deletes(table: Table, deleted: DataFrame, violations: Table, batch:
     stored in ``violations``. Readers move to the new table in one step, after the check.
     """
     current = table.read(table.snapshot_before(batch))
-    removed = materialize(lookup(current, deleted.select("row_id").distinct(), "row_id", "semi")["row_id", "tenant_id"])
-    children = lookup(current, removed, {"parent_row_id": "row_id", "tenant_id": "tenant_id"}, "semi")
-    dangling = violations.replace(children.join(removed, "row_id", "anti")["row_id", "tenant_id", "parent_row_id"])
+    named = deleted.select("row_id").distinct()
+    removed = materialize(current.select("row_id", "tenant_id").join(named, "row_id", "semi"))
+    links = current.select("row_id", "tenant_id", "parent_row_id")
+    children = lookup(links, removed, {"parent_row_id": "row_id", "tenant_id": "tenant_id"}, "semi")
+    dangling = violations.replace(children.join(removed, "row_id", "anti"))
     faults = rows_per_tenant(dangling, "violations")
     if not table.has_applied(batch):
         allowed = lookup(removed, faults, "tenant_id", "anti")

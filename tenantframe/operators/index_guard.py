@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenantframe.functions.clock import epoch_micros
 from tenantframe.functions.numbers import or_zero
-from tenantframe.operators.catalog import COLUMN_SHAPE, INDEX_NAME, OBJECT_NAME
+from tenantframe.operators.catalog import COLUMN_SHAPE, INDEX_NAME, OBJECT_NAME, SHARD_INDEX
 from tenantframe.operators.conformance import DesiredState
 from tenantframe.operators.graph import nearest_marked
 from tenantframe.operators.joins import lookup, union_all
@@ -23,7 +23,6 @@ from tenantframe.sources.workspace import materialize
 
 CHANGE_ORDER = ("issued_at", "change_id")
 
-_SHARD_INDEX = ["shard_id", *INDEX_NAME]
 _SLICE = ["shard_id", "slice"]
 _STEPS = """
     shard_id bigint, slice int, change_id bigint, outcome string, violations bigint,
@@ -72,7 +71,7 @@ def run_guarded(desired: DesiredState, actual: DataFrame, changes: DataFrame) ->
     left. The first wrong slice is always put right, so the result is exactly that of running in order.
     """
     statements = desired.with_new_fits(changes).select(
-        *_SHARD_INDEX, *CHANGE_ORDER, "change_kind", "new_name", "guard_on", F.col("new_fits").alias("fits")
+        *SHARD_INDEX, *CHANGE_ORDER, "change_kind", "new_name", "guard_on", F.col("new_fits").alias("fits")
     )
     held = desired.fits(actual)
     slices = too_long_to_replay(changes, ["shard_id"], CHANGE_ORDER)
@@ -93,19 +92,19 @@ def entries_after(actual: DataFrame, applied: DataFrame) -> DataFrame:
     acting = applied.where(
         "change_kind IN ('create', 'drop') OR (change_kind = 'rename' AND NOT new_name <=> index_name)"
     )
-    endings = acting.select(*_SHARD_INDEX, *CHANGE_ORDER, F.struct("change_id", "change_kind").alias("ending"))
+    endings = acting.select(*SHARD_INDEX, *CHANGE_ORDER, F.struct("change_id", "change_kind").alias("ending"))
     final_names = _final_names(acting, endings)
 
     created = acting.where("change_kind = 'create'").join(final_names, "change_id")
     created = created.selectExpr("shard_id", *OBJECT_NAME, "final_name AS index_name", "inline(new_columns)")
-    first = first_per_key(endings, _SHARD_INDEX, CHANGE_ORDER)
+    first = first_per_key(endings, SHARD_INDEX, CHANGE_ORDER)
     fates = first.join(final_names.withColumn("lasts", F.lit(True)), "change_id", "left")
     inherited = (
-        lookup(actual, fates, _SHARD_INDEX)
+        lookup(actual, fates, SHARD_INDEX)
         .where("ending IS NULL OR (ending.change_kind = 'rename' AND lasts)")
         .withColumn("index_name", F.expr("if(ending IS NULL, index_name, final_name)"))
     )
-    return union_all(part.select(*_SHARD_INDEX, *COLUMN_SHAPE) for part in (inherited, created))
+    return union_all(part.select(*SHARD_INDEX, *COLUMN_SHAPE) for part in (inherited, created))
 
 
 def _final_names(acting: DataFrame, endings: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def _final_names(acting: DataFrame, endings: DataFrame) -> DataFrame:
     )
     # Latest first; what a create ends sorts after what it names, so that it never ends itself.
     backwards = [descending(epoch_micros("issued_at")), descending("change_id"), F.col("ending").isNotNull()]
-    linked = with_running(union_all([namings, endings]), _SHARD_INDEX, backwards, {"next": last_known("ending")})
+    linked = with_running(union_all([namings, endings]), SHARD_INDEX, backwards, {"next": last_known("ending")})
     nodes = linked.where("ending IS NULL").selectExpr(
         "change_id AS node",
         "if(next.change_kind = 'rename', next.change_id, NULL) AS parent",
@@ -133,11 +132,11 @@ def _settle_slices(desired: DesiredState, held: DataFrame, statements: DataFrame
     required = desired.indexes().agg(F.collect_list(F.struct(*INDEX_NAME))).scalar()
     consulted = statements.select(*_SLICE).distinct().withColumn("required", required)
     consulted = consulted.select(*_SLICE, F.inline("required")).union(mentioned.where("index_name IS NOT NULL"))
-    exported = lookup(consulted.distinct(), held, _SHARD_INDEX).withColumn("fits", _or_empty("fits"))
+    exported = lookup(consulted.distinct(), held, SHARD_INDEX).withColumn("fits", _or_empty("fits"))
     starts = exported = materialize(exported)
     steps = materialize(_run_slices(desired, starts, statements))
 
-    earlier = Window.partitionBy(*_SHARD_INDEX).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*SHARD_INDEX).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = F.coalesce(F.last("entries", ignorenulls=True).over(earlier), "fits")
     while True:
         left_behind = steps.where("change_id IS NULL").select(*_SLICE, *INDEX_NAME, "entries")

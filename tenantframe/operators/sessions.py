@@ -17,7 +17,7 @@ from tenantframe.sources.generate import SLOT_COUNT, number_series
 from tenantframe.sources.snapshot import fields_of
 from tenantframe.sources.table import Table
 
-type GrantRule = Literal["first_known", "any"]
+GrantRule = Literal["first_known", "any"]
 
 # The role tests answered at login, in the order in which a grant consults them.
 ROLE_TESTS = {"reader": "is_reader", "owner": "is_owner", "admin": "is_admin"}

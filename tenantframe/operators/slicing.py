@@ -22,6 +22,7 @@ MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 20
 _SLICES_IN_HOT_GROUP = 4
+_ROWS_OF_MANY_TASKS = 100_000_000
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -61,7 +62,9 @@ class Slices:
 
     @property
     def last_of_group(self) -> Column:
-        return F.expr(f"map({', '.join(f'{group}L, {last}' for group, last in self.last_slices.items())})")[self.group]
+        """The number of the last slice of the row's group."""
+        entries = ", ".join(f"{group}L, {last}" for group, last in self.last_slices.items())
+        return F.expr(f"map({entries})")[self.group]
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice, which rises with its position. A group that is not split has one slice.
@@ -116,5 +119,9 @@ def _sample(rows: DataFrame, position: Column, total: int) -> tuple[list, float]
     """Sorted ``(group, position as JSON)`` pairs, and the fraction of the rows that they stand for."""
     size = _sample_size(rows.sparkSession)
     fraction = min(1.0, size / max(total, 1))
-    drawn = rows.sample(fraction, seed=0).select(position.alias("position")).orderBy("position").limit(2 * size)
-    return drawn.select("position.part_0", F.to_json("position", _EXACT_TIMES)).collect(), fraction
+    drawn = rows.sample(fraction, seed=0).select(position.alias("position"))
+    if total > _ROWS_OF_MANY_TASKS:
+        # Gather the sample in a few tasks first, instead of merging a sorted run from every task of the scan.
+        drawn = drawn.repartition(8, "position")
+    in_order = drawn.orderBy("position").limit(2 * size)
+    return in_order.select("position.part_0", F.to_json("position", _EXACT_TIMES)).collect(), fraction

@@ -13,6 +13,7 @@ from tenantframe.operators.constraints import publish
 from tenantframe.operators.joins import union_all
 from tenantframe.operators.ordered import number_rows
 from tenantframe.session import shuffle_partitions
+from tenantframe.sources.layout import AS_COMPUTED, Layout
 from tenantframe.sources.snapshot import Batch, Field, Snapshot, fields_of
 from tenantframe.sources.table import Table
 from tenantframe.sources.workspace import materialize
@@ -68,13 +69,15 @@ class VersionedTable:
 
     The highest id and version ever used are kept with the table rather than read off its rows, so that
     deleting rows never makes a number come twice. ``version_bytes`` is stored in step with the version,
-    and ``last_action`` tells whether a row was 'kept' as first found, 'inserted', 'updated' or 'created'.
+    and ``last_action`` tells whether a row was 'kept' as first found, 'inserted', 'updated' or 'created'. Written files
+    take the given ``layout``.
     """
 
-    def __init__(self, table: Table, key: str = "row_id", version: str = "row_version"):
+    def __init__(self, table: Table, key: str = "row_id", version: str = "row_version", layout: Layout = AS_COMPUTED):
         self.table = table
         self.key = key
         self.version = version
+        self.layout = layout
         current = table.snapshot()
         if "highest_version" not in current.properties:
             as_bytes = f"unhex(lpad(hex(`{version}`), 16, '0'))"
@@ -165,7 +168,7 @@ class VersionedTable:
 
     def _publish(self, rows: DataFrame, batch: Batch | None, append: bool = False) -> None:
         current = self.table.snapshot()
-        draft = self.table.draft(rows, current, append=append)
+        draft = self.table.draft(rows, current, self.layout, append)
         publish(self.table, self._with_marks(draft, self.table.read(draft.beyond(current))), batch=batch)
 
     def _with_marks(self, draft: Snapshot, written: DataFrame) -> Snapshot:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantframe.operators import catalog, conformance, index_guard
+from tenantframe.operators import catalog, conformance, index_guard, index_repair
 from tenantframe.operators.conformance import DesiredState
 from tenantframe.session import side_by_side
 from tenantframe.sources.fleet import Fleet
@@ -31,6 +31,7 @@ def ensure_indexes(
     out_dir: str | None = None,
     return_rows: bool = True,
     log_errors: bool = False,
+    ignore_case: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Report each desired index column that some shard does not have as declared.
@@ -40,7 +41,7 @@ def ensure_indexes(
     fleet = Fleet(spark, data_dir)
     desired, actual = _desired_and_actual(fleet)
     report = conformance.ensure_conformance(
-        desired, actual, fleet["shards"], Outputs(spark, out_dir), return_rows, log_errors
+        desired, actual, fleet["shards"], Outputs(spark, out_dir), return_rows, log_errors, ignore_case
     )
     if strict:
         report.raise_if_failed()
@@ -74,15 +75,14 @@ def desired_state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renamed_index_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find desired indexes that a shard still has under another name, and so need no rebuild."""
-    desired, actual = _desired_and_actual(Fleet(spark, data_dir))
-    return desired.renamed_indexes(actual)
+    return index_repair.renamed_indexes(*_desired_and_actual(Fleet(spark, data_dir)))
 
 
 def plan_index_repairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the index statements that would bring every shard back to the desired state, and list them."""
     fleet = Fleet(spark, data_dir)
-    desired, actual = _desired_and_actual(fleet)
-    stored = Outputs(spark, out_dir).table("index_repairs").replace(desired.repairs(actual, fleet["shards"]))
+    repairs = index_repair.repair_statements(*_desired_and_actual(fleet), fleet["shards"])
+    stored = Outputs(spark, out_dir).table("index_repairs").replace(repairs)
     return stored.withColumn("column_count", F.array_size("new_columns")).drop("new_columns")
 
 

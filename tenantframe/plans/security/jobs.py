@@ -57,7 +57,7 @@ def secured_row_count(
     return _stacked(spark, reports, f"{grants.schema.toDDL()}, rows_before bigint, rows_after bigint, own_rows bigint")
 
 
-def secured_rows_for_session(spark: SparkSession, data_dir: str, caller: Sequence[int] | None = None) -> DataFrame:
+def secured_rows_for_session(spark: SparkSession, data_dir: str, caller: Sequence[int] = ()) -> DataFrame:
     """Read the shared table as one session, getting only the rows that its grant allows.
 
     ``caller`` is a session id and a login id; by default, the first session with a one-tenant grant.
@@ -81,7 +81,7 @@ def compare_predicate_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stacked(spark, reports, schema)
 
 
-def secured_view_lifecycle(spark: SparkSession, data_dir: str, caller: Sequence[int] | None = None) -> DataFrame:
+def secured_view_lifecycle(spark: SparkSession, data_dir: str, caller: Sequence[int] = ()) -> DataFrame:
     """Run one unchanged report over two secured tables while their policy is on, off and dropped."""
     fleet = Fleet(spark, data_dir)
     policy = _policy_for(fleet["session_details"], caller)
@@ -173,6 +173,6 @@ def _first_complete_grants(sessions: DataFrame) -> DataFrame:
     return first_per_key(sessions.where("login_id IS NOT NULL AND tenant_id IS NOT NULL"), ["read_all"], ["session_id"])
 
 
-def _policy_for(sessions: DataFrame, caller: Sequence[int] | None) -> Policy:
+def _policy_for(sessions: DataFrame, caller: Sequence[int]) -> Policy:
     caller = caller or _first_complete_grants(sessions).where("NOT read_all").select(*Caller._fields).first()
     return Policy.for_caller(sessions, Caller(*caller)) if caller else DENY_ALL

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Beyond 2000 partitions Spark otherwise averages the sizes of shuffle blocks, which hides a hot one.
+    "spark.shuffle.accurateBlockSkewedFactor": "3",
     # Where the small side of each partition is measured to fit, join without sorting the large side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -62,6 +62,10 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def export(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Export]:
     session = request.getfixturevalue("strained" if request.param == "awkward" else "spark")
     opened = Export(session, request.getfixturevalue(f"{request.param}_dir"), tmp_path_factory.mktemp("outputs"))
+    # Start the jobs of all selected tests now, so that they do not wait for each other.
+    selected = {item.callspec.params.get("job") for item in request.session.items if "export" in item.fixturenames}
+    for job in sorted(filter(None, selected), key=lambda job: job.__module__):
+        opened.start(job)
     yield opened
     opened.close()
 

@@ -153,6 +153,13 @@ def test_a_shard_without_a_catalog_fails_the_check_however_it_is_reported(spark,
         jobs.ensure_indexes(spark, data_dir, strict=True)
 
 
+def test_ignoring_case_forgives_only_differences_in_case(spark, awkward_dir):
+    lenient = jobs.ensure_indexes(spark, awkward_dir, ignore_case=True).groupBy("shard_id").count()
+    status = jobs.shard_conformance_status(spark, awkward_dir)
+    assert rows_of(lenient) == rows_of(status, "shard_id", "violations_any_case")
+    assert not status.where("violations_any_case < violations").isEmpty()
+
+
 def test_faulty_declarations_are_reported_and_still_required(spark, tmp_path):
     column = {"entry_kind": "column", "index_name": "ix_a"}
     faulty = [{**column, "column_name": "c1", "key_ordinal": -1}, {**column, "column_name": "c2", "key_ordinal": 1}]

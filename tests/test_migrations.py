@@ -110,11 +110,12 @@ def test_a_wrong_way_back_fails_verification(frame, table):
         swap.verify()
 
 
-def test_reverting_restores_every_code_and_keeps_later_rows(frame, table):
+@pytest.mark.parametrize("rewrite", [True, False])
+def test_reverting_restores_every_code_and_keeps_later_rows(frame, table, rewrite):
     original = list(enumerate(CODES))
     table.replace(frame("row_id int, ref_code string", *original))
     swap = columns.split_ref_code(table)
-    swap.expand()
+    swap.expand(rewrite)
     swap.verify()
     swap.contract()
     table.append(frame("row_id int, ref_prefix string, ref_number bigint", (99, "AB", 1234567)))

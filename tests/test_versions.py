@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tenantframe.operators.comparison import compare_tables
 from tenantframe.operators.versioning import VersionedTable, assign_identity, stamp_versions, update_where
 from tenantframe.plans.versions import jobs
+from tenantframe.sources.layout import Bucketed
 from tenantframe.sources.table import Outputs
 from tests.support import add_file, at, rows_of, stopped_before_commit, write_export
 
@@ -54,6 +55,13 @@ def test_an_insert_rewrites_no_file(notes, frame):
     assert before < set(notes.read().inputFiles())
 
 
+def test_rewrites_keep_the_chosen_layout(notes):
+    bucketed = VersionedTable(notes.table, layout=Bucketed("row_id"))
+    bucketed.update_where(F.col("row_id") == 1, {"content": F.lit("changed")})
+    found = notes.table.read_key("row_id", 1)
+    assert (rows_of(found, "content"), len(found.inputFiles())) == ([("changed",)], 1)
+
+
 def test_assignments_see_the_old_values(frame):
     rows = frame("a int, b int", (1, 2), (5, 6), (None, 7))
     swapped = update_where(rows, F.col("a") == 1, {"a": F.col("b"), "b": F.col("a")})
