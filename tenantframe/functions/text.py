@@ -6,12 +6,15 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenantframe.functions import ColumnOrName
+from tenantframe.functions import ColumnOrName, as_column
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower the letters A to Z and nothing else, so that accented letters stay distinct."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Translating is slow, and most names have nothing to translate.
+    text = as_column(text)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def fill_template(template: str, **values: Column) -> Column:

@@ -17,12 +17,15 @@ ABSENT = "absent"
 
 def index_entries(indexes: DataFrame, objects: DataFrame) -> DataFrame:
     """One named row for each column of each index on a user object. An unknown column id has no name."""
-    named = indexes.join(objects.where("NOT is_system"), ["shard_id", "object_id"])
-    place = "array_position(object_columns.column_id, column_id)"
+    owners = objects.where("NOT is_system").selectExpr(
+        "shard_id", "object_id", *OBJECT_NAME, "object_columns.column_id AS ids", "object_columns.column_name AS names"
+    )
+    # Near-identical catalogs compress a hundredfold, so their size on disk must not tempt Spark into a broadcast.
     return (
-        named.selectExpr("*", "inline(index_columns)")
-        .withColumn("column_name", F.expr(f"get(object_columns, CAST({place} AS int) - 1).column_name"))
-        .drop("index_columns", "object_columns", "is_system")
+        indexes.join(owners.hint("merge"), ["shard_id", "object_id"])
+        .selectExpr("*", "inline(index_columns)")
+        .withColumn("column_name", F.expr("get(names, CAST(array_position(ids, column_id) AS int) - 1)"))
+        .drop("index_columns", "ids", "names")
     )
 
 

@@ -4,6 +4,7 @@ Conformance is one-way: each required column must be in its index as declared, a
 has is no fault. Uniqueness and index type are not compared.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenantframe.functions.numbers import or_zero
 from tenantframe.functions.text import ascii_lower, fill_template, quote_name
-from tenantframe.operators.catalog import COLUMN_SHAPE, INDEX_NAME, OBJECT_NAME
+from tenantframe.operators.catalog import COLUMN_SHAPE, INDEX_NAME, OBJECT_NAME, index_entries
 from tenantframe.operators.constraints import check, check_violations, colliding_rows
 from tenantframe.operators.joins import absent_items, union_all
 from tenantframe.session import side_by_side, small_frame
@@ -83,11 +84,14 @@ class DesiredState:
         }
         return union_all(rows.select("desired_id", F.lit(name).alias("problem")) for name, rows in found.items())
 
-    def concerned(self, objects: DataFrame) -> DataFrame:
-        """The catalog objects that the state names, in any ASCII case. No other can affect a check."""
-        folded = {f"folded_{part}": ascii_lower(part) for part in OBJECT_NAME}
-        named = F.broadcast(self.declared.withColumns(folded).select(*folded))
-        return objects.withColumns(folded).join(named, list(folded), "semi").drop(*folded)
+    def relevant_entries(self, indexes: DataFrame, objects: DataFrame, under_any_name: bool = False) -> DataFrame:
+        """The fleet's entries that can affect a check: those of the indexes that the state names, in any case.
+
+        Where an index may be renamed, ask for the indexes on the named objects ``under_any_name``.
+        """
+        if not under_any_name:
+            indexes = self._named(indexes, ["index_name"])
+        return index_entries(indexes, self._named(objects, OBJECT_NAME))
 
     def unmet(self, actual: DataFrame, shards: DataFrame, ignore_case: bool = False) -> DataFrame:
         """Each shard with each required entry that it lacks. A shard without a catalog lacks them all."""
@@ -151,7 +155,8 @@ class DesiredState:
             F.expr("bool_or(entry_kind = 'column') AS has_columns"),
         )
         holders = (
-            indexes.join(self.concerned(objects.where("NOT is_system")), ["shard_id", "object_id"])
+            self._named(indexes, ["index_name"])
+            .join(objects.where("NOT is_system").hint("merge"), ["shard_id", "object_id"])
             .join(F.broadcast(self.declared), list(INDEX_NAME), "semi")
             .groupBy(*INDEX_NAME)
             .agg(F.count_distinct("shard_id").alias("holders"))
@@ -169,6 +174,11 @@ class DesiredState:
             )
         )
 
+    def _named(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+        folded = {f"folded_{part}": ascii_lower(part) for part in parts}
+        names = F.broadcast(self.declared.withColumns(folded).select(*folded))
+        return rows.withColumns(folded).join(names, list(folded), "semi").drop(*folded)
+
     def _matches(self, actual: DataFrame, ignore_case: bool) -> DataFrame:
         """Shards with the required entries they meet; ``exact`` if the names agree in case too."""
         names, placement = [*INDEX_NAME, "column_name"], list(COLUMN_SHAPE[1:])

@@ -41,10 +41,20 @@ def publish_deletes(table: Table, deleted: DataFrame, violations: Table, batch:
 
 def cascade(rows: DataFrame, tenants: DataFrame, deleted: DataFrame) -> DataFrame:
     """Every row that depends, at any depth, on a ``deleted`` row id or on a row of one of ``tenants``."""
-    marked = lookup(rows, tenants.selectExpr("tenant_id", "true AS leaves"), "tenant_id")
-    marked = lookup(marked, deleted.selectExpr("row_id", "true AS deleted").distinct(), "row_id")
-    nodes = marked.selectExpr("row_id AS node", "parent_row_id AS parent", "(leaves OR deleted) IS TRUE AS marked")
-    doomed = nearest_marked(materialize(nodes.where("marked OR parent IS NOT NULL"))).selectExpr(
-        "node AS row_id", "target AS cause_row_id", "CAST(hops AS int) AS link_count"
+    flagged = lookup(rows, tenants.selectExpr("tenant_id", "true AS leaves"), "tenant_id")
+    flagged = lookup(flagged, deleted.selectExpr("row_id", "true AS deleted").distinct(), "row_id")
+    nodes = flagged.selectExpr(
+        "row_id AS node", "tenant_id", "parent_row_id AS parent", "(leaves OR deleted) IS TRUE AS marked"
+    )
+    nodes = materialize(nodes.where("marked OR parent IS NOT NULL"))
+    # Only parents take part in the walk. Their children, who can be a multitude, look up the outcome once.
+    parents = nodes.join(nodes.where("NOT marked").selectExpr("parent AS node").distinct(), "node", "semi")
+    doomed = lookup(nodes, nearest_marked(materialize(parents)), {"parent": "node"}).where("marked OR hops IS NOT NULL")
+    return materialize(
+        doomed.selectExpr(
+            "node AS row_id",
+            "tenant_id",
+            "if(marked, node, target) AS cause_row_id",
+            "CAST(if(marked, 0, hops + 1) AS int) AS link_count",
+        )
     )
-    return materialize(rows.select("row_id", "tenant_id").join(doomed, "row_id"))

@@ -75,13 +75,13 @@ def desired_state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renamed_index_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find desired indexes that a shard still has under another name, and so need no rebuild."""
-    return index_repair.renamed_indexes(*_desired_and_actual(Fleet(spark, data_dir)))
+    return index_repair.renamed_indexes(*_desired_and_actual(Fleet(spark, data_dir), under_any_name=True))
 
 
 def plan_index_repairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the index statements that would bring every shard back to the desired state, and list them."""
     fleet = Fleet(spark, data_dir)
-    repairs = index_repair.repair_statements(*_desired_and_actual(fleet), fleet["shards"])
+    repairs = index_repair.repair_statements(*_desired_and_actual(fleet, under_any_name=True), fleet["shards"])
     stored = Outputs(spark, out_dir).table("index_repairs").replace(repairs)
     return stored.withColumn("column_count", F.array_size("new_columns")).drop("new_columns")
 
@@ -100,7 +100,7 @@ def validate_index_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def preflight_index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict what each waiting index statement, taken alone, would break or repair."""
     fleet = Fleet(spark, data_dir)
-    return index_guard.preflight(*_desired_and_actual(fleet), fleet["index_changes"])
+    return index_guard.preflight(*_desired_and_actual(fleet, under_any_name=True), fleet["index_changes"])
 
 
 def guarded_index_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def guarded_index_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     Stores the resulting index entries of all shards, and what each blocked statement would have broken.
     """
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    desired, actual = _desired_and_actual(fleet)
+    desired, actual = _desired_and_actual(fleet, under_any_name=True)
     changes = fleet["index_changes"]
     verdicts = materialize(index_guard.run_guarded(desired, actual, changes))
 
@@ -124,7 +124,6 @@ def guarded_index_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     return verdicts.drop("entries")
 
 
-def _desired_and_actual(fleet: Fleet) -> tuple[DesiredState, DataFrame]:
-    """The desired state, and the fleet's index entries on the objects that it names."""
+def _desired_and_actual(fleet: Fleet, under_any_name: bool = False) -> tuple[DesiredState, DataFrame]:
     desired = DesiredState(fleet["desired_state"])
-    return desired, catalog.index_entries(fleet["catalog_indexes"], desired.concerned(fleet["catalog_objects"]))
+    return desired, desired.relevant_entries(fleet["catalog_indexes"], fleet["catalog_objects"], under_any_name)

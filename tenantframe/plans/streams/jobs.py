@@ -13,7 +13,7 @@ from tenantframe.sources.layout import Bucketed
 from tenantframe.sources.table import Outputs
 from tenantframe.streaming.access import GuardedIngest, LiveGrants
 from tenantframe.streaming.changes import LiveBackfill, RowStates
-from tenantframe.streaming.runner import StreamSettings
+from tenantframe.streaming.runner import StreamSettings, append_files
 from tenantframe.streaming.traffic import NeighbourWatch, QuotaUsage, settled_overages
 
 
@@ -62,6 +62,14 @@ def stream_quota_usage(spark: SparkSession, data_dir: str, out_dir: str | None =
     return usage.read()
 
 
+def stream_noisy_neighbours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raise hourly noisy-neighbour alerts from the request stream, setting very late requests aside."""
+    fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
+    watch = NeighbourWatch(*map(outputs.table, ("hourly_requests", "neighbour_alerts", "late_requests")))
+    watch.follow(fleet.stream("api_requests"), _settings(outputs, "neighbours")).awaitTermination()
+    return watch.read()
+
+
 def stream_settled_overages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "2 days"
 ) -> DataFrame:
@@ -69,17 +77,9 @@ def stream_settled_overages(
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
     overages = settled_overages(fleet.stream("api_requests"), fleet["tenants"], lateness)
     path = outputs.path("settled_overages")
-    _settings(outputs, "overages").writer(overages).start(path, format="parquet").awaitTermination()
+    append_files(overages, path, _settings(outputs, "overages")).awaitTermination()
     return spark.read.schema(overages.schema).parquet(path)
 
 
-def stream_noisy_neighbours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raise hourly noisy-neighbour alerts from the request stream, setting very late requests aside."""
-    fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    watch = NeighbourWatch(*map(outputs.table, ("hourly_requests", "neighbour_alerts", "late_requests")))
-    watch.follow(fleet.stream("api_requests"), _settings(outputs, "neighbours")).awaitTermination()
-    return watch.read()
-
-
 def _settings(outputs: Outputs, name: str) -> StreamSettings:
     return StreamSettings(outputs.path(f"progress/{name}"))

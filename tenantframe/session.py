@@ -22,9 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "3",
     # Where the small side of each partition is measured to fit, join without sorting the large side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column expression costs more than planning small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,6 +15,11 @@ from tenantframe.sources.table import Table
 type BatchHandler = Callable[[DataFrame, Batch], object]
 
 _LATEST = "latest_arrival_by_folder"
+# A backlog's state can outgrow any heap, so it is kept on the executors' disks.
+_STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamSettings(NamedTuple):
@@ -41,6 +46,21 @@ def follow_first_arrivals(stream: DataFrame, key: str, apply: BatchHandler, sett
     return follow(stream, lambda rows, batch: apply(ledger.admit(rows, batch), batch), settings)
 
 
+def append_files(stream: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
+    """Append the final rows of a stream that keeps its state in Spark to a Parquet folder, exactly once."""
+    conf = stream.sparkSession.conf
+    wanted = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_SETTINGS.items()}
+    unset = [name for name in wanted if conf.get(name, None) is None]
+    try:
+        # A query copies the session's settings as it starts, so those the user left open are set just for that.
+        for name in unset:
+            conf.set(name, wanted[name])
+        return settings.writer(stream).start(path, format="parquet")
+    finally:
+        for name in unset:
+            conf.unset(name)
+
+
 class ArrivalLedger(NamedTuple):
     """The distinct rows that a stream has delivered, in one folder for each micro-batch.
 
