@@ -1,11 +1,11 @@
 """Plans moves of whole tenants from overfull shards to shards with room in the same jurisdiction.
 
-The plan grows in passes. Each overfull shard offers its largest tenants that still fit somewhere, just
-enough of them to get under capacity. Offers and free room are dealt into pools of bounded size, and every
-pool is packed on its own. Offers that find no place come back in the next pass, if they still fit anywhere.
+The plan grows in passes. Of its tenants that still fit somewhere, each overfull shard offers the smallest that alone
+gets it under capacity, or else just enough of the largest. Offers and free room are dealt into pools of bounded size,
+and every pool is packed on its own. Offers that find no place come back in the next pass, if they still fit anywhere.
 
-Free room only shrinks, so a shard's moved and offered tenants are always the shortest largest-first run
-that covers its excess: no move is needless. Planning ends when no offer is left: none is missing.
+Free room only shrinks, so a shard never sheds more than the shortest largest-first run that covers its excess: no move
+is needless. Planning ends when no offer is left: none is missing.
 """
 
 import bisect
@@ -40,7 +40,7 @@ def plan_rebalance(tenants: DataFrame, shards: DataFrame, rows: DataFrame) -> Da
     staying, passes = residents, []
     for pass_no in itertools.count():
         balances = materialize(balances)
-        offers = materialize(_offers(staying, balances, like=residents))
+        offers = materialize(_offers(staying, balances))
         if offers.isEmpty():
             break
         moves = materialize(_place(offers, balances.where("receives"), pass_no))
@@ -51,13 +51,13 @@ def plan_rebalance(tenants: DataFrame, shards: DataFrame, rows: DataFrame) -> Da
     return union_all([unmoved, *passes])
 
 
-def _offers(staying: DataFrame, balances: DataFrame, like: DataFrame) -> DataFrame:
+def _offers(staying: DataFrame, balances: DataFrame) -> DataFrame:
     """The tenants that each overfull shard would shed next."""
     widest = balances.where("receives").groupBy("jurisdiction").agg(F.max("room").alias("widest_room"))
     overfull = lookup(balances.where("room < 0"), widest, "jurisdiction", "inner")
     movable = lookup(staying, overfull, "shard_id", "inner").where("row_count BETWEEN 1 AND widest_room")
-    largest_first = [descending("row_count"), "tenant_id"]
-    shed = with_running(movable, ["shard_id"], largest_first, {"shed": running_sum("row_count")}, like)
+    preference = [F.expr("row_count < -room"), F.expr("if(row_count < -room, -row_count, row_count)"), "tenant_id"]
+    shed = with_running(movable, ["shard_id"], preference, {"shed": running_sum("row_count")})
     return shed.where("shed - row_count < -room").select("jurisdiction", "shard_id", "tenant_id", "row_count")
 
 

@@ -38,13 +38,14 @@ class Export:
 
     def start(self, job: Job) -> Future:
         if job not in self._runs:
-            stores = "out_dir" in inspect.signature(job).parameters
-            options = {"out_dir": str(self.out_root / job.__name__)} if stores else {}
-            self._runs[job] = self._pool.submit(lambda: materialize(job(self.spark, self.data_dir, **options)))
+            self._runs[job] = self._pool.submit(self._run, job)
         return self._runs[job]
 
     def report(self, job: Job) -> DataFrame:
-        return self.start(job).result()
+        return self.start(job).result()[0]
+
+    def plan(self, job: Job) -> str:
+        return self.start(job).result()[1]
 
     def table(self, job: Job, name: str) -> Table:
         """One of the tables that a job stored."""
@@ -57,6 +58,12 @@ class Export:
     def close(self) -> None:
         self._pool.shutdown(cancel_futures=True)
 
+    def _run(self, job: Job) -> tuple[DataFrame, str]:
+        stores = "out_dir" in inspect.signature(job).parameters
+        options = {"out_dir": str(self.out_root / job.__name__)} if stores else {}
+        report = job(self.spark, self.data_dir, **options)
+        return materialize(report), report._jdf.queryExecution().sparkPlan().toString()
+
 
 @contextmanager
 def stopped_before_commit(table_name: str, version: int) -> Iterator[None]:

@@ -53,6 +53,16 @@ def test_a_plan_packed_in_many_pools_is_sound_and_repeatable(strained, tmp_path,
         assert rows_of(jobs.shard_rebalance_plan(strained, data_dir)) == plan
 
 
+def test_a_small_excess_moves_a_small_tenant(spark, tmp_path):
+    data_dir = write_export(
+        tmp_path,
+        shards=[{"jurisdiction": "eu", "capacity_rows": 52}, {"jurisdiction": "eu", "capacity_rows": 100}],
+        tenants=[{"tenant_id": size, "shard_id": 1} for size in (50, 3, 1)],
+        tenant_rows=[{"tenant_id": size} for size in (50, 3, 1) for _ in range(size)],
+    )
+    assert rows_of(jobs.shard_rebalance_plan(spark, data_dir).where("to_shard_id = 2"), "row_count") == [(3,)]
+
+
 @pytest.mark.parametrize(
     ("job", "name"), [(jobs.route_writes_to_shards, "routed_writes"), (jobs.move_rows_to_home_shard, "tenant_rows")]
 )
