@@ -16,6 +16,7 @@ _OUT_DIR_HELP = "where to keep the job's tables; default: under spark.checkpoint
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or store its report."""
     jobs = all_jobs()
     parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))

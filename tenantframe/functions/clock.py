@@ -19,10 +19,12 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
+    """Microseconds since 1970."""
     return F.call_function("div", as_column(time) - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_micros(micros: ColumnOrName) -> Column:
+    """The inverse of ``epoch_micros``."""
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
 
 

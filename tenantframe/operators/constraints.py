@@ -34,6 +34,7 @@ def check(name: str, condition: str, *columns: str) -> Constraint:
 
 
 def not_null(column: str, name: str | None = None) -> Constraint:
+    """``column`` is required."""
     return check(name or f"{column}_required", f"`{column}` IS NOT NULL", column)
 
 

@@ -28,6 +28,7 @@ class Holding(NamedTuple):
 
     @property
     def links(self) -> list[str]:
+        """The columns that can tie a row to a leaving tenant."""
         return ["tenant_id", self.row_link] if self.row_link else ["tenant_id"]
 
 
@@ -57,6 +58,7 @@ class Erasure(NamedTuple):
 
     @classmethod
     def recorded(cls, outputs: Outputs) -> Self:
+        """Every erasure on record in ``outputs``."""
         return cls(outputs.table("erased_tenants").read(), outputs.table("erased_rows").read())
 
     def charge(self, held: DataFrame, row_link: str | None = None) -> DataFrame:
@@ -69,6 +71,7 @@ class Erasure(NamedTuple):
         return held.select(*columns, F.coalesce(*held.columns[len(columns) :]).alias("charged_to"))
 
     def remainder(self, held: DataFrame, row_link: str | None = None) -> DataFrame:
+        """The rows that stay."""
         return self.charge(held, row_link).where("charged_to IS NULL").drop("charged_to")
 
 

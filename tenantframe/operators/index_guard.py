@@ -1,67 +1,32 @@
-"""Holds index statements to the desired state: each one alone, or all of a shard's in order.
+"""Runs each shard's index statements in order under a guard that protects the desired state.
 
-'create' replaces the entries of the named index, 'drop' removes them, 'rename' moves them beside any that
-already have the new name, and other kinds do nothing. An index matters here only through the set of
-required entries that it fits, so Spark reduces every definition to that set first.
+An index matters to the guard only through the set of required entries that it fits, so Spark first reduces every
+definition to that set, and the step-by-step part is a few operations on small sets.
 """
 
 from collections.abc import Iterator, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantframe.functions.clock import epoch_micros
-from tenantframe.functions.numbers import or_zero
-from tenantframe.operators.catalog import COLUMN_SHAPE, INDEX_NAME, OBJECT_NAME, SHARD_INDEX
+from tenantframe.operators.catalog import INDEX_NAME, OBJECT_NAME, SHARD_INDEX
 from tenantframe.operators.conformance import DesiredState
-from tenantframe.operators.graph import nearest_marked
+from tenantframe.operators.index_changes import CHANGE_ORDER
 from tenantframe.operators.joins import lookup, union_all
-from tenantframe.operators.ordered import descending, first_per_key, last_known, with_running
 from tenantframe.operators.replay import replay, too_long_to_replay
 from tenantframe.sources.workspace import materialize
 
-CHANGE_ORDER = ("issued_at", "change_id")
+# Not a ``type`` statement: that would be pickled by name, and executors do not have this package.
+EntriesByIndex = Mapping[tuple, frozenset[int]]
 
+_NOTHING = frozenset()
 _SLICE = ["shard_id", "slice"]
 _STEPS = """
     shard_id bigint, slice int, change_id bigint, outcome string, violations bigint,
     schema_name string, object_name string, index_name string, entries array<bigint>"""
 
 
-def preflight(desired: DesiredState, actual: DataFrame, changes: DataFrame) -> DataFrame:
-    """What each statement would break and repair if it alone ran, and whether the guard would allow it."""
-    held = desired.fits(actual)
-    met = (
-        held.join(desired.indexes(), list(INDEX_NAME))
-        .groupBy("shard_id")
-        .agg(F.sum(F.size(F.array_intersect("fits", "needs"))).alias("met"))
-    )
-    known = lookup(desired.with_new_fits(changes), met, "shard_id")
-    for side, name in {"own": "index_name", "target": "new_name"}.items():
-        index = dict(zip((*OBJECT_NAME, name), INDEX_NAME, strict=True))
-        known = lookup(lookup(known, desired.indexes(), index), held, {"shard_id": "shard_id", **index})
-        sets = {f"{side}_{part}": _or_empty(part) for part in ("needs", "fits")}
-        known = known.withColumns(sets).drop("needs", "fits")
-
-    moves = "change_kind = 'rename' AND NOT new_name <=> index_name"
-    effects = known.select(
-        "change_id",
-        (desired.size - or_zero("met")).alias("violations_before"),
-        F.expr(f"""
-            CASE WHEN change_kind = 'create'
-                     THEN size(array_except(array_intersect(own_needs, own_fits), new_fits))
-                 WHEN change_kind = 'drop' OR {moves} THEN size(array_intersect(own_needs, own_fits))
-                 ELSE 0L END AS broken"""),
-        F.expr(f"""
-            CASE WHEN change_kind = 'create'
-                     THEN size(array_except(array_intersect(own_needs, new_fits), own_fits))
-                 WHEN {moves} THEN size(array_except(array_intersect(target_needs, own_fits), target_fits))
-                 ELSE 0L END AS repaired"""),
-    )
-    return effects.withColumn("verdict", F.expr("if(violations_before + broken = repaired, 'allowed', 'blocked')"))
-
-
 def run_guarded(desired: DesiredState, actual: DataFrame, changes: DataFrame) -> DataFrame:
     """Run each shard's statements in order, undoing any guarded one that leaves an entry unmet.
 
@@ -83,59 +48,18 @@ def run_guarded(desired: DesiredState, actual: DataFrame, changes: DataFrame) ->
     return steps.where("change_id IS NOT NULL").select("change_id", "shard_id", "violations", "outcome", "entries")
 
 
-def entries_after(actual: DataFrame, applied: DataFrame) -> DataFrame:
-    """Every shard's index entries once the ``applied`` statements have run.
-
-    A definition keeps a name until the next statement on that name, which either ends it or, if it is a
-    rename, passes it on. Following those links settles all definitions at once.
-    """
-    acting = applied.where(
-        "change_kind IN ('create', 'drop') OR (change_kind = 'rename' AND NOT new_name <=> index_name)"
-    )
-    endings = acting.select(*SHARD_INDEX, *CHANGE_ORDER, F.struct("change_id", "change_kind").alias("ending"))
-    final_names = _final_names(acting, endings)
-
-    created = acting.where("change_kind = 'create'").join(final_names, "change_id")
-    created = created.selectExpr("shard_id", *OBJECT_NAME, "final_name AS index_name", "inline(new_columns)")
-    first = first_per_key(endings, SHARD_INDEX, CHANGE_ORDER)
-    fates = first.join(final_names.withColumn("lasts", F.lit(True)), "change_id", "left")
-    inherited = (
-        lookup(actual, fates, SHARD_INDEX)
-        .where("ending IS NULL OR (ending.change_kind = 'rename' AND lasts)")
-        .withColumn("index_name", F.expr("if(ending IS NULL, index_name, final_name)"))
-    )
-    return union_all(part.select(*SHARD_INDEX, *COLUMN_SHAPE) for part in (inherited, created))
-
-
-def _final_names(acting: DataFrame, endings: DataFrame) -> DataFrame:
-    """The creates and renames whose definition lasts to the end, with the name it then has."""
-    namings = acting.where("change_kind != 'drop'").selectExpr(
-        "shard_id", *OBJECT_NAME, "if(change_kind = 'rename', new_name, index_name) AS index_name", *CHANGE_ORDER
-    )
-    # Latest first; what a create ends sorts after what it names, so that it never ends itself.
-    backwards = [descending(epoch_micros("issued_at")), descending("change_id"), F.col("ending").isNotNull()]
-    linked = with_running(union_all([namings, endings]), SHARD_INDEX, backwards, {"next": last_known("ending")})
-    nodes = linked.where("ending IS NULL").selectExpr(
-        "change_id AS node",
-        "if(next.change_kind = 'rename', next.change_id, NULL) AS parent",
-        "next IS NULL AS marked",
-        "index_name AS final_name",
-    )
-    nodes = materialize(nodes)
-    lasting = lookup(nearest_marked(nodes), nodes.select("node", "final_name"), {"target": "node"})
-    return lasting.selectExpr("node AS change_id", "final_name")
-
-
 def _settle_slices(desired: DesiredState, held: DataFrame, statements: DataFrame) -> DataFrame:
     """Run the slices of split shards until each has started from the state that its forerunners leave."""
+    # A slice depends on the indexes that its statements mention and on all required ones.
     mentioned = statements.selectExpr(*_SLICE, *OBJECT_NAME, "explode(array(index_name, new_name)) AS index_name")
     required = desired.indexes().agg(F.collect_list(F.struct(*INDEX_NAME))).scalar()
     consulted = statements.select(*_SLICE).distinct().withColumn("required", required)
     consulted = consulted.select(*_SLICE, F.inline("required")).union(mentioned.where("index_name IS NOT NULL"))
-    exported = lookup(consulted.distinct(), held, SHARD_INDEX).withColumn("fits", _or_empty("fits"))
+    exported = lookup(consulted.distinct(), held, SHARD_INDEX).withColumn("fits", F.coalesce("fits", F.array()))
     starts = exported = materialize(exported)
     steps = materialize(_run_slices(desired, starts, statements))
 
+    # An index has one row for each slice here.
     earlier = Window.partitionBy(*SHARD_INDEX).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = F.coalesce(F.last("entries", ignorenulls=True).over(earlier), "fits")
     while True:
@@ -158,34 +82,35 @@ def _run_slices(desired: DesiredState, starts: DataFrame, statements: DataFrame)
     return replay(union_all([statements, starts]), _SLICE, CHANGE_ORDER, inputs, machine, _STEPS)
 
 
-def _guard(needs: Mapping[tuple, frozenset], key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-    nothing = frozenset()
-    state, touched, unmet = {}, set(), nothing.union(*needs.values())
+def _guard(needs: EntriesByIndex, key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Run one slice. Its starting state comes first, as rows without a ``change_id``."""
+    state, touched, unmet = {}, set(), _NOTHING.union(*needs.values())
     for change_id, kind, guarded, schema, table, index, new_name, fits in rows:
         name, target = (schema, table, index), (schema, table, new_name)
-        effect = {}
-        if change_id is None or kind == "create":
-            effect[name] = frozenset(fits)
-        elif kind == "drop" or (kind == "rename" and target != name):
-            effect[name] = nothing
-            moved, there = state.get(name, nothing), state.get(target, nothing)
-            if kind == "rename" and not moved <= there:
-                effect[target] = there | moved
-        after = unmet
-        for affected, now_fits in effect.items():
-            if needed := needs.get(affected):
-                after = (after - needed) | (needed - now_fits)
-        if guarded and after:
-            yield *key, change_id, "blocked", len(after), None, None, None, sorted(after)
+        effect = _effect("create" if change_id is None else kind, name, target, fits, state)
+        unmet_after = unmet
+        for affected in effect.keys() & needs.keys():
+            unmet_after = (unmet_after - needs[affected]) | (needs[affected] - effect[affected])
+        if guarded and unmet_after:
+            yield *key, change_id, "blocked", len(unmet_after), None, None, None, sorted(unmet_after)
             continue
         state.update(effect)
-        unmet = after
+        unmet = unmet_after
         if change_id is not None:
             touched.update(effect)
-            yield *key, change_id, "applied", len(after), None, None, None, None
+            yield *key, change_id, "applied", len(unmet), None, None, None, None
     for name in touched:
         yield *key, None, None, None, *name, sorted(state[name])
 
 
-def _or_empty(entries: str) -> Column:
-    return F.coalesce(entries, F.array())
+def _effect(kind: str, name: tuple, target: tuple, fits: list[int], state: EntriesByIndex) -> EntriesByIndex:
+    """The indexes that a statement would change, with what they would then fit."""
+    if kind == "create":
+        return {name: frozenset(fits)}
+    if kind == "drop":
+        return {name: _NOTHING}
+    if kind == "rename" and target != name:
+        moved, there = state.get(name, _NOTHING), state.get(target, _NOTHING)
+        # A target that gains nothing is left out, so that a wrong guess about it is not passed on to later slices.
+        return {name: _NOTHING} if moved <= there else {name: _NOTHING, target: there | moved}
+    return {}

@@ -39,6 +39,7 @@ class Running:
 
 
 def running_sum(value: ColumnOrName) -> Running:
+    """The total of this and all earlier rows."""
     return Running(as_column(value), F.sum, lambda v, _: F.sum(v), lambda a, b: F.coalesce(a + b, a, b))
 
 
@@ -48,6 +49,7 @@ def running_count() -> Running:
 
 
 def running_max(value: ColumnOrName) -> Running:
+    """The greatest value of this and all earlier rows."""
     return Running(as_column(value), F.max, lambda v, _: F.max(v), F.greatest)
 
 

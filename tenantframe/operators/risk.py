@@ -50,6 +50,8 @@ class RiskModel:
 
 
 class CrossFit(NamedTuple):
+    """What ``cross_fit`` learned."""
+
     scored: DataFrame
     """The profiles with a ``risk_score``."""
     model: RiskModel

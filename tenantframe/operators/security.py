@@ -119,6 +119,7 @@ class Policy:
         return cls(predicate, predicate, predicate)
 
     def visible(self, rows: DataFrame) -> DataFrame:
+        """The rows that may be read."""
         return rows.where(self._allows(self.read))
 
     def insert(self, table: Table, rows: DataFrame) -> None:
@@ -158,6 +159,7 @@ class SecuredTables:
         self._policy = policy
 
     def bind(self, policy: Policy) -> None:
+        """Replace the policy for all statements made from now on."""
         self._policy = policy
 
     def switch(self, enabled: bool) -> None:
@@ -165,6 +167,7 @@ class SecuredTables:
         self._policy = replace(self._policy, enabled=enabled)
 
     def drop_policy(self) -> None:
+        """Hide nothing from now on."""
         self._policy = Policy()
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -25,12 +25,15 @@ class Segments:
     centres: tuple[tuple[float, ...], ...]
 
     def number(self) -> Column:
+        """The number of the centre nearest to a row of usage profiles."""
         return F.expr(f"{self._nearest()}.number")
 
     def distance(self) -> Column:
+        """The squared distance to that centre."""
         return F.expr(f"{self._nearest()}.distance")
 
     def assign(self, profiles: DataFrame) -> DataFrame:
+        """Add each tenant's ``segment_no``."""
         return profiles.withColumn("segment_no", self.number())
 
     def save(self, table: Table) -> None:

@@ -58,6 +58,7 @@ class Slices:
 
     @property
     def is_split(self) -> Column:
+        """Whether the row belongs to one of the groups that are cut."""
         return self.group.isin(*self.last_slices)
 
     @property

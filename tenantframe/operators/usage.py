@@ -31,6 +31,7 @@ def request_counts(requests: DataFrame, *by: ColumnOrName) -> DataFrame:
 
 
 def minute_counts(requests: DataFrame) -> DataFrame:
+    """The number of ``requests`` for each tenant and clock minute, given as ``window_start``."""
     return request_counts(requests, floor_time("requested_at", MINUTE_MICROS).alias("window_start"))
 
 
@@ -83,6 +84,7 @@ def usage_profiles(tenants: DataFrame, requests: DataFrame, rows: DataFrame) ->
 
 
 def request_day(name: str) -> Column:
+    """The day on which a request was made, however late it arrived."""
     return F.col("requested_at").cast("date").alias(name)
 
 

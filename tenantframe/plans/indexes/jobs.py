@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantframe.operators import catalog, conformance, index_guard, index_repair
+from tenantframe.operators import catalog, conformance, index_changes, index_guard, index_repair
 from tenantframe.operators.conformance import DesiredState
 from tenantframe.session import side_by_side
 from tenantframe.sources.fleet import Fleet
@@ -100,7 +100,7 @@ def validate_index_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def preflight_index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict what each waiting index statement, taken alone, would break or repair."""
     fleet = Fleet(spark, data_dir)
-    return index_guard.preflight(*_desired_and_actual(fleet, under_any_name=True), fleet["index_changes"])
+    return index_changes.preflight(*_desired_and_actual(fleet, under_any_name=True), fleet["index_changes"])
 
 
 def guarded_index_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,7 +119,7 @@ def guarded_index_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     side_by_side(
         spark,
         lambda: outputs.table("blocked_change_violations").replace(broken),
-        lambda: outputs.table("index_entries").replace(index_guard.entries_after(exported, applied)),
+        lambda: outputs.table("index_entries").replace(index_changes.entries_after(exported, applied)),
     )
     return verdicts.drop("entries")
 

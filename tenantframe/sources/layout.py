@@ -47,6 +47,7 @@ class Bucketed(Layout):
         self._count = count
 
     def count(self, rows: DataFrame) -> int:
+        """The number of folders."""
         return self._count or shuffle_partitions(rows.sparkSession)
 
     def arrange(self, rows: DataFrame, *folders: str) -> DataFrame:

@@ -44,6 +44,7 @@ class Segment:
         return self.folder + self.subfolder
 
     def may_hold(self, column: str, value: int) -> bool:
+        """False if the layout rules out that any row here has this value."""
         return self.bucket_by != column or value % self.bucket_count == self.bucket
 
 
@@ -77,9 +78,11 @@ class Snapshot:
         return [column.name for column in self.fields]
 
     def has_applied(self, batch: Batch | None) -> bool:
+        """Whether this batch, or a later one from its source, is part of the table."""
         return batch is not None and self.applied.get(batch.source, -1) >= batch.number
 
     def changed(self, **parts: Any) -> Self:
+        """A copy with some parts replaced."""
         return replace(self, **parts)
 
     def beyond(self, earlier: Self) -> Self:
@@ -91,6 +94,7 @@ class Snapshot:
         return replace(self, properties={**self.properties, **properties})
 
     def with_fields(self, *added: Field) -> Self:
+        """Add columns that must not exist yet."""
         if taken := {column.name for column in added} & set(self.names):
             raise ValueError(f"The table already has columns {sorted(taken)}")
         return replace(self, fields=self.fields + added)
@@ -117,6 +121,7 @@ class Snapshot:
         )
 
     def with_trust(self, trust: dict[str, bool]) -> Self:
+        """Set the trust of the named constraints."""
         rules = (replace(rule, trusted=trust.get(rule.name, rule.trusted)) for rule in self.constraints)
         return replace(self, constraints=tuple(rules))
 

@@ -46,6 +46,7 @@ class Table:
         return found
 
     def history(self) -> list[Snapshot]:
+        """All committed versions, oldest first."""
         return [self.snapshot(version) for version in range(1, self._commits.child_count() + 1)]
 
     def snapshot_before(self, batch: Batch) -> Snapshot:

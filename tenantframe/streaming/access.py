@@ -19,11 +19,13 @@ class LiveGrants:
         self._sessions = UpsertTable(table, ["session_id"], {"latest": F.max, "login_count": F.sum})
 
     def follow(self, logins: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Start upserting the grants of arriving logins."""
         grant = F.struct(*LOGIN_ORDER, "tenant_id", reads_everything().alias("read_all"))
         grants = logins.select("session_id", grant.alias("latest"), F.lit(1).alias("login_count"))
         return follow(grants, self._sessions.upsert, settings)
 
     def read(self) -> DataFrame:
+        """Each session's grant and number of logins, as of the last micro-batch."""
         return self._sessions.read().select("session_id", *(f"latest.{name}" for name in GRANT_COLUMNS), "login_count")
 
 
@@ -36,6 +38,7 @@ class GuardedIngest:
         self._sessions = sessions
 
     def follow(self, writes: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Start judging and storing the inserts among arriving writes."""
         return follow_first_arrivals(writes.where("write_kind = 'insert'"), "write_id", self._store, settings)
 
     def read(self) -> DataFrame:

@@ -20,6 +20,7 @@ class RowStates:
         self._states = UpsertTable(table, ["row_id"], {"latest": F.max, "write_count": F.sum})
 
     def follow(self, writes: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Start merging the updates and deletes among arriving writes."""
         targeted = writes.where("row_id IS NOT NULL AND write_kind IN ('update', 'delete')").selectExpr(
             "row_id",
             *WRITE_ORDER,
@@ -30,6 +31,7 @@ class RowStates:
         return follow_first_arrivals(targeted, "write_id", self._store, settings)
 
     def read(self) -> DataFrame:
+        """Each row's state and number of distinct writes, as of the last micro-batch."""
         return self._states.read().selectExpr(
             "row_id", "latest.write_id AS last_write_id", "latest.is_deleted", "latest.content_text", "write_count"
         )

@@ -23,12 +23,15 @@ _STATE_SETTINGS = {
 
 
 class StreamSettings(NamedTuple):
+    """Where a streaming query keeps its progress, and how it runs."""
+
     progress: str
     """A shared folder for what the query has read so far. Keep it for as long as the query's tables."""
     every: str | None = None
     """Keep running at this interval, like '10 minutes'. Without it, stop when caught up."""
     horizon: timedelta | None = None
-    """How long after a row's first arrival its copies are still recognised. Without it, for ever."""
+    """How long after a row's first arrival its copies are still recognised. Without it they always are, and the
+    ledger of arrivals grows by a folder with every micro-batch; set it for a query that runs for months."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

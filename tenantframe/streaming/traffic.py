@@ -26,11 +26,13 @@ class QuotaUsage:
         self._quotas = tenants.select("tenant_id", "minute_quota")
 
     def follow(self, requests: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Start counting arriving requests, each once."""
         minute = floor_time("requested_at", MINUTE_MICROS).alias("window_start")
         named = requests.where("tenant_id IS NOT NULL").select("request_id", "received_at", "tenant_id", minute)
         return follow_first_arrivals(named, "request_id", self._store, settings)
 
     def read(self) -> DataFrame:
+        """The usage as of the last micro-batch, unfinished minutes included."""
         return _with_excess(self._usage.read())
 
     def _store(self, requests: DataFrame, batch: Batch) -> None:
@@ -75,6 +77,7 @@ class NeighbourWatch:
         self._is_late = F.expr(f"received_at > requested_at + INTERVAL {max_delay}")
 
     def follow(self, requests: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Start counting arriving requests, each once, and keeping the alerts current."""
         whole_if_late = F.when(self._is_late, F.struct(*requests.columns)).alias("late")
         needed = requests.select("request_id", "tenant_id", "shard_id", "requested_at", "received_at", whole_if_late)
         return follow_first_arrivals(needed, "request_id", self._store, settings)

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tenantframe.operators import catalog, conformance, index_guard
+from tenantframe.operators import catalog, conformance, index_changes
 from tenantframe.operators.conformance import DesiredState, NonConforming
 from tenantframe.operators.replay import too_long_to_replay
 from tenantframe.plans.indexes import jobs
@@ -190,5 +190,5 @@ def test_the_planned_repairs_make_the_fleet_conform(spark, sample_dir, tmp_path)
     repairs = Outputs(spark, tmp_path).table("index_repairs").read()
     issued = repairs.selectExpr("*", "xxhash64(*) AS change_id", "TIMESTAMP_NTZ '2024-01-01' AS issued_at")
     exported = catalog.index_entries(fleet["catalog_indexes"], fleet["catalog_objects"])
-    repaired = index_guard.entries_after(exported, issued)
+    repaired = index_changes.entries_after(exported, issued)
     assert DesiredState(fleet["desired_state"]).unmet(repaired, fleet["shards"]).isEmpty()
