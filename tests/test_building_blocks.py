@@ -69,6 +69,14 @@ def test_numbering_a_whole_table_uses_no_single_partition(spark):
     assert "SinglePartition" not in executed_plan(ordered.number_rows(spark.range(5000), ["id"]))
 
 
+def test_numbers_come_out_the_same_after_all_shuffle_output_is_lost(spark):
+    numbered = ordered.number_rows(spark.range(20_000).selectExpr("xxhash64(id) AS key").distinct(), ["key"])
+    first = numbered.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert numbered.collect() == first == sorted(first)
+
+
 def test_as_of_takes_the_latest_state_and_the_highest_id_among_ties(frame):
     states = frame("k int, t int, id int", (1, 5, 1), (1, 5, 2), (1, 9, 0), (2, 1, 3)).withColumn("v", F.col("id"))
     asked = frame("k int, t int, n int", (1, 4, 1), (1, 5, 2), (1, 8, 3), (1, 9, 4), (3, 9, 5))
