@@ -22,8 +22,8 @@ from tenantframe.sources.workspace import materialize
 VOCABULARY_WORDS = 20_000
 
 _LEARNED_LEXICONS = 4
-_LEXICON_PRECISION = 0.8
-_WORDS_THAT_EXPLAIN = 2
+_LEXICON_PRECISION = 0.75
+_WORDS_THAT_EXPLAIN = 4
 _LEAST_DOCUMENTS = 2
 _STEPS, _RATE, _L1 = 400, 0.2, 0.1
 
