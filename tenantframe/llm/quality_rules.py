@@ -64,8 +64,8 @@ def apply_quality_rules(
         "depleted": depleted,
         "kept": ~base_failed & ~depleted,
     }
-    passed = (F.col("row")[name].alias(name) for name in docs.drop(*added).columns)
-    return judged.select(*passed, *(value.alias(name) for name, value in added.items()))
+    both = judged.select("row", F.struct(*(value.alias(name) for name, value in added.items())).alias("added"))
+    return both.select(*(F.col("row")[name].alias(name) for name in docs.drop(*added).columns), "added.*")
 
 
 def normalise_line(line: Column) -> Column:
