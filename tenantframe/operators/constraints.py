@@ -1,10 +1,12 @@
 """Constraints on Parquet tables: declaring them, listing what breaks them, and keeping track of trust.
 
 Adding a constraint is instant because it checks nothing. It becomes trusted after a full scan finds no
-violation, and stays so as long as changes go through ``publish``.
+violation, and stays so as long as changes go through ``publish``. An enforced one binds new and changed rows
+from the start, and the table then takes no unchecked write.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +15,13 @@ from tenantframe.functions import ColumnOrName, as_column
 from tenantframe.functions.numbers import or_zero
 from tenantframe.operators.joins import lookup, union_all
 from tenantframe.sources.layout import Clustered
-from tenantframe.sources.snapshot import Batch, Constraint, Snapshot
+from tenantframe.sources.snapshot import Batch, Constraint, ConstraintViolation, Snapshot
 from tenantframe.sources.table import Table
 
 type Parents = Mapping[str, DataFrame]
 """The tables that foreign keys point to, by the name the keys use."""
 
-
-class ConstraintViolation(ValueError):
-    """Rows break constraints that must hold. ``violations`` counts them by constraint name."""
-
-    def __init__(self, violations: Mapping[str, int]):
-        super().__init__(", ".join(f"{count} rows break {name}" for name, count in violations.items()))
-        self.violations = dict(violations)
+_PER_ROW = ("check", "foreign_key")
 
 
 def check(name: str, condition: str, *columns: str) -> Constraint:
@@ -81,6 +77,21 @@ def orphans(rows: DataFrame, link: Constraint, parents: Parents) -> DataFrame:
     return lookup(rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in pairs)), targets, pairs, "anti")
 
 
+def first_broken(rows: DataFrame, rules: Sequence[Constraint], parents: Parents) -> DataFrame:
+    """Add ``broken_rule``: the name of the first check or foreign key that each row breaks, or null."""
+    columns, verdicts = rows.columns, []
+    for number, rule in enumerate(rules):
+        if rule.kind == "check":
+            verdicts.append(F.when(_breaks(rule), rule.name))
+        elif rule.kind == "foreign_key":
+            targets = parents[rule.parent].select(*rule.parent_columns).distinct()
+            pairs = dict(zip(rule.columns, rule.parent_columns, strict=True))
+            rows = lookup(rows, targets.withColumn(f"_found_{number}", F.lit(True)), pairs)
+            orphaned = " AND ".join([f"_found_{number} IS NULL", *(f"`{column}` IS NOT NULL" for column in pairs)])
+            verdicts.append(F.when(F.expr(orphaned), rule.name))
+    return rows.select(*columns, F.coalesce(*verdicts, F.lit(None).cast("string")).alias("broken_rule"))
+
+
 def count_violations(
     rows: DataFrame, constraints: Sequence[Constraint], parents: Parents | None = None
 ) -> dict[str, int]:
@@ -114,6 +125,27 @@ def add_constraints(table: Table, *constraints: Constraint) -> None:
     table.commit(_with_constraints(table.snapshot(), constraints))
 
 
+def enforce(table: Table, *constraints: Constraint, parent_paths: Mapping[str, str] | None = None) -> None:
+    """Make every later write keep the constraints, without reading a stored row.
+
+    ``parent_paths`` says where the Parquet files lie that foreign keys point to, and is stored with the table.
+    """
+    current = table.snapshot()
+    draft = _with_constraints(current, [replace(rule, enforced=True) for rule in constraints])
+    draft = draft.with_properties(parents={**current.properties.get("parents", {}), **(parent_paths or {})})
+    if draft != current:
+        table.commit(draft)
+
+
+def enforced_row_rules(table: Table) -> list[Constraint]:
+    """The enforced constraints that judge each row by itself, in the order they were added."""
+    return [rule for rule in table.snapshot().constraints if rule.enforced and rule.kind in _PER_ROW]
+
+
+def stored_parents(table: Table) -> Parents:
+    return {name: table.spark.read.parquet(at) for name, at in table.snapshot().properties.get("parents", {}).items()}
+
+
 def drop_constraints(table: Table, *names: str) -> None:
     """Drop the named constraints if they exist."""
     current = table.snapshot()
@@ -124,7 +156,7 @@ def validate(table: Table, parents: Parents | None = None, names: Sequence[str]
     """Scan the table against the named or all constraints and store which ones can be trusted."""
     current = table.snapshot()
     rules = [rule for rule in current.constraints if not names or rule.name in names]
-    violations = count_violations(table.read(current), rules, parents)
+    violations = count_violations(table.read(current), rules, parents or stored_parents(table))
     table.commit(current.with_trust({name: count == 0 for name, count in violations.items()}))
     return violations
 
@@ -135,19 +167,20 @@ def publish(
     *required: Constraint,
     parents: Parents | None = None,
     batch: Batch | None = None,
+    changed: DataFrame | None = None,
 ) -> DataFrame:
-    """Commit ``draft`` only if its stored rows keep the table's trusted constraints and ``required`` ones.
+    """Commit ``draft`` only if its rows keep the table's trusted and enforced constraints and ``required`` ones.
 
-    Otherwise raise ``ConstraintViolation`` and leave readers with the current version. Trusted rules
-    that judge a row alone are checked on new files only. Returns the published rows.
+    Otherwise raise ``ConstraintViolation`` and leave readers with the current version. Rules that judge a row
+    alone are checked on the ``changed`` rows, which by default are all in new files. Returns the published rows.
     """
-    current = table.snapshot()
+    current, parents = table.snapshot(), parents or stored_parents(table)
     trusted = {rule.name for rule in current.constraints if rule.trusted} - {rule.name for rule in required}
     kept = [rule for rule in draft.constraints if rule.name in trusted]
     added = draft.beyond(current)
-    at_risk = kept if added.segments else []
-    if per_row := [rule for rule in at_risk if rule.kind in ("check", "foreign_key")]:
-        require(table.read(added), per_row, parents)
+    at_risk = [rule for rule in draft.constraints if added.segments and (rule.enforced or rule in kept)]
+    if per_row := [rule for rule in at_risk if rule.kind in _PER_ROW]:
+        require(table.read(added) if changed is None else changed, per_row, parents)
     if whole_table := [*(rule for rule in at_risk if rule not in per_row), *required]:
         require(table.read(draft), whole_table, parents)
     trust = dict.fromkeys((rule.name for rule in (*kept, *required)), True)

@@ -87,6 +87,8 @@ def with_running(
     spread = sliced if keys else sliced.repartitionById(slices.count, "_slice")
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     local = spread.withColumns({name: running.over(one_slice) for name, running in columns.items()})
+    if slices.count == 1:
+        return local.drop("_slice")
     # One row for each cut point, so at most twice slicing.MAX_SLICES at any data size.
     carried = F.broadcast(_carried_forward(sliced, slices, keys, order, columns))
     whole = {name: running.combine(F.col(f"_before_{name}"), F.col(name)) for name, running in columns.items()}

@@ -4,9 +4,10 @@ A policy governs queries that go through it. It is not a security boundary: whoe
 files directly can read every row.
 """
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,66 +15,14 @@ from pyspark.sql import functions as F
 from tenantframe.functions import is_true
 from tenantframe.functions.numbers import or_zero
 from tenantframe.operators.constraints import publish
+from tenantframe.operators.grants import AccessDenied, Caller, Guard, Predicate, session_first_form
 from tenantframe.operators.joins import lookup
 from tenantframe.operators.ordered import last_per_key
 from tenantframe.operators.sessions import LOGIN_ORDER, reads_everything
 from tenantframe.operators.tenants import rows_per_tenant
-from tenantframe.operators.versioning import update_where
+from tenantframe.operators.versioning import VersionedTable, update_where
 from tenantframe.sources.table import Table
 
-type Predicate = Callable[[str], Column]
-"""Takes the name of a tenant column and says which rows are allowed. Unknown means not allowed."""
-
-
-class AccessDenied(PermissionError):
-    """A statement would store rows that the caller's policy does not allow."""
-
-
-class Caller(NamedTuple):
-    """Session ids are reused, so a grant counts only for the login that recorded it."""
-
-    session_id: int
-    login_id: int
-
-    def grant(self, sessions: DataFrame) -> DataFrame:
-        """The caller's ``read_all`` and ``tenant_id``: one row at most, as sessions are keyed by id."""
-        mine = (F.col("session_id") == self.session_id) & (F.col("login_id") == self.login_id)
-        return sessions.where(mine).select("read_all", "tenant_id")
-
-
-def either_form(sessions: DataFrame, caller: Caller) -> Predicate:
-    """One test, "reads everything or owns the tenant", whose grant is looked up inside each query."""
-    grant = caller.grant(sessions)
-    read_all, own_tenant = grant.select("read_all").scalar(), grant.select("tenant_id").scalar()
-    return lambda tenant: read_all | (F.col(tenant) == own_tenant)
-
-
-def union_form(sessions: DataFrame, caller: Caller) -> Predicate:
-    """The grant's tenant match and its read-everything match put together; either one admits a row once."""
-    grant = caller.grant(sessions)
-    by_tenant = grant.selectExpr("tenant_id", "false AS everything")
-    by_flag = grant.where("read_all").selectExpr("NULL", "true")
-    matches = by_tenant.union(by_flag).agg(F.collect_list(F.struct("tenant_id", "everything"))).scalar()
-    return lambda tenant: (
-        F.array_contains(matches["everything"], True)
-        | F.array_contains(matches["tenant_id"], F.col(tenant).cast("bigint"))
-    )
-
-
-def session_first_form(sessions: DataFrame, caller: Caller) -> Predicate:
-    """Fetch the grant now and test against constants.
-
-    This is the fastest form: a tenant becomes a Parquet filter, reading everything costs nothing, and a
-    caller without a grant causes no scan at all. Build it again when the grant changes.
-    """
-    read_all, own_tenant = caller.grant(sessions).first() or (False, None)
-    if read_all or own_tenant is None:
-        return lambda _: F.lit(bool(read_all))
-    return lambda tenant: F.col(tenant) == own_tenant
-
-
-PREDICATE_FORMS = {"either": either_form, "union": union_form, "session_first": session_first_form}
-
 
 def role_members(logins: DataFrame, role: str = "is_owner") -> DataFrame:
     """Each principal and whether their latest login passed the ``role`` test."""
@@ -87,25 +36,35 @@ def role_predicate(logins: DataFrame, principal: str, role: str = "is_owner") ->
     return lambda _: F.lit(bool(membership and membership.is_member))
 
 
-def sql_predicate(spark: SparkSession, name: str, query: str) -> Predicate:
-    """Define table function ``name`` from a ``query`` on its parameter ``tenant``; any row means allowed.
+def sql_predicate(spark: SparkSession, name: str, query: str, **tables: DataFrame) -> Predicate:
+    """Define a table function from a ``query`` on its parameter ``tenant`` and on ``tables``; any row means allowed.
 
-    Spark inlines the function as a semi join, so a tenant that matches twice never doubles a row.
+    Spark inlines the function as a semi join, so a tenant that matches twice never doubles a row. The function
+    and its views are named after ``name`` but are unique, so callers in one session never replace each other's.
     """
-    body = f"SELECT true AS allowed FROM ({query}\n)"
+    name = f"{name}_{uuid.uuid4().hex}"
+    for alias, rows in tables.items():
+        rows.createTempView(f"{name}_{alias}")
+    scope = ", ".join(f"{alias} AS (FROM {name}_{alias})" for alias in tables)
+    body = f"{scope and 'WITH'} {scope} SELECT true AS allowed FROM ({query}\n)"
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(tenant BIGINT) RETURNS TABLE RETURN {body}")
     return lambda tenant: F.expr(f"EXISTS (SELECT 1 FROM {name}(`{tenant}`))")
 
 
 @dataclass(frozen=True)
 class Policy:
-    """Independent predicates for reads, inserted rows and updated rows. An absent one allows all."""
+    """Independent predicates for reads, inserted rows and updated rows. An absent one allows all.
+
+    A write to a versioned table takes that table's own path, so it gets ids and versions, and must also pass any
+    policy and constraints that are stored there.
+    """
 
     read: Predicate | None = None
     after_insert: Predicate | None = None
     after_update: Predicate | None = None
     tenant_column: str = "tenant_id"
     enabled: bool = True
+    caller: Caller | None = None
 
     @classmethod
     def for_caller(
@@ -116,7 +75,7 @@ class Policy:
     ) -> Self:
         """The usual policy: the caller may read and write just what its grant covers."""
         predicate = form(sessions, caller)
-        return cls(predicate, predicate, predicate)
+        return cls(predicate, predicate, predicate, caller=caller)
 
     def visible(self, rows: DataFrame) -> DataFrame:
         """The rows that may be read."""
@@ -124,16 +83,25 @@ class Policy:
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Append ``rows`` as one statement: if any is refused, raise and publish none."""
+        if table.snapshot().versioned_by:
+            return self._guarded(table).insert(rows)
         draft = table.draft(rows, append=True)
         self._refuse_any(table.read(draft.beyond(table.snapshot())), self.after_insert)
         publish(table, draft)
 
     def update(self, table: Table, where: Column, assignments: Mapping[str, Column]) -> None:
         """Update the visible rows that match, as one statement that fails if any result is refused."""
+        if table.snapshot().versioned_by:
+            return self._guarded(table).update_where(where, assignments)
         rows = table.read()
         reached = where & self._allows(self.read)
-        self._refuse_any(rows.where(reached).withColumns(dict(assignments)), self.after_update)
-        publish(table, table.draft(update_where(rows, reached, assignments)))
+        changed = rows.where(reached).withColumns(dict(assignments))
+        self._refuse_any(changed, self.after_update)
+        publish(table, table.draft(update_where(rows, reached, assignments)), changed=changed)
+
+    def _guarded(self, table: Table) -> VersionedTable:
+        guard = Guard(*map(self._allows, (self.read, self.after_insert, self.after_update)))
+        return VersionedTable(table, caller=self.caller, guard=guard)
 
     def _allows(self, predicate: Predicate | None) -> Column:
         return predicate(self.tenant_column) if self.enabled and predicate else F.lit(True)

@@ -3,24 +3,31 @@
 A version says only that a higher one means a later change: versions are unique and rise, but have gaps.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantframe.functions import is_true
 from tenantframe.operators.constraints import publish
+from tenantframe.operators.grants import AccessDenied, BoundPolicy, Caller, Guard
 from tenantframe.operators.joins import union_all
 from tenantframe.operators.ordered import number_rows
-from tenantframe.session import shuffle_partitions
+from tenantframe.session import shuffle_partitions, side_by_side
 from tenantframe.sources.layout import AS_COMPUTED, Layout
 from tenantframe.sources.snapshot import Batch, Field, Snapshot, fields_of
-from tenantframe.sources.table import Table
+from tenantframe.sources.table import FILE, Table, file_path
 from tenantframe.sources.workspace import materialize
 
+type Records = Callable[[DataFrame], Mapping[str, DataFrame]]
+"""From the rows that a write changes, deleted ones included, to what it adds to the table's companions."""
+
 VERSION_BYTES = "version_bytes"
 ACTION = "last_action"
+STATEMENT = "last_statement"
 IS_DELETE = "is_delete"
+REFUSED_CHANGES = "refused_changes"
 
 _LANES_PER_PARTITION = 8
 
@@ -64,28 +71,55 @@ def add_row_version(table: Table, name: str, key: str) -> None:
     table.commit(current.with_fields(Field(name, "bigint", initial=f"`{key}`")))
 
 
+def draft_changes(table: Table, base: Snapshot, key: str, changed: DataFrame, layout: Layout = AS_COMPUTED) -> Snapshot:
+    """Draft ``base`` with whole ``changed`` rows put in, or taken out if ``is_delete``.
+
+    Each row names the ``FILE`` that holds its old form, if any, and only those files are rewritten.
+    """
+    files = changed.select(FILE).dropna().distinct().select(file_path())
+    touched, rest = table.split(base, [path for (path,) in files.collect()])
+    rows = changed.where(~F.col(IS_DELETE)).select(*(name for name in base.names if name in changed.columns))
+    if touched.segments:
+        rows = union_all([table.read(touched).join(changed, key, "anti"), rows])
+    return table.draft(rows, rest, layout, append=True)
+
+
 class VersionedTable:
-    """Writes to a table with an integer ``key`` and ``version``, each write being one commit.
+    """The one way of writing to a table with an integer ``key`` and ``version``. Each write is one commit.
+
+    Whatever its kind, a write advances the versions of the rows it changes, keeps required columns and enforced
+    constraints, and obeys both ``guard`` and the policy stored with the table, as it applies to ``caller``. It
+    rewrites only the files that hold a changed row, in the given ``layout``.
 
     The highest id and version ever used are kept with the table rather than read off its rows, so that
-    deleting rows never makes a number come twice. ``version_bytes`` is stored in step with the version,
-    and ``last_action`` tells whether a row was 'kept' as first found, 'inserted', 'updated' or 'created'. Written files
-    take the given ``layout``.
+    deleting rows never makes a number come twice. ``version_bytes`` is stored in step with the version.
+    ``last_action`` tells whether a row was 'kept' as first found, 'inserted', 'updated' or 'created', and
+    ``last_statement`` whether that was by an 'append', an 'update' or a 'merge'.
     """
 
-    def __init__(self, table: Table, key: str = "row_id", version: str = "row_version", layout: Layout = AS_COMPUTED):
+    def __init__(
+        self,
+        table: Table,
+        key: str = "row_id",
+        version: str = "row_version",
+        layout: Layout = AS_COMPUTED,
+        caller: Caller | None = None,
+        guard: Guard = Guard(),
+    ):
+        current, policy = table.snapshot(), BoundPolicy.of(table)
         self.table = table
-        self.key = key
-        self.version = version
+        self.key, self.version = current.versioned_by or (key, version)
         self.layout = layout
-        current = table.snapshot()
-        if "highest_version" not in current.properties:
-            as_bytes = f"unhex(lpad(hex(`{version}`), 16, '0'))"
-            generated = current.with_fields(
+        self._guard = guard & policy.guard(table, caller) if policy else guard
+        self._quarantines = bool(policy and policy.quarantine)
+        if VERSION_BYTES not in current.names:
+            as_bytes = f"unhex(lpad(hex(`{self.version}`), 16, '0'))"
+            generated = current.changed(versioned_by=[self.key, self.version]).with_fields(
                 Field(VERSION_BYTES, "binary", initial=as_bytes, computed=as_bytes),
-                Field(ACTION, "string", default="'inserted'", initial="'kept'"),
+                Field(ACTION, "string", initial="'kept'"),
+                Field(STATEMENT, "string", initial="'none'"),
             )
-            table.commit(self._with_marks(generated, table.read(current)))
+            table.commit(generated.with_properties(**self._marks(table.read(current))))
 
     @property
     def highest_id(self) -> int:
@@ -96,20 +130,36 @@ class VersionedTable:
         return self.table.snapshot().properties["highest_version"]
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def insert(self, rows: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
-        """Append rows by column name, numbered by ``order``. Nothing that is stored is rewritten."""
+        """The rows that the caller can reach."""
+        return self._reachable(self.table.read())
+
+    def read_after(self, batch: Batch | None = None) -> DataFrame:
+        """The rows as ``batch``, or else the latest write, left them; ``last_action`` tells of that write alone."""
+        after = self.table.snapshot(batch and self.table.snapshot_before(batch).version + 1)
+        untouched = F.col(self.version) <= after.properties.get("untouched_up_to", after.properties["highest_version"])
+        rows = self._reachable(self.table.read(after))
+        return rows.withColumn(ACTION, F.when(untouched, "kept").otherwise(F.col(ACTION)))
+
+    def insert(
+        self, rows: DataFrame, order: Sequence[str] = (), batch: Batch | None = None, records: Records | None = None
+    ) -> None:
+        """Append rows by column name, numbered by ``order`` or else by all their values. No file is rewritten."""
         if not self.table.has_applied(batch):
-            self._publish(self._numbered(materialize(rows), order), batch, append=True)
+            self._write("append", self.table.snapshot(), batch, records, inserts=rows, order=order)
 
     def update_where(self, where: Column, assignments: Mapping[str, Column], batch: Batch | None = None) -> None:
-        """Set columns on the matching rows and advance their versions. Only those rows are shuffled."""
-        if not self.table.has_applied(batch):
-            rows = self.read()
-            updated = rows.where(where).withColumns({**assignments, ACTION: F.lit("updated")})
-            stamped = stamp_versions(updated, self.key, self.highest_version, self.version)
-            self._publish(rows.where(~is_true(where)).unionByName(stamped), batch)
+        """Set columns on the matching rows. The condition and every assignment see the old values."""
+        current = self.table.snapshot()
+        if barred := assignments.keys() - (set(current.names) - {self.key, self.version}):
+            raise ValueError(f"An update cannot set {sorted(barred)}")
+        if not current.has_applied(batch):
+            matched = self._reachable(self.table.read(located=True)).where(where)
+            edits = matched.withColumns({**assignments, ACTION: F.lit("updated"), IS_DELETE: F.lit(False)})
+            self._write("update", current, batch, None, edits)
+
+    def delete(self, keys: DataFrame, batch: Batch | None = None, records: Records | None = None) -> None:
+        """Remove the rows whose key is among ``keys``."""
+        self.merge(keys.select(self.key).distinct().withColumn(IS_DELETE, F.lit(True)), batch=batch, records=records)
 
     def merge(
         self,
@@ -118,6 +168,7 @@ class VersionedTable:
         inserts: DataFrame | None = None,
         insert_order: Sequence[str] = (),
         batch: Batch | None = None,
+        records: Records | None = None,
     ) -> None:
         """Apply at most one change per key, and any ``inserts``, all at once.
 
@@ -127,54 +178,83 @@ class VersionedTable:
         """
         if self.table.has_applied(batch):
             return
-        current = self.table.snapshot()
-        if (extended := current.including(*fields_of(changes.drop(IS_DELETE).schema))) != current:
-            self.table.commit(extended)
-        parts, above = [], self.highest_version
+        values = changes.drop(self.key, self.version, IS_DELETE)
+        base = self.table.snapshot().including(*fields_of(values.schema))
+        deletes = is_true(IS_DELETE) if IS_DELETE in changes.columns else F.lit(False)
+        packed = changes.select(self.key, deletes.alias(IS_DELETE), F.struct(self.key, *values.columns).alias("_new"))
+        stored = self.table.read(base, located=True)
+        edits = self._reachable(stored).join(packed, self.key).withColumn(ACTION, F.lit("updated"))
+        if create_missing:
+            absent = packed.where(~F.col(IS_DELETE)).join(stored, self.key, "anti")
+            edits = union_all([edits, _with_defaults(absent, base).withColumn(ACTION, F.lit("created"))])
+        edits = edits.withColumns({name: F.coalesce(F.col("_new")[name], name) for name in values.columns})
+        self._write("merge", base, batch, records, edits.drop("_new"), inserts, insert_order)
+
+    def _write(
+        self,
+        statement: str,
+        base: Snapshot,
+        batch: Batch | None,
+        records: Records | None,
+        edits: DataFrame | None = None,
+        inserts: DataFrame | None = None,
+        order: Sequence[str] = (),
+    ) -> None:
+        """Screen, number and store the changed rows, and publish them with the records of the write."""
+        parts, refused, above = [self.table.read(base.changed(segments=()), located=True)], [], self.highest_version
         if inserts is not None:
-            inserts = materialize(inserts)
-            parts.append(self._with_defaults(self._numbered(inserts, insert_order)))
-            above += inserts.count()
-        parts.append(self._merged(stamp_versions(changes, self.key, above, self.version), create_missing))
-        self._publish(union_all(parts), batch)
-
-    def _numbered(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        highest_id, columns = self.highest_id, self.table.snapshot().names
-        return (
-            assign_identity(rows, self.key, order, highest_id)
-            .withColumn(self.version, F.col(self.key) - highest_id + self.highest_version)
-            .drop(*(name for name in order if name not in columns))
-        )
-
-    def _with_defaults(self, rows: DataFrame) -> DataFrame:
-        omitted = [f for f in self.table.snapshot().fields if f.default and f.name not in rows.columns]
-        return rows.withColumns({column.name: F.expr(column.default) for column in omitted})
-
-    def _merged(self, changes: DataFrame, create_missing: bool) -> DataFrame:
-        rows = self.read()
-        if IS_DELETE not in changes.columns:
-            changes = changes.withColumn(IS_DELETE, F.lit(False))
-        values = [name for name in changes.columns if name not in (self.key, IS_DELETE)]
-        packed = changes.select(self.key, F.struct(IS_DELETE, *values).alias("_change"))
-        change = F.col("_change")
-        action = F.when(change.isNull(), F.col(ACTION)).when(F.col(self.version).isNull(), "created")
-        assignments = {name: F.coalesce(change[name], F.col(name)) for name in values}
-        return (
-            rows.join(packed, self.key, "full" if create_missing else "left")
-            .where(~is_true(change[IS_DELETE]))
-            .withColumns({**assignments, ACTION: action.otherwise("updated")})
-            .drop("_change")
+            given = inserts.drop(self.key, self.version)
+            if unknown := set(given.columns) - set(base.names) - set(order):
+                raise ValueError(f"The table has no columns {sorted(unknown)}")
+            accepted = materialize(self._screened(_with_defaults(given, base), self._guard.after_insert, refused))
+            numbered = assign_identity(accepted, self.key, order or given.columns, self.highest_id)
+            generated = {self.version: F.col(self.key) - self.highest_id + above, ACTION: F.lit("inserted")}
+            parts.append(numbered.withColumns({**generated, IS_DELETE: F.lit(False)}))
+            above += accepted.count() if edits is not None else 0
+        if edits is not None:
+            for action, allowed in {"updated": self._guard.after_update, "created": self._guard.after_insert}.items():
+                if allowed is not None:
+                    edits = self._screened(edits, F.col(IS_DELETE) | (F.col(ACTION) != action) | allowed, refused)
+            parts.append(stamp_versions(edits, self.key, above, self.version))
+        changed = materialize(union_all(parts).withColumn(STATEMENT, F.lit(statement)))
+
+        companions = dict(records(changed)) if records else {}
+        if refused:
+            aside = union_all(refused).drop(FILE, VERSION_BYTES, ACTION, STATEMENT, IS_DELETE)
+            companions[REFUSED_CHANGES] = aside.withColumn("statement", F.lit(statement))
+        draft, marks, *written = side_by_side(
+            self.table.spark,
+            partial(draft_changes, self.table, base, self.key, changed, self.layout),
+            partial(self._marks, changed),
+            *(partial(self.table.draft_companion, rows) for rows in companions.values()),
         )
-
-    def _publish(self, rows: DataFrame, batch: Batch | None, append: bool = False) -> None:
-        current = self.table.snapshot()
-        draft = self.table.draft(rows, current, self.layout, append)
-        publish(self.table, self._with_marks(draft, self.table.read(draft.beyond(current))), batch=batch)
-
-    def _with_marks(self, draft: Snapshot, written: DataFrame) -> Snapshot:
+        draft = draft.with_companions(dict(zip(companions, written, strict=True)))
+        draft = draft.with_properties(**marks, untouched_up_to=self.highest_version)
+        publish(self.table, draft, batch=batch, changed=changed.where(~F.col(IS_DELETE)))
+
+    def _reachable(self, rows: DataFrame) -> DataFrame:
+        return rows if self._guard.reach is None else rows.where(self._guard.reach)
+
+    def _screened(self, rows: DataFrame, allowed: Column | None, refused: list[DataFrame]) -> DataFrame:
+        """The allowed rows. The others join ``refused`` if the policy quarantines, and else fail the write."""
+        if allowed is None:
+            return rows
+        others = rows.where(~is_true(allowed))
+        if self._quarantines:
+            refused.append(others)
+        elif count := others.count():
+            raise AccessDenied(f"The policy refuses {count} rows")
+        return rows.where(allowed)
+
+    def _marks(self, written: DataFrame) -> dict[str, int]:
+        known = self.table.snapshot().properties
         found = written.agg(F.max(self.key).alias("highest_id"), F.max(self.version).alias("highest_version"))
-        marks = {
-            name: max((mark for mark in (value, draft.properties.get(name)) if mark is not None), default=0)
+        return {
+            name: max((mark for mark in (value, known.get(name)) if mark is not None), default=0)
             for name, value in found.first().asDict().items()
         }
-        return draft.with_properties(**marks)
+
+
+def _with_defaults(rows: DataFrame, table: Snapshot) -> DataFrame:
+    omitted = (column for column in table.fields if column.name not in rows.columns)
+    return rows.withColumns({column.name: F.expr(column.default or "NULL").cast(column.type) for column in omitted})

@@ -1,14 +1,18 @@
-"""Judges queued writes from many callers at once, each write as a statement of its own.
+"""Judges queued writes from many callers at once, as a rule each write as a statement of its own.
 
 The functions expect every write once and add an ``outcome``; applying the survivors is up to the caller.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantframe.functions import is_true
+from tenantframe.operators.constraints import enforced_row_rules, first_broken, stored_parents
 from tenantframe.operators.joins import lookup
 from tenantframe.operators.ordered import first_per_key, last_per_key
+from tenantframe.sources.table import Table
 from tenantframe.sources.workspace import materialize
 
 WRITE_KINDS = ("insert", "update", "delete")
@@ -80,8 +84,11 @@ def judge_versions(updates: DataFrame, rows: DataFrame) -> DataFrame:
     return lookup(updates, contests, "row_id").withColumn("outcome", outcome).drop("row_version")
 
 
-def judge_writes(writes: DataFrame, sessions: DataFrame, rows: DataFrame) -> DataFrame:
-    """Take writes of every kind through validation, row security and version checks, in that order."""
+def judge_writes(writes: DataFrame, sessions: DataFrame, rows: DataFrame, homes: DataFrame) -> DataFrame:
+    """Take writes of every kind through validation, row security, placement and version checks, in that order.
+
+    An applied insert also gets its tenant's home as ``new_shard_id``.
+    """
     kind = F.col("write_kind")
     stores_values, needs_row = kind.isin("insert", "update"), kind.isin("update", "delete")
     complete = F.col("tenant_id").isNotNull() & is_true(F.length("content_text") <= MAX_CONTENT_LENGTH)
@@ -89,11 +96,13 @@ def judge_writes(writes: DataFrame, sessions: DataFrame, rows: DataFrame) -> Dat
         F.when(~kind.isin(*WRITE_KINDS) | (stores_values & ~complete), "invalid")
         .when(needs_row & (F.col("row_version").isNull() | ~_covers("old_tenant_id")), "not_found")
         .when(stores_values & ~_covers("tenant_id"), "refused")
+        .when((kind == "insert") & F.col("home_shard_id").isNull(), "no_shard")
         .when(needs_row & ~F.col("read_version").eqNullSafe(F.col("row_version")), "stale")
     )
     targets = rows.selectExpr("row_id", "tenant_id AS old_tenant_id", "row_version")
-    screened = lookup(_with_grant(writes, sessions), targets, "row_id")
-    screened = materialize(screened.select(*writes.columns, fault.alias("outcome")))
+    screened = lookup(lookup(_with_grant(writes, sessions), targets, "row_id"), homes, "tenant_id")
+    placement = F.when((kind == "insert") & fault.isNull(), F.col("home_shard_id")).alias("new_shard_id")
+    screened = materialize(screened.select(*writes.columns, fault.alias("outcome"), placement))
 
     winners = first_writes(screened.where(needs_row & F.col("outcome").isNull()))
     lost = needs_row & (F.col("write_id") != F.col("winner"))
@@ -104,6 +113,26 @@ def judge_writes(writes: DataFrame, sessions: DataFrame, rows: DataFrame) -> Dat
     )
 
 
+def judge_statements(writes: DataFrame, table: Table, statement: Sequence[str]) -> DataFrame:
+    """Hold inserts and updates to a table's enforced rules, all or nothing for those that agree on ``statement``.
+
+    Adds ``broken_rule`` and an ``outcome``: 'no_row' for an update of an absent row, which breaks nothing,
+    'rejected' for a write that breaks a rule, 'rolled_back' for the rest of its statement, else 'committed'.
+    """
+    checked = first_broken(writes, enforced_row_rules(table), stored_parents(table))
+    checked = lookup(checked, table.read().selectExpr("row_id", "true AS has_row"), "row_id")
+    checked = checked.withColumn("has_row", F.expr("write_kind = 'insert' OR has_row IS TRUE"))
+    checked = materialize(checked.withColumn("broken_rule", F.when(F.col("has_row"), F.col("broken_rule"))))
+    failed = checked.where("broken_rule IS NOT NULL").selectExpr(*statement, "true AS failed").distinct()
+    outcome = (
+        F.when(~F.col("has_row"), "no_row")
+        .when(F.col("broken_rule").isNotNull(), "rejected")
+        .when(F.col("failed"), "rolled_back")
+        .otherwise("committed")
+    )
+    return lookup(checked, failed, statement).withColumn("outcome", outcome).drop("has_row", "failed")
+
+
 def _targeted(writes: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return writes.where("row_id IS NOT NULL").select("row_id", *WRITE_ORDER, *columns)
 

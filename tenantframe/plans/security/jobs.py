@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tenantframe.operators import security
+from tenantframe.operators.grants import PREDICATE_FORMS, BoundPolicy, Caller, bind_policy
 from tenantframe.operators.joins import union_all
 from tenantframe.operators.ordered import first_per_key
-from tenantframe.operators.security import DENY_ALL, PREDICATE_FORMS, Caller, Policy, SecuredTables
+from tenantframe.operators.security import DENY_ALL, Policy, SecuredTables
 from tenantframe.operators.sessions import reads_everything, record_grants
-from tenantframe.operators.versioning import VersionedTable
+from tenantframe.operators.versioning import Records, VersionedTable
+from tenantframe.operators.write_queue import HANDLED, REJECTED, WriteQueue
 from tenantframe.operators.writes import judge_inserts, judge_updates, last_writes
 from tenantframe.session import small_frame
+from tenantframe.sources.files import Location
 from tenantframe.sources.fleet import Fleet
 from tenantframe.sources.schemas import schema_of
+from tenantframe.sources.snapshot import Batch
 from tenantframe.sources.table import Outputs, write_with_quarantine
+from tenantframe.sources.workspace import materialize
 
-# Neither query mentions a policy: what they count depends on the one that is bound to their tables.
-ROW_COUNTS = "SELECT count(*) AS all_rows, count_if(tenant_id = :tenant) AS own_rows FROM tenant_rows"
+# None of these queries mentions a policy: what they count depends on the one that is bound to their tables.
+ALL_ROWS = "SELECT count(*) FROM tenant_rows"
+OWN_ROWS = f"{ALL_ROWS} WHERE tenant_id = :tenant"
+ROW_COUNTS = f"SELECT ({ALL_ROWS}) AS all_rows, ({OWN_ROWS}) AS own_rows"
 ROUTE_REPORT = """
     SELECT route, sum(requests) AS requests, count(*) AS rows_served
     FROM (SELECT route, row_id, count(DISTINCT request_id) AS requests FROM api_requests GROUP BY ALL)
@@ -108,8 +115,7 @@ def sql_predicate_counts(spark: SparkSession, data_dir: str, allowed_if: str = I
     tenant. The default hides tenants that are unlisted or await erasure.
     """
     fleet = Fleet(spark, data_dir)
-    fleet["tenants"].createOrReplaceTempView("tenant_directory")
-    policy = Policy(security.sql_predicate(spark, "tenant_is_allowed", allowed_if))
+    policy = Policy(security.sql_predicate(spark, "tenant_is_allowed", allowed_if, tenant_directory=fleet["tenants"]))
     return security.policy_effect(policy, fleet["tenant_rows"], "shard_id")
 
 
@@ -126,37 +132,75 @@ def owner_level_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guarded_insert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the queued inserts that their writer's grant covers, and quarantine the rest."""
+    """Append the queued inserts that their writer's grant covers, and quarantine the rest.
+
+    A write that either table already holds is left alone, in whichever file it comes again.
+    """
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    inserts = fleet.writes("session_id", "login_id", "tenant_id", "content_text", "write_at", kinds=["insert"])
-    stored = write_with_quarantine(
-        judge_inserts(inserts, fleet["session_details"]),
-        F.col("outcome") != "accepted",
-        outputs.table("accepted_inserts"),
-        outputs.table("refused_inserts"),
-        append=True,
-        batch=fleet.batch("guarded_insert", "row_writes"),
-    )
-    return stored.select("write_id", "session_id", "tenant_id", "outcome")
+    tables = [outputs.table("accepted_inserts"), outputs.table("refused_inserts")]
+    queued = fleet.writes("session_id", "login_id", "tenant_id", "content_text", "write_at", kinds=["insert"])
+    earlier = [table.read() for table in tables if table.exists()]
+    fresh = queued.join(union_all(earlier), "write_id", "anti") if earlier else queued
+    judged = judge_inserts(fresh, fleet["session_details"])
+    stored = write_with_quarantine(judged, F.col("outcome") != "accepted", *tables, append=True)
+    report = stored.select("write_id", "session_id", "tenant_id", "outcome")
+    return report.join(queued, "write_id", "semi") if earlier else report
 
 
 def guarded_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let updates reach only visible rows, and refuse those that would move a row out of the writer's sight."""
-    fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    batch = fleet.batch("guarded_update", "row_writes", "tenant_rows")
-    values = ("tenant_id", "content_text")
-    updates = fleet.writes("row_id", "session_id", "login_id", *values, "write_at", kinds=["update"])
-    judged = write_with_quarantine(
-        judge_updates(updates, fleet["session_details"], fleet["tenant_rows"]),
-        F.col("outcome") == "refused",
-        outputs.table("allowed_updates"),
-        outputs.table("refused_updates"),
-        batch=batch,
+    fleet, values = Fleet(spark, data_dir), ("tenant_id", "content_text")
+    table = VersionedTable(fleet.checkout("tenant_rows", Outputs(spark, out_dir)))
+    queued = fleet.writes("row_id", "session_id", "login_id", *values, "write_at", kinds=["update"])
+    queue = WriteQueue(table.table, queued)
+    if queue.has_work():
+        judged = materialize(judge_updates(queue.fresh, fleet["session_details"], table.read()))
+        verdicts = judged.select("write_id", "old_tenant_id", "new_tenant_id", "outcome")
+        table.merge(
+            last_writes(judged.where("outcome = 'accepted'"), *values).select("row_id", *values),
+            records=lambda _: {HANDLED: verdicts, REJECTED: judged.where("outcome = 'refused'")},
+        )
+    return queue.on_record()
+
+
+def table_bound_policy_writes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, caller: Sequence[int] = ()
+) -> DataFrame:
+    """Bind the policy to a versioned table, and run an update, a merge, a delete and an append on it as one caller.
+
+    The update archives drafts, and the others apply the queued writes. None mentions the policy or versions.
+    Refused changes go to the table's companion ``refused_changes``. Returns the rows of all tenants.
+    """
+    fleet, values = Fleet(spark, data_dir), ("tenant_id", "content_text")
+    columns = [name for name in schema_of("tenant_rows").names if name != "shard_id"]
+    table = VersionedTable(fleet.checkout("tenant_rows", Outputs(spark, out_dir), columns)).table
+    policy = BoundPolicy(Location(spark, fleet.path("session_details")).absolute(), quarantine=True)
+    bind_policy(table, policy)
+    writer = _caller(fleet["session_details"], caller)
+    mine = VersionedTable(table, caller=writer)
+
+    def queue_of(kind: str, *needed: str) -> tuple[WriteQueue, Records]:
+        queued = fleet.writes("write_kind", "row_id", "write_at", *needed, kinds=[kind])
+        queue = WriteQueue(table, queued.dropna(subset=["write_id", *needed]))
+        return queue, lambda _: {HANDLED: queue.fresh.drop(*needed)}
+
+    mine.update_where(F.col("row_state") == "draft", {"row_state": F.lit("archived")}, Batch(f"archive by {writer}"))
+    updates, records = queue_of("update", *values)
+    mine.merge(updates.last_writes("write_kind = 'update'", *values).select("row_id", *values), records=records)
+    deletes, records = queue_of("delete")
+    mine.delete(deletes.fresh, records=records)
+    inserts, records = queue_of("insert", *values)
+    mine.insert(inserts.fresh.select("write_id", *values), ["write_id"], records=records)
+
+    bind_policy(table, policy._replace(enabled=False))
+    try:
+        everything = VersionedTable(table).read()
+    finally:
+        bind_policy(table, policy)
+    kept_version = "if(last_statement = 'none', row_version, NULL) AS kept_version"
+    return everything.selectExpr(
+        "row_id", "tenant_id", "row_state", "content_text", "last_statement", kept_version, "row_version"
     )
-    final = last_writes(judged.where("outcome = 'accepted'"), *values)
-    table = VersionedTable(fleet.checkout("tenant_rows", outputs))
-    table.merge(final.select("row_id", *values), batch=batch)
-    return judged.select("write_id", "old_tenant_id", "new_tenant_id", "outcome")
 
 
 def _labelled(counts: DataFrame, **labels: object) -> DataFrame:
@@ -173,6 +217,10 @@ def _first_complete_grants(sessions: DataFrame) -> DataFrame:
     return first_per_key(sessions.where("login_id IS NOT NULL AND tenant_id IS NOT NULL"), ["read_all"], ["session_id"])
 
 
-def _policy_for(sessions: DataFrame, caller: Sequence[int]) -> Policy:
+def _caller(sessions: DataFrame, caller: Sequence[int]) -> Caller | None:
     caller = caller or _first_complete_grants(sessions).where("NOT read_all").select(*Caller._fields).first()
-    return Policy.for_caller(sessions, Caller(*caller)) if caller else DENY_ALL
+    return Caller(*caller) if caller else None
+
+
+def _policy_for(sessions: DataFrame, caller: Sequence[int]) -> Policy:
+    return Policy.for_caller(sessions, found) if (found := _caller(sessions, caller)) else DENY_ALL

@@ -1,37 +1,53 @@
 """Jobs that change versioned rows, extract their changes, and find updates that went wrong."""
 
-from collections.abc import Mapping
+import json
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantframe.functions.clock import utc_stamp
 from tenantframe.functions.numbers import bytes_to_long, long_to_hex, low_int, or_zero
-from tenantframe.operators import concurrency, writes
+from tenantframe.operators import concurrency, replication, writes
 from tenantframe.operators.comparison import behind_live, compare_tables
 from tenantframe.operators.extracts import extract_changes
+from tenantframe.operators.history import row_history, rows_as_of
 from tenantframe.operators.joins import lookup
+from tenantframe.operators.sharding import tenant_homes
 from tenantframe.operators.versioning import VersionedTable
+from tenantframe.operators.write_queue import HANDLED, REJECTED, WriteQueue
 from tenantframe.sources.fleet import Fleet
-from tenantframe.sources.table import Outputs, write_with_quarantine
+from tenantframe.sources.layout import Layout
+from tenantframe.sources.snapshot import Batch
+from tenantframe.sources.table import Outputs
+from tenantframe.sources.workspace import materialize
 
 OLD_DRAFTS = "row_state = 'draft' AND updated_at < TIMESTAMP_NTZ '2024-01-01'"
 ARCHIVE = {"row_state": "'archived'", "ref_code": "row_state || ':' || coalesce(ref_code, '')"}
 
+_TARGET = ("write_kind", "row_id", "write_at")
+_VALUES = ("tenant_id", "content_text")
+_NOT_APPLIED = "outcome != 'applied'"
+
 
 def versioned_insert_and_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Insert and then update rows in a table that hands out ids and row versions by itself."""
+    """Insert and then update rows in a table that hands out ids and row versions by itself.
+
+    Inserted rows are not placed on a shard yet, so this table's ``shard_id`` may be null.
+    """
     fleet = Fleet(spark, data_dir)
-    table = VersionedTable(fleet.checkout("tenant_rows", Outputs(spark, out_dir)))
-    inserts = fleet.writes("tenant_id", "content_text", kinds=["insert"]).dropna()
-    updates = fleet["row_writes"].where("write_kind = 'update' AND content_text IS NOT NULL")
-    table.merge(
-        writes.last_writes(updates, "content_text").select("row_id", "content_text"),
-        inserts=inserts,
-        insert_order=["write_id"],
-        batch=fleet.batch("insert_and_update", "row_writes"),
-    )
-    return table.read().selectExpr(
+    table = VersionedTable(fleet.checkout("tenant_rows", Outputs(spark, out_dir), optional=["shard_id"]))
+    queued = fleet.writes(*_TARGET, *_VALUES, kinds=["insert", "update"]).where("content_text IS NOT NULL")
+    queue = WriteQueue(table.table, queued)
+    if queue.has_work():
+        table.merge(
+            queue.last_writes("write_kind = 'update'", "content_text").select("row_id", "content_text"),
+            inserts=queue.fresh.where("write_kind = 'insert'").select("write_id", *_VALUES).dropna(),
+            insert_order=["write_id"],
+            records=lambda _: {HANDLED: queue.fresh.drop(*_VALUES)},
+        )
+    return table.read_after().selectExpr(
         "row_id",
         "tenant_id",
         "content_text",
@@ -44,63 +60,64 @@ def versioned_insert_and_update(spark: SparkSession, data_dir: str, out_dir: str
 
 def optimistic_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply queued updates only where the version that the client read is still current."""
-    fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    table, applied = VersionedTable(fleet.checkout("tenant_rows", outputs)), outputs.table("applied_updates")
-    batch = fleet.batch("optimistic_update", "row_writes", "tenant_rows")
-    updates = fleet.writes("row_id", "read_version", "content_text", "write_at", kinds=["update"])
-    judged = write_with_quarantine(
-        writes.judge_versions(updates, table.read()),
-        F.col("outcome") != "applied",
-        applied,
-        outputs.table("rejected_updates"),
-        batch=batch,
-    )
-    table.merge(applied.read().select("row_id", "content_text"), batch=batch)
-    versions = table.read().where("last_action = 'updated'").select("row_id", "row_version")
-    return lookup(judged, versions, "row_id").selectExpr(
-        "write_id", "row_id", "outcome", "winner_write_id", "if(outcome = 'applied', row_version, NULL) AS new_version"
-    )
+    fleet = Fleet(spark, data_dir)
+    table = VersionedTable(fleet.checkout("tenant_rows", Outputs(spark, out_dir)))
+    queued = fleet.writes("row_id", "read_version", "content_text", "write_at", kinds=["update"])
+    queue = WriteQueue(table.table, queued)
+    if queue.has_work():
+        judged = materialize(writes.judge_versions(queue.fresh, table.read()))
+
+        def records(changed: DataFrame) -> dict[str, DataFrame]:
+            versions = changed.selectExpr("row_id", "'applied' AS outcome", "row_version AS new_version")
+            verdicts = judged.select("write_id", "row_id", "outcome", "winner_write_id")
+            return {HANDLED: lookup(verdicts, versions, ["row_id", "outcome"]), REJECTED: judged.where(_NOT_APPLIED)}
+
+        table.merge(judged.where("outcome = 'applied'").select("row_id", "content_text"), records=records)
+    return queue.on_record()
 
 
 def merge_row_writes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge queued updates and deletes into the table as an upsert in which the last writer wins."""
+    """Merge queued updates and deletes into the table as an upsert in which the last writer wins.
+
+    An update creates an absent row from whatever values it has, so only ids and versions are required here.
+    """
     fleet = Fleet(spark, data_dir)
-    table = VersionedTable(fleet.checkout("tenant_rows", Outputs(spark, out_dir)))
-    queued = fleet["row_writes"].where("write_kind IN ('update', 'delete')")
-    changes = writes.last_writes(queued, "write_kind", "tenant_id", "content_text").selectExpr(
-        "row_id", "tenant_id", "content_text", "write_id AS last_write_id", "write_kind = 'delete' AS is_delete"
-    )
-    table.merge(changes, create_missing=True, batch=fleet.batch("merge", "row_writes"))
-    return table.read().selectExpr(
-        "row_id", "tenant_id", "content_text", "last_action AS merge_action", "last_write_id", "row_version"
+    table = VersionedTable(fleet.checkout("tenant_rows", Outputs(spark, out_dir), optional=["shard_id", *_VALUES]))
+    queue = WriteQueue(table.table, fleet.writes(*_TARGET, *_VALUES, kinds=["update", "delete"]))
+    if queue.has_work():
+        changes = queue.last_writes("true", "write_kind", *_VALUES).selectExpr(
+            "row_id", *_VALUES, "write_id AS last_write_id", "write_kind = 'delete' AS is_delete"
+        )
+        table.merge(changes, create_missing=True, records=lambda _: {HANDLED: queue.fresh.drop(*_VALUES)})
+    return table.read_after().selectExpr(
+        "row_id",
+        *_VALUES,
+        "last_action AS merge_action",
+        "if(last_action = 'kept', NULL, last_write_id) AS last_write_id",
+        "row_version",
     )
 
 
 def governed_write_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take a day's writes through validation, row security and version checks; commit those that pass.
+    """Take writes through validation, row security, shard placement and version checks; commit those that pass.
 
-    The verdicts are stored before the table changes, so a rerun reuses them and applies nothing twice.
+    Rows, verdicts and quarantine are published in one commit, so a rerun applies nothing twice.
     """
-    fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    table, applied = VersionedTable(fleet.checkout("tenant_rows", outputs)), outputs.table("applied_writes")
-    batch = fleet.batch("governed_writes", "row_writes", "tenant_rows")
-    values = ("tenant_id", "content_text")
-    queued = fleet.writes("write_kind", "row_id", *values, "session_id", "login_id", "read_version", "write_at")
-    judged = write_with_quarantine(
-        writes.judge_writes(queued, fleet["session_details"], table.read()),
-        F.col("outcome") != "applied",
-        applied,
-        outputs.table("rejected_writes"),
-        batch=batch,
-    )
-    passed, kind = applied.read(), F.col("write_kind")
-    table.merge(
-        passed.where(kind != "insert").select("row_id", *values, (kind == "delete").alias("is_delete")),
-        inserts=passed.where(kind == "insert").select("write_id", *values),
-        insert_order=["write_id"],
-        batch=batch,
-    )
-    return judged.select("write_id", "outcome")
+    fleet = Fleet(spark, data_dir)
+    table = VersionedTable(fleet.checkout("tenant_rows", Outputs(spark, out_dir)))
+    queue = WriteQueue(table.table, fleet.writes(*_TARGET, *_VALUES, "session_id", "login_id", "read_version"))
+    if queue.has_work():
+        homes = tenant_homes(fleet["tenants"], fleet["shards"])
+        judged = materialize(writes.judge_writes(queue.fresh, fleet["session_details"], table.read(), homes))
+        passed, kind = judged.where("outcome = 'applied'"), F.col("write_kind")
+        verdicts = judged.select("write_id", "outcome", "new_shard_id")
+        table.merge(
+            passed.where(kind != "insert").select("row_id", *_VALUES, (kind == "delete").alias("is_delete")),
+            inserts=passed.where(kind == "insert").selectExpr("write_id", *_VALUES, "new_shard_id AS shard_id"),
+            insert_order=["write_id"],
+            records=lambda _: {HANDLED: verdicts, REJECTED: judged.where(_NOT_APPLIED)},
+        )
+    return queue.on_record()
 
 
 def bulk_update_where(
@@ -110,20 +127,62 @@ def bulk_update_where(
     where: str = OLD_DRAFTS,
     assignments: Mapping[str, str] = ARCHIVE,
     run_at: str | None = "2024-03-19",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Set several columns of the matching rows in one update that advances their versions.
 
     ``where`` and ``assignments`` are SQL on the old values; by default they archive old drafts. ``run_at`` is the
-    UTC time to stamp the rows with, and ``None`` means now.
+    UTC time to stamp the rows with, and ``None`` means now. A run is applied once and then only reported again. It
+    is known by ``run_id``, or else by its statement and time.
     """
     table = VersionedTable(Fleet(spark, data_dir).checkout("tenant_rows", Outputs(spark, out_dir)))
+    run = Batch(run_id or json.dumps([where, dict(assignments), run_at or uuid.uuid4().hex], sort_keys=True))
     values = {name: F.expr(value) for name, value in assignments.items()}
-    table.update_where(F.expr(where), {"updated_at": utc_stamp(run_at), **values})
-    return table.read().selectExpr(
+    table.update_where(F.expr(where), {"updated_at": utc_stamp(run_at), **values}, run)
+    return table.read_after(run).selectExpr(
         "row_id", "last_action = 'updated' AS was_matched", "row_state", "ref_code", "updated_at", "row_version"
     )
 
 
+def commit_and_replicate_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoffs: Sequence[str] = ("2024-03-18 08:00", "2024-03-18 16:00"),
+) -> DataFrame:
+    """Commit a growing queue in successive runs, keep a replica in step, and return the feed of changes.
+
+    There is a run for the writes received before each UTC time in ``cutoffs``, and a last one for all.
+    """
+    fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
+    table = fleet.checkout("tenant_rows", outputs, replication.REPLICATED)
+    replica = outputs.table("replica")
+    if not replica.exists():
+        replica.adopt(fleet.path("tenant_rows"), table.read().select(*replication.REPLICATED).schema)
+    queued = fleet.writes(*_TARGET, *_VALUES, "received_at")
+    queues = [*(queued.where(F.col("received_at") < utc_stamp(cutoff)) for cutoff in cutoffs), queued]
+    for run_no, queue in enumerate(queues, 1):
+        replication.commit_run(table, queue, run_no)
+        replication.follow_feed(table, replica)
+        replication.verify_replica(table, replica)
+    return table.read_companion(replication.FEED)
+
+
+def build_row_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str | None = None
+) -> DataFrame:
+    """Store every row's timed states from the snapshot and the write log, to recover overwritten work.
+
+    With a UTC time ``as_of``, returns only the states that make up the table at that moment.
+    """
+    fleet = Fleet(spark, data_dir)
+    table, batch = Outputs(spark, out_dir).table("row_history"), fleet.batch("history", "tenant_rows", "row_writes")
+    if not table.has_applied(batch):
+        states = row_history(fleet["tenant_rows"], fleet.writes(*_TARGET, "content_text", kinds=["update", "delete"]))
+        table.replace(states, Layout("row_id", "state_no"), batch)
+    return rows_as_of(table.read(), utc_stamp(as_of)) if as_of else table.read()
+
+
 def changes_since_version(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract the rows changed since each shard's last extract, in order of change.
 

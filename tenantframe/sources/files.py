@@ -23,9 +23,6 @@ class Location:
     def uri(self) -> str:
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
-    def child_count(self) -> int:
-        return len(self._fs.listStatus(self._path)) if self.exists() else 0
-
     def child_names(self) -> list[str]:
         if not self.exists():
             return []
@@ -40,6 +37,12 @@ class Location:
         files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         return f"{self.absolute()}:{files.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}"
 
+    def file_sizes(self) -> dict[str, int]:
+        """The data files below this folder by their path from it, in order. Spark lists them in parallel."""
+        prefix = f"{self.absolute()}/"
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select("path", "length")
+        return {path.removeprefix(prefix): size for path, size in sorted(listing.collect()) if path.startswith(prefix)}
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

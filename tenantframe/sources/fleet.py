@@ -1,11 +1,14 @@
 """Reads a fleet export: a folder with one Parquet file or folder for each declared table."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tenantframe.sources.files import Location
+from tenantframe.sources.layout import Bucketed
 from tenantframe.sources.schemas import schema_of
 from tenantframe.sources.snapshot import Batch, fields_of, types_of
 from tenantframe.sources.table import Outputs, Table
@@ -65,8 +68,28 @@ class Fleet:
         """Names one step over the present files of some tables, so that a rerun does not take it twice."""
         return Batch(" ".join([step, *(Location(self.spark, self.path(name)).fingerprint() for name in names)]))
 
-    def checkout(self, name: str, outputs: Outputs) -> Table:
-        """A table that can be changed, whose first version is the export itself."""
+    def checkout(
+        self, name: str, outputs: Outputs, columns: Sequence[str] = (), optional: Sequence[str] = ()
+    ) -> Table:
+        """A table that can be changed, whose first version is the export itself, or some ``columns`` of it.
+
+        Writes must fill the columns that are declared NOT NULL, unless they are named as ``optional``.
+        """
+        declared = (f for f in schema_of(name) if not columns or f.name in columns)
+        schema = StructType([StructField(f.name, f.dataType, f.nullable or f.name in optional) for f in declared])
         table = outputs.table(name)
-        table.adopt(self.path(name), schema_of(name))
+        table.adopt(self.path(name), schema)
         return table
+
+    def checkout_in_parts(self, name: str, outputs: Outputs, key: str, parts: int) -> tuple[Table, int]:
+        """Like ``checkout``, for work that goes by groups of files; also the bytes that make at least ``parts`` groups.
+
+        Only an export with too few files for that is copied, into one folder for each remainder of ``key``.
+        """
+        sizes = Location(self.spark, self.path(name)).file_sizes()
+        if len(sizes) >= parts:
+            return self.checkout(name, outputs), sum(sizes.values()) // parts
+        table = outputs.table(name)
+        if not table.snapshot().versioned_by:
+            table.replace(self[name], Bucketed(key, count=parts), self.batch("copy", name))
+        return table, sys.maxsize

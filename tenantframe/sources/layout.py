@@ -36,9 +36,9 @@ class Clustered(Layout):
 class Bucketed(Layout):
     """One folder for each remainder of an integer key, with files sorted by that key.
 
-    A key is read from its own folder alone. There are as many folders as shuffle partitions unless
-    ``count`` says otherwise, so on a cluster each shard has its own, while a very large number of small
-    keys never turns into as many tiny files. Spark spreads an oversized folder over several tasks.
+    A key is read from one folder, which it shares with others. There are as many folders as shuffle partitions
+    unless ``count`` says otherwise, so a very large number of small keys never turns into as many tiny files.
+    Spark spreads an oversized folder over several tasks.
     """
 
     def __init__(self, key: str, *order: str | Column, count: int | None = None):
@@ -46,8 +46,8 @@ class Bucketed(Layout):
         self.bucket_by = key
         self._count = count
 
-    def count(self, rows: DataFrame) -> int:
-        """The number of folders."""
+    def count(self, rows: DataFrame) -> int | None:
+        """The number of folders, if it is fixed."""
         return self._count or shuffle_partitions(rows.sparkSession)
 
     def arrange(self, rows: DataFrame, *folders: str) -> DataFrame:
@@ -58,4 +58,18 @@ class Bucketed(Layout):
         return super().arrange(bucketed, *folders)
 
 
+class FolderPerKey(Bucketed):
+    """One folder for each value of an integer key, which holds nothing else and so can be handed to its owner.
+
+    The key stays in the files. Spark spreads an oversized folder over several tasks.
+    """
+
+    def count(self, rows: DataFrame) -> None:
+        return None
+
+    def arrange(self, rows: DataFrame, *folders: str) -> DataFrame:
+        gathered = rows.withColumn(BUCKET, F.col(self.bucket_by)).hint("rebalance", *folders, BUCKET)
+        return Layout.arrange(self, gathered, *folders)
+
+
 AS_COMPUTED = Layout()

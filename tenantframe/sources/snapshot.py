@@ -1,6 +1,7 @@
 """The description of a stored table at one moment: its columns, Parquet folders and constraints."""
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal, NamedTuple, Self
 
@@ -26,6 +27,8 @@ class Field:
     """Shown by rows that were stored before the column existed."""
     computed: str | None = None
     """Evaluated and stored on every write, whatever the written rows say."""
+    required: bool = False
+    """Whether a write with a null here is refused."""
 
 
 @dataclass(frozen=True)
@@ -36,16 +39,24 @@ class Segment:
     columns: dict[str, str]
     subfolder: str = ""
     bucket_by: str | None = None
-    bucket_count: int = 1
-    bucket: int = 0
+    bucket_count: int | None = None
+    bucket: int | None = None
+    """The remainder of ``bucket_by`` that all rows here share, or without a ``bucket_count`` its very value."""
+    files: list[str] | None = None
+    """The files that belong to the segment, unless all in its folder do."""
 
     @property
     def path(self) -> str:
         return self.folder + self.subfolder
 
+    @property
+    def paths(self) -> list[str]:
+        """What to read."""
+        return [self.path] if self.files is None else [f"{self.path}/{name}" for name in self.files]
+
     def may_hold(self, column: str, value: int) -> bool:
         """False if the layout rules out that any row here has this value."""
-        return self.bucket_by != column or value % self.bucket_count == self.bucket
+        return self.bucket_by != column or self.bucket == (value % self.bucket_count if self.bucket_count else value)
 
 
 @dataclass(frozen=True)
@@ -60,6 +71,16 @@ class Constraint:
     parent: str | None = None
     parent_columns: list[str] = field(default_factory=list)
     trusted: bool = False
+    enforced: bool = False
+    """Whether new and changed rows must keep it, even while older rows are unchecked."""
+
+
+class ConstraintViolation(ValueError):
+    """Rows break constraints that must hold. ``violations`` counts them by constraint name."""
+
+    def __init__(self, violations: Mapping[str, int]):
+        super().__init__(", ".join(f"{count} rows break {name}" for name, count in violations.items()))
+        self.violations = dict(violations)
 
 
 @dataclass(frozen=True)
@@ -72,6 +93,10 @@ class Snapshot:
     constraints: tuple[Constraint, ...] = ()
     applied: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
+    companions: dict[str, tuple[Segment, ...]] = field(default_factory=dict)
+    """Side tables that change in the same commit as the rows, such as the record of handled writes."""
+    versioned_by: list[str] | None = None
+    """The key and version columns of a table that a ``VersionedTable`` governs."""
 
     @property
     def names(self) -> list[str]:
@@ -93,6 +118,11 @@ class Snapshot:
     def with_properties(self, **properties: Any) -> Self:
         return replace(self, properties={**self.properties, **properties})
 
+    def with_companions(self, written: Mapping[str, Segment], append: bool = True) -> Self:
+        """Add files to side tables, or put them in place of those tables."""
+        kept = self.companions if append else {}
+        return replace(self, companions=self.companions | {n: (*kept.get(n, ()), part) for n, part in written.items()})
+
     def with_fields(self, *added: Field) -> Self:
         """Add columns that must not exist yet."""
         if taken := {column.name for column in added} & set(self.names):
@@ -133,11 +163,13 @@ class Snapshot:
         stored = json.loads(text)
         for part, kind in {"fields": Field, "segments": Segment, "constraints": Constraint}.items():
             stored[part] = tuple(kind(**item) for item in stored[part])
-        return cls(**stored)
+        companions = stored.pop("companions", {}).items()
+        return cls(**stored, companions={name: tuple(Segment(**part) for part in parts) for name, parts in companions})
 
 
-def fields_of(schema: StructType) -> tuple[Field, ...]:
-    return tuple(Field(column.name, column.dataType.simpleString()) for column in schema)
+def fields_of(schema: StructType, declared: bool = False) -> tuple[Field, ...]:
+    """A schema's columns. Only a ``declared`` one makes any required: a frame's nullability is just inferred."""
+    return tuple(Field(f.name, f.dataType.simpleString(), required=declared and not f.nullable) for f in schema)
 
 
 def types_of(fields: tuple[Field, ...]) -> dict[str, str]:

@@ -5,8 +5,10 @@ that make up the table. Readers therefore see one whole version, a job that stop
 and rows can be checked between being written and being published. A table has one writer at a time.
 """
 
+import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,30 +17,36 @@ from pyspark.sql.types import StructType
 
 from tenantframe.sources.files import Location, discard, new_folder
 from tenantframe.sources.layout import AS_COMPUTED, BUCKET, Bucketed, Layout
-from tenantframe.sources.snapshot import Batch, Field, Segment, Snapshot, fields_of, types_of
+from tenantframe.sources.snapshot import Batch, ConstraintViolation, Field, Segment, Snapshot, fields_of, types_of
 from tenantframe.sources.workspace import shared_folder
 
 COMPRESSION = "zstd"
+FILE = "file_of_row"
 _REFUSED = "row_is_refused"
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentWrite(RuntimeError):
     """The table changed after the draft was derived from it."""
 
 
+class GovernedTable(RuntimeError):
+    """A plain write would bypass the table's versions, policy or enforced constraints."""
+
+
 class Table:
     """A handle on the table stored under ``path``. The table exists from its first commit."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = Location(spark, str(path)).absolute()
-        self._commits = Location(spark, f"{self.path}/commits")
         self._last_seen = Snapshot()
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current version, or an earlier one. Version 0 is the table before its first commit."""
         if version is None:
-            version = self._commits.child_count()
+            version = self._latest_version()
         found = self._last_seen
         if found.version != version:
             found = Snapshot.from_json(self._commit_file(version).read_text()) if version else Snapshot()
@@ -47,7 +55,7 @@ class Table:
 
     def history(self) -> list[Snapshot]:
         """All committed versions, oldest first."""
-        return [self.snapshot(version) for version in range(1, self._commits.child_count() + 1)]
+        return [self.snapshot(version) for version in range(1, self._latest_version() + 1)]
 
     def snapshot_before(self, batch: Batch) -> Snapshot:
         """The version that ``batch`` was applied to, or the current one if it is still to come."""
@@ -62,17 +70,23 @@ class Table:
     def has_applied(self, batch: Batch | None) -> bool:
         return self.snapshot().has_applied(batch)
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of a version or draft. Files written under older columns are adapted as they are read."""
+    def read(self, snapshot: Snapshot | None = None, located: bool = False) -> DataFrame:
+        """The rows of a version or draft, if ``located`` with the ``FILE`` that each is in.
+
+        Files written under older columns are adapted as they are read.
+        """
         snapshot = snapshot or self.snapshot()
         if not snapshot.fields:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
+        fields = (*snapshot.fields, *[Field(FILE, "string", initial="_metadata.file_path")] * located)
         paths = defaultdict(list)
         for segment in snapshot.segments:
-            paths[tuple(segment.columns.items())].append(segment.path)
+            # Files picked from a partitioned export find their partition columns only from its root.
+            root = segment.path if any("/" in name for name in segment.files or ()) else None
+            paths[tuple(segment.columns.items()), root] += segment.paths
         if not paths:
-            return self.spark.range(0).selectExpr(*(_typed("NULL", column) for column in snapshot.fields)).limit(0)
-        parts = (self._scan(alike, dict(stored), snapshot.fields) for stored, alike in paths.items())
+            return self.spark.range(0).selectExpr(*(_typed("NULL", column) for column in fields)).limit(0)
+        parts = (self._scan(alike, root, dict(stored), fields) for (stored, root), alike in paths.items())
         return reduce(DataFrame.union, parts)
 
     def read_key(self, column: str, value: int) -> DataFrame:
@@ -81,6 +95,35 @@ class Table:
         segments = tuple(segment for segment in current.segments if segment.may_hold(column, value))
         return self.read(current.changed(segments=segments)).where(F.col(column) == value)
 
+    def read_companion(self, name: str) -> DataFrame | None:
+        """A side table of the current version, if it has one of that name."""
+        segments = self.snapshot().companions.get(name, ())
+        columns = {column: kind for segment in segments for column, kind in segment.columns.items()}
+        fields = tuple(Field(*column) for column in columns.items())
+        return self.read(Snapshot(fields=fields, segments=segments)) if segments else None
+
+    def draft_companion(self, rows: DataFrame) -> Segment:
+        """Write rows for ``Snapshot.with_companions``."""
+        folder = new_folder(f"{self.path}/companions")
+        _write(rows, folder)
+        return Segment(folder, types_of(fields_of(rows.schema)))
+
+    def split(self, snapshot: Snapshot, files: Collection[str]) -> tuple[Snapshot, Snapshot]:
+        """The part of a version that lies in ``files``, as ``file_path`` names them, and the rest."""
+        files, chosen, rest = set(files), [], []
+        folders = {path[:end] for path in files for end, letter in enumerate(path) if letter == "/"}
+        for segment in snapshot.segments:
+            if segment.path not in folders:
+                (chosen if segment.path in files else rest).append(segment)
+                continue
+            names = segment.files or Location(self.spark, segment.path).file_sizes()
+            chosen.append(replace(segment, files=[name for name in names if f"{segment.path}/{name}" in files]))
+            if others := [name for name in names if f"{segment.path}/{name}" not in files]:
+                rest.append(replace(segment, files=others))
+        if sum(len(segment.paths) for segment in chosen) != len(files):
+            raise FileNotFoundError(f"Some of the files are not part of {self.path}")
+        return snapshot.changed(segments=tuple(chosen)), snapshot.changed(segments=tuple(rest))
+
     def blank(self, schema: StructType) -> Snapshot:
         """A draft that starts the table afresh, with these columns and nothing else."""
         return Snapshot(self.snapshot().version, fields_of(schema))
@@ -94,13 +137,14 @@ class Table:
     ) -> Snapshot:
         """Write ``rows`` in place of, or after, those of ``base``. Nobody sees them before ``commit``.
 
-        Columns match by name; omitted ones take their default. Constraints lose their trust, because
-        the new rows are unchecked; ``operators.constraints.publish`` checks them and keeps it.
+        Columns match by name; omitted ones take their default, and a null in a required one raises
+        ``ConstraintViolation``. Constraints lose their trust, because the new rows are unchecked;
+        ``operators.constraints.publish`` checks them and keeps it.
         """
         base = self._with_columns(base or self.snapshot(), rows)
         folder = new_folder(f"{self.path}/data")
         _write(_conform(layout.arrange(rows), base.fields), folder)
-        return _extended(base, _segments(rows, folder, "", base.fields, layout), append)
+        return self._extended(base, _segments(rows, folder, "", base.fields, layout), append)
 
     def commit(self, draft: Snapshot, batch: Batch | None = None) -> Snapshot:
         """Make ``draft`` the current version, recording in the same step that ``batch`` is applied."""
@@ -116,24 +160,34 @@ class Table:
     def replace(self, rows: DataFrame, layout: Layout = AS_COMPUTED, batch: Batch | None = None) -> DataFrame:
         """Start the table afresh from ``rows``, unless ``batch`` already did. Returns the stored rows."""
         if not self.has_applied(batch):
+            self._require_ungoverned()
             self.commit(self.draft(rows, self.blank(rows.schema), layout), batch)
         return self.read()
 
     def append(self, rows: DataFrame, layout: Layout = AS_COMPUTED, batch: Batch | None = None) -> None:
         """Add ``rows`` by column name, unless ``batch`` was already applied. No stored file is touched."""
         if not self.has_applied(batch):
+            self._require_ungoverned()
             self.commit(self.draft(rows, layout=layout, append=True), batch)
 
-    def adopt(self, path: str, schema: StructType) -> None:
+    def adopt(self, path: str, schema: StructType, discard_writes: bool = False) -> None:
         """Start the table from existing Parquet files without copying or ever changing them.
 
-        A table that already descends from these very files is left as it is, so a restarted job goes on.
+        A table that already descends from these very files is left as it is, so a restarted job goes on. So is a
+        versioned table, whose committed writes other files may lack, unless the caller asks to ``discard_writes``.
+        Even then it keeps its highest id and version, its policy and its record of handled writes.
         """
-        source = Location(self.spark, path)
+        source, current = Location(self.spark, path), self.snapshot()
         origin = Batch(source.fingerprint())
-        if not self.has_applied(origin):
-            start = self.blank(schema)
-            self.commit(start.changed(segments=(Segment(source.absolute(), types_of(start.fields)),)), origin)
+        if current.has_applied(origin):
+            return
+        if current.versioned_by and not discard_writes:
+            log.warning("%s keeps its own rows and does not start again from %s", self.path, path)
+            return
+        fields = fields_of(schema, declared=True)
+        start = current.with_trust({rule.name: False for rule in current.constraints})
+        start = start if current.versioned_by else Snapshot(current.version)
+        self.commit(start.changed(fields=fields, segments=(Segment(source.absolute(), types_of(fields)),)), origin)
 
     def discard_superseded(self) -> list[str]:
         """Remove the folders of earlier versions and abandoned drafts, if this run wrote them. Returns the rest."""
@@ -142,15 +196,39 @@ class Table:
         in_use = {segment.folder for segment in self.snapshot().segments}
         return [folder for folder in sorted(folders - in_use) if not discard(self.spark, folder)]
 
+    def _latest_version(self) -> int:
+        """Search on from the last version seen, in steps that double and then halve, so as never to list commits."""
+        version, step = self._last_seen.version, 1
+        while self._commit_file(version + step).exists():
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._commit_file(version + step).exists()
+        return version
+
+    def _require_ungoverned(self) -> None:
+        current = self.snapshot()
+        if current.versioned_by or any(rule.enforced for rule in current.constraints):
+            raise GovernedTable(f"Write to {self.path} through a VersionedTable or constraints.publish")
+
+    def _extended(self, base: Snapshot, segments: tuple[Segment, ...], append: bool) -> Snapshot:
+        if lacking := {f"{f.name}_required": F.col(f"`{f.name}`").isNull() for f in base.fields if f.required}:
+            # Parquet counts the nulls of each row group, so a clean write costs only a look at its footers.
+            suspects = self.read(base.changed(segments=segments)).where(reduce(Column.__or__, lacking.values()))
+            counts = suspects.agg(*(F.count_if(test).alias(name) for name, test in lacking.items())).first()
+            if any(counts):
+                raise ConstraintViolation({name: count for name, count in counts.asDict().items() if count})
+        unchecked = base.with_trust({rule.name: False for rule in base.constraints})
+        return unchecked.changed(segments=base.segments + segments if append else segments)
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
 
     def _with_columns(self, base: Snapshot, rows: DataFrame) -> Snapshot:
         return base if base.fields else base.changed(fields=fields_of(rows.schema))
 
-    def _scan(self, paths: list[str], stored: dict[str, str], fields: Sequence[Field]) -> DataFrame:
+    def _scan(self, paths: list[str], root: str | None, stored: dict[str, str], fields: Sequence[Field]) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in stored.items())
-        files = self.spark.read.schema(schema).parquet(*paths)
+        files = self.spark.read.schema(schema).options(**({"basePath": root} if root else {})).parquet(*paths)
         if list(stored.items()) == [(column.name, column.type) for column in fields]:
             return files
         values = (f"`{column.name}`" if column.name in stored else column.initial for column in fields)
@@ -174,6 +252,11 @@ class Outputs:
         return Table(self.spark, self.path(name))
 
 
+def file_path() -> Column:
+    """The URI in ``FILE`` as a path like those of segments. It is costly, so apply it to distinct files."""
+    return F.expr(f"regexp_replace(url_decode(replace({FILE}, '+', '%2B')), '^([a-z]+):///', '$1:/')")
+
+
 def write_with_quarantine(
     rows: DataFrame,
     refused: Column,
@@ -185,6 +268,7 @@ def write_with_quarantine(
 ) -> DataFrame:
     """Store each row in exactly one of two tables, computing ``rows`` once. Returns the rows of both."""
     if not table.has_applied(batch):
+        table._require_ungoverned()
         folder, aside = new_folder(f"{table.path}/data"), new_folder(f"{quarantine.path}/data")
         bases = [
             target._with_columns(target.snapshot(), rows) if append else target.blank(rows.schema)
@@ -198,9 +282,9 @@ def write_with_quarantine(
         # The quarantine goes first: once the table shows the batch, nothing of it is outstanding.
         if not quarantine.has_applied(batch):
             segments = _segments(rows, aside, "", bases[0].fields, layout)
-            quarantine.commit(_extended(bases[1], segments, append), batch)
+            quarantine.commit(quarantine._extended(bases[1], segments, append), batch)
         segments = _segments(rows, folder, f"/{_REFUSED}=false", bases[0].fields, layout)
-        table.commit(_extended(bases[0], segments, append), batch)
+        table.commit(table._extended(bases[0], segments, append), batch)
     return table.read().unionByName(quarantine.read(), allowMissingColumns=True)
 
 
@@ -234,13 +318,8 @@ def _segments(
     if not isinstance(layout, Bucketed):
         return (Segment(folder, columns, subfolder),) if written.exists() else ()
     count = layout.count(rows)
+    values = {name: name.partition("=")[2] for name in written.child_names() if name.startswith(BUCKET)}
     return tuple(
-        Segment(folder, columns, f"{subfolder}/{name}", layout.bucket_by, count, int(name.partition("=")[2]))
-        for name in written.child_names()
-        if name.startswith(BUCKET)
+        Segment(folder, columns, f"{subfolder}/{name}", layout.bucket_by, count, None if "_" in value else int(value))
+        for name, value in values.items()
     )
-
-
-def _extended(base: Snapshot, segments: tuple[Segment, ...], append: bool) -> Snapshot:
-    unchecked = base.with_trust({rule.name: False for rule in base.constraints})
-    return unchecked.changed(segments=base.segments + segments if append else segments)

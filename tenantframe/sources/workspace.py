@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,13 +37,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives later joins the true size of the rows.
     """
-    path = new_folder(f"{shared_folder(rows.sparkSession)}/scratch")
-    _scratch_folders.append(path)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _scratch_folders.append(path := _scratch_folder(rows.sparkSession))
+    return _stored_at(rows, path)
+
+
+@contextmanager
+def briefly_stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a process that runs on and on: the files go when the block ends."""
+    path = _scratch_folder(rows.sparkSession)
+    try:
+        yield _stored_at(rows, path)
+    finally:
+        discard(rows.sparkSession, path)
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove what ``materialize`` has written so far. Call it once all results have been consumed."""
     while _scratch_folders:
         discard(spark, _scratch_folders.pop())
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return new_folder(f"{shared_folder(spark)}/scratch")
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ from tenantframe.operators.slicing import GROUP_ROWS_SETTING
 from tenantframe.session import build_session, small_frame
 from tenantframe.sources.table import Table
 from tests.awkward import write_awkward_export
-from tests.support import Export, write_export
+from tests.support import Export, write_export, written_plans
 
 # Makes tiny inputs behave like huge ones, in a time zone that skips the hour they are set in.
 STRAINED_SETTINGS = {
@@ -28,6 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     # Started away from the repository, Python workers cannot import the package, just as on a cluster.
@@ -46,8 +47,15 @@ def strained(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample exports sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples: Path) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -63,13 +71,13 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
 def export(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Export]:
     session = request.getfixturevalue("strained" if request.param == "awkward" else "spark")
-    opened = Export(session, request.getfixturevalue(f"{request.param}_dir"), tmp_path_factory.mktemp("outputs"))
+    data_dir, out_root = request.getfixturevalue(f"{request.param}_dir"), tmp_path_factory.mktemp("outputs")
     # Start the jobs of all selected tests now, so that they do not wait for each other.
     selected = {item.callspec.params.get("job") for item in request.session.items if "export" in item.fixturenames}
-    for job in sorted(filter(None, selected), key=lambda job: job.__module__):
-        opened.start(job)
-    yield opened
-    opened.close()
+    with written_plans(session) as plans, contextlib.closing(Export(session, data_dir, out_root, plans)) as opened:
+        for job in sorted(filter(None, selected), key=lambda job: job.__module__):
+            opened.start(job)
+        yield opened
 
 
 @pytest.fixture

@@ -29,7 +29,8 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 class Export:
     """An export on which each job runs once for all tests. Jobs that are started ahead run side by side."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_root: Path):
+    def __init__(self, spark: SparkSession, data_dir: str, out_root: Path, written: list[str]):
+        self.written = written
         self.spark = spark
         self.data_dir = data_dir
         self.out_root = out_root
@@ -79,6 +80,20 @@ def stopped_before_commit(table_name: str, version: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the physical plan of every frame that is written within the block, on any thread."""
+    plans, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def recording_writer(frame: DataFrame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(frame)
+
+    with mock.patch.object(kind, "write", property(recording_writer)):
+        yield plans
+
+
 def stored_in_order(table: Table, *columns: str) -> list[tuple]:
     """Some columns of a table, in the order of its files and of the rows within them."""
     files = sorted(path.removeprefix("file://") for path in table.read().inputFiles())
@@ -121,9 +136,8 @@ def write_export(export: Path, **tables: Sequence[Mapping]) -> str:
 def open_export(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the export's tables as views."""
     connection = duckdb.connect()
-    for name in TABLE_NAMES:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -150,6 +164,8 @@ def assert_agrees_with_its_sql(job: Job, report: DataFrame, data_dir: str) -> No
         assert_equals_sql(report, data_dir, whole)
     elif part := equivalent_sql(job, "_fixed_columns"):
         assert_equals_sql(report, data_dir, part, all_columns=False)
+    else:
+        pytest.fail(f"{job.__name__} has no SQL beside it")
 
 
 def executed_plan(frame: DataFrame) -> str:

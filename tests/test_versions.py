@@ -57,9 +57,11 @@ def test_an_insert_rewrites_no_file(notes, frame):
 
 def test_rewrites_keep_the_chosen_layout(notes):
     bucketed = VersionedTable(notes.table, layout=Bucketed("row_id"))
+    bucketed.update_where(F.lit(True), {"content": F.lit("rewritten")})
     bucketed.update_where(F.col("row_id") == 1, {"content": F.lit("changed")})
     found = notes.table.read_key("row_id", 1)
-    assert (rows_of(found, "content"), len(found.inputFiles())) == ([("changed",)], 1)
+    rows_opened = notes.table.spark.read.parquet(*found.inputFiles()).count()
+    assert (rows_of(found, "content"), rows_opened) == ([("changed",)], 1)
 
 
 def test_assignments_see_the_old_values(frame):
@@ -107,7 +109,7 @@ def test_exactly_the_applied_updates_report_the_version_they_stored(export):
 
 
 def test_a_governed_batch_stores_exactly_its_applied_writes(export):
-    outcomes = dict(export.report(jobs.governed_write_batch).collect())
+    outcomes = dict(rows_of(export.report(jobs.governed_write_batch), "write_id", "outcome"))
     expected = {row[0]: row[1:] for row in export.sql("SELECT row_id, tenant_id, content_text FROM tenant_rows")}
     next_id = max(expected, default=0) + 1
     queued = export.sql("SELECT DISTINCT write_id, write_kind, row_id, tenant_id, content_text FROM row_writes")
@@ -120,6 +122,7 @@ def test_a_governed_batch_stores_exactly_its_applied_writes(export):
             expected[next_id], next_id = tuple(values), next_id + 1
     stored = export.table(jobs.governed_write_batch, "tenant_rows").read()
     assert {row[0]: row[1:] for row in rows_of(stored, "row_id", "tenant_id", "content_text")} == expected
+    assert stored.where("shard_id IS NULL").isEmpty()
 
 
 @pytest.fixture
@@ -129,6 +132,8 @@ def two_rival_saves(spark, tmp_path):
     save |= {"read_at": at(1), "read_stamp": at(0)}
     return write_export(
         tmp_path / "export",
+        shards=[{}],
+        tenants=[{"shard_id": 1}],
         tenant_rows=[{"content_text": "old", "updated_at": at(0)}],
         session_details=[{"login_id": 1, "tenant_id": 1}],
         row_writes=[
@@ -149,7 +154,7 @@ def test_a_timestamp_lets_the_second_save_overwrite_where_a_version_does_not(spa
 
 @pytest.mark.parametrize(
     ("job", "last_version"),
-    [(jobs.governed_write_batch, 3), (jobs.optimistic_update, 3), (jobs.merge_row_writes, 4)],
+    [(jobs.governed_write_batch, 3), (jobs.optimistic_update, 3), (jobs.merge_row_writes, 3)],
 )
 def test_reruns_after_a_stop_apply_no_write_twice(spark, two_rival_saves, tmp_path, job, last_version):
     def run(name):
