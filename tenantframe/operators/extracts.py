@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tenantframe.operators.joins import lookup
 from tenantframe.operators.ordered import number_rows
-from tenantframe.sources.layout import Bucketed
+from tenantframe.sources.layout import FolderPerKey
 from tenantframe.sources.snapshot import Batch
 from tenantframe.sources.table import Table
+from tenantframe.sources.workspace import materialize
 
 
 def changed_since(rows: DataFrame, marks: DataFrame) -> DataFrame:
@@ -16,8 +17,8 @@ def changed_since(rows: DataFrame, marks: DataFrame) -> DataFrame:
     A shard without a mark gives all its rows. ``next_synced_version`` is the mark to store afterwards.
     """
     marked = lookup(rows, marks.select("shard_id", "synced_version"), "shard_id")
-    changed = marked.where("(row_version <= synced_version) IS NOT TRUE").drop("synced_version")
-    newest = rows.groupBy("shard_id").agg(F.max("row_version").alias("next_synced_version"))
+    changed = materialize(marked.where("(row_version <= synced_version) IS NOT TRUE").drop("synced_version"))
+    newest = changed.groupBy("shard_id").agg(F.max("row_version").alias("next_synced_version"))
     return lookup(number_rows(changed, ["row_version", "row_id"], "change_no", ["shard_id"]), newest, "shard_id")
 
 
@@ -29,7 +30,7 @@ def extract_changes(rows: DataFrame, first_marks: DataFrame, extract: Table, mar
     """
     reached = (marks.read() if marks.exists() else first_marks).select("shard_id", "synced_version")
     batch = Batch(marks.path, marks.snapshot().version)
-    stored = extract.replace(changed_since(rows, reached), Bucketed("shard_id", "change_no"), batch)
+    stored = extract.replace(changed_since(rows, reached), FolderPerKey("shard_id", "change_no"), batch)
     advanced = reached.union(stored.select("shard_id", "next_synced_version"))
     marks.replace(advanced.groupBy("shard_id").agg(F.max("synced_version").alias("synced_version")))
     return stored

@@ -1,4 +1,4 @@
-"""Plans moves of whole tenants from overfull shards to shards with room in the same jurisdiction.
+"""Plans moves of whole tenants to shards with room: off overfull shards, or into their own jurisdiction.
 
 The plan grows in passes. Of its tenants that still fit somewhere, each overfull shard offers the smallest that alone
 gets it under capacity, or else just enough of the largest. Offers and free room are dealt into pools of bounded size,
@@ -19,15 +19,21 @@ from tenantframe.functions.numbers import or_zero
 from tenantframe.operators.joins import lookup, union_all
 from tenantframe.operators.ordered import descending, running_sum, with_running
 from tenantframe.operators.replay import replay
-from tenantframe.operators.slicing import group_rows
+from tenantframe.operators.sharding import legal_place
 from tenantframe.operators.tenants import rows_per_tenant, with_figures
+from tenantframe.session import small_frame
 from tenantframe.sources.workspace import materialize
 
+POOL_SIZE = 50_000
+
 _MOVES = "tenant_id bigint, row_count bigint, from_shard_id bigint, to_shard_id bigint"
 
 
-def plan_rebalance(tenants: DataFrame, shards: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every tenant of a listed shard with its size, its shard now and its planned one."""
+def plan_rebalance(tenants: DataFrame, shards: DataFrame, rows: DataFrame, pool_size: int = POOL_SIZE) -> DataFrame:
+    """Every tenant of a listed shard with its size, its shard now and its planned one.
+
+    The plan follows from the arguments alone, whatever the cluster or its settings.
+    """
     housed = lookup(tenants.select("tenant_id", "shard_id"), shards, "shard_id", "semi")
     residents = materialize(with_figures(housed, rows_per_tenant(rows)))
     loads = residents.groupBy("shard_id").agg(F.sum("row_count").alias("load"))
@@ -43,7 +49,7 @@ def plan_rebalance(tenants: DataFrame, shards: DataFrame, rows: DataFrame) -> Da
         offers = materialize(_offers(staying, balances))
         if offers.isEmpty():
             break
-        moves = materialize(_place(offers, balances.where("receives"), pass_no))
+        moves = materialize(_place(offers, balances.where("receives"), pass_no, pool_size))
         passes.append(moves)
         balances = _after_moves(balances, moves)
         staying = residents.join(union_all(passes), "tenant_id", "anti")
@@ -51,6 +57,34 @@ def plan_rebalance(tenants: DataFrame, shards: DataFrame, rows: DataFrame) -> Da
     return union_all([unmoved, *passes])
 
 
+def plan_relocation(tenants: DataFrame, shards: DataFrame, rows: DataFrame, pool_size: int = POOL_SIZE) -> DataFrame:
+    """Every tenant with its size and shard, whether it is ``misplaced``, and the shard planned for it.
+
+    A tenant is misplaced if it names a jurisdiction and its shard is not known to stand there. It stays only if no
+    shard there has room left for it. Departures free no room, since the old rows linger until the move is done.
+    """
+    directory = tenants.select("tenant_id", "shard_id", legal_place().alias("jurisdiction"))
+    sized = materialize(with_figures(directory, rows_per_tenant(rows)))
+    loads = sized.groupBy("shard_id").agg(F.sum("row_count").alias("load"))
+    rooms = shards.withColumn("jurisdiction", legal_place()).join(loads, "shard_id", "left")
+    rooms = materialize(rooms.selectExpr("shard_id", "jurisdiction", "capacity_rows - coalesce(load, 0) AS room"))
+    judged = lookup(sized, rooms, ["shard_id", "jurisdiction"])
+    judged = judged.withColumn("misplaced", F.expr("jurisdiction IS NOT NULL AND room IS NULL")).drop("room")
+
+    offers, passes = judged.where("misplaced"), [small_frame(tenants.sparkSession, [], _MOVES)]
+    for pass_no in itertools.count():
+        widest = rooms.groupBy("jurisdiction").agg(F.max("room").alias("widest"))
+        offers = materialize(lookup(offers, widest, "jurisdiction").where("row_count <= widest").drop("widest"))
+        if offers.isEmpty():
+            break
+        passes.append(moves := materialize(_place(offers, rooms, pass_no, pool_size)))
+        rooms = materialize(_after_moves(rooms, moves.withColumn("from_shard_id", F.lit(None).cast("bigint"))))
+        offers = offers.join(moves, "tenant_id", "anti")
+    return judged.join(union_all(passes).select("tenant_id", "to_shard_id"), "tenant_id", "left").selectExpr(
+        "tenant_id", "misplaced", "row_count", "shard_id from_shard_id", "coalesce(to_shard_id, shard_id) to_shard_id"
+    )
+
+
 def _offers(staying: DataFrame, balances: DataFrame) -> DataFrame:
     """The tenants that each overfull shard would shed next."""
     widest = balances.where("receives").groupBy("jurisdiction").agg(F.max("room").alias("widest_room"))
@@ -61,19 +95,19 @@ def _offers(staying: DataFrame, balances: DataFrame) -> DataFrame:
     return shed.where("shed - row_count < -room").select("jurisdiction", "shard_id", "tenant_id", "row_count")
 
 
-def _place(offers: DataFrame, receivers: DataFrame, pass_no: int) -> DataFrame:
+def _place(offers: DataFrame, receivers: DataFrame, pass_no: int, pool_size: int) -> DataFrame:
     """Deal offers and receivers into pools, differently in each pass, and pack every pool."""
     demand = offers.groupBy("jurisdiction").agg(
         F.count("*").alias("offers"), F.min("row_count").alias("smallest"), F.max("row_count").alias("largest")
     )
     useful = lookup(receivers, demand, "jurisdiction", "inner").where("room >= smallest")
-    pool_count = F.ceil((F.count("*") + F.max("offers")) / group_rows(offers.sparkSession))
+    pool_count = F.ceil((F.count("*") + F.max("offers")) / pool_size)
     pools = useful.groupBy("jurisdiction").agg(pool_count.alias("pools"))
 
     # A very roomy shard joins several pools with a share of its room each; every share still fits any offer.
     shares = (
         lookup(useful, pools, "jurisdiction")
-        .withColumn("shares", F.expr("greatest(1, least(pools, room div largest))"))
+        .withColumn("shares", F.expr("greatest(1, least(pools, room div greatest(largest, 1)))"))
         .selectExpr("*", "explode(sequence(1, shares)) AS share")
         .selectExpr(
             "jurisdiction",

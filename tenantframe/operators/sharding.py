@@ -1,6 +1,6 @@
 """The rule that each tenant lives on exactly one shard, in its own jurisdiction: routing and audits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantframe.functions.text import ascii_lower
@@ -8,11 +8,13 @@ from tenantframe.operators.constraints import publish
 from tenantframe.operators.graph import connected_components
 from tenantframe.operators.joins import lookup
 from tenantframe.operators.ordered import descending
-from tenantframe.sources.layout import Bucketed
+from tenantframe.sources.layout import FolderPerKey
 from tenantframe.sources.snapshot import Batch
 from tenantframe.sources.table import Table
 from tenantframe.sources.workspace import materialize
 
+DIRECTORY = "tenants"
+
 
 class RowsLost(RuntimeError):
     """A move would change how many rows some tenant has."""
@@ -55,13 +57,31 @@ def move_home(table: Table, homes: DataFrame, staging: Table, batch: Batch) -> D
     if not table.has_applied(batch):
         current = table.snapshot()
         rows = table.read(current)
-        layout = Bucketed("shard_id", "tenant_id", "row_id")
+        layout = FolderPerKey("shard_id", "tenant_id", "row_id")
         verify_row_counts(rows, staging.replace(send_home(rows, homes), layout, batch))
         staged = staging.snapshot()
         publish(table, current.including(*staged.fields).changed(segments=staged.segments), batch=batch)
     return table.read()
 
 
+def move_tenants(table: Table, tenants: DataFrame, moves: DataFrame, batch: Batch) -> None:
+    """Put all rows of the tenants in ``moves`` on their ``to_shard_id``, and leave the others where they lie.
+
+    The table is rewritten by shard and verified. The amended directory is its companion ``tenants``, so readers
+    switch to both in one commit.
+    """
+
+    def moved(rows: DataFrame) -> DataFrame:
+        targets = lookup(rows, moves.select("tenant_id", "to_shard_id"), "tenant_id")
+        return targets.withColumn("shard_id", F.coalesce("to_shard_id", "shard_id")).drop("to_shard_id")
+
+    if not table.has_applied(batch):
+        draft = table.draft(moved(table.read()), layout=FolderPerKey("shard_id", "tenant_id", "row_id"))
+        verify_row_counts(table.read(), table.read(draft))
+        directory = {DIRECTORY: table.draft_companion(moved(tenants))}
+        publish(table, draft.with_companions(directory, append=False), batch=batch)
+
+
 def verify_row_counts(before: DataFrame, after: DataFrame) -> None:
     """Raise ``RowsLost`` unless every tenant has as many rows in one frame as in the other."""
     signed = before.selectExpr("tenant_id", "1 AS sign").union(after.selectExpr("tenant_id", "-1"))
@@ -84,11 +104,15 @@ def split_tenants(rows: DataFrame) -> DataFrame:
     )
 
 
+def legal_place() -> Column:
+    """``jurisdiction`` in the form in which it is compared: without outer spaces and with A to Z lowered."""
+    return ascii_lower(F.trim("jurisdiction"))
+
+
 def misplaced_rows(rows: DataFrame, tenants: DataFrame, shards: DataFrame) -> DataFrame:
     """Rows whose shard does not stand where their tenant's data must stay. Unknown differs from known."""
-    place = ascii_lower(F.trim("jurisdiction"))
-    located = lookup(rows, tenants.select("tenant_id", place.alias("required_in")), "tenant_id")
-    located = lookup(located, shards.select("shard_id", place.alias("stored_in")), "shard_id")
+    located = lookup(rows, tenants.select("tenant_id", legal_place().alias("required_in")), "tenant_id")
+    located = lookup(located, shards.select("shard_id", legal_place().alias("stored_in")), "shard_id")
     return located.where("NOT required_in <=> stored_in")
 
 

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantframe.operators import sharding
-from tenantframe.operators.rebalance import plan_rebalance
+from tenantframe.operators.rebalance import POOL_SIZE, plan_rebalance, plan_relocation
 from tenantframe.sources.fleet import Fleet
-from tenantframe.sources.layout import Bucketed
+from tenantframe.sources.layout import FolderPerKey
 from tenantframe.sources.table import Outputs, write_with_quarantine
+from tenantframe.sources.workspace import materialize
 
 
 def route_writes_to_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send each queued write to its tenant's shard, and set aside those that cannot be placed.
 
-    A shard fetches its own with ``read_key("shard_id", id)`` on table ``routed_writes``.
+    Table ``routed_writes`` has one folder for each shard, which ``read_key("shard_id", id)`` reads.
     """
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
     stored = write_with_quarantine(
@@ -21,7 +22,7 @@ def route_writes_to_shards(spark: SparkSession, data_dir: str, out_dir: str | No
         F.col("outcome") != "routed",
         outputs.table("routed_writes"),
         outputs.table("unrouted_writes"),
-        Bucketed("shard_id", "write_at", "write_id"),
+        FolderPerKey("shard_id", "write_at", "write_id"),
     )
     return stored.select("write_id", "tenant_id", "shard_id", "outcome")
 
@@ -48,7 +49,28 @@ def tenant_colocation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.colocation_groups(Fleet(spark, data_dir)["tenant_rows"])
 
 
-def shard_rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_rebalance_plan(spark: SparkSession, data_dir: str, pool_size: int = POOL_SIZE) -> DataFrame:
     """Plan moves of whole tenants off overfull shards without leaving their jurisdiction."""
     fleet = Fleet(spark, data_dir)
-    return plan_rebalance(fleet["tenants"], fleet["shards"], fleet["tenant_rows"])
+    return plan_rebalance(fleet["tenants"], fleet["shards"], fleet["tenant_rows"], pool_size)
+
+
+def relocate_tenants_to_jurisdiction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pool_size: int = POOL_SIZE
+) -> DataFrame:
+    """Move tenants hosted outside their jurisdiction to a lawful shard with room, rows and directory together.
+
+    Table ``tenants_without_room`` lists those that had to stay.
+    """
+    fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
+    table = fleet.checkout("tenant_rows", outputs)
+    plan = materialize(plan_relocation(fleet["tenants"], fleet["shards"], fleet["tenant_rows"], pool_size))
+    stays = F.expr("from_shard_id <=> to_shard_id")
+    outputs.table("tenants_without_room").replace(plan.where(F.col("misplaced") & stays))
+    batch = fleet.batch("relocate", "tenant_rows", "tenants", "shards")
+    sharding.move_tenants(table, fleet["tenants"], plan.where(~stays), batch)
+
+    placed = table.read().groupBy("tenant_id", "shard_id").count()
+    homes = table.read_companion(sharding.DIRECTORY).join(placed, ["tenant_id", "shard_id"], "left")
+    read_back = homes.selectExpr("tenant_id", "shard_id AS to_shard_id", "coalesce(count, 0) AS rows_at_home")
+    return plan.drop("to_shard_id").join(read_back, "tenant_id")

@@ -1,13 +1,17 @@
 """Routing, moving and rebalancing keep every row and respect capacity and jurisdiction."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tenantframe.operators import sharding
 from tenantframe.plans.sharding import jobs
 from tenantframe.sources.fleet import Fleet
+from tenantframe.sources.layout import FolderPerKey
+from tenantframe.sources.table import Table
 from tests.support import assert_agrees_with_its_sql, rows_of, sql_rows, stopped_before_commit, write_export
 
 
@@ -38,7 +42,7 @@ def test_the_rebalance_plan_is_sound(export):
 
 
 @pytest.mark.parametrize("rooms", [[9] * 30, [2000, 3, 3], [25, 14, 7, 1]], ids=["narrow", "one roomy", "scarce"])
-def test_a_plan_packed_in_many_pools_is_sound_and_repeatable(strained, tmp_path, rooms):
+def test_a_plan_packed_in_many_pools_is_sound_and_ignores_the_settings(spark, strained, tmp_path, rooms):
     draw = random.Random(3)
     data_dir = write_export(
         tmp_path,
@@ -46,11 +50,11 @@ def test_a_plan_packed_in_many_pools_is_sound_and_repeatable(strained, tmp_path,
         tenants=[{"shard_id": draw.choice([1, 1, 2])} for _ in range(40)],
         tenant_rows=[{"tenant_id": tenant} for tenant in range(1, 41) for _ in range(draw.randrange(11))],
     )
-    plan = rows_of(jobs.shard_rebalance_plan(strained, data_dir))
+    plan = rows_of(jobs.shard_rebalance_plan(strained, data_dir, pool_size=8))
     assert [tenant for tenant, *_ in plan] == list(range(1, 41))
     assert_plan_is_sound(plan, data_dir)
     if max(rooms) > 1000:
-        assert rows_of(jobs.shard_rebalance_plan(strained, data_dir)) == plan
+        assert rows_of(jobs.shard_rebalance_plan(spark, data_dir, pool_size=8)) == plan
 
 
 def test_a_small_excess_moves_a_small_tenant(spark, tmp_path):
@@ -69,7 +73,46 @@ def test_a_small_excess_moves_a_small_tenant(spark, tmp_path):
 def test_a_shard_reads_its_own_rows_alone(export, job, name):
     report, own = export.report(job), export.table(job, name).read_key("shard_id", 1)
     assert rows_of(own, *report.columns) == rows_of(report.where("shard_id = 1"))
-    assert len({file.rpartition("/")[0] for file in own.inputFiles()}) <= 1
+    shards_in = defaultdict(set)
+    for file in export.table(job, name).read().inputFiles():
+        shards_in[Path(file).parent] |= set(pq.ParquetFile(file.removeprefix("file://")).read()["shard_id"].to_pylist())
+    assert sorted(map(tuple, shards_in.values())) == rows_of(report.select("shard_id").dropna().distinct())
+
+
+def test_a_hot_shard_is_written_by_several_tasks_into_a_folder_of_its_own(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    table = Table(session, tmp_path)
+    rows = session.range(0, 60_000, 1, 6).selectExpr("id", "if(id % 3 = 0, 0, id % 20) AS shard_id")
+    table.replace(rows, FolderPerKey("shard_id"))
+    hot = table.read_key("shard_id", 0).inputFiles()
+    assert len(table.snapshot().segments) == 20
+    assert len(hot) > 1 == len({Path(file).parent for file in hot})
+
+
+def test_relocation_moves_only_misplaced_tenants_and_all_that_fit(export):
+    job = jobs.relocate_tenants_to_jurisdiction
+    plan, table = export.report(job).collect(), export.table(job, "tenant_rows")
+    places = {
+        name: {key: place and place.strip(" ").encode().lower() for key, place in export.sql(query)}
+        for name in ("tenant", "shard")
+        if (query := f"SELECT {name}_id, jurisdiction FROM {name}s")
+    }
+    room = Counter(dict(export.sql("SELECT shard_id, capacity_rows FROM shards")))
+    for tenant in plan:
+        room.subtract(dict.fromkeys({tenant.from_shard_id, tenant.to_shard_id}, tenant.row_count))
+    moves = {}
+    for tenant in plan:
+        lawful = [shard for shard, place in places["shard"].items() if place == places["tenant"][tenant.tenant_id]]
+        if tenant.to_shard_id != tenant.from_shard_id:
+            moves[tenant.tenant_id] = tenant.to_shard_id
+            assert tenant.misplaced and tenant.to_shard_id in lawful and room[tenant.to_shard_id] >= 0
+            assert tenant.rows_at_home == tenant.row_count
+        elif tenant.misplaced:
+            assert all(room[shard] < tenant.row_count for shard in lawful)
+    before = export.sql("SELECT row_id, tenant_id, shard_id FROM tenant_rows")
+    assert rows_of(table.read(), "row_id", "shard_id") == [(n, moves.get(tenant, old)) for n, tenant, old in before]
+    assert export.table(job, "tenants_without_room").read().count() == sum(t.misplaced for t in plan) - len(moves)
 
 
 def test_a_second_move_would_move_nothing(export):
