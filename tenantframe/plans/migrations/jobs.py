@@ -8,7 +8,7 @@ from tenantframe.operators.evolution import Backfill
 from tenantframe.operators.versioning import add_row_version
 from tenantframe.plans.migrations import columns
 from tenantframe.sources.fleet import Fleet
-from tenantframe.sources.layout import Bucketed, Clustered
+from tenantframe.sources.layout import Clustered
 from tenantframe.sources.table import Outputs
 
 
@@ -65,15 +65,19 @@ def expand_contract_migration(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def resumable_column_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 4, batches_per_sitting: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_batches: int = 4,
+    batch_bytes: int = evolution.BATCH_BYTES,
+    batches_per_sitting: int = 2,
 ) -> DataFrame:
-    """Fill two required columns in batches, stopping every few batches and resuming from what is stored."""
-    fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    outputs.table("tenant_rows").replace(
-        fleet["tenant_rows"], Bucketed("row_id", count=batches), fleet.batch("copy", "tenant_rows")
-    )
+    """Fill two required columns in bounded batches, stopping every few batches and resuming from what is stored."""
+    outputs = Outputs(spark, out_dir)
+    _, part_bytes = Fleet(spark, data_dir).checkout_in_parts("tenant_rows", outputs, "row_id", min_batches)
+    added = (columns.CONTENT_LENGTH, columns.ROW_TOKEN)
     while True:
-        backfill = Backfill(outputs.table("tenant_rows"), columns.CONTENT_LENGTH, columns.ROW_TOKEN)
+        backfill = Backfill(outputs.table("tenant_rows"), *added, batch_bytes=min(batch_bytes, part_bytes))
         if not backfill.pending():
             return backfill.finish().select("row_id", "content_length", "row_version", "row_token")
         backfill.run(batches_per_sitting)

@@ -4,17 +4,19 @@ Run one again with the same ``out_dir`` to take in the files that arrived since,
 query that keeps running, call the ``follow`` method that the job uses with an interval in its settings.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantframe.operators.evolution import BATCH_BYTES
 from tenantframe.plans.migrations.columns import CONTENT_BYTES
 from tenantframe.session import side_by_side
 from tenantframe.sources.fleet import Fleet
-from tenantframe.sources.layout import Bucketed
 from tenantframe.sources.table import Outputs
 from tenantframe.streaming.access import GuardedIngest, LiveGrants
 from tenantframe.streaming.changes import LiveBackfill, RowStates
-from tenantframe.streaming.runner import StreamSettings, append_files
-from tenantframe.streaming.traffic import NeighbourWatch, QuotaUsage, settled_overages
+from tenantframe.streaming.runner import StreamSettings
+from tenantframe.streaming.traffic import NeighbourWatch, QuotaUsage, SettledOverages
 
 
 def stream_session_grants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,13 +44,12 @@ def stream_merge_writes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_migration_catch_up(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: int = 4
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_batches: int = 4, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Backfill each text's size in bytes, in stages, while updates to the texts keep arriving."""
+    """Backfill each text's size in bytes, in bounded batches, while updates to the texts keep arriving."""
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    rows = outputs.table("tenant_rows")
-    rows.replace(fleet["tenant_rows"], Bucketed("row_id", count=stages), fleet.batch("copy", "tenant_rows"))
-    migration = LiveBackfill(rows, outputs.table("text_updates"), CONTENT_BYTES)
+    rows, part_bytes = fleet.checkout_in_parts("tenant_rows", outputs, "row_id", min_batches)
+    migration = LiveBackfill(rows, outputs.table("text_updates"), CONTENT_BYTES, min(batch_bytes, part_bytes))
     following = migration.follow(fleet.stream("row_writes"), _settings(outputs, "migration"))
     side_by_side(spark, migration.backfill.run, following.awaitTermination)
     return migration.finish().select("row_id", "content_text", "content_bytes", "last_write_id")
@@ -71,14 +72,22 @@ def stream_noisy_neighbours(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def stream_settled_overages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "2 days"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_delay_hours: float = 48,
+    close_at: str | None = None,
 ) -> DataFrame:
-    """Append each minute that a tenant spent over quota once it is final, as an immutable record for billing."""
+    """Append each minute that a tenant spent over quota once it is closed, as an immutable record for billing.
+
+    After catching up, closes the minutes that ended by UTC time ``close_at``; by default ``max_delay_hours`` ago.
+    Every request of a tenant is either counted in ``quota_usage`` or listed in ``late_requests``.
+    """
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    overages = settled_overages(fleet.stream("api_requests"), fleet["tenants"], lateness)
-    path = outputs.path("settled_overages")
-    append_files(overages, path, _settings(outputs, "overages")).awaitTermination()
-    return spark.read.schema(overages.schema).parquet(path)
+    tables = map(outputs.table, ("quota_usage", "settled_overages", "late_requests"))
+    overages = SettledOverages(*tables, fleet["tenants"], timedelta(hours=max_delay_hours))
+    overages.follow(fleet.stream("api_requests"), _settings(outputs, "overages")).awaitTermination()
+    return overages.close(close_at)
 
 
 def _settings(outputs: Outputs, name: str) -> StreamSettings:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenantframe.operators.constraints import check, require
-from tenantframe.operators.evolution import Backfill
+from tenantframe.operators.constraints import check
+from tenantframe.operators.evolution import BATCH_BYTES, Backfill, MigrationError
+from tenantframe.operators.versioning import VersionedTable
 from tenantframe.operators.writes import WRITE_ORDER
 from tenantframe.sources.snapshot import Batch, Field
 from tenantframe.sources.table import Table
@@ -45,11 +46,12 @@ class LiveBackfill:
     """Adds a ``column``, whose default derives it from ``content_text``, while that text is being updated.
 
     The backfill rewrites only ``rows`` and the stream writes only to ``updates``, so the two run at once and
-    restart independently. Readers lay each row's last update over it, which no backfill can undo.
+    restart independently. Readers lay each row's last update over it, which no backfill can undo, until
+    ``finish`` stores the two as one.
     """
 
-    def __init__(self, rows: Table, updates: Table, column: Field):
-        self.backfill = Backfill(rows, column)
+    def __init__(self, rows: Table, updates: Table, column: Field, batch_bytes: int = BATCH_BYTES):
+        self.backfill = Backfill(rows, column, Field("last_write_id", "bigint"), batch_bytes=batch_bytes)
         self._updates = UpsertTable(updates, ["row_id"], {"latest": F.max})
         self._column = column
 
@@ -64,16 +66,21 @@ class LiveBackfill:
         """The table as it stands, with the ``last_write_id`` of each updated row."""
         rows = self.backfill.table.read()
         if not self._updates.table.exists():
-            return rows.withColumn("last_write_id", F.lit(None).cast("bigint"))
+            return rows
         overlaid = {name: F.coalesce(f"latest.{name}", name) for name in ("content_text", self._column.name)}
         updated = rows.join(self._updates.read(), "row_id", "left")
         return updated.withColumns({**overlaid, "last_write_id": F.col("latest.write_id")}).drop("latest")
 
     def finish(self) -> DataFrame:
-        """Declare the column required, after verifying it on every stored update and every stored row."""
-        name = self._column.name
+        """Write the updates into the stored rows, verify the column on all of them, and declare it required."""
+        table, name = self.backfill.table, self._column.name
+        if self.backfill.pending():
+            raise MigrationError(f"The backfill of {name} has not reached every row")
+        arrived = Batch(self._updates.table.path, self._updates.table.snapshot().version)
+        if arrived.number:
+            latest = self._updates.read().selectExpr(
+                "row_id", "latest.content_text", f"latest.`{name}`", "latest.write_id AS last_write_id"
+            )
+            VersionedTable(table).merge(latest.join(table.read(), ["row_id", "last_write_id"], "anti"), batch=arrived)
         fits = check(f"{name}_fits", f"`{name}` <=> ({self._column.default})", name, "content_text")
-        if self._updates.table.exists():
-            require(self._updates.read().select("latest.*"), [fits])
-        self.backfill.finish(fits)
-        return self.read()
+        return self.backfill.finish(fits)

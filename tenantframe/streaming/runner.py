@@ -1,25 +1,21 @@
 """Starts streaming queries whose micro-batches reach stored tables exactly once."""
 
 from collections.abc import Callable
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tenantframe.functions.clock import epoch_micros
-from tenantframe.sources.snapshot import Batch, Snapshot
+from tenantframe.session import side_by_side
+from tenantframe.sources.layout import FolderPerKey
+from tenantframe.sources.snapshot import Batch
 from tenantframe.sources.table import Table
+from tenantframe.sources.workspace import briefly_stored
 
 type BatchHandler = Callable[[DataFrame, Batch], object]
 
-_LATEST = "latest_arrival_by_folder"
-# A backlog's state can outgrow any heap, so it is kept on the executors' disks.
-_STATE_SETTINGS = {
-    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "rocksdb.trackTotalNumberOfRows": "false",
-}
+_DAY = "arrival_day"
 
 
 class StreamSettings(NamedTuple):
@@ -29,80 +25,46 @@ class StreamSettings(NamedTuple):
     """A shared folder for what the query has read so far. Keep it for as long as the query's tables."""
     every: str | None = None
     """Keep running at this interval, like '10 minutes'. Without it, stop when caught up."""
-    horizon: timedelta | None = None
-    """How long after a row's first arrival its copies are still recognised. Without it they always are, and the
-    ledger of arrivals grows by a folder with every micro-batch; set it for a query that runs for months."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{self.progress}/checkpoint")
 
 
 def follow(stream: DataFrame, apply: BatchHandler, settings: StreamSettings) -> StreamingQuery:
     """Call ``apply`` with the rows of each micro-batch and the name to record it under."""
-    return settings.writer(stream).foreachBatch(lambda rows, n: apply(rows, Batch(settings.progress, n))).start()
+    trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
+    writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{settings.progress}/checkpoint")
+    return writer.foreachBatch(lambda rows, n: apply(rows, Batch(settings.progress, n))).start()
 
 
 def follow_first_arrivals(stream: DataFrame, key: str, apply: BatchHandler, settings: StreamSettings) -> StreamingQuery:
     """Like ``follow``, but of the identical rows that share a ``key`` only the first is ever delivered."""
-    ledger = ArrivalLedger(Table(stream.sparkSession, f"{settings.progress}/arrivals"), key, settings.horizon)
-    return follow(stream, lambda rows, batch: apply(ledger.admit(rows, batch), batch), settings)
+    ledger = ArrivalLedger(Table(stream.sparkSession, f"{settings.progress}/arrivals"), key)
 
+    def deliver(rows: DataFrame, batch: Batch) -> None:
+        with briefly_stored(ledger.unseen(rows, batch)) as new:
+            side_by_side(rows.sparkSession, lambda: ledger.record(new, batch), lambda: apply(new, batch))
 
-def append_files(stream: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
-    """Append the final rows of a stream that keeps its state in Spark to a Parquet folder, exactly once."""
-    conf = stream.sparkSession.conf
-    wanted = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_SETTINGS.items()}
-    unset = [name for name in wanted if conf.get(name, None) is None]
-    try:
-        # A query copies the session's settings as it starts, so those the user left open are set just for that.
-        for name in unset:
-            conf.set(name, wanted[name])
-        return settings.writer(stream).start(path, format="parquet")
-    finally:
-        for name in unset:
-            conf.unset(name)
+    return follow(stream, deliver, settings)
 
 
 class ArrivalLedger(NamedTuple):
-    """The distinct rows that a stream has delivered, in one folder for each micro-batch.
+    """The ids that a stream has delivered, by the day of their arrival. None is ever forgotten.
 
-    A copy carries the ``received_at`` of its original. So only rows that are no newer than the ledger need
-    checking at all, and only against the folders that reach up to the oldest of them.
+    A copy carries the ``received_at`` of its original, so a micro-batch reads only the ids of its own days.
     """
 
     table: Table
     key: str
-    horizon: timedelta | None = None
-
-    def admit(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """Record and return the rows not seen before; the same ones if the latest batch comes again."""
-        current = self.table.snapshot()
-        if not current.has_applied(batch):
-            draft = self.table.draft(self._unseen(rows, current), current, append=True)
-            current = self.table.commit(self._indexed(draft), batch)
-        return self.table.read(current.changed(segments=current.segments[-1:]))
-
-    def _unseen(self, rows: DataFrame, ledger: Snapshot) -> DataFrame:
-        if latest := ledger.properties.get(_LATEST):
-            arrival = epoch_micros("received_at")
-            suspects = rows.where(arrival <= max(latest.values()))
-            if (oldest := suspects.agg(F.min(arrival)).first()[0]) is not None:
-                recent = tuple(s for s in ledger.segments if s.path in latest and latest[s.path] >= oldest)
-                known = self.table.read(ledger.changed(segments=recent))
-                copied = known.join(suspects.select(self.key).distinct(), self.key, "semi")
-                return rows.distinct().join(copied, self.key, "anti")
-        return rows.distinct()
-
-    def _indexed(self, draft: Snapshot) -> Snapshot:
-        """Note the latest arrival in the new folder, and let go of folders that are empty or too old."""
-        *older, added = draft.segments
-        latest = dict(draft.properties.get(_LATEST, {}))
-        newest = self.table.read(draft.changed(segments=(added,))).agg(epoch_micros(F.max("received_at"))).first()[0]
-        if newest is not None:
-            latest[added.path] = newest
-            if self.horizon is not None:
-                cutoff = newest - self.horizon // timedelta(microseconds=1)
-                latest = {path: arrival for path, arrival in latest.items() if arrival >= cutoff}
-        kept = (*(segment for segment in older if segment.path in latest), added)
-        return draft.changed(segments=kept).with_properties(**{_LATEST: latest})
+
+    def unseen(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """The distinct rows that no earlier batch had; the same ones if this batch comes again."""
+        earlier = self.table.snapshot_before(batch)
+        if not earlier.segments:
+            return rows.distinct()
+        days = {day for (day,) in self._entries(rows).select(_DAY).distinct().collect()}
+        known = self.table.read(earlier.changed(segments=tuple(s for s in earlier.segments if s.bucket in days)))
+        return rows.join(known, self.key, "anti").distinct()
+
+    def record(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.append(self._entries(rows), FolderPerKey(_DAY), batch)
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.key, F.unix_date(F.col("received_at").cast("date")).alias(_DAY))

@@ -1,6 +1,8 @@
 """Quota usage and noisy-neighbour alerts from arriving requests."""
 
-from pyspark.sql import DataFrame
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +19,8 @@ from tenantframe.streaming.upserts import UpsertTable
 TENANT_MINUTE = ("tenant_id", "window_start")
 SHARD_HOUR = ("shard_id", "window_start")
 
+_CLOSED = "closed_until_micros"
+
 
 class QuotaUsage:
     """Each tenant's requests and excess for every minute. A late request counts in its own minute."""
@@ -29,34 +33,64 @@ class QuotaUsage:
         """Start counting arriving requests, each once."""
         minute = floor_time("requested_at", MINUTE_MICROS).alias("window_start")
         named = requests.where("tenant_id IS NOT NULL").select("request_id", "received_at", "tenant_id", minute)
-        return follow_first_arrivals(named, "request_id", self._store, settings)
+        return follow_first_arrivals(named, "request_id", self.count, settings)
 
     def read(self) -> DataFrame:
         """The usage as of the last micro-batch, unfinished minutes included."""
         return _with_excess(self._usage.read())
 
-    def _store(self, requests: DataFrame, batch: Batch) -> None:
+    def count(self, requests: DataFrame, batch: Batch) -> None:
+        """Add distinct requests, which have their ``window_start``."""
         counts = requests.groupBy(*TENANT_MINUTE).agg(F.count("*").alias("requests"))
         self._usage.upsert(lookup(counts, self._quotas, "tenant_id"), batch)
 
 
-def settled_overages(requests: DataFrame, tenants: DataFrame, lateness: str) -> DataFrame:
-    """A stream of the minutes in which a tenant exceeded its quota, each emitted once and never revised.
+class SettledOverages:
+    """An immutable record of the minutes that tenants spent over quota.
 
-    A minute is final once a request made ``lateness`` after it has arrived; requests for it that come later
-    still are ignored. In exchange for that, the state covers no more than ``lateness``.
+    Arriving requests only add to an exact ``usage`` table. Minutes become final when ``close`` is called, never
+    because of what other requests say the time is, so batch boundaries and misdated requests change nothing.
+    A request goes to ``too_late`` instead if it took longer than ``max_delay`` or its minute is already closed.
     """
-    timed = requests.where("tenant_id IS NOT NULL").select(
-        "request_id", "tenant_id", F.timestamp_micros(epoch_micros("requested_at")).alias("made_at")
-    )
-    minutes = (
-        timed.withWatermark("made_at", lateness)
-        .dropDuplicates(["request_id", "made_at"])
-        .groupBy("tenant_id", F.window("made_at", "1 minute"))
-        .agg(F.count("*").alias("requests"))
-        .select("tenant_id", from_micros(F.unix_micros("window.start")).alias("window_start"), "requests")
-    )
-    return _with_excess(minutes.join(tenants, "tenant_id")).where("excess_requests > 0")
+
+    def __init__(self, usage: Table, settled: Table, too_late: Table, tenants: DataFrame, max_delay: timedelta):
+        self._usage = QuotaUsage(usage, tenants)
+        self._settled = settled
+        self._too_late = too_late
+        self._max_delay = max_delay
+
+    def follow(self, requests: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Start taking in arriving requests, each once. Anonymous ones have no quota and are ignored."""
+        named = requests.where("tenant_id IS NOT NULL").select("request_id", "tenant_id", "requested_at", "received_at")
+        return follow_first_arrivals(named, "request_id", self._store, settings)
+
+    def close(self, at: datetime | str | None = None) -> DataFrame:
+        """Settle the minutes that ended by UTC time ``at``, and return all settled ones. Call it when caught up.
+
+        The default is ``max_delay`` ago: any request still to come for those minutes is late anyway.
+        """
+        moment = utc_stamp(at or datetime.now(UTC) - self._max_delay)
+        until = self._settled.spark.range(1).select(epoch_micros(floor_time(moment, MINUTE_MICROS))).first()[0]
+        current = self._settled.snapshot()
+        if until > current.properties.get(_CLOSED, until - 1):
+            due = self._usage.read().where(~self._is_closed() & (F.col("window_start") < from_micros(F.lit(until))))
+            draft = self._settled.draft(due.where("excess_requests > 0"), current, append=True)
+            self._settled.commit(draft.with_properties(**{_CLOSED: until}))
+        return self._settled.read()
+
+    def _is_closed(self) -> Column:
+        until = self._settled.snapshot().properties.get(_CLOSED)
+        return F.lit(False) if until is None else F.col("window_start") < from_micros(F.lit(until))
+
+    def _store(self, requests: DataFrame, batch: Batch) -> None:
+        timed = requests.withColumn("window_start", floor_time("requested_at", MINUTE_MICROS))
+        delay = epoch_micros("received_at") - epoch_micros("requested_at")
+        is_late = self._is_closed() | (delay > self._max_delay // timedelta(microseconds=1))
+        side_by_side(
+            requests.sparkSession,
+            lambda: self._too_late.append(timed.where(is_late), batch=batch),
+            lambda: self._usage.count(timed.where(~is_late), batch),
+        )
 
 
 class NeighbourWatch:

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
+from tenantframe.sources.files import discard
 from tenantframe.sources.snapshot import Batch
 from tenantframe.sources.table import Table
 
@@ -14,7 +15,8 @@ class UpsertTable(NamedTuple):
 
     ``merges`` gives each value column an aggregate that may be applied in any order and grouping, such as a
     sum or a maximum. A micro-batch thus costs what it changes rather than what the table holds. Every
-    ``fan_in`` layers of like age are folded into one, so their number grows only logarithmically.
+    ``fan_in`` layers of like age are folded into one, so their number grows only logarithmically. Folded layers
+    that this run wrote are removed at the next fold, which gives running readers time to finish.
     """
 
     table: Table
@@ -30,10 +32,13 @@ class UpsertTable(NamedTuple):
         kept, turn = len(current.segments), current.version + 1
         while turn % self.fan_in == 0:
             kept, turn = max(kept - (self.fan_in - 1), 0), turn // self.fan_in
+        base = current.changed(segments=current.segments[:kept])
         if folded := current.segments[kept:]:
             rows = rows.unionByName(self.table.read(current.changed(segments=folded)))
-        base = current.changed(segments=current.segments[:kept])
+            base = base.with_properties(folded=[layer.folder for layer in folded])
         self.table.commit(self.table.draft(self._merged(rows), base, append=True), batch)
+        for folder in current.properties.get("folded", ()) if folded else ():
+            discard(self.table.spark, folder)
 
     def read(self) -> DataFrame:
         """One row for each key."""

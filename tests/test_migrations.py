@@ -14,7 +14,7 @@ from tenantframe.sources.layout import Bucketed
 from tenantframe.sources.snapshot import Field
 from tenantframe.sources.table import Outputs, Table
 from tests.awkward import CODES
-from tests.support import assert_agrees_with_its_sql, rows_of, stopped_before_commit, stored_in_order
+from tests.support import add_file, assert_agrees_with_its_sql, rows_of, stopped_before_commit, stored_in_order
 
 IDENTIFIER = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
@@ -85,6 +85,22 @@ def test_a_resumed_backfill_keeps_what_was_filled(spark, table):
     assert table.read_key("id", 7).count() == 1
 
 
+def test_a_backfill_takes_bounded_groups_of_the_exports_own_files(spark, tmp_path):
+    for part in range(6):
+        add_file(tmp_path / "export", "tenant_rows", [{"row_id": 10 * part + n} for n in range(10)])
+    size = max(file.stat().st_size for file in (tmp_path / "export").rglob("part-*"))
+
+    def run():
+        return jobs.resumable_column_backfill(spark, tmp_path / "export", tmp_path / "out", 1, 2 * size - 99)
+
+    with stopped_before_commit("tenant_rows", 4):
+        run()
+    halfway = Outputs(spark, tmp_path / "out").table("tenant_rows").read()
+    assert halfway.agg(F.count("*"), F.count("row_token")).first() == (60, 20)
+    assert sum("/export/" in file for file in halfway.inputFiles()) == 4
+    assert rows_of(run().dropna(), "row_id") == [(n,) for n in range(60)]
+
+
 def test_the_old_column_is_dropped_only_when_nothing_would_be_lost(spark, frame, table, tmp_path):
     table.replace(frame("row_id int, amount_text string", (1, "12.5"), (2, "n/a")))
     swap, aside = columns.amount_in_cents(table), Table(spark, tmp_path / "aside")

@@ -1,7 +1,6 @@
 """Streams give their batch result whatever the order of arrival, the batch boundaries and the restarts."""
 
 import shutil
-from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -60,17 +59,38 @@ def test_an_alert_is_withdrawn_when_later_arrivals_disprove_it(spark, tmp_path):
     assert Outputs(spark, tmp_path / "out").table("late_requests").read().count() == 50
 
 
-def test_a_settled_minute_is_written_once_and_never_revised(spark, tmp_path):
+def test_a_settled_minute_is_never_revised_and_every_request_is_accounted_for(spark, tmp_path):
     data_dir = write_export(tmp_path / "export", tenants=[{"minute_quota": 1}])
+    outputs = Outputs(spark, tmp_path / "out")
+
+    def arrive(*seconds, close, delay=0):
+        times = [{"request_id": n, "requested_at": at(n), "received_at": at(min(n, 4000) + delay)} for n in seconds]
+        add_file(Path(data_dir), "api_requests", [{"tenant_id": 1, **request} for request in times])
+        return rows_of(jobs.stream_settled_overages(spark, data_dir, outputs.root, 1, at(close).isoformat()))
+
+    assert arrive(1, 2, 1800, 10**9, close=59) == []
+    assert arrive(2, 3, close=60) == [(1, at(0), 3, 2)]
+    assert arrive(4, 1801, close=0) == [(1, at(0), 3, 2)]
+    assert arrive(1802, delay=3601, close=3600) == [(1, at(0), 3, 2), (1, at(1800), 2, 1)]
+    assert rows_of(outputs.table("late_requests").read(), "request_id") == [(4,), (1802,)]
+    assert outputs.table("quota_usage").read().agg(F.sum("requests")).first()[0] == 6
 
-    def arrive(*seconds):
-        requests = [{"request_id": second, "tenant_id": 1, "requested_at": at(second)} for second in seconds]
-        add_file(Path(data_dir), "api_requests", requests)
-        return rows_of(jobs.stream_settled_overages(spark, data_dir, tmp_path / "out", lateness="1 hour"))
 
-    assert arrive(1, 2, 1800) == []
-    assert arrive(2, 3, 3660) == [(1, at(0), 3, 2)]
-    assert arrive(4, 3700) == [(1, at(0), 3, 2)]
+def test_overages_do_not_depend_on_how_the_backlog_is_cut_into_batches(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tenantframe.sources.fleet.BYTES_PER_MICRO_BATCH", 1)
+    requests = pq.read_table(Path(sample_dir, "api_requests.parquet")).to_pylist()
+    for part in range(6):
+        add_file(tmp_path, "api_requests", [request for request in requests if request["shard_id"] % 6 == part])
+    shutil.copy(Path(sample_dir, "tenants.parquet"), tmp_path)
+    settled = jobs.stream_settled_overages(spark, tmp_path, tmp_path / "out")
+    assert Outputs(spark, tmp_path / "out").table("quota_usage").snapshot().version == 6
+    assert_agrees_with_its_sql(jobs.stream_settled_overages, settled, sample_dir)
+
+
+def test_the_finished_migration_stores_what_it_reports(export):
+    job = jobs.stream_migration_catch_up
+    stored = export.table(job, "tenant_rows").read().select(*export.report(job).columns)
+    assert_agrees_with_its_sql(job, stored, export.data_dir)
 
 
 def test_a_backfill_that_comes_after_an_update_does_not_undo_it(spark, tmp_path):
@@ -107,17 +127,20 @@ def test_upserts_apply_once_and_their_layers_stay_few(frame, table):
             totals.upsert(frame("key int, n bigint", (0, 1), (0, 1), (number + 1, 5)), Batch("stream", number))
     assert rows_of(totals.read()) == [(0, 14), *((key, 5) for key in range(1, 8))]
     assert len(table.snapshot().segments) == 3
+    assert len(list(Path(table.path.removeprefix("file:"), "data").iterdir())) == 4
 
 
-@pytest.mark.parametrize(("horizon", "last_batch"), [(None, []), (timedelta(minutes=1), [1])])
-def test_the_ledger_recognises_copies_up_to_its_horizon(frame, table, horizon, last_batch):
-    ledger = ArrivalLedger(table, "id", horizon)
+def test_the_ledger_recognises_copies_for_ever_from_their_own_days_ids(frame, table):
+    ledger = ArrivalLedger(table, "id")
 
     def admit(number, *ids):
-        rows = frame("id int, received_at timestamp_ntz", *((n, at(n)) for n in ids))
-        return [n for (n,) in rows_of(ledger.admit(rows, Batch("stream", number)), "id")]
-
-    assert admit(0, 1, 1, 2) == [1, 2]
-    assert admit(1) == []
-    assert admit(2, 2, 500) == admit(2, 2, 500) == [500]
-    assert admit(3, 1, 500) == last_batch
+        rows = frame("id int, received_at timestamp_ntz, payload string", *((n, at(3600 * n), "x") for n in ids))
+        unseen = ledger.unseen(rows, Batch("stream", number))
+        ledger.record(unseen, Batch("stream", number))
+        return [n for (n,) in rows_of(unseen, "id")], len(unseen.inputFiles())
+
+    assert admit(0, 1, 1, 2, 100) == ([1, 2, 100], 0)
+    assert admit(1) == ([], 0)
+    assert admit(2, 2, 500) == admit(2, 2, 500) == ([500], 1)
+    assert admit(3, 1, 500) == ([], 2)
+    assert "payload" not in table.read().columns
