@@ -15,9 +15,9 @@ from tenantframe.sources.workspace import release_scratch
 _OUT_DIR_HELP = "where to keep the job's tables; default: under spark.checkpoint.dir, or nowhere if that is unset"
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or store its report."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the one of ``jobs``, by default the fleet's, that the arguments name, and show or store its report."""
+    jobs = jobs or all_jobs()
     parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
     job, master, report, shown = (options.pop(name) for name in ("job", "master", "report", "show"))
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand for each job, whose options are the job's own parameters."""
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("data_dir", help="the folder of the fleet export")
+    shared.add_argument("data_dir", help="the folder of the input tables")
     shared.add_argument("--master", help="the Spark master, unless spark-submit or Spark's defaults name one")
     shared.add_argument("--report", help="write the whole report to this new Parquet folder instead of showing it")
     shared.add_argument("--show", type=int, default=20, help="how many rows of the report to show")
@@ -48,10 +48,13 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[shared], help=purpose.splitlines()[0], description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            required = parameter.default is parameter.empty
+            usual_help = "required" if required else "default: %(default)s"
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
-                help=_OUT_DIR_HELP if parameter.name == "out_dir" else "default: %(default)s",
+                required=required,
+                help=_OUT_DIR_HELP if parameter.name == "out_dir" else usual_help,
                 **_how_to_parse(parameter.annotation),
             )
     return parser

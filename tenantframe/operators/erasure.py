@@ -1,6 +1,8 @@
 """Erases tenants from related tables and from copies of them, and accounts for what went."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -12,8 +14,8 @@ from tenantframe.operators.constraints import publish
 from tenantframe.operators.joins import lookup, union_all
 from tenantframe.session import side_by_side, small_frame
 from tenantframe.sources.files import Location
-from tenantframe.sources.snapshot import Batch
-from tenantframe.sources.table import Outputs, Table
+from tenantframe.sources.snapshot import Batch, Snapshot
+from tenantframe.sources.table import FILE, Outputs, Table, file_path
 
 
 class ErasureIncomplete(RuntimeError):
@@ -90,10 +92,12 @@ def erase(
     when their owners have removed them.
     """
     spark = outputs.spark
-    charges = [_charges(erasure, name, _all_folders(holding), holding.row_link) for name, holding in holdings.items()]
+    charges = [_charges_by_folder(erasure, name, holding) for name, holding in holdings.items()]
     for path in copy_dirs:
-        copied = _located(spark.read.parquet(path), ["tenant_id", "row_id"], path, False)
-        charges.append(_charges(erasure, "copy", copied, "row_id"))
+        copied = spark.read.parquet(path)
+        links = copied.select(*(name for name in ("tenant_id", "row_id") if name in copied.columns))
+        found = _charges(erasure, links.withColumn("location", F.lit(path)), "location", "row_id")
+        charges.append(found.withColumns({"table_name": F.lit("copy"), "was_current": F.lit(False)}))
     ledger = outputs.table("erasure_ledger").replace(union_all(charges), batch=batch)
     leftovers = ledger.groupBy("table_name", "location").agg(F.sum("row_count").alias("rows_held"))
     *rows_left, _ = side_by_side(
@@ -167,30 +171,41 @@ def _on_record(table: Table, found: DataFrame) -> DataFrame:
     return table.read()
 
 
-def _located(rows: DataFrame, links: Sequence[str], path: str, is_current: bool) -> DataFrame:
-    present = (name for name in links if name in rows.columns)
-    return rows.select(*present, F.lit(path).alias("location"), F.lit(is_current).alias("was_current"))
+def stored_links(holding: Holding) -> tuple[DataFrame, list[str]]:
+    """The links and files of the rows in every folder that any version of a table has used, and those folders.
 
-
-def _all_folders(holding: Holding) -> DataFrame:
-    """The links of the rows in every folder that any version of a table has used and that is still there."""
-    table, current = holding.table, holding.table.snapshot()
-    in_use = {segment.path for segment in current.segments}
-    parts = {table.path: current.changed(segments=())}
-    parts |= {part.path: version.changed(segments=(part,)) for version in table.history() for part in version.segments}
-    return union_all(
-        _located(table.read(part), holding.links, path, path in in_use)
-        for path, part in parts.items()
-        if Location(table.spark, path).exists()
+    Folders with the same columns share one scan, however many there are. Removed ones are left out.
+    """
+    table = holding.table
+    latest = {part.path: (version.fields, part) for version in table.history() for part in version.segments}
+    present = [path for path in latest if Location(table.spark, path).exists()]
+    alike = defaultdict(list, {table.snapshot().fields: []})
+    for fields, part in map(latest.get, present):
+        alike[fields].append(replace(part, files=None))
+    scans = (table.read(Snapshot(0, fields, tuple(parts)), located=True) for fields, parts in alike.items())
+    return union_all(scan.select(FILE, *(c for c in holding.links if c in scan.columns)) for scan in scans), present
+
+
+def _charges_by_folder(erasure: Erasure, name: str, holding: Holding) -> DataFrame:
+    links, folders = stored_links(holding)
+    in_use = [path for segment in holding.table.snapshot().segments for path in segment.paths]
+    enclosing = F.expr("transform(sequence(size(split(path, '/')), 1), depth -> substring_index(path, '/', depth))")
+    return (
+        _charges(erasure, links, FILE, holding.row_link)
+        .withColumn("path", file_path())
+        .withColumn("location", F.get(F.filter(enclosing, lambda path: path.isin(folders)), 0))
+        .withColumn("was_current", F.exists(enclosing, lambda path: path.isin(in_use)))
+        .groupBy(F.lit(name).alias("table_name"), "location", "was_current", "tenant_id")
+        .agg(F.sum("row_count").alias("row_count"))
     )
 
 
-def _charges(erasure: Erasure, name: str, located: DataFrame, row_link: str | None) -> DataFrame:
-    """How many rows are to be erased in each location on account of each tenant."""
+def _charges(erasure: Erasure, links: DataFrame, place: str, row_link: str | None) -> DataFrame:
+    """How many rows are to be erased in each ``place`` on account of each tenant."""
     return (
-        erasure.charge(located.groupBy(*located.columns).count(), row_link)
+        erasure.charge(links.groupBy(*links.columns).count(), row_link)
         .where("charged_to IS NOT NULL")
-        .groupBy(F.lit(name).alias("table_name"), "location", "was_current", F.col("charged_to").alias("tenant_id"))
+        .groupBy(place, F.col("charged_to").alias("tenant_id"))
         .agg(F.sum("count").alias("row_count"))
     )
 

@@ -13,6 +13,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,9 +24,13 @@ def all_jobs() -> dict[str, Job]:
     """Every job by name."""
     packages = (package.name for package in pkgutil.iter_modules(__path__) if package.ispkg)
     modules = (importlib.import_module(f"{__name__}.{package}.jobs") for package in packages)
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

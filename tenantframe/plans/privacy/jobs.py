@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantframe.functions.clock import utc_stamp
 from tenantframe.operators.constraints import publish
+from tenantframe.operators.copy_register import CopyRegister
 from tenantframe.operators.deletes import cascade
 from tenantframe.operators.erasure import Erasure, Holding, erase, erasure_progress, leaving_tenants
 from tenantframe.operators.sharding import misplaced_rows
@@ -37,6 +38,24 @@ def erase_tenants(
     return erase(erasure, holdings, outputs, fleet.batch("erasure", *TENANT_TABLES), copy_dirs)
 
 
+def purge_registered_copies(spark: SparkSession, data_dir: str, register: str, out_dir: str | None = None) -> DataFrame:
+    """Finish an erasure on existing snapshots, lookup copies and archives, and account for every folder.
+
+    ``register`` is a Parquet table of ``copy_name``, ``period_name``, ``location`` and ``beyond_use``. A folder with
+    erased rows gets a verified replacement, named in table ``copy_register``. Remove the folders that table
+    ``awaiting_removal`` lists and run the job again, and they are recorded as purged.
+    """
+    fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
+    copies = CopyRegister(outputs.table("copy_register"))
+    copies.include(spark.read.parquet(str(register)))
+    copies.purge(Erasure.requested(fleet["tenants"], fleet["tenant_rows"], outputs))
+    copies.confirm_removals()
+    outputs.table("awaiting_removal").replace(copies.awaiting_removal())
+    return copies.table.read().select(
+        "copy_name", "period_name", "rows_before", "erased_rows", "rows_after", "folder_state"
+    )
+
+
 def overdue_erasures(
     spark: SparkSession, data_dir: str, report_at: str | None = "2024-03-18", deadline_days: int = 30
 ) -> DataFrame:

@@ -1,12 +1,16 @@
 """Erasure removes exactly the leaving tenants' data and owns up to what it could not remove."""
 
+import shutil
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tenantframe.operators.erasure import Copy, Erasure, purge_copies, restore_backup
+from tenantframe.operators.erasure import Copy, Erasure, Holding, purge_copies, restore_backup, stored_links
 from tenantframe.plans.privacy import jobs
+from tenantframe.sources.layout import FolderPerKey
 from tenantframe.sources.table import Outputs
-from tests.support import assert_agrees_with_its_sql, at, rows_of, stopped_before_commit, write_export
+from tests.support import assert_agrees_with_its_sql, at, executed_plan, rows_of, stopped_before_commit, write_export
 
 LEAVING = "(SELECT tenant_id FROM tenants WHERE erase_requested_at IS NOT NULL)"
 
@@ -74,3 +78,41 @@ def test_a_cascade_leaves_no_row_whose_parent_went(export):
     left = export.table(jobs.cascade_delete, "tenant_rows").read()
     assert rows_of(left) == [row for row in export.sql("FROM tenant_rows") if row[0] not in doomed]
     assert doomed.isdisjoint(parent for (parent,) in rows_of(left, "parent_row_id"))
+
+
+def test_the_folders_of_all_versions_share_one_scan(spark, table):
+    for _ in range(2):
+        table.replace(spark.range(15).selectExpr("id AS tenant_id"), FolderPerKey("tenant_id"))
+    links, folders = stored_links(Holding(table))
+    assert (len(folders), links.count(), executed_plan(links).count("FileScan")) == (30, 30, 1)
+
+
+def test_copies_of_an_earlier_process_are_replaced_and_count_as_purged_once_removed(spark, tmp_path):
+    rows = [{"tenant_id": 1}, {"tenant_id": 2}]
+    data_dir = write_export(tmp_path / "export", tenants=[{"erase_requested_at": at(0)}], tenant_rows=rows)
+    contents = {("archive", "mixed"): [1, 2, 2, None], ("lookup", "clean"): [2], ("lookup", "emptied"): [1]}
+    listing = [{"copy_name": "backup", "period_name": "sealed", "location": "/nowhere", "beyond_use": True}]
+    for (name, period), ids in contents.items():
+        pq.write_to_dataset(pa.table({"row_id": ids}), tmp_path / period)
+        listing.append({"copy_name": name, "period_name": period, "location": str(tmp_path / period)})
+    pq.write_table(pa.Table.from_pylist(listing), tmp_path / "register.parquet")
+    outputs = Outputs(spark, tmp_path / "out")
+
+    def purge():
+        report = jobs.purge_registered_copies(spark, data_dir, tmp_path / "register.parquet", outputs.root)
+        return [row[1:] for row in rows_of(report)], rows_of(outputs.table("awaiting_removal").read(), "location")
+
+    with stopped_before_commit("copy_register", 3):
+        purge()
+    assert purge()[1] == [(f"file:{tmp_path}/emptied",), (f"file:{tmp_path}/mixed",)]
+    shutil.rmtree(tmp_path / "mixed")
+    assert purge()[0] == [
+        ("mixed", 4, 1, 3, "purged"),
+        ("sealed", None, None, None, "beyond_use"),
+        ("clean", 1, 0, 1, "clean"),
+        ("emptied", 1, 1, 0, "awaiting_removal"),
+    ]
+    current = dict(rows_of(outputs.table("copy_register").read(), "period_name", "location"))
+    assert current["clean"] == f"file:{tmp_path}/clean"
+    assert rows_of(spark.read.parquet(current["mixed"])) == [(None,), (2,), (2,)]
+    assert (tmp_path / "emptied").exists()
