@@ -4,6 +4,7 @@ Conformance is one-way: each required column must be in its index as declared, a
 has is no fault. Uniqueness and index type are not compared.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,12 +16,14 @@ from tenantframe.functions.text import ascii_lower, fill_template, quote_name
 from tenantframe.operators.catalog import COLUMN_SHAPE, INDEX_NAME, OBJECT_NAME, index_entries
 from tenantframe.operators.constraints import check, check_violations, colliding_rows
 from tenantframe.operators.joins import absent_items, union_all
+from tenantframe.operators.ordered import number_rows
 from tenantframe.session import side_by_side, small_frame
 from tenantframe.sources.files import new_folder
 from tenantframe.sources.table import Outputs
+from tenantframe.sources.workspace import materialize
 
 # A desired state is a hand-kept declaration of one database's indexes; it does not grow with the fleet.
-MAX_DECLARED_ROWS = 100_000
+MAX_BROADCAST_ROWS = 100_000
 
 # The log line for an unmet entry.
 VIOLATION_MESSAGE = (
@@ -41,38 +44,46 @@ DEFINITION_RULES = (
 
 
 class NonConforming(RuntimeError):
-    """Some shard does not meet the desired state."""
+    """Some shard does not meet the desired state. ``report`` says which, and how."""
+
+    def __init__(self, report: "ConformanceReport"):
+        super().__init__(f"{report.error_count} required index columns are not as declared")
+        self.report = report
 
 
 class DesiredState:
-    """The declared indexes, loaded once behind a size check so that every use of them can be a broadcast.
+    """The declared indexes. They are broadcast behind a check of their size, and joined like any table beyond it.
 
-    A 'column' row is a required entry only if its index also has an 'index' row. Required entries are
-    numbered from 1 by ``entry_no``, and ``needs`` lists those numbers for each index name.
+    A 'column' row is a required entry only if its index also has an 'index' row. Required ``entries`` are
+    numbered from 1 by ``entry_no``, and there are ``size`` of them in ``index_count`` indexes.
     """
 
     def __init__(self, declared: DataFrame):
-        rows = declared.limit(MAX_DECLARED_ROWS + 1).collect()
-        if len(rows) > MAX_DECLARED_ROWS:
-            raise ValueError(f"A desired state has at most {MAX_DECLARED_ROWS} rows; check it schema by schema")
         self.declared = declared
-        self.needs: dict[tuple[str, ...], list[int]] = {}
-        headers = {tuple(row[part] for part in INDEX_NAME) for row in rows if row.entry_kind == "index"}
-        required = []
-        for row in sorted(rows, key=lambda row: row.desired_id):
-            name = tuple(row[part] for part in INDEX_NAME)
-            if row.entry_kind == "column" and name in headers:
-                required.append((len(required) + 1, *row))
-                self.needs.setdefault(name, []).append(len(required))
-        self.size = len(required)
-        columns = ", ".join(f"{name} {kind}" for name, kind in declared.dtypes)
-        self.entries = small_frame(declared.sparkSession, required, f"entry_no bigint, {columns}")
+        rows = declared.limit(MAX_BROADCAST_ROWS + 1).collect()
+        self._is_small = len(rows) <= MAX_BROADCAST_ROWS
+        if self._is_small:
+            name_of = operator.itemgetter(*INDEX_NAME)
+            headers = {name_of(row) for row in rows if row.entry_kind == "index"}
+            required = [row for row in rows if row.entry_kind == "column" and name_of(row) in headers]
+            numbered = [(n, *row) for n, row in enumerate(sorted(required, key=lambda row: row.desired_id), 1)]
+            columns = ", ".join(f"{name} {kind}" for name, kind in declared.dtypes)
+            self.entries = small_frame(declared.sparkSession, numbered, f"entry_no bigint, {columns}")
+            self.size, self.index_count = len(required), len(set(map(name_of, required)))
+        else:
+            headers = declared.where("entry_kind = 'index'").select(*INDEX_NAME)
+            required = declared.where("entry_kind = 'column'").join(headers, list(INDEX_NAME), "semi")
+            self.entries = materialize(number_rows(required, ["desired_id"], "entry_no"))
+            self.size, self.index_count = self.entries.agg(F.count("*"), F.count_distinct(*INDEX_NAME)).first()
+
+    def hinted(self, derived: DataFrame) -> DataFrame:
+        """A frame no larger than the declarations, marked for broadcast if they are few."""
+        return F.broadcast(derived) if self._is_small else derived
 
     def indexes(self) -> DataFrame:
-        """``needs`` as a frame."""
-        rows = [(*name, numbers) for name, numbers in self.needs.items()]
-        schema = "schema_name string, object_name string, index_name string, needs array<bigint>"
-        return F.broadcast(small_frame(self.declared.sparkSession, rows, schema))
+        """Each required index with the entry numbers that it ``needs``."""
+        entries = self.entries.coalesce(1) if self._is_small else self.entries
+        return self.hinted(entries.groupBy(*INDEX_NAME).agg(F.sort_array(F.collect_list("entry_no")).alias("needs")))
 
     def faults(self) -> DataFrame:
         """Declarations that contradict each other or cannot be met, by ``desired_id`` and ``problem``."""
@@ -102,7 +113,7 @@ class DesiredState:
     def describe(self, gaps: DataFrame) -> DataFrame:
         """Replace ``entry_no`` by the entry's declaration."""
         declarations = self.entries.select("entry_no", "desired_id", *INDEX_NAME, *COLUMN_SHAPE)
-        return gaps.join(F.broadcast(declarations), "entry_no").drop("entry_no")
+        return gaps.join(self.hinted(declarations), "entry_no").drop("entry_no")
 
     def status(self, actual: DataFrame, shards: DataFrame) -> DataFrame:
         """How many entries and indexes each shard lacks, and how many entries if case is ignored."""
@@ -124,13 +135,13 @@ class DesiredState:
             "shard_id",
             (or_zero("met") == self.size).alias("conforms"),
             (self.size - or_zero("met")).alias("violations"),
-            (len(self.needs) - or_zero("whole_indexes")).alias("broken_indexes"),
+            (self.index_count - or_zero("whole_indexes")).alias("broken_indexes"),
             (self.size - or_zero("met_any_case")).alias("violations_any_case"),
         )
 
     def fits(self, actual: DataFrame) -> DataFrame:
         """For each index of each shard, the required entries that it would meet if it had their name."""
-        shapes = F.broadcast(self.entries.select("entry_no", *OBJECT_NAME, *COLUMN_SHAPE))
+        shapes = self.hinted(self.entries.select("entry_no", *OBJECT_NAME, *COLUMN_SHAPE))
         return (
             actual.where("index_name IS NOT NULL")
             .join(shapes, [*OBJECT_NAME, *COLUMN_SHAPE])
@@ -145,7 +156,7 @@ class DesiredState:
         )
         alike = " AND ".join(f"given.{part} = entry.{part}" for part in COLUMN_SHAPE)
         met = f"coalesce(filter(wanted, entry -> exists(new_columns, given -> {alike})).entry_no, array())"
-        joined = changes.join(F.broadcast(wanted), list(OBJECT_NAME), "left")
+        joined = changes.join(self.hinted(wanted), list(OBJECT_NAME), "left")
         return joined.withColumn("new_fits", F.expr(met)).drop("wanted")
 
     def coverage(self, indexes: DataFrame, objects: DataFrame) -> DataFrame:
@@ -157,13 +168,13 @@ class DesiredState:
         holders = (
             self._named(indexes, ["index_name"])
             .join(objects.where("NOT is_system").hint("merge"), ["shard_id", "object_id"])
-            .join(F.broadcast(self.declared), list(INDEX_NAME), "semi")
+            .join(self.hinted(self.declared), list(INDEX_NAME), "semi")
             .groupBy(*INDEX_NAME)
             .agg(F.count_distinct("shard_id").alias("holders"))
         )
         return (
-            self.declared.join(F.broadcast(kinds), list(INDEX_NAME))
-            .join(F.broadcast(holders), list(INDEX_NAME), "left")
+            self.declared.join(self.hinted(kinds), list(INDEX_NAME))
+            .join(self.hinted(holders), list(INDEX_NAME), "left")
             .selectExpr(
                 "desired_id",
                 "entry_kind",
@@ -176,7 +187,7 @@ class DesiredState:
 
     def _named(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
         folded = {f"folded_{part}": ascii_lower(part) for part in parts}
-        names = F.broadcast(self.declared.withColumns(folded).select(*folded))
+        names = self.hinted(self.declared.withColumns(folded).select(*folded))
         return rows.withColumns(folded).join(names, list(folded), "semi").drop(*folded)
 
     def _matches(self, actual: DataFrame, ignore_case: bool) -> DataFrame:
@@ -184,7 +195,7 @@ class DesiredState:
         names, placement = [*INDEX_NAME, "column_name"], list(COLUMN_SHAPE[1:])
         keys = {f"key_{part}": ascii_lower(part) if ignore_case else F.col(part) for part in names}
         found = actual.withColumns(keys).select("shard_id", *keys, *placement, F.struct(*names).alias("found"))
-        met = found.join(F.broadcast(self.entries.withColumns(keys)), [*keys, *placement])
+        met = found.join(self.hinted(self.entries.withColumns(keys)), [*keys, *placement])
         return met.withColumn("exact", F.col("found") == F.struct(*names))
 
 
@@ -220,7 +231,7 @@ class ConformanceReport:
 
     def raise_if_failed(self) -> None:
         if self.failed:
-            raise NonConforming(f"{self.error_count} required index columns are not as declared")
+            raise NonConforming(self)
 
 
 def ensure_conformance(

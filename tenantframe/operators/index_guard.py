@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tenantframe.operators.catalog import INDEX_NAME, OBJECT_NAME, SHARD_INDEX
 from tenantframe.operators.conformance import DesiredState
+from tenantframe.operators.graph import connected_components
 from tenantframe.operators.index_changes import CHANGE_ORDER
 from tenantframe.operators.joins import lookup, union_all
-from tenantframe.operators.replay import replay, too_long_to_replay
+from tenantframe.operators.ordered import as_of
+from tenantframe.operators.replay import Machine, replay, too_long_to_replay
 from tenantframe.sources.workspace import materialize
 
 # Not a ``type`` statement: that would be pickled by name, and executors do not have this package.
@@ -22,34 +24,86 @@ EntriesByIndex = Mapping[tuple, frozenset[int]]
 
 _NOTHING = frozenset()
 _SLICE = ["shard_id", "slice"]
+# For an as-of match in which the id is part of the time, and not just a tie-breaker among states.
+_MOMENT = (*CHANGE_ORDER, "change_id")
 _STEPS = """
-    shard_id bigint, slice int, change_id bigint, outcome string, violations bigint,
+    shard_id bigint, slice int, change_id bigint, outcome string,
     schema_name string, object_name string, index_name string, entries array<bigint>"""
 
 
 def run_guarded(desired: DesiredState, actual: DataFrame, changes: DataFrame) -> DataFrame:
     """Run each shard's statements in order, undoing any guarded one that leaves an entry unmet.
 
-    Returns each statement's ``outcome`` and ``violations``, and the ``entries`` that a blocked one left
-    unmet. A shard with too many statements for one task is cut into slices that run at once, each from a
-    guess of the state it starts in. Slices whose guess the earlier ones disprove run again, until none is
-    left. The first wrong slice is always put right, so the result is exactly that of running in order.
+    Returns each statement's ``outcome`` and ``violations``, and the ``entries`` that a blocked one left unmet.
+
+    On a shard with too many statements for one task, only those are replayed whose index is required or tied to a
+    required one by renames; the others cannot change what is unmet, and just look it up. If too many remain, they
+    are cut into slices that run at once, each from a guess of the state it starts in. Slices whose guess the
+    earlier ones disprove run again. The first wrong slice is always put right, so the result is exact.
     """
     statements = desired.with_new_fits(changes).select(
         *SHARD_INDEX, *CHANGE_ORDER, "change_kind", "new_name", "guard_on", F.col("new_fits").alias("fits")
     )
     held = desired.fits(actual)
-    slices = too_long_to_replay(changes, ["shard_id"], CHANGE_ORDER)
-    is_whole = ~slices.is_split if slices else F.lit(True)
-    steps = _run_slices(desired, *(rows.where(is_whole).withColumn("slice", F.lit(0)) for rows in (held, statements)))
-    if slices:
-        sliced = materialize(slices.number(statements.where(slices.is_split), "slice"))
-        steps = steps.union(_settle_slices(desired, held.where(slices.is_split), sliced))
-    return steps.where("change_id IS NOT NULL").select("change_id", "shard_id", "violations", "outcome", "entries")
+    machine = partial(_guard, {tuple(name): frozenset(needs) for *name, needs in desired.indexes().collect()})
+    if busy := too_long_to_replay(changes, ["shard_id"], CHANGE_ORDER):
+        steps = _run_busy_shards(desired, machine, held.where(busy.is_split), statements.where(busy.is_split))
+        steps = union_all([steps, _run_slices(machine, held.where(~busy.is_split), statements.where(~busy.is_split))])
+    else:
+        steps = _run_slices(machine, held, statements)
+    return steps.where("change_id IS NOT NULL").selectExpr(
+        "change_id",
+        "shard_id",
+        "bigint(size(entries)) AS violations",
+        "outcome",
+        "if(outcome = 'blocked', entries, NULL) AS entries",
+    )
 
 
-def _settle_slices(desired: DesiredState, held: DataFrame, statements: DataFrame) -> DataFrame:
-    """Run the slices of split shards until each has started from the state that its forerunners leave."""
+def mark_relevant(desired: DesiredState, statements: DataFrame) -> DataFrame:
+    """Add ``is_relevant``: whether a chain of the shard's renames ties the statement's index to a required one."""
+    # Names are hashed; a collision could only make further statements count as relevant.
+    node = F.xxhash64(*SHARD_INDEX).alias("node")
+    renames = statements.where("change_kind = 'rename' AND new_name IS NOT NULL")
+    target = F.xxhash64("shard_id", *OBJECT_NAME, "new_name")
+    families = materialize(connected_components(materialize(renames.select(node, target).toDF("a", "b").distinct())))
+
+    def with_family(rows: DataFrame) -> DataFrame:
+        found = lookup(rows.withColumn("node", node), families, "node")
+        return found.withColumn("family", F.coalesce("component", "node")).drop("node", "component")
+
+    names = union_all([statements, renames.withColumn("index_name", F.col("new_name"))])
+    required = with_family(names.join(desired.indexes(), list(INDEX_NAME), "semi").select(*SHARD_INDEX).distinct())
+    marked = lookup(with_family(statements), required.selectExpr("family", "true AS is_relevant").distinct(), "family")
+    return marked.drop("family").fillna({"is_relevant": False})
+
+
+def _run_busy_shards(desired: DesiredState, machine: Machine, held: DataFrame, statements: DataFrame) -> DataFrame:
+    marked = materialize(mark_relevant(desired, statements))
+    relevant = marked.where("is_relevant")
+    if slices := too_long_to_replay(relevant, ["shard_id"], CHANGE_ORDER):
+        sliced = materialize(slices.number(relevant.where(slices.is_split), "slice"))
+        starts = _settled_starts(desired, machine, held.where(slices.is_split), sliced)
+        whole = _run_slices(machine, held.where(~slices.is_split), relevant.where(~slices.is_split))
+        steps = whole.union(_run_slices(machine, starts, sliced))
+    else:
+        steps = _run_slices(machine, held, relevant)
+    steps = materialize(steps)
+
+    states = steps.where("outcome = 'applied'").join(relevant.select(*CHANGE_ORDER), "change_id")
+    others = as_of(marked.where("NOT is_relevant"), states, ["shard_id"], _MOMENT, _MOMENT, "entries")
+    met = F.flatten(F.collect_list(F.array_intersect("fits", "needs"))).alias("met")
+    at_first = F.expr(f"array_except(array_remove(sequence(0L, {desired.size}L), 0L), coalesce(met, array()))")
+    judged = (
+        lookup(others, held.join(desired.indexes(), list(INDEX_NAME)).groupBy("shard_id").agg(met), "shard_id")
+        .withColumn("entries", F.coalesce("entries", at_first))
+        .withColumn("outcome", F.expr("if(guard_on AND size(entries) > 0, 'blocked', 'applied')"))
+    )
+    return union_all([steps, judged.select("change_id", "shard_id", "outcome", "entries")])
+
+
+def _settled_starts(desired: DesiredState, machine: Machine, held: DataFrame, statements: DataFrame) -> DataFrame:
+    """The state that its forerunners leave to each slice. Passes store only states, never statements."""
     # A slice depends on the indexes that its statements mention and on all required ones.
     mentioned = statements.selectExpr(*_SLICE, *OBJECT_NAME, "explode(array(index_name, new_name)) AS index_name")
     required = desired.indexes().agg(F.collect_list(F.struct(*INDEX_NAME))).scalar()
@@ -57,29 +111,33 @@ def _settle_slices(desired: DesiredState, held: DataFrame, statements: DataFrame
     consulted = consulted.select(*_SLICE, F.inline("required")).union(mentioned.where("index_name IS NOT NULL"))
     exported = lookup(consulted.distinct(), held, SHARD_INDEX).withColumn("fits", F.coalesce("fits", F.array()))
     starts = exported = materialize(exported)
-    steps = materialize(_run_slices(desired, starts, statements))
+    ends = materialize(_run_slices(machine, starts, statements).where("change_id IS NULL"))
 
     # An index has one row for each slice here.
     earlier = Window.partitionBy(*SHARD_INDEX).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = F.coalesce(F.last("entries", ignorenulls=True).over(earlier), "fits")
     while True:
-        left_behind = steps.where("change_id IS NULL").select(*_SLICE, *INDEX_NAME, "entries")
+        left_behind = ends.select(*_SLICE, *INDEX_NAME, "entries")
         corrected = exported.join(left_behind, [*_SLICE, *INDEX_NAME], "left").withColumn("fits", inherited)
         corrected = materialize(corrected.drop("entries"))
         wrong = materialize(corrected.join(starts, starts.columns, "anti").select(*_SLICE).distinct())
         if wrong.isEmpty():
-            return steps
+            return starts
         starts = corrected
-        redone = _run_slices(desired, starts.join(wrong, _SLICE, "semi"), statements.join(wrong, _SLICE, "semi"))
-        steps = materialize(steps.join(wrong, _SLICE, "anti").unionByName(redone))
+        redone = _run_slices(machine, starts.join(wrong, _SLICE, "semi"), statements.join(wrong, _SLICE, "semi"))
+        ends = materialize(ends.join(wrong, _SLICE, "anti").unionByName(redone.where("change_id IS NULL")))
+
 
+def _run_slices(machine: Machine, starts: DataFrame, statements: DataFrame) -> DataFrame:
+    """A row for each statement, then one without ``change_id`` for each index that the slice changed.
 
-def _run_slices(desired: DesiredState, starts: DataFrame, statements: DataFrame) -> DataFrame:
-    """A row for each statement, then one without ``change_id`` for each index that the slice changed."""
+    Rows without a ``slice`` are one slice for each shard.
+    """
     inputs = ["change_id", "change_kind", "guard_on", *INDEX_NAME, "new_name", "fits"]
-    machine = partial(_guard, {name: frozenset(entries) for name, entries in desired.needs.items()})
+    rows = union_all([statements, starts])
+    rows = rows if "slice" in rows.columns else rows.withColumn("slice", F.lit(0))
     # Starting states have no time, and nulls sort first.
-    return replay(union_all([statements, starts]), _SLICE, CHANGE_ORDER, inputs, machine, _STEPS)
+    return replay(rows, _SLICE, CHANGE_ORDER, inputs, machine, _STEPS)
 
 
 def _guard(needs: EntriesByIndex, key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -92,15 +150,15 @@ def _guard(needs: EntriesByIndex, key: tuple, rows: Iterator[tuple]) -> Iterator
         for affected in effect.keys() & needs.keys():
             unmet_after = (unmet_after - needs[affected]) | (needs[affected] - effect[affected])
         if guarded and unmet_after:
-            yield *key, change_id, "blocked", len(unmet_after), None, None, None, sorted(unmet_after)
+            yield *key, change_id, "blocked", None, None, None, sorted(unmet_after)
             continue
         state.update(effect)
         unmet = unmet_after
         if change_id is not None:
             touched.update(effect)
-            yield *key, change_id, "applied", len(unmet), None, None, None, None
+            yield *key, change_id, "applied", None, None, None, sorted(unmet)
     for name in touched:
-        yield *key, None, None, None, *name, sorted(state[name])
+        yield *key, None, None, *name, sorted(state[name])
 
 
 def _effect(kind: str, name: tuple, target: tuple, fits: list[int], state: EntriesByIndex) -> EntriesByIndex:

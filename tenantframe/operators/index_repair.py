@@ -1,11 +1,16 @@
 """Works out how shards can get back to the desired state with as few index builds as possible."""
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantframe.operators.catalog import INDEX_NAME, OBJECT_NAME, SHARD_INDEX
 from tenantframe.operators.conformance import DEFINITION_FIELDS, DesiredState
-from tenantframe.operators.ordered import first_per_key
+from tenantframe.operators.replay import replay
+
+_SHARD_OBJECT = ["shard_id", *OBJECT_NAME]
 
 
 def renamed_indexes(desired: DesiredState, actual: DataFrame) -> DataFrame:
@@ -22,26 +27,30 @@ def renamed_indexes(desired: DesiredState, actual: DataFrame) -> DataFrame:
     return stand_ins.join(present, list(SHARD_INDEX), "anti").select(*SHARD_INDEX, "found_name")
 
 
-def repair_statements(desired: DesiredState, actual: DataFrame, shards: DataFrame) -> DataFrame:
+def repair_statements(desired: DesiredState, actual: DataFrame, shards: DataFrame, objects: DataFrame) -> DataFrame:
     """The cheapest statement that puts each broken index right, in the form of an index change.
 
-    An absent index is renamed back if it survives under a name that nothing else needs. Any other is created anew
-    from its declaration.
+    As many absent indexes as possible are renamed back from names that nothing else needs. Any other is created
+    anew from its declaration. ``blocked_by`` is 'no_object' or 'no_column' if the shard's catalog lacks what a
+    create needs, with the ``absent_columns``, and null for a statement that can run.
     """
     needed_names = desired.indexes().selectExpr(*OBJECT_NAME, "index_name AS found_name")
     spare = renamed_indexes(desired, actual).join(needed_names, needed_names.columns, "anti")
-    used_once = first_per_key(spare, ["shard_id", *needed_names.columns], ["index_name"])
-    renames = first_per_key(used_once, SHARD_INDEX, ["found_name"])
+    # A group is the spare indexes of one table on one shard.
+    pair, schema = ["index_name", "found_name"], spare.select(*SHARD_INDEX, "found_name").schema.toDDL()
+    renames = replay(spare, _SHARD_OBJECT, pair, pair, _most_renames, schema)
 
     definitions = desired.entries.groupBy(*INDEX_NAME).agg(
         F.sort_array(F.collect_list(F.struct(*DEFINITION_FIELDS))).alias("definition")
     )
+    tables = objects.where("NOT is_system").selectExpr(*_SHARD_OBJECT, "object_columns.column_name AS present")
     return (
         desired.unmet(actual, shards)
         .select(*SHARD_INDEX)
         .distinct()
         .join(renames, list(SHARD_INDEX), "left")
-        .join(F.broadcast(definitions), list(INDEX_NAME))
+        .join(desired.hinted(definitions), list(INDEX_NAME))
+        .join(tables.hint("merge"), _SHARD_OBJECT, "left")
         .selectExpr(
             "shard_id",
             "if(found_name IS NULL, 'create', 'rename') AS change_kind",
@@ -49,5 +58,27 @@ def repair_statements(desired: DesiredState, actual: DataFrame, shards: DataFram
             "coalesce(found_name, index_name) AS index_name",
             "if(found_name IS NULL, NULL, index_name) AS new_name",
             "if(found_name IS NULL, definition, NULL) AS new_columns",
+            "array_except(definition.column_name, present) AS absent_columns",
+            "CASE WHEN present IS NULL THEN 'no_object' WHEN size(absent_columns) > 0 THEN 'no_column' END blocked_by",
         )
     )
+
+
+def _most_renames(key: tuple, candidates: Iterator[tuple]) -> Iterator[tuple]:
+    """A maximum matching of absent indexes to spare ones, by augmenting paths."""
+    options, taken_by = defaultdict(list), {}
+    for absent, spare in candidates:
+        options[absent].append(spare)
+
+    def place(absent: str, tried: set[str]) -> bool:
+        for spare in options[absent]:
+            if spare not in tried:
+                tried.add(spare)
+                if spare not in taken_by or place(taken_by[spare], tried):
+                    taken_by[spare] = absent
+                    return True
+        return False
+
+    for absent in options:
+        place(absent, set())
+    return ((*key, absent, spare) for spare, absent in taken_by.items())

@@ -36,13 +36,16 @@ def ensure_indexes(
 ) -> DataFrame:
     """Report each desired index column that some shard does not have as declared.
 
-    Any error fails the check as a whole: with ``strict`` the job raises, otherwise it logs a warning.
+    Any error fails the check as a whole: with ``strict`` the job raises ``NonConforming``, whose ``report`` holds
+    the rows, and otherwise it logs a warning. Faults in the declarations themselves are logged and stored too.
     """
     fleet = Fleet(spark, data_dir)
     desired, actual = _desired_and_actual(fleet)
     report = conformance.ensure_conformance(
         desired, actual, fleet["shards"], Outputs(spark, out_dir), return_rows, log_errors, ignore_case
     )
+    if faults := report.declaration_faults.count():
+        log.warning("The desired state has %d faults; see table desired_state_faults", faults)
     if strict:
         report.raise_if_failed()
     elif report.failed:
@@ -79,11 +82,15 @@ def renamed_index_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_index_repairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the index statements that would bring every shard back to the desired state, and list them."""
+    """Store the index statements that would bring every shard back to the desired state, and list them.
+
+    A statement with a ``blocked_by`` can run only after the shard has been given the object or columns it lacks.
+    """
     fleet = Fleet(spark, data_dir)
-    repairs = index_repair.repair_statements(*_desired_and_actual(fleet, under_any_name=True), fleet["shards"])
+    desired, actual = _desired_and_actual(fleet, under_any_name=True)
+    repairs = index_repair.repair_statements(desired, actual, fleet["shards"], fleet["catalog_objects"])
     stored = Outputs(spark, out_dir).table("index_repairs").replace(repairs)
-    return stored.withColumn("column_count", F.array_size("new_columns")).drop("new_columns")
+    return stored.withColumn("column_count", F.array_size("new_columns")).drop("new_columns", "absent_columns")
 
 
 def fleet_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +116,13 @@ def guarded_index_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     Stores the resulting index entries of all shards, and what each blocked statement would have broken.
     """
     fleet, outputs = Fleet(spark, data_dir), Outputs(spark, out_dir)
-    desired, actual = _desired_and_actual(fleet, under_any_name=True)
-    changes = fleet["index_changes"]
-    verdicts = materialize(index_guard.run_guarded(desired, actual, changes))
+    desired, changes = DesiredState(fleet["desired_state"]), fleet["index_changes"]
+    entries = catalog.index_entries(fleet["catalog_indexes"], fleet["catalog_objects"])
+    exported = materialize(entries.select(*catalog.SHARD_INDEX, *catalog.COLUMN_SHAPE))
+    verdicts = materialize(index_guard.run_guarded(desired, exported, changes))
 
     broken = desired.describe(verdicts.select("change_id", "shard_id", F.explode("entries").alias("entry_no")))
     applied = changes.join(verdicts.where("outcome = 'applied'"), "change_id", "semi")
-    exported = catalog.index_entries(fleet["catalog_indexes"], fleet["catalog_objects"])
     side_by_side(
         spark,
         lambda: outputs.table("blocked_change_violations").replace(broken),

@@ -1,17 +1,18 @@
 """Index conformance and the guard, against worked cases and a statement-by-statement simulation."""
 
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tenantframe.operators import catalog, conformance, index_changes
+from tenantframe.operators import catalog, conformance, index_changes, index_guard
 from tenantframe.operators.conformance import DesiredState, NonConforming
 from tenantframe.operators.replay import too_long_to_replay
 from tenantframe.plans.indexes import jobs
 from tenantframe.sources.fleet import Fleet
 from tenantframe.sources.table import Outputs
-from tests.support import at, in_order, rows_of, sql_rows, write_export
+from tests.support import assert_agrees_with_its_sql, at, executed_plan, in_order, rows_of, sql_rows, write_export
 
 COLUMNS = ["id", "pad1", "c1", "pad2", "c2"]
 
@@ -116,6 +117,20 @@ def test_slices_of_a_busy_shard_that_depend_on_each_other_settle(strained, tmp_p
     assert_guard_matches_simulation(report, Outputs(strained, tmp_path / "out"), data_dir)
 
 
+@pytest.mark.parametrize(("filler", "most_passes"), [("spare", 2), ("ix_b", 9)])
+def test_a_long_rename_chain_on_a_busy_shard_takes_few_passes_of_small_groups(strained, tmp_path, filler, most_passes):
+    names = ["ix_a", *(f"stop {n}" for n in range(29)), "ix_a"]
+    renames = [{"change_kind": "rename", "index_name": old, "new_name": new} for old, new in zip(names, names[1:])]
+    rebuilds = [{**create(filler, ["c2", "c1"], [f"pad{1 + n % 2}"]), "guard_on": True} for n in range(400)]
+    changes = [{**change, "shard_id": 0} for change in (*rebuilds, *renames, *rebuilds)]
+    data_dir = conforming_fleet(tmp_path / "export", 1, changes)
+    with mock.patch.object(index_guard, "replay", wraps=index_guard.replay) as replays:
+        report = jobs.guarded_index_changes(strained, data_dir, tmp_path / "out")
+    assert_guard_matches_simulation(report, Outputs(strained, tmp_path / "out"), data_dir)
+    assert replays.call_count <= most_passes
+    assert all(call.args[0].groupBy("slice").count().where("count > 80").isEmpty() for call in replays.call_args_list)
+
+
 def test_only_changes_to_what_is_desired_are_blocked(spark, tmp_path):
     cases = [
         ({"change_kind": "rename", "index_name": "ix_a", "new_name": "other"}, ("ix_a", "c1")),
@@ -174,10 +189,33 @@ def test_faulty_declarations_are_reported_and_still_required(spark, tmp_path):
     ]
 
 
-def test_a_desired_state_too_large_to_broadcast_is_refused(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(conformance, "MAX_DECLARED_ROWS", 3)
-    with pytest.raises(ValueError, match="at most 3"):
-        DesiredState(Fleet(spark, sample_dir)["desired_state"])
+@pytest.mark.parametrize("job", [jobs.ensure_indexes, jobs.shard_conformance_status, jobs.preflight_index_changes])
+def test_a_desired_state_too_large_to_broadcast_is_joined(strained, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(conformance, "MAX_BROADCAST_ROWS", 3)
+    report = job(strained, awkward_dir)
+    assert_agrees_with_its_sql(job, report, awkward_dir)
+    assert "Broadcast" not in executed_plan(report)
+
+
+def test_repairs_rename_as_many_indexes_as_possible_and_flag_what_cannot_run(spark, tmp_path):
+    wanted = {"a": shape(["c1"]), "b": shape(["c1", "c2"]), "c": shape(["gone"])}
+    spare = {"x": [(2, 1), (4, 2)], "y": [(2, 1)]}
+    flags = {"is_descending": False, "is_included": False}
+    data_dir = write_export(
+        tmp_path,
+        shards=[{}, {}],
+        desired_state=[{"entry_kind": "index", "index_name": index} for index in wanted]
+        + [{"entry_kind": "column", "index_name": index, **part} for index in wanted for part in wanted[index]],
+        catalog_objects=[{"object_columns": [{"column_id": n, "column_name": c} for n, c in enumerate(COLUMNS)]}],
+        catalog_indexes=[
+            {"shard_id": 1, "index_name": name, "index_columns": parts}
+            for name, keys in spare.items()
+            if (parts := [{"column_id": column, "key_ordinal": place, **flags} for column, place in keys])
+        ],
+    )
+    repairs = rows_of(jobs.plan_index_repairs(spark, data_dir), "shard_id", "index_name", "new_name", "blocked_by")
+    assert repairs[:3] == [(1, "c", None, "no_column"), (1, "x", "b", None), (1, "y", "a", None)]
+    assert repairs[3:] == [(2, index, None, "no_object") for index in wanted]
 
 
 def test_the_planned_repairs_make_the_fleet_conform(spark, sample_dir, tmp_path):
