@@ -20,12 +20,17 @@ from tenantframe.operators.ordered import (
     with_running,
 )
 from tenantframe.operators.replay import replay
+from tenantframe.operators.slicing import group_rows
 from tenantframe.sources.workspace import materialize
 
 REQUEST_ORDER = ("requested_at", "request_id")
 
 _BURST = ["tenant_id", "burst"]
+_STRETCH = [*_BURST, "stretch"]
 _SLOT = [*_BURST, "slot"]
+# A token is worth a minute's microseconds and ``quota`` units flow in per microsecond, so all is integer.
+_TOKEN = MINUTE_MICROS
+_SLOT_MICROS = f"greatest({MINUTE_MICROS} div greatest(quota, 1), 1)"
 
 
 def fixed_window(requests: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -51,9 +56,10 @@ def token_bucket(requests: DataFrame, tenants: DataFrame) -> DataFrame:
 
     1. Counts per minute single out the bursts in which tokens can run short. Bursts are independent.
     2. A burst is cut into slots no longer than it takes to earn one token. A slot's effect depends only on how
-       many requests it has and when the first and last come, so just those summaries are replayed: about
-       ``minute_quota`` of them a minute at most, however heavy the traffic.
-    3. Each request is judged by its place within its slot.
+       many requests it has and when the first and last come.
+    3. Slots form stretches of at most half a minute, whose effect on the bucket five numbers describe. Only those
+       are taken in order: about two rows a minute, however long the burst and heavy the traffic.
+    4. Each request is judged by its place within its slot.
     """
     quotas = tenants.select("tenant_id", F.col("minute_quota").alias("quota"))
     log = (
@@ -96,39 +102,70 @@ def _bursts(log: DataFrame, quotas: DataFrame) -> DataFrame:
 
 
 def _judge_by_slots(log: DataFrame) -> DataFrame:
-    slotted = log.withColumn("slot", F.expr(f"at - pmod(at, greatest({MINUTE_MICROS} div greatest(quota, 1), 1))"))
-    summaries = slotted.groupBy(*_SLOT, "quota").agg(
-        F.count("*").alias("requests"), F.min("at").alias("first_at"), F.max("at").alias("last_at")
-    )
-    shortages = replay(
-        summaries,
-        _BURST,
-        ["slot"],
-        ["slot", "quota", "requests", "first_at", "last_at"],
-        _drain_bucket,
-        "tenant_id bigint, burst bigint, slot bigint, tokens bigint, next_token_at bigint",
-    )
+    slotted = log.withColumn("slot", F.expr(f"at - pmod(at, {_SLOT_MICROS})"))
+    shortages = _shortages(materialize(_slot_balances(slotted)))
     places = {"place": running_count(), "previous_at": last_known("at", include_current=False)}
     placed = lookup(with_running(slotted, _SLOT, ["at", "request_id"], places), shortages, _SLOT)
     takes_next_token = "at >= next_token_at AND (place = tokens + 1 OR previous_at < next_token_at)"
     return placed.withColumn("limited", F.expr(f"(place > tokens AND NOT ({takes_next_token})) IS TRUE"))
 
 
-def _drain_bucket(burst: tuple, slots: Iterator[tuple]) -> Iterator[tuple]:
-    """For each slot with more requests than tokens, yield the tokens it finds and when the next one comes.
+def _slot_balances(slotted: DataFrame) -> DataFrame:
+    """For each slot, what flowed in less what was asked for since its stretch began, ``before`` and ``after`` it."""
+    slots = f"least({MINUTE_MICROS // 2} div {_SLOT_MICROS}, {group_rows(slotted.sparkSession)})"
+    so_far = Window.partitionBy(*_STRETCH).orderBy("slot")
+    return (
+        slotted.groupBy(*_SLOT, "quota")
+        .agg(F.count("*").alias("requests"), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+        .withColumn("stretch", F.expr(f"slot - pmod(slot, greatest({slots}, 1) * {_SLOT_MICROS})"))
+        .withColumn("asked", F.sum("requests").over(so_far))
+        .withColumn("before", F.expr(f"quota * (first_at - stretch) - (asked - requests) * {_TOKEN}"))
+        .withColumn("after", F.expr(f"quota * (last_at - stretch) - asked * {_TOKEN}"))
+        .withColumn("highest", F.max("before").over(so_far))
+    )
+
+
+def _shortages(slots: DataFrame) -> DataFrame:
+    """For each slot with more requests than tokens, the ``tokens`` it finds and when the next one comes.
 
-    A token is worth a minute's microseconds and ``quota`` units flow in per microsecond, so all is integer.
+    A bucket of two or more tokens cannot go from refusing to full within a stretch. Its level there is the balance
+    plus the opening level, less what overflowed, plus a token for each refusal; and the refusals are the deepest
+    debt so far, rounded up to tokens.
     """
-    token, level, clock = MINUTE_MICROS, 0, None
-    for slot, quota, requests, first_at, last_at in slots:
-        full = quota * token
-        level = full if clock is None else min(full, level + quota * (first_at - clock))
-        tokens, begun = divmod(level, token)
-        if tokens < requests:
-            yield *burst, slot, tokens, first_at + (token - begun + quota - 1) // quota
-        level += quota * (last_at - first_at)
-        level -= token * min(requests, level // token)
-        clock = last_at
+    summary = {
+        "last_at": F.max("last_at"),
+        "closing": F.max_by("after", "slot"),
+        "highest": F.max("highest"),
+        "lowest": F.min("after"),
+        "deepest_fall": F.min(F.col("after") - F.col("highest")),
+    }
+    stretches = slots.groupBy(*_STRETCH, "quota").agg(*(value.alias(name) for name, value in summary.items()))
+    schema = "tenant_id bigint, burst bigint, stretch bigint, opening bigint"
+    openings = replay(stretches, _BURST, ["stretch"], ["stretch", "quota", *summary], _carry_level, schema)
+    earlier = Window.partitionBy(*_STRETCH).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        slots.join(openings, _STRETCH)
+        .withColumn("credit", F.expr(f"least(opening, quota * {_TOKEN}L - highest)"))
+        .withColumn("debt", F.least(F.min(F.col("after") + F.col("credit")).over(earlier), F.lit(0)))
+        .withColumn("level", F.expr(f"before + credit - debt + pmod(debt, {_TOKEN})"))
+        .where(f"level div {_TOKEN} < requests")
+        .selectExpr(
+            *_SLOT,
+            f"level div {_TOKEN} AS tokens",
+            f"first_at + ({_TOKEN} - level % {_TOKEN} + quota - 1) div quota AS next_token_at",
+        )
+    )
+
+
+def _carry_level(burst: tuple, stretches: Iterator[tuple]) -> Iterator[tuple]:
+    """Yield the level with which each stretch of a burst opens."""
+    level, clock = 0, None
+    for start, quota, last_at, closing, highest, lowest, deepest_fall in stretches:
+        full = quota * _TOKEN
+        opening = full if clock is None else min(full, level + quota * (start - clock))
+        yield *burst, start, opening
+        debt = min(0, opening + lowest, full + deepest_fall)
+        level, clock = closing + min(opening, full - highest) - debt + debt % _TOKEN, last_at
 
 
 def _judge_single_token(log: DataFrame) -> DataFrame:

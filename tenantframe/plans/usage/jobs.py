@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantframe.operators import rate_limits, sketches, usage
+from tenantframe.operators import peak_load, rate_limits, sketches, usage
 from tenantframe.sources.fleet import Fleet
 
 
@@ -31,6 +31,11 @@ def noisy_neighbour_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.neighbour_impact(Fleet(spark, data_dir)["api_requests"])
 
 
+def shard_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many requests each shard had in flight at its daily worst, and which tenant held most of them."""
+    return peak_load.daily_peaks(Fleet(spark, data_dir)["api_requests"])
+
+
 def usual_suspects(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:
     """Keep the list of tenants that exceed their quota day after day."""
     fleet = Fleet(spark, data_dir)

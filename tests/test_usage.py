@@ -3,10 +3,11 @@
 import bisect
 import random
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 
-from tenantframe.operators import sketches
+from tenantframe.operators import rate_limits, sketches
 from tenantframe.plans.usage import jobs
 from tests.support import at, rows_of, write_export
 
@@ -37,6 +38,17 @@ def test_the_token_bucket_equals_exact_arithmetic(request, tmp_path, session):
     assert rows_of(jobs.rate_limit_token_bucket(spark, data_dir)) == expected
 
 
+def test_a_tenant_that_is_busy_throughout_is_replayed_as_a_few_rows_a_minute(spark, tmp_path):
+    draw, quota, minutes = random.Random(5), 700, 6
+    micros = sorted(draw.randrange(minutes * 60_000_000) for _ in range(1000 * minutes))
+    requests = [{"tenant_id": 1, "requested_at": at(moment / 1e6)} for moment in micros]
+    data_dir = write_export(tmp_path, tenants=[{"minute_quota": quota}], api_requests=requests)
+    with mock.patch.object(rate_limits, "replay", wraps=rate_limits.replay) as replayed:
+        verdicts = rows_of(jobs.rate_limit_token_bucket(spark, data_dir))
+    assert [limited for *_, limited in verdicts] == list(limited_one_by_one(micros, quota))
+    assert replayed.call_args.args[0].count() <= 2 * minutes + 2
+
+
 def test_only_the_bucket_curbs_a_burst_across_the_edge_of_a_minute(spark, tmp_path):
     burst = [{"tenant_id": 1, "requested_at": at(second)} for second in (58, 59, 60, 61)]
     data_dir = write_export(tmp_path, tenants=[{"minute_quota": 2}], api_requests=burst)
