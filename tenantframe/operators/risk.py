@@ -56,6 +56,8 @@ class CrossFit(NamedTuple):
     """The profiles with a ``risk_score``."""
     model: RiskModel
     """The mean of the folds' models, for tenants without a label."""
+    constant_folds: int
+    """How many folds learned nothing from usage, as when they saw only one label, and predict a base rate."""
 
 
 def cross_fit(profiles: DataFrame, folds: int = 5) -> CrossFit:
@@ -79,7 +81,8 @@ def cross_fit(profiles: DataFrame, folds: int = 5) -> CrossFit:
     overall = RiskModel({term: fmean(model.weights[term] for model in models) for term in models[0].weights})
     held_out_score = F.get(F.array(*(model.score() for model in models)), fold)
     score = F.when(F.col(LABEL).isNull(), overall.score()).otherwise(held_out_score)
-    return CrossFit(profiles.withColumn("risk_score", score), overall)
+    constant_folds = sum(not any(map(model.weights.get, FEATURES)) for model in models)
+    return CrossFit(profiles.withColumn("risk_score", score), overall, constant_folds)
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:
@@ -110,8 +113,8 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
 def _fit(examples: DataFrame) -> RiskModel:
     counts = dict(examples.groupBy("label").sum("tenants").collect())
     incidents, others = counts.get(1.0, 0), counts.get(0.0, 0)
-    if min(incidents, others) < len(FEATURES):
-        # Too few of one kind to tell the features apart: predict the smoothed base rate.
+    if not incidents or not others:
+        # With one label there is nothing to tell apart: predict the smoothed base rate.
         return RiskModel({**dict.fromkeys(FEATURES, 0.0), _INTERCEPT: math.log((incidents + 1) / (others + 1))})
     regression = LogisticRegression(weightCol="tenants", regParam=_PRIOR_TENANTS / (incidents + others), tol=1e-4)
     fitted = regression.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples))

@@ -15,7 +15,10 @@ MEASURES = ("requests", "peak_minute", "stored_rows")
 
 _AXES = tuple(f"ln(1 + {measure})" for measure in MEASURES)
 _SETTLED_SHARE = 0.01
-_MAX_STEPS = 100
+
+
+class NotSettled(RuntimeError):
+    """K-means ran out of steps before it reached a grouping that it could verify."""
 
 
 @dataclass(frozen=True)
@@ -52,17 +55,18 @@ class Segments:
         return f"array_min(array({', '.join(options)}))"
 
 
-def segment_tenants(profiles: DataFrame, count: int = 4) -> tuple[DataFrame, Segments]:
+def segment_tenants(profiles: DataFrame, count: int = 4, max_steps: int = 300) -> tuple[DataFrame, Segments]:
     """Add ``segment_no``, rising with mean traffic, and return the segments' means with it.
 
     Lloyd's method starts from equal groups by traffic, so the result is deterministic and never fits worse than
     that plain cut. Each step is one aggregate over the distinct points, weighted by their tenants. It ends with a
-    grouping in which all but one tenant in a hundred are verified to lie nearest to their own group's mean.
+    grouping in which all but one tenant in a hundred are verified to lie nearest to their own group's mean,
+    or raises ``NotSettled``.
     """
     points = materialize(profiles.groupBy(*MEASURES).agg(F.count("*").alias("tenants")))
     grouping = Segments(_equal_group_means(profiles, count))
     groups = _group_means(points, grouping.number())
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         means = _centres(groups)
         spare = _farthest_points(points, Segments(means), count - len(groups))
         improved = Segments(means + spare)
@@ -71,6 +75,8 @@ def segment_tenants(profiles: DataFrame, count: int = 4) -> tuple[DataFrame, Seg
         if not spare and sum(g.moved for g in regrouped) <= _SETTLED_SHARE * sum(g.tenants for g in regrouped):
             break
         grouping, groups = improved, regrouped
+    else:
+        raise NotSettled(f"The segments still move after {max_steps} steps")
     ranked = sorted(groups, key=lambda group: group.mean)
     renumbered = Segments(tuple(grouping.centres[group.number - 1] for group in ranked))
     return renumbered.assign(profiles), Segments(_centres(ranked))

@@ -1,6 +1,7 @@
 """Jobs that fit models to usage."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantframe.operators import risk, segments, trends
 from tenantframe.operators.usage import usage_by_measure, usage_profiles
@@ -27,11 +28,12 @@ def predict_incident_tenants(spark: SparkSession, data_dir: str, out_dir: str |
     Stores the model, for ``RiskModel.load``, and its quality on the tenants that it was not trained on.
     """
     outputs = Outputs(spark, out_dir)
-    scored, model = risk.cross_fit(_profiles(Fleet(spark, data_dir), "plan_name", "had_incident"))
+    scored, model, constant_folds = risk.cross_fit(_profiles(Fleet(spark, data_dir), "plan_name", "had_incident"))
+    quality = risk.held_out_quality(scored).withColumn("constant_folds", F.lit(constant_folds))
     side_by_side(
         spark,
         lambda: model.save(outputs.table("incident_model")),
-        lambda: outputs.table("incident_model_quality").replace(risk.held_out_quality(scored)),
+        lambda: outputs.table("incident_model_quality").replace(quality),
     )
     return scored.select("tenant_id", "had_incident", "requests", "risk_score")
 

@@ -23,8 +23,9 @@ def select_site_pages(
 
     With ``is_file_tree``, ``data_dir`` is the root folder of one site instead of an export.
     """
-    files = read_file_tree(spark, data_dir) if is_file_tree else Fleet(spark, data_dir)["site_files"]
-    return files.where(PathFilter(tuple(include), tuple(exclude)).matches()).select(
+    wanted = PathFilter(tuple(include), tuple(exclude)).matches()
+    files = read_file_tree(spark, data_dir, where=wanted) if is_file_tree else Fleet(spark, data_dir)["site_files"]
+    return files.where(wanted).select(
         "file_id", "site_id", "file_path", F.substring_index("file_path", "/", -1).alias("file_name"), "file_text"
     )
 

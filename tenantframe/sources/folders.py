@@ -1,24 +1,27 @@
 """Reads a folder tree of documents as a table."""
 
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantframe.session import map_batches, shuffle_partitions, small_frame
 from tenantframe.sources.files import Location
 
 _ENTRIES = "file_path string, is_folder boolean"
+_FILES_PER_BATCH = 64
 
 
-def read_file_tree(spark: SparkSession, root: str, site_id: int = 0) -> DataFrame:
-    """Every file under ``root`` as a row of one site: its path from the root and its whole text.
+def read_file_tree(spark: SparkSession, root: str, site_id: int = 0, where: Column | str = "true") -> DataFrame:
+    """The files under ``root`` as rows of one site: each one's path from the root and its whole text.
 
-    Text that is not UTF-8 is null. Spark's own readers skip names that begin with an underscore or a dot,
-    which sites use for drafts and settings, so here the executors list and fetch the files themselves.
+    Only files whose ``file_path`` passes ``where`` are opened. A byte that is not UTF-8 is read as the replacement
+    character. Spark's own readers skip names that begin with an underscore or a dot, which sites use for drafts
+    and settings, so here the executors list and fetch the files themselves.
     """
     uri = Location(spark, str(root)).uri().replace("s3a://", "s3://", 1)
     entries = small_frame(spark, [("", True)], _ENTRIES)
@@ -27,7 +30,7 @@ def read_file_tree(spark: SparkSession, root: str, site_id: int = 0) -> DataFram
         listed = map_batches(entries, partial(_open_folders, uri, recursive), _ENTRIES)
         entries = listed.repartition(shuffle_partitions(spark), "file_path")
     site = F.lit(site_id).cast("bigint")
-    return map_batches(entries, partial(_fetch_files, uri), "file_path string, file_text string").select(
+    return map_batches(entries.where(where), partial(_fetch_files, uri), "file_path string, file_text string").select(
         F.xxhash64(site, "file_path").alias("file_id"), site.alias("site_id"), "file_path", "file_text"
     )
 
@@ -48,12 +51,11 @@ def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch])
 
 def _fetch_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(uri)
+
+    def fetch(path: str) -> str:
+        with store.open_input_file(f"{root.rstrip('/')}/{path}") as stream:
+            return stream.read().decode(errors="replace")
+
     for batch in batches:
-        for path in batch["file_path"].to_pylist():
-            with store.open_input_file(f"{root.rstrip('/')}/{path}") as stream:
-                content = stream.read()
-            try:
-                text = content.decode()
-            except UnicodeDecodeError:
-                text = None
-            yield pa.record_batch({"file_path": [path], "file_text": pa.array([text], pa.string())})
+        for paths in itertools.batched(batch["file_path"].to_pylist(), _FILES_PER_BATCH):
+            yield pa.record_batch({"file_path": paths, "file_text": list(map(fetch, paths))})

@@ -1,14 +1,11 @@
 """The learned models beat plain baselines on held-out tenants and can be stored and used again."""
 
-import os
-from pathlib import Path
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tenantframe.operators import risk
-from tenantframe.operators.segments import MEASURES, Segments, segment_tenants
+from tenantframe.operators.segments import MEASURES, NotSettled, Segments, segment_tenants
 from tenantframe.operators.usage import usage_profiles
 from tenantframe.plans.models import jobs
 from tenantframe.sources.fleet import Fleet
@@ -18,8 +15,8 @@ from tests.support import at, rows_of, write_export
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
-def fleet(request, spark):
-    return Fleet(spark, Path(os.environ["TEST_DATA_DIR"], request.param))
+def fleet(request, spark, samples):
+    return Fleet(spark, samples / request.param)
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +104,20 @@ def test_fewer_points_than_segments_get_one_each(frame):
 def test_forecasts_count_idle_days_and_never_go_negative(spark, tmp_path, per_day, expected):
     requests = [{"requested_at": at(86400 * day)} for day, count in enumerate(per_day) for _ in range(count)]
     assert rows_of(jobs.forecast_shard_load(spark, write_export(tmp_path, api_requests=requests))) == [(1, *expected)]
+
+
+def test_a_few_incidents_are_learned_from_and_none_at_all_is_reported(spark):
+    def fit(incidents):
+        usage = ["id AS requests", "id AS peak_minute", "0 AS stored_rows", "'free' AS plan_name"]
+        tenants = spark.range(60).selectExpr("id AS tenant_id", *usage, f"id < {incidents} AS had_incident")
+        return risk.cross_fit(tenants)
+
+    few = fit(4)
+    assert few.model.weights["traffic"] < 0
+    assert (few.constant_folds, fit(0).constant_folds) == (0, 5)
+
+
+def test_segments_that_have_not_settled_are_not_passed_off_as_verified(spark):
+    usage = (f"bigint(pow(1.01, pow(id, 2) / 500)) AS {measure}" for measure in MEASURES)
+    with pytest.raises(NotSettled):
+        segment_tenants(spark.range(1000).selectExpr("id AS tenant_id", *usage), max_steps=1)

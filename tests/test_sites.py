@@ -6,7 +6,7 @@ from tenantframe.operators import pages
 from tenantframe.operators.pages import Markers
 from tenantframe.plans.sites import jobs
 from tenantframe.sources.fleet import Fleet
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 
 @pytest.mark.parametrize(
@@ -65,6 +65,8 @@ def test_a_folder_tree_is_read_whole_at_any_depth(spark, tmp_path):
     (root / "broken.html").write_bytes(b"\xff\xfe")
 
     found = jobs.select_site_pages(spark, root, is_file_tree=True)
-    assert dict(rows_of(found, "file_path", "file_text")) == {**selected, "broken.html": None}
+    assert dict(rows_of(found, "file_path", "file_text")) == {**selected, "broken.html": "\ufffd\ufffd"}
     notes = jobs.select_site_pages(spark, root, include=["a/*"], exclude=["*.html"], is_file_tree=True)
     assert rows_of(notes, "file_name") == [("notes.md",)]
+    between_listing_and_fetching = executed_plan(notes).split("MapInArrow")[1]
+    assert "RLIKE" in between_listing_and_fetching
