@@ -5,18 +5,12 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from tenantframe.operators.security import (
-    PREDICATE_FORMS,
-    AccessDenied,
-    Caller,
-    Policy,
-    SecuredTables,
-    role_predicate,
-    sql_predicate,
-)
+from tenantframe.operators.grants import PREDICATE_FORMS, AccessDenied, Caller
+from tenantframe.operators.security import Policy, SecuredTables, role_predicate, sql_predicate
 from tenantframe.operators.sessions import reads_everything
 from tenantframe.plans.security import jobs
 from tenantframe.plans.sessions import jobs as session_jobs
+from tenantframe.sources.fleet import Fleet
 from tenantframe.sources.table import Outputs
 from tests.support import at, executed_plan, rows_of, sql_rows, stopped_before_commit, stored_in_order
 
@@ -100,6 +94,22 @@ def test_a_sql_predicate_that_matches_twice_doubles_no_row(spark, facts):
     assert rows_of(Policy(twice).visible(facts)) == FACTS[:2]
 
 
+def test_sql_predicates_of_one_name_do_not_replace_each_other(spark, facts, frame):
+    query = "SELECT 1 FROM listed WHERE listed.id = tenant"
+    one, two = (sql_predicate(spark, "allowed", query, listed=frame("id int", (tenant,))) for tenant in (1, 2))
+    assert [rows_of(Policy(predicate).visible(facts)) for predicate in (one, two)] == [FACTS[:2], FACTS[2:3]]
+
+
+def test_every_form_runs_the_one_tenant_count_as_a_parquet_filter(spark, sample_dir):
+    fleet = Fleet(spark, sample_dir)
+    admin = Caller(*fleet["session_details"].where("read_all").select(*Caller._fields).dropna().first())
+    for form in PREDICATE_FORMS.values():
+        policy = Policy.for_caller(fleet["session_details"], admin, form)
+        tables = SecuredTables(spark, {"tenant_rows": fleet["tenant_rows"]}, policy)
+        plan = tables.sql(jobs.OWN_ROWS, tenant=3)._jdf.queryExecution().sparkPlan().toString()
+        assert "EqualTo(tenant_id,3)" in plan
+
+
 def test_the_role_policy_follows_the_latest_login(frame, facts):
     # The user names are made up for the test.
     history = [(1, "ann", at(2), True), (2, "ann", at(1), False), (3, "bo", at(1), True), (4, "bo", at(1), None)]
