@@ -19,7 +19,10 @@ _PRESENTATION_WEIGHT = 0.1
 _LINK_WEIGHT = 0.2
 # Even text that never varies keeps a trace of importance, so that a site of identical pages loses none of it.
 _LEAST_CONTENT = 0.01
-_DOMINANT_SHARE, _ARTICLE_SHARE, _MINOR_SHARE = 0.7, 0.25, 0.15
+# The shares of its parent's information that make a branch the main one, by itself or with the title, or a minor one.
+_DOMINANT_SHARE, _TITLED_SHARE, _MINOR_SHARE = 0.7, 0.33, 0.15
+# The share of the page's information that makes a marked article without a title credible.
+_ARTICLE_SHARE = 0.25
 
 
 class SiteNode(NamedTuple):
@@ -57,13 +60,13 @@ def main_text(page: Page, site: Mapping[int, SiteNode], threshold: float, trust_
     """The page's blocks outside unimportant branches, joined by spaces.
 
     A branch is unimportant if nothing in it reaches ``threshold`` times the importance of the page's most
-    informative text, or if it is a minor box beside the branch that holds most of the information. An element
-    that the site's tree lacks counts as unique to the page.
+    informative text, or if it is a lesser box beside the main branch, which holds the title and much of the
+    information or else most of it. An element that the site's tree lacks counts as unique to the page.
     """
     branches = {element: _Branch() for element in page.elements}
     _summarise(page, branches)
     if trust_markup:
-        _discount_furniture(page, branches)
+        _discount_furniture(page, branches, site)
         _weigh(page, branches, site)
         _discount_outside_articles(page, branches)
     floor = threshold * _weigh(page, branches, site)
@@ -104,19 +107,23 @@ def _summarise(page: Page, branches: Mapping[Element, _Branch]) -> None:
             branch.has_article |= child.has_article
 
 
-def _discount_furniture(page: Page, branches: Mapping[Element, _Branch]) -> None:
+def _discount_furniture(page: Page, branches: Mapping[Element, _Branch], site: Mapping[int, SiteNode]) -> None:
     total, below_article = branches[page.elements[0]].chars, set()
     for element in page.elements[1:]:
         branch = branches[element]
         if _is_article(element) or element.parent in below_article:
             below_article.add(element)
+        if element.tag == "h1" and element.key in site and site[element.key].content > 0.5:
+            # A headline that differs from page to page is the article's, whatever box it stands in.
+            continue
         if not branches[element.parent].weight:
             branch.weight = 0
         elif element.tag != "main" and (element.tag in FURNITURE or names_furniture(element.names)):
             # A form or a "has-sidebar" box may wrap the whole page, and an article's own header holds its title.
             may_wrap = branch.has_article or element.tag not in FURNITURE - {"form"}
             wraps = may_wrap and 2 * branch.chars > total
-            if not (branch.has_title and (wraps or element in below_article)):
+            only_article = wraps and element.tag == "article" and not branches[page.elements[0]].has_title
+            if not (only_article or (branch.has_title and (wraps or element in below_article))):
                 branch.weight = 0
 
 
@@ -161,12 +168,16 @@ def _weigh(page: Page, branches: Mapping[Element, _Branch], site: Mapping[int, S
 
 
 def _dominant_child(element: Element, branches: Mapping[Element, _Branch]) -> Element | None:
-    least = _DOMINANT_SHARE * branches[element].information
-    return next((c for c in element.children if c.tag not in PROSE and branches[c].information > least), None)
+    total, boxes = branches[element].information, [child for child in element.children if child.tag not in PROSE]
+    titled = (box for box in boxes if branches[box].has_title and branches[box].information > _TITLED_SHARE * total)
+    largest = (box for box in boxes if branches[box].information > _DOMINANT_SHARE * total)
+    return next(titled, None) or next(largest, None)
 
 
 def _is_minor(element: Element, dominant: Element | None, branches: Mapping[Element, _Branch]) -> bool:
     branch = branches[element]
     if dominant is None or branch.has_title or element.tag in PARAGRAPHS or element.label == dominant.label:
         return False
+    if branches[dominant].has_title and not branch.has_article:
+        return True
     return branch.information < _MINOR_SHARE * branches[element.parent].information

@@ -42,6 +42,8 @@ def articles(corpus_dir):
         ("<article><p>Text<aside>x</aside><div class=ad-box>y</div><form>z</form></article><div>out</div>", "Text"),
         ("<main><p>Text</p><section id=userComments><article>A far longer remark</article></section></main>", "Text"),
         ("<form><div class=has-sidebar><h1>Title</h1><p>Text</p><div role=navigation>x</div></div>", "Title Text"),
+        ("<div class=a><h1>Title</h1><p>Its text</div><div class=b><p>A reader's remark</div>", "Title Its text"),
+        ("<nav>x</nav><article class=tag-social><h2>Title</h2><p>Text</article>", "Title Text"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
     ],
 )
@@ -79,6 +81,15 @@ def test_entropy_alone_removes_a_template_that_names_nothing(frame, broadcast_by
     assert rows_of(extracted, "page_id", "text") == [*expected, (8, "No host")]
 
 
+def test_a_headline_that_varies_is_kept_even_in_the_sites_header(frame):
+    def page(n):
+        return f"<header><a href=/>Home</a><h1>{prose(-n, 3)}</h1></header><article><p>{prose(n, 9)}</article>"
+
+    pages = frame(PAGES, *((n, "http://a.test/", page(n)) for n in (1, 2, 3)))
+    found = rows_of(extract_main_text(pages, build_style_trees(pages)), "page_id", "text")
+    assert found == [(n, f"{prose(-n, 3)} {prose(n, 9)}") for n in (1, 2, 3)]
+
+
 def test_the_job_returns_every_article_exactly(spark, sample_dir):
     found = rows_of(jobs.page_main_text(spark, sample_dir), "page_id", "text", "n_chars")
     assert found == sorted((n, text, len(text)) for n, text in articles(sample_dir).items())
