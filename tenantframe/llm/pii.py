@@ -87,8 +87,9 @@ def bootstrap_tagger(
 ) -> Tagger:
     """Train without labels, on spans that are planted in a ``sample`` of the corpus's own prose.
 
-    It learns passwords and access keys, IBANs, and the forms of the four base kinds that their patterns miss:
-    disguised e-mail addresses, IPv6, mistyped card numbers and national phone numbers. It does not learn names.
+    It learns passwords and access keys (``secret``), ``iban``, and forms that the base patterns miss: disguised
+    e-mail addresses (``mailbox``), IPv6 (``host``), mistyped card numbers (``account``) and national phone numbers
+    (``telephone``). It does not learn names.
     """
     rows = with_draw(docs.select(F.lit(0).alias("id"), F.col(text_column).alias("text")))
     texts = sorted({text for (text,) in within_bound(rows, sample).select(whole_text("text")).collect()})
@@ -117,8 +118,8 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger, text_column: str = "te
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        found = tagger.find(texts)
-        return pa.array([_redacted(text, base + more) if base or more else None for text, base, more in found], "string")
+        changed = [_redacted(text, base + more) if base or more else None for text, base, more in tagger.find(texts)]
+        return pa.array(changed, pa.string())
 
     return docs.withColumn(text_column, F.coalesce(sliced_udf(redact, "string")(whole_text(text_column)), text_column))
 

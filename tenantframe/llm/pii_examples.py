@@ -9,16 +9,16 @@ from tenantframe.llm.pii_patterns import Span
 
 # Forms of personal data. Square brackets enclose the span, and {d3-5} stands for three to five characters of ALPHABETS.
 FORMS = {
-    "email_like": (
+    "mailbox": (
         "[{l2-9}.{d1-3}@{l3-8}{d0-1}.{l4-8}.{l2-3}]", "[{l3-9}.{l3-9}@{l4-9}.{l2-3}]", "[{l3-9}{d0-3}@{l4-9}.{l2-3}]",
         "[{l3-9}(at){l4-9}.{l2-3}]", "[{l3-9} (at) {l4-9} (dot) {l2-3}]", "[{l3-9}@{l4-9}(dot){l2-3}]",
     ),
-    "ip_like": (
+    "host": (
         "[{d1-3}.{d1-3}.{d1-3}.{d1-3}]", "[{d2-3}.{d2-3}.{d2-3}.{d2-3}]", "[{h4}:{h3-4}::{h2-4}:{h1-4}:{h2-4}]",
         "[{h4}:{h3-4}:{h1-4}:{h1-4}:{h1-4}:{h4}:{h3-4}:{h4}]",
     ),
-    "card_like": ("[{d16}]", "[{d15-16}]", "[{d4} {d4} {d4} {d4}]", "[{d4}-{d4}-{d4}-{d4}]", "[{d4} {d6} {d5}]"),
-    "phone_like": (
+    "account": ("[{d16}]", "[{d15-16}]", "[{d4} {d4} {d4} {d4}]", "[{d4}-{d4}-{d4}-{d4}]", "[{d4} {d6} {d5}]"),
+    "telephone": (
         "[+{d1} ({d3}) {d3}-{d4}]", "[+{d2} {d2-3} {d3-4} {d4}]", "[({d3}) {d3}-{d4}]", "[{d3}-{d3}-{d4}]",
     ),
     "iban": ("[{u2}{d18-22}]", "[{u2}{d2} {d4} {d4} {d4} {d4} {d2-4}]"),

@@ -108,7 +108,7 @@ def test_redaction_replaces_personal_data_and_nothing_else(frame, tagger):
     cases = {text: text for text in clean} | {
         "😀 Write to jo.1@mail.example.com today": "😀 Write to [EMAIL] today",
         "from 10.20.30.40 with 4111 1111 1111 1111": "from [IP] with [CARD]",
-        "call +1 (202) 555-0143 or (202) 555-0199 now": "call [PHONE] or [PHONE_LIKE] now",
+        "call +1 (202) 555-0143 or (202) 555-0199 now": "call [PHONE] or [TELEPHONE] now",
         "use password=3f9a0c1be47d2a6c58 there": "use password=[SECRET] there",
         "ann@10.0.0.1": "[EMAIL]",
     }
