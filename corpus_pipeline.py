@@ -4,13 +4,15 @@ Each stage takes the session, the documents that the stage before it kept, and t
 return the columns they were given. A null text counts as empty, and an empty table passes through every stage.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantframe.llm import pii, steps
 from tenantframe.llm.corpus import read_table
 from tenantframe.llm.simhash import drop_simhash_duplicates
-from tenantframe.sources.workspace import materialize
+from tenantframe.sources.workspace import briefly_stored, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +55,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    A stage's files are removed once the next stage's are complete, so at most two copies of the corpus are held.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as latest:
+        for stage in earlier:
+            with latest.pop_all():
+                docs = latest.enter_context(briefly_stored(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
