@@ -187,6 +187,11 @@ def publish(
     return table.read(table.commit(_with_constraints(draft, required).with_trust(trust), batch))
 
 
+def publish_remainder(table: Table, draft: Snapshot, batch: Batch | None = None) -> None:
+    """Publish a draft that only leaves rows out. Those that stay are not held to rules that are newer than they are."""
+    publish(table, draft, batch=batch, changed=table.read(draft.changed(segments=())))
+
+
 def store_keyed(table: Table, rows: DataFrame, *key: str) -> DataFrame:
     """Replace a table with ``rows`` in the order of a primary key, verified before anyone can read them."""
     draft = table.draft(rows, table.blank(rows.schema), Clustered(*key))

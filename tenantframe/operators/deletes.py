@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tenantframe.operators.constraints import publish
+from tenantframe.operators.constraints import publish_remainder
 from tenantframe.operators.graph import nearest_marked
 from tenantframe.operators.joins import lookup
 from tenantframe.operators.tenants import rows_per_tenant, with_figures
@@ -26,7 +26,7 @@ def publish_deletes(table: Table, deleted: DataFrame, violations: Table, batch:
     faults = rows_per_tenant(dangling, "violations")
     if not table.has_applied(batch):
         allowed = lookup(removed, faults, "tenant_id", "anti")
-        publish(table, table.draft(current.join(allowed, "row_id", "anti")), batch=batch)
+        publish_remainder(table, table.draft(current.join(allowed, "row_id", "anti")), batch)
 
     sizes = {"current_rows": current, "removed_rows": removed, "live_rows": table.read()}
     return with_figures(*(rows_per_tenant(rows, name) for name, rows in sizes.items()), faults).selectExpr(

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantframe.functions.numbers import or_zero
-from tenantframe.operators.constraints import publish
+from tenantframe.operators.constraints import publish_remainder
 from tenantframe.operators.joins import lookup, union_all
 from tenantframe.session import side_by_side, small_frame
 from tenantframe.sources.files import Location
-from tenantframe.sources.snapshot import Batch, Snapshot
+from tenantframe.sources.snapshot import Batch, Field, Snapshot
 from tenantframe.sources.table import FILE, Outputs, Table, file_path
 
 
@@ -125,7 +125,7 @@ def purge_copies(erasure: Erasure, copies: Mapping[str, Copy]) -> DataFrame:
     def purge(name: str, copy: Copy) -> tuple:
         if copy.beyond_use:
             return name, "beyond_use", []
-        publish(copy.table, copy.table.draft(erasure.remainder(copy.table.read(), "row_id")))
+        publish_remainder(copy.table, copy.table.draft(erasure.remainder(copy.table.read(), "row_id")))
         left = copy.table.discard_superseded()
         return name, "awaiting_removal" if left else "purged", left
 
@@ -172,12 +172,16 @@ def _on_record(table: Table, found: DataFrame) -> DataFrame:
 
 
 def stored_links(holding: Holding) -> tuple[DataFrame, list[str]]:
-    """The links and files of the rows in every folder that any version of a table has used, and those folders.
+    """The links and files of the rows in every folder that a table or its companions ever used, and the folders.
 
     Folders with the same columns share one scan, however many there are. Removed ones are left out.
     """
     table = holding.table
-    latest = {part.path: (version.fields, part) for version in table.history() for part in version.segments}
+    latest = {}
+    for version in table.history():
+        latest |= {part.path: (version.fields, part) for part in version.segments}
+        for name in _companions_with_tenants(version):
+            latest |= {part.path: ((Field("tenant_id", "bigint"),), part) for part in version.companions[name]}
     present = [path for path in latest if Location(table.spark, path).exists()]
     alike = defaultdict(list, {table.snapshot().fields: []})
     for fields, part in map(latest.get, present):
@@ -211,7 +215,7 @@ def _charges(erasure: Erasure, links: DataFrame, place: str, row_link: str | Non
 
 
 def _erase_from(erasure: Erasure, holding: Holding, batch: Batch) -> int:
-    """Rewrite one table, verify the written rows, publish them, and return how many there are."""
+    """Rewrite one table and its companions, verify the written rows, publish them, and return how many there are."""
     table = holding.table
     if table.has_applied(batch):
         return table.read().count()
@@ -220,5 +224,11 @@ def _erase_from(erasure: Erasure, holding: Holding, batch: Batch) -> int:
     rows_left, missed = written.agg(or_zero(F.sum("count")), F.count("charged_to")).first()
     if missed:
         raise ErasureIncomplete(f"Erased rows remain in the draft of {table.path}")
-    publish(table, draft, batch=batch)
+    cleared = {name: erasure.remainder(table.read_companion(name)) for name in _companions_with_tenants(draft)}
+    companions = {name: table.draft_companion(rows) for name, rows in cleared.items()}
+    publish_remainder(table, draft.with_companions(companions, append=False), batch)
     return rows_left
+
+
+def _companions_with_tenants(version: Snapshot) -> list[str]:
+    return [name for name, parts in version.companions.items() if any("tenant_id" in part.columns for part in parts)]

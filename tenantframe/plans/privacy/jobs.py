@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantframe.functions.clock import utc_stamp
-from tenantframe.operators.constraints import publish
+from tenantframe.operators.constraints import publish_remainder
 from tenantframe.operators.copy_register import CopyRegister
 from tenantframe.operators.deletes import cascade
 from tenantframe.operators.erasure import Erasure, Holding, erase, erasure_progress, leaving_tenants
@@ -72,7 +72,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     deletes = fleet["row_writes"].where("write_kind = 'delete'")
     doomed = cascade(fleet["tenant_rows"], leaving_tenants(fleet["tenants"]), deletes)
     table = fleet.checkout("tenant_rows", Outputs(spark, out_dir))
-    publish(table, table.draft(table.read().join(doomed, "row_id", "anti")))
+    publish_remainder(table, table.draft(table.read().join(doomed, "row_id", "anti")))
     return doomed
 
 

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tenantframe.operators.erasure import Copy, Erasure, Holding, purge_copies, restore_backup, stored_links
+from tenantframe.operators.write_queue import REJECTED
 from tenantframe.plans.privacy import jobs
+from tenantframe.plans.versions.jobs import governed_write_batch
 from tenantframe.sources.layout import FolderPerKey
 from tenantframe.sources.table import Outputs
 from tests.support import assert_agrees_with_its_sql, at, executed_plan, rows_of, stopped_before_commit, write_export
@@ -116,3 +118,13 @@ def test_copies_of_an_earlier_process_are_replaced_and_count_as_purged_once_remo
     assert current["clean"] == f"file:{tmp_path}/clean"
     assert rows_of(spark.read.parquet(current["mixed"])) == [(None,), (2,), (2,)]
     assert (tmp_path / "emptied").exists()
+
+
+def test_an_erasure_reaches_the_quarantine_that_is_stored_with_a_table(spark, tmp_path):
+    tenants, writes = [{"erase_requested_at": at(0)}, {}], [{"tenant_id": 1}, {"tenant_id": 2}]
+    data_dir, outputs = write_export(tmp_path / "export", tenants=tenants, row_writes=writes), Outputs(spark, tmp_path)
+    governed_write_batch(spark, data_dir, outputs.root)
+    jobs.erase_tenants(spark, data_dir, outputs.root)
+    assert rows_of(outputs.table("tenant_rows").read_companion(REJECTED), "tenant_id") == [(2,)]
+    leftovers = outputs.table("erasure_leftovers").read().where("location LIKE '%/companions/%'")
+    assert rows_of(leftovers, "table_name", "rows_held") == [("tenant_rows", 1)]
