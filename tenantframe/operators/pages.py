@@ -11,7 +11,7 @@ from tenantframe.functions import is_true
 from tenantframe.functions.clock import format_date
 from tenantframe.functions.numbers import or_zero
 from tenantframe.functions.text import fill_template, matches_wildcard, text_or
-from tenantframe.operators.joins import lookup
+from tenantframe.operators.joins import lookup, union_all
 
 # A site's conventions: its stylesheet, its settings file, and the language of a site that names none.
 STYLESHEET_PATH = "style.css"
@@ -103,8 +103,8 @@ def restyle(files: DataFrame, pages: PathFilter = PAGES, markers: Markers = STYL
     fragment = fill_template(STYLE_BLOCK, start=F.lit(markers.start), lines=lines, end=F.lit(markers.end))
     sheets = files.where(F.col("file_path") == STYLESHEET_PATH).where("file_text IS NOT NULL")
     styles = sheets.select("site_id", fragment.alias("fragment"))
-    styled = lookup(files.withColumn("is_page", pages.matches()), styles, "site_id")
-    styled = styled.withColumn("fragment", F.when(F.col("is_page"), F.col("fragment")))
+    marked = files.withColumn("is_page", is_true(pages.matches()))
+    styled = union_all([lookup(marked.where("is_page"), styles, "site_id"), marked.where("NOT is_page")])
     return replace_marked_blocks(styled, "fragment", markers).drop("fragment")
 
 
