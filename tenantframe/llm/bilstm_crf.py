@@ -19,7 +19,7 @@ MARGIN = 24
 
 _HIDDEN, _EMBEDDED = 12, 8
 _OTHER_LOWER, _OTHER_UPPER, _OTHER_SYMBOL = 128, 129, 130
-_WINDOWS_AT_ONCE = 768
+_WINDOWS_AT_ONCE = 640
 _TRAINING_WINDOW, _TRAINING_BATCH, _RATE = 80, 48, 0.02
 # A little gradient passes a clipped unit, so that it can come back into use.
 _LEAK = np.float32(0.02)
@@ -112,10 +112,7 @@ class BiLstmCrf:
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
         """The best tags of each window, by the Viterbi algorithm."""
-        # No tag can pay where it trails "outside" by more than its transitions could make up for.
-        gains = np.maximum(self.transitions - self.transitions[0, 0], 0)
-        most = gains[0].max() + gains[1:, 1:].max() + gains[:, 0].max()
-        contested = ((scores[:, 1:].max(axis=1) - scores[:, 0]).max(axis=0) + most >= 0).nonzero()[0]
+        contested = np.flatnonzero(self._best_gain(scores) >= 0)
         tags = np.zeros(scores[:, 0].shape, np.uint8)
         if len(contested):
             best, moves = np.ascontiguousarray(scores[:, :, contested]), self.transitions[:, :, None]
@@ -138,7 +135,7 @@ class BiLstmCrf:
 
         active, cells = map(np.array, zip(*trace))
         enter, stay, show, candidate = np.moveaxis(active, 2, 0)
-        # Each unit's effect on the cell, or for the output gate on the hidden state; scaled below by what they are worth.
+        # Each unit's effect on the cell, or the output gate's on the hidden state; scaled below by their slopes.
         d_active = np.stack([candidate, np.r_[0 * cells[:1], cells[:-1]], cells, enter], axis=2)
         d_active *= np.maximum((np.abs(active) < 1) & (active != 0), leak)
         cell_passes = np.maximum(np.abs(cells) < 1, leak)
@@ -158,6 +155,19 @@ class BiLstmCrf:
         d_embeddings = [np.bincount(symbols.ravel(), d.ravel(), _OTHER_SYMBOL + 1) for d in d_embedded.swapaxes(0, 1)]
         return [np.array(d_embeddings), d_gates, d_outputs, d_scores.sum(axis=(0, 2))[:, None], d_transitions]
 
+    def _best_gain(self, scores: np.ndarray) -> np.ndarray:
+        """For each window, an upper bound on what any span could score beyond leaving its symbols outside.
+
+        Where that is negative, as nearly everywhere, the best path is known without searching for it.
+        """
+        moves = self.transitions - self.transitions[0, 0]
+        enter, stay, leave = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
+        gains = scores[:, 1:].max(axis=1) - scores[:, 0]
+        for at in range(1, len(gains)):
+            gains[at] += np.maximum(gains[at - 1] + stay, enter)
+        gains[:-1] += leave
+        return gains.max(axis=0)
+
     def _read(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
         """Run both directions, and return each step's input, which begins with the hidden state before it."""
         length, windows = symbols.shape
