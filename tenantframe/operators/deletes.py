@@ -42,7 +42,7 @@ def publish_deletes(table: Table, deleted: DataFrame, violations: Table, batch:
 def cascade(rows: DataFrame, tenants: DataFrame, deleted: DataFrame) -> DataFrame:
     """Every row that depends, at any depth, on a ``deleted`` row id or on a row of one of ``tenants``."""
     flagged = lookup(rows, tenants.selectExpr("tenant_id", "true AS leaves"), "tenant_id")
-    flagged = lookup(flagged, deleted.selectExpr("row_id", "true AS deleted").distinct(), "row_id")
+    flagged = flagged.join(deleted.selectExpr("row_id", "true AS deleted").distinct(), "row_id", "left")
     nodes = flagged.selectExpr(
         "row_id AS node", "tenant_id", "parent_row_id AS parent", "(leaves OR deleted) IS TRUE AS marked"
     )

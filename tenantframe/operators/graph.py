@@ -52,7 +52,7 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     met = [materialize(starts.select("node"))]
     jumps = materialize(links.where("next IS NOT NULL").select("node", "next"))
     while True:
-        further = materialize(lookup(union_all(met), jumps, "node", "inner").selectExpr("next AS node"))
+        further = materialize(union_all(met).join(jumps, "node").selectExpr("next AS node"))
         if further.isEmpty():
             return union_all(met)
         met.append(further)

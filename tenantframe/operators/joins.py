@@ -16,7 +16,8 @@ def lookup(
 
     ``on`` names the keys, or maps those of the rows to those of the directory. ``how`` is left, inner,
     semi or anti. Spark broadcasts the directory if it measures it to be small; otherwise both sides are
-    shuffled and adaptive execution splits the partition of a hot key over many tasks.
+    shuffled and adaptive execution splits the partition of a hot key over many tasks. That forgoes reusing an
+    earlier partitioning, so use a plain join where no key can be hot.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}

@@ -1,13 +1,15 @@
 """Commits a write queue run by run with a feed of the changes, and keeps a replica in step from that feed."""
 
+from operator import methodcaller
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantframe.operators.versioning import ACTION, IS_DELETE, VersionedTable, draft_changes
+from tenantframe.operators.versioning import ACTION, IS_DELETE, Rewrite, VersionedTable
 from tenantframe.operators.write_queue import HANDLED, WriteQueue
 from tenantframe.operators.writes import last_writes
 from tenantframe.sources.snapshot import Batch
-from tenantframe.sources.table import FILE, Table
+from tenantframe.sources.table import Table
 
 FEED = "change_feed"
 REPLICATED = ("row_id", "tenant_id", "content_text", "row_version")
@@ -60,9 +62,9 @@ def follow_feed(table: Table, replica: Table) -> None:
     """Apply to the replica, one commit each, the runs of the table's feed that it lacks. The table is not read."""
     for run_no in range(_last_run(replica) + 1, _last_run(table) + 1):
         feed = table.read_companion(FEED).where(F.col("run_no") == run_no)
-        held = replica.read(located=True).join(feed, "row_id", "semi").select("row_id", FILE)
-        changed = feed.join(held, "row_id", "left").withColumn(IS_DELETE, F.col("write_kind") == "delete")
-        replica.commit(draft_changes(replica, replica.snapshot(), "row_id", changed), Batch(_RUNS, run_no))
+        rewrite = Rewrite.around(replica, replica.snapshot(), methodcaller("join", feed, "row_id", "semi"))
+        changed = feed.withColumn(IS_DELETE, F.col("write_kind") == "delete")
+        replica.commit(rewrite.draft("row_id", changed), Batch(_RUNS, run_no))
 
 
 def verify_replica(table: Table, replica: Table) -> None:

@@ -5,6 +5,7 @@ A version says only that a higher one means a later change: versions are unique
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,17 +72,27 @@ def add_row_version(table: Table, name: str, key: str) -> None:
     table.commit(current.with_fields(Field(name, "bigint", initial=f"`{key}`")))
 
 
-def draft_changes(table: Table, base: Snapshot, key: str, changed: DataFrame, layout: Layout = AS_COMPUTED) -> Snapshot:
-    """Draft ``base`` with whole ``changed`` rows put in, or taken out if ``is_delete``.
+class Rewrite(NamedTuple):
+    """A version of a table, split into the files that a change has ``touched`` and the ``rest``, which stay."""
 
-    Each row names the ``FILE`` that holds its old form, if any, and only those files are rewritten.
-    """
-    files = changed.select(FILE).dropna().distinct().select(file_path())
-    touched, rest = table.split(base, [path for (path,) in files.collect()])
-    rows = changed.where(~F.col(IS_DELETE)).select(*(name for name in base.names if name in changed.columns))
-    if touched.segments:
-        rows = union_all([table.read(touched).join(changed, key, "anti"), rows])
-    return table.draft(rows, rest, layout, append=True)
+    table: Table
+    touched: Snapshot
+    rest: Snapshot
+
+    @classmethod
+    def around(cls, table: Table, base: Snapshot, pick: Callable[[DataFrame], DataFrame]) -> Self:
+        """Touch the files with rows that ``pick`` keeps. Only the columns that it needs are read to find them."""
+        files = pick(table.read(base, located=True)).select(FILE).distinct().select(file_path())
+        return cls(table, *table.split(base, [path for (path,) in files.collect()]))
+
+    def rows(self) -> DataFrame:
+        return self.table.read(self.touched)
+
+    def draft(self, key: str, changed: DataFrame, layout: Layout = AS_COMPUTED) -> Snapshot:
+        """Draft the table with whole ``changed`` rows put in, or taken out if ``is_delete``."""
+        written = changed.where(~F.col(IS_DELETE)).select(*self.rest.names)
+        rows = union_all([self.rows().join(changed, key, "anti"), written])
+        return self.table.draft(rows, self.rest, layout, append=True)
 
 
 class VersionedTable:
@@ -144,8 +155,10 @@ class VersionedTable:
         self, rows: DataFrame, order: Sequence[str] = (), batch: Batch | None = None, records: Records | None = None
     ) -> None:
         """Append rows by column name, numbered by ``order`` or else by all their values. No file is rewritten."""
-        if not self.table.has_applied(batch):
-            self._write("append", self.table.snapshot(), batch, records, inserts=rows, order=order)
+        current = self.table.snapshot()
+        if not current.has_applied(batch):
+            rewrite = Rewrite(self.table, current.changed(segments=()), current)
+            self._write("append", rewrite, batch, records, inserts=rows, order=order)
 
     def update_where(self, where: Column, assignments: Mapping[str, Column], batch: Batch | None = None) -> None:
         """Set columns on the matching rows. The condition and every assignment see the old values."""
@@ -153,9 +166,10 @@ class VersionedTable:
         if barred := assignments.keys() - (set(current.names) - {self.key, self.version}):
             raise ValueError(f"An update cannot set {sorted(barred)}")
         if not current.has_applied(batch):
-            matched = self._reachable(self.table.read(located=True)).where(where)
+            rewrite = Rewrite.around(self.table, current, lambda rows: self._reachable(rows).where(where))
+            matched = self._reachable(rewrite.rows()).where(where)
             edits = matched.withColumns({**assignments, ACTION: F.lit("updated"), IS_DELETE: F.lit(False)})
-            self._write("update", current, batch, None, edits)
+            self._write("update", rewrite, batch, None, edits)
 
     def delete(self, keys: DataFrame, batch: Batch | None = None, records: Records | None = None) -> None:
         """Remove the rows whose key is among ``keys``."""
@@ -182,18 +196,20 @@ class VersionedTable:
         base = self.table.snapshot().including(*fields_of(values.schema))
         deletes = is_true(IS_DELETE) if IS_DELETE in changes.columns else F.lit(False)
         packed = changes.select(self.key, deletes.alias(IS_DELETE), F.struct(self.key, *values.columns).alias("_new"))
-        stored = self.table.read(base, located=True)
+        packed = materialize(packed)
+        rewrite = Rewrite.around(self.table, base, lambda rows: rows.join(packed, self.key, "semi"))
+        stored = rewrite.rows()
         edits = self._reachable(stored).join(packed, self.key).withColumn(ACTION, F.lit("updated"))
         if create_missing:
             absent = packed.where(~F.col(IS_DELETE)).join(stored, self.key, "anti")
             edits = union_all([edits, _with_defaults(absent, base).withColumn(ACTION, F.lit("created"))])
         edits = edits.withColumns({name: F.coalesce(F.col("_new")[name], name) for name in values.columns})
-        self._write("merge", base, batch, records, edits.drop("_new"), inserts, insert_order)
+        self._write("merge", rewrite, batch, records, edits.drop("_new"), inserts, insert_order)
 
     def _write(
         self,
         statement: str,
-        base: Snapshot,
+        rewrite: Rewrite,
         batch: Batch | None,
         records: Records | None,
         edits: DataFrame | None = None,
@@ -201,7 +217,8 @@ class VersionedTable:
         order: Sequence[str] = (),
     ) -> None:
         """Screen, number and store the changed rows, and publish them with the records of the write."""
-        parts, refused, above = [self.table.read(base.changed(segments=()), located=True)], [], self.highest_version
+        base = rewrite.rest
+        parts, refused, above = [self.table.read(base.changed(segments=()))], [], self.highest_version
         if inserts is not None:
             given = inserts.drop(self.key, self.version)
             if unknown := set(given.columns) - set(base.names) - set(order):
@@ -220,11 +237,11 @@ class VersionedTable:
 
         companions = dict(records(changed)) if records else {}
         if refused:
-            aside = union_all(refused).drop(FILE, VERSION_BYTES, ACTION, STATEMENT, IS_DELETE)
+            aside = union_all(refused).drop(VERSION_BYTES, ACTION, STATEMENT, IS_DELETE)
             companions[REFUSED_CHANGES] = aside.withColumn("statement", F.lit(statement))
         draft, marks, *written = side_by_side(
             self.table.spark,
-            partial(draft_changes, self.table, base, self.key, changed, self.layout),
+            partial(rewrite.draft, self.key, changed, self.layout),
             partial(self._marks, changed),
             *(partial(self.table.draft_companion, rows) for rows in companions.values()),
         )

@@ -71,7 +71,7 @@ def top_rows_per_tenant(
     if tenant_id is not None:
         rows = rows.where(F.col("tenant_id") == tenant_id)
     newest = top_per_key(rows, ["tenant_id"], [descending("row_version"), "row_id"], count)
-    listed = lookup(newest, fleet["tenants"], "tenant_id", "semi")
+    listed = newest.join(fleet["tenants"], "tenant_id", "semi")
     return listed.select("tenant_id", "rank_no", "row_id", "row_version", "content_text")
 
 
