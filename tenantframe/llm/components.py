@@ -38,6 +38,5 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     linked = materialize(lookup(connected_components(edges), nodes.select("node", "first_id"), "node", "inner"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = lookup(linked.drop("first_id"), smallest, "component", "inner")
-    return lookup(nodes, labels, "node").withColumns(
-        {"component": F.coalesce("component", "node"), "component_id": F.coalesce("component_id", "first_id")}
-    )
+    own = {"component": F.coalesce("component", "node"), "component_id": F.coalesce("component_id", "first_id")}
+    return lookup(nodes, labels, "node").withColumns(own)

@@ -69,7 +69,9 @@ def simhash_duplicates(
     )
     distinct = materialize(prints.groupBy("node").agg(F.min("id").alias("first_id")))
     edges = materialize(hamming_links(distinct.select("node"), radius, bucket_rows))
-    return lookup(prints, label_components(distinct, edges), "node").select(
+    # Stored, so that the join below has its shuffles to itself and Spark can split a much-copied fingerprint.
+    groups = materialize(label_components(distinct, edges))
+    return lookup(prints, groups, "node").select(
         F.col("id").alias(id_column), "text_hash", F.col("node").alias("fingerprint"), "component", "component_id"
     )
 
