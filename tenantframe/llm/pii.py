@@ -73,7 +73,7 @@ def fit_tagger(
     Null spans, and spans with a null field, mark nothing. The tagger ignores spans under ``shortest`` characters.
     """
     complete = F.expr("filter(spans, span -> span.kind IS NOT NULL AND span.start >= 0 AND span.end > span.start)")
-    rows = with_draw(labelled.select(F.lit(0).alias("id"), whole_text("text").alias("text"), complete.alias("spans")))
+    rows = with_draw(labelled.select(whole_text("text").alias("text"), complete.alias("spans")))
     examples = sorted((row.text, row.spans or []) for row in within_bound(rows, sample).collect())
     return Tagger.train(examples, steps, shortest)
 
@@ -91,7 +91,7 @@ def bootstrap_tagger(
     e-mail addresses (``mailbox``), IPv6 (``host``), mistyped card numbers (``account``) and national phone numbers
     (``telephone``). It does not learn names.
     """
-    rows = with_draw(docs.select(F.lit(0).alias("id"), F.col(text_column).alias("text")))
+    rows = with_draw(docs.select(F.col(text_column).alias("text")))
     texts = sorted({text for (text,) in within_bound(rows, sample).select(whole_text("text")).collect()})
     return Tagger.train(planted_examples(texts, _EXAMPLES_PER_STEP * steps), steps, shortest)
 

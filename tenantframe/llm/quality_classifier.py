@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType
 
 from tenantframe.llm.batches import sliced_udf, whole_text
 from tenantframe.llm.factorisation import FactorisationMachine
-from tenantframe.llm.training import SampleBound, labelled_sample, sigmoid
+from tenantframe.llm.training import SampleBound, gather_examples, labelled_sample, sigmoid
 from tenantframe.llm.words import SPARSE_ROW, SparseRows, Words
 
 # The kinds of character whose share of a text's bytes is a feature.
@@ -64,11 +64,9 @@ def fit_quality(
     def features(texts: pa.Array, hashed: pa.Array) -> pa.Array:
         return quality_features(texts, hashed).to_arrow()
 
-    rows = examples.select("draw", "target", sliced_udf(features, SPARSE_ROW)("text", "metadata").alias("features"))
-    rows, width = rows.toArrow().sort_by("draw"), HASHED_FEATURES + _STATISTICS * (1 + _BANDS)
-    machine = FactorisationMachine.fit(
-        rows["features"].combine_chunks(), rows["target"].to_numpy(), width, rank, epochs, _UNTRAINED_LOGIT
-    )
+    rows, targets = gather_examples(examples, sliced_udf(features, SPARSE_ROW)("text", "metadata"))
+    width = HASHED_FEATURES + _STATISTICS * (1 + _BANDS)
+    machine = FactorisationMachine.fit(rows, targets, width, rank, epochs, _UNTRAINED_LOGIT)
     return QualityModel(machine, tuple(metadata))
 
 

@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 from tenantframe.llm.batches import as_lists, sliced_udf, whole_text
 from tenantframe.llm.label_model import LabelModel
 from tenantframe.llm.toxicity_voters import Voters
-from tenantframe.llm.training import Adam, SampleBound, fetch_texts, labelled_sample, sigmoid, with_draw, within_bound
+from tenantframe.llm.training import (
+    ROW_KEY,
+    Adam,
+    SampleBound,
+    fetch_texts,
+    gather_examples,
+    labelled_sample,
+    sigmoid,
+    with_draw,
+    within_bound,
+)
 from tenantframe.llm.words import SPARSE_ROW, SparseRows, Words
 from tenantframe.sources.workspace import materialize
 
@@ -65,7 +75,7 @@ def fit_toxicity(
     voters = replace(voters, lexicons={**voters.lexicons, **dealt})
 
     votes = sliced_udf(voters.vote, "string")(whole_text("text")).alias("votes")
-    voted = materialize(with_draw(docs).select("draw", "bytes", votes))
+    voted = materialize(with_draw(docs).select(*ROW_KEY, "bytes", votes))
     label_model = _fit_label_model(voted, labelled, voters)
 
     def posterior(votes: pa.Array) -> pa.Array:
@@ -91,9 +101,9 @@ def score_toxicity(
 
 
 def _fit_label_model(voted: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
-    known = F.broadcast(labelled.select("draw", F.round("target").alias("label")).distinct())
+    known = F.broadcast(labelled.select(*ROW_KEY, F.round("target").alias("label")).distinct())
     # At most three rows for each combination of votes, at any size of corpus.
-    counts = voted.join(known, "draw", "left").groupBy("votes", "label").count().toArrow()
+    counts = voted.join(known, list(ROW_KEY), "left").groupBy("votes", "label").count().toArrow()
     counts = counts.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = voters.parse(counts["votes"])
     return LabelModel.fit(votes, counts["count"].to_numpy(), counts["label"].to_numpy(), voters.says)
@@ -116,9 +126,8 @@ def _examples(sample: DataFrame, voters: Voters, most_words: int) -> tuple[pa.Ar
     def features(texts: pa.Array) -> pa.Array:
         return _features(texts, vocabulary, voters).to_arrow()
 
-    rows = sample.select("draw", "target", sliced_udf(features, SPARSE_ROW)("text").alias("features"))
-    rows = rows.toArrow().sort_by("draw")
-    return vocabulary, SparseRows.from_arrow(rows["features"].combine_chunks()), rows["target"].to_numpy()
+    rows, targets = gather_examples(sample, sliced_udf(features, SPARSE_ROW)("text"))
+    return vocabulary, SparseRows.from_arrow(rows), targets
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:

@@ -4,13 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantframe.llm.batches import whole_text
 from tenantframe.operators.joins import lookup
 from tenantframe.sources.workspace import materialize
 
+ROW_KEY = ("id", "draw")
+
 _LEVELS_PER_HALVING = 32
 
 
@@ -23,8 +26,9 @@ class SampleBound:
 
 
 def with_draw(docs: DataFrame) -> DataFrame:
-    """Add to ``(id, text)`` rows their ``bytes``, and a ``draw``: a random number that is the same on every run."""
-    return docs.withColumns({"draw": F.xxhash64("id", "text"), "bytes": F.expr("coalesce(octet_length(text), 0)")})
+    """Add to rows with a ``text`` its ``bytes``, and a ``draw``: a hash of all that they hold but an ``id``."""
+    draw = F.xxhash64(*docs.drop("id").columns)
+    return docs.withColumns({"draw": draw, "bytes": F.expr("coalesce(octet_length(text), 0)")})
 
 
 def within_bound(rows: DataFrame, bound: SampleBound) -> DataFrame:
@@ -48,8 +52,9 @@ def fetch_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     The bound allows broadcasting the choice, so no text is shuffled.
     """
-    targets = F.broadcast(chosen.groupBy("draw").agg(F.max("target").alias("target")))
-    return materialize(with_draw(docs).join(targets, "draw").withColumn("text", whole_text("text")))
+    targets = F.broadcast(chosen.groupBy(*ROW_KEY).agg(F.max("target").alias("target")))
+    fetched = lookup(with_draw(docs), targets, ROW_KEY, "inner", null_matches=True)
+    return materialize(fetched.withColumn("text", whole_text("text")))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
@@ -62,6 +67,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     return fetch_texts(docs, within_bound(labelled, bound))
 
 
+def gather_examples(sample: DataFrame, features: Column) -> tuple[pa.Array, np.ndarray]:
+    """A sample's features and targets, in an order that depends on neither ids nor partitions."""
+    rows = sample.select("draw", "target", features.alias("features")).toArrow()
+    rows = rows.sort_by([("draw", "ascending"), ("target", "ascending")])
+    return rows["features"].combine_chunks(), rows["target"].to_numpy()
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 

@@ -44,3 +44,12 @@ def test_metadata_counts_and_odd_rows_get_a_score(frame):
 def test_without_labels_nothing_is_rejected(frame):
     docs = frame(DOCS, (1, "!!! ### $$$"), (2, None))
     assert rows_of(score_quality(docs, fit_quality(docs, frame(LABELS))), "predicted") == [(1,), (1,)]
+
+
+def test_renumbering_the_documents_changes_no_score(frame):
+    def scores(shift):
+        docs = frame(DOCS, *((n + shift, prose(n, 20) + " $$$" * (n % 3)) for n in range(40)))
+        model = fit_quality(docs, frame(LABELS, *((n + shift, int(n % 3 == 0)) for n in range(30))))
+        return rows_of(score_quality(docs, model), "text", "score")
+
+    assert scores(0) == scores(1000)

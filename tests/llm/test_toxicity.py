@@ -50,7 +50,7 @@ def test_accuracies_and_echoes_are_found_without_any_label():
 
 def test_a_sample_keeps_both_bounds_whatever_the_partitioning(spark):
     def sample(parts, bound):
-        docs = spark.range(0, 3000, 1, parts).selectExpr("if(id % 3 = 0, 0, id) AS id", "repeat('x', 10) AS text")
+        docs = spark.range(0, 3000, 1, parts).selectExpr("id", "lpad(if(id % 3 = 0, 0, id), 10) AS text")
         return rows_of(within_bound(with_draw(docs), bound), "id")
 
     assert 180 < len(sample(1, SampleBound(rows=200))) <= 200
