@@ -16,6 +16,17 @@ from tenantframe.functions import ColumnOrName
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over texts a few slices at a time, unless the session names a size of its own.
+
+    At the default size, buffers on both sides of each Python worker grow to hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
 
 def whole_text(text: ColumnOrName) -> Column:
     """A text that Python can always decode: null is empty, and a malformed byte is the replacement character."""

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -97,11 +98,13 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
-        self._library = Tokenizer.from_str(definition)
-        self._library.no_truncation()
-        self._library.no_padding()
+        self._definition = definition
         self._ranked = _as_ranks(json.loads(definition))
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(json.dumps(json.loads(self._definition) | {"truncation": None, "padding": None}))
+
     def encode(self, text: str) -> np.ndarray:
         if self._ranked:
             try:
