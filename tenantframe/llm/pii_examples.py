@@ -78,6 +78,8 @@ def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> Iterato
         if chance.random() < 0.15:
             # Long words in capitals are the nearest thing to an access key that prose has.
             passage = [word.upper() for word in (*passage, max(chance.choices(source, k=40), key=len))]
+        if chance.random() < 0.05:
+            passage += [chance.choice([source[start], fill("{l1-2}")])] * chance.randint(2, 12)
         if chance.random() < 0.6:
             passage.insert(chance.randint(0, len(passage)), fill(chance.choice(LOOK_ALIKES)))
         return passage
