@@ -6,13 +6,13 @@ the sum of their slacks ``|e| + |e|² / 2``. Only pairs within that sum of the t
 precision, so the links equal those of a full comparison.
 
 Identical vectors are compared once. The rest are dealt into blocks of bounded size, and each pair of blocks is
-one group of a shuffle. A group returns one row for each vector that it linked, never one for each link. The
+one group of a shuffle that carries only codes. Full vectors follow in a second shuffle, to just the groups in
+which they have a doubtful pair. A group returns at most one row for each vector, never one for each link. The
 number of products still grows with the square of the number of distinct vectors.
 """
 
 import itertools
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,13 +26,15 @@ from tenantframe.llm.components import Forest, label_components
 from tenantframe.operators.joins import lookup
 from tenantframe.sources.workspace import materialize
 
-BLOCK_COMPONENTS = 1 << 21
+BLOCK_COMPONENTS = 1 << 23
 TILE_ROWS = 1024
 
 _LARGEST_CODE = 127
 # Covers the rounding of scales and bounds to single precision, whose errors stay below 1e-6.
 _ROUNDING_SLACK = 1e-5
 _GROUPS_PER_CORE = 2
+_CODED = "codes binary, scale float, slack float"
+_BLOCK_PAIR = ("width", "low", "high")
 
 
 def embedding_duplicates(
@@ -55,13 +57,14 @@ def embedding_duplicates(
         raise ValueError(f"A cosine lies between -1 and 1, unlike {threshold}")
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     usable = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
+    cloudpickle.register_pickle_by_value(tenantframe)
     distinct = materialize(
         rows.where(usable)
         .groupBy("vector")
         .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"node": F.monotonically_increasing_id(), "coded": F.arrow_udf(quantise, _CODED)("vector")})
     )
-    found = materialize(_compare_blocks(distinct, threshold, block_components))
+    found = _compare_blocks(distinct, threshold, block_components)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     edges = found.where("node != root").selectExpr("node AS a", "root AS b")
     judged = lookup(label_components(distinct, edges), links, "node")
@@ -74,55 +77,33 @@ def embedding_duplicates(
     )
 
 
-def _compare_blocks(distinct: DataFrame, threshold: float, block_components: int) -> DataFrame:
-    """``(node, links, root)`` from each pair of blocks: the rows linked to a vector, and a vector it is joined to."""
-    components = distinct.agg(F.sum(F.size("vector"))).first()[0] or 0
-    busy = math.isqrt(2 * _GROUPS_PER_CORE * distinct.sparkSession.sparkContext.defaultParallelism)
-    blocks = max(math.ceil(components / block_components), busy)
-    dealt = distinct.selectExpr(
-        "node", "copies", "vector", f"pmod(xxhash64(node), {blocks}) AS block", "size(vector) AS width"
-    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    paired = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-
-    def compare(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        width, low, high = (part.as_py() for part in key)
-        block, nodes, copies = (group[name].to_numpy() for name in ("block", "node", "copies"))
-        values = group["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
-        for one, other in _tile_pairs(values, block, low, high):
-            left, right = one.links(other, threshold)
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            forest.join(left, right)
-        return pa.table({"node": nodes, "links": links, "root": nodes[forest.roots()]}).filter(links > 0)
-
-    cloudpickle.register_pickle_by_value(tenantframe)
-    return paired.groupBy("width", "low", "high").applyInArrow(compare, "node bigint, links bigint, root bigint")
+def quantise(vectors: pa.Array) -> pa.Array:
+    """The int8 ``codes``, ``scale`` and ``slack`` of finite, non-zero vectors of any lengths."""
+    values, sizes = vectors.flatten().to_numpy().astype(np.float64), vectors.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    steps = values / np.repeat(np.maximum.reduceat(np.abs(values), starts), sizes) * _LARGEST_CODE
+    codes = np.rint(steps).astype(np.int8)
+    scales = np.add.reduceat(steps**2, starts) ** -0.5
+    errors = scales * np.add.reduceat((steps - codes) ** 2, starts) ** 0.5
+    slacks = errors + errors**2 / 2 + _ROUNDING_SLACK
+    parts = [pa.array(map(bytes, np.split(codes, starts[1:]))), scales.astype(np.float32), slacks.astype(np.float32)]
+    return pa.StructArray.from_arrays(parts, ["codes", "scale", "slack"])
 
 
 @dataclass(frozen=True)
 class Tile:
-    """Some vectors in both precisions."""
+    """Some quantised vectors, and their rows in a group."""
 
     rows: np.ndarray
-    exact: np.ndarray
-    norms: np.ndarray
     codes: np.ndarray
     scales: np.ndarray
     slacks: np.ndarray
 
     @classmethod
-    def quantise(cls, values: np.ndarray, rows: np.ndarray) -> "Tile":
-        exact = values[rows].astype(np.float64)
-        # Scaling by a power of two changes no cosine, and keeps squares from overflowing or vanishing.
-        exact = np.ldexp(exact, -np.frexp(np.abs(exact).max(axis=1, keepdims=True))[1])
-        norms = np.linalg.norm(exact, axis=1)
-        units = exact / norms[:, None]
-        scales = np.abs(units).max(axis=1) / _LARGEST_CODE
-        codes = np.rint(units / scales[:, None]).astype(np.int8)
-        errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
-        slacks = errors + errors**2 / 2 + _ROUNDING_SLACK
-        return cls(rows, exact, norms, codes, scales.astype(np.float32), slacks.astype(np.float32))
+    def of(cls, coded: pa.StructArray, rows: np.ndarray) -> "Tile":
+        codes, scales, slacks = coded.take(rows).flatten()
+        matrix = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(rows), -1)
+        return cls(rows, matrix, scales.to_numpy(), slacks.to_numpy())
 
     def estimates(self, other: "Tile") -> np.ndarray:
         """The cosine of every pair, to within the sum of the two vectors' slacks."""
@@ -133,25 +114,68 @@ class Tile:
         products *= other.scales
         return products
 
-    def links(self, other: "Tile", threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The rows at the two ends of each link between the tiles, or within the tile if they are the same."""
+    def screen(self, other: "Tile", threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of rows that are surely linked and those that may be, each as a 2 by n array."""
         estimates = self.estimates(other)
         possible = estimates + other.slacks >= (threshold - self.slacks)[:, None]
         left, right = np.divmod(np.flatnonzero(np.triu(possible, 1) if other is self else possible), len(other.rows))
-        linked = estimates[left, right] - self.slacks[left] - other.slacks[right] >= threshold
-        doubtful = np.flatnonzero(~linked)
-        for start in range(0, len(doubtful), TILE_ROWS):
-            pairs = doubtful[start : start + TILE_ROWS]
-            products = np.einsum("ij,ij->i", self.exact[left[pairs]], other.exact[right[pairs]])
-            linked[pairs] = products / (self.norms[left[pairs]] * other.norms[right[pairs]]) >= threshold
-        return self.rows[left[linked]], other.rows[right[linked]]
+        sure = estimates[left, right] - self.slacks[left] - other.slacks[right] >= threshold
+        pairs = np.stack([self.rows[left], other.rows[right]])
+        return pairs[:, sure], pairs[:, ~sure]
 
 
-def _tile_pairs(values: np.ndarray, block: np.ndarray, low: int, high: int) -> Iterator[tuple[Tile, Tile]]:
-    def tiles(number: int) -> list[Tile]:
-        rows = np.flatnonzero(block == number)
-        return [Tile.quantise(values, rows[start : start + TILE_ROWS]) for start in range(0, len(rows), TILE_ROWS)]
+def _compare_blocks(distinct: DataFrame, threshold: float, block_components: int) -> DataFrame:
+    """``(node, links, root)`` from each pair of blocks: the rows linked to a vector, and a vector it is joined to."""
+    components = distinct.agg(F.sum(F.octet_length("coded.codes"))).first()[0] or 0
+    busy = math.isqrt(2 * _GROUPS_PER_CORE * distinct.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(math.ceil(components / block_components), busy)
+    dealt = distinct.drop("first_id").withColumn("block", F.pmod(F.hash("node"), F.lit(blocks)))
+
+    def compare(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        found = _compare_group(group, key[1].as_py(), key[2].as_py(), threshold)
+        keyed = pa.table(found | {name: group[name] for name in _BLOCK_PAIR})
+        return keyed.filter(found["in_doubt"] | (found["links"] > 0))
+
+    def compared(groups: DataFrame) -> DataFrame:
+        schema = "node bigint, links bigint, root bigint, in_doubt boolean, width int, low int, high int"
+        return materialize(groups.groupBy(*_BLOCK_PAIR).applyInArrow(compare, schema))
 
-    if low == high:
-        return itertools.combinations_with_replacement(tiles(low), 2)
-    return itertools.product(tiles(low), tiles(high))
+    paired = dealt.drop("vector").withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    pair = ("octet_length(coded.codes) AS width", "least(block, other) AS low", "greatest(block, other) AS high")
+    screened = compared(paired.selectExpr("*", *pair))
+    doubted = screened.where("in_doubt").select("node", *_BLOCK_PAIR)
+    return screened if doubted.isEmpty() else screened.union(compared(lookup(doubted, dealt, "node", "inner")))
+
+
+def _compare_group(group: pa.Table, low: int, high: int, threshold: float) -> dict[str, np.ndarray]:
+    """Tally the sure links of a pair of blocks or, if the full vectors are there, the doubtful ones that hold."""
+    block, nodes, copies = (group[name].to_numpy() for name in ("block", "node", "copies"))
+    coded, vectors = group["coded"].combine_chunks(), None
+    if "vector" in group.column_names:
+        vectors = group["vector"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+
+    def tiles(number: int) -> list[Tile]:
+        # In the order of the nodes, so that both passes round a pair's bounds alike.
+        rows = (in_order := np.argsort(nodes))[block[in_order] == number]
+        return [Tile.of(coded, rows[start : start + TILE_ROWS]) for start in range(0, len(rows), TILE_ROWS)]
+
+    links, in_doubt, forest = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), bool), Forest(len(nodes))
+    within = itertools.combinations_with_replacement(own := tiles(low), 2)
+    for one, other in within if low == high else itertools.product(own, tiles(high)):
+        sure, doubtful = one.screen(other, threshold)
+        left, right = sure if vectors is None else doubtful[:, _cosines(vectors, doubtful) >= threshold]
+        in_doubt[doubtful] = True
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        forest.join(left, right)
+    return {"node": nodes, "links": links, "root": nodes[forest.roots()], "in_doubt": in_doubt}
+
+
+def _cosines(vectors: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    cosines = np.empty(pairs.shape[1])
+    for start in range(0, len(cosines), TILE_ROWS):
+        ends = vectors[pairs[:, start : start + TILE_ROWS]].astype(np.float64)
+        # Scaling by a power of two changes no cosine, and keeps squares from overflowing or vanishing.
+        ends = np.ldexp(ends, -np.frexp(np.abs(ends).max(axis=2, keepdims=True))[1])
+        cosines[start : start + TILE_ROWS] = np.vecdot(*ends) / np.linalg.norm(ends, axis=2).prod(axis=0)
+    return cosines

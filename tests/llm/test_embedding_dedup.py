@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tenantframe.llm.embedding_dedup import Tile, embedding_duplicates
+from tenantframe.llm.embedding_dedup import Tile, embedding_duplicates, quantise
 from tests.llm.support import smallest_reachable
 from tests.support import in_order, rows_of
 
@@ -22,7 +23,7 @@ def cosines(values):
 def test_estimates_never_leave_their_bounds(width):
     random = np.random.default_rng(width)
     values = np.r_[random.normal(size=(80, width)), random.standard_cauchy((80, width)), np.ones((2, width))]
-    tile = Tile.quantise(values, np.arange(len(values)))
+    tile = Tile.of(quantise(pa.array(values.tolist())), np.arange(len(values)))
     assert tile.codes.dtype == np.int8
     assert (np.abs(tile.estimates(tile) - cosines(values)) <= tile.slacks + tile.slacks[:, None]).all()
 
