@@ -5,6 +5,7 @@
 3. A linear classifier is trained on the label model's posteriors, and so picks up words that no voter knows.
 """
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -31,16 +32,17 @@ from tenantframe.sources.workspace import materialize
 
 VOCABULARY_WORDS = 20_000
 
+_NO_VOTERS = Voters({}, {})
 _LEARNED_LEXICONS = 4
 _LEXICON_PRECISION = 0.75
-_WORDS_THAT_EXPLAIN = 4
+_FEW_TEXTS, _OWN_SHARE = 3, 0.1
 _LEAST_DOCUMENTS = 2
-_STEPS, _RATE, _L1 = 400, 0.2, 0.1
+_RESTARTS, _STEPS, _RATE, _L1 = 3, 200, 0.2, 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on the damped counts of some words, followed by one feature for each pattern."""
+    """Logistic regression on the damped counts of each word of a vocabulary, of all together, and of patterns."""
 
     voters: Voters
     label_model: LabelModel
@@ -70,7 +72,7 @@ def fit_toxicity(
     """
     docs = docs.select(id_column, text_column).toDF("id", "text")
     labelled = labelled_sample(docs, labels.select(id_column, "label").toDF("id", "label"), sample)
-    learned = _learn_lexicon(*_examples(labelled, voters, vocabulary_words))
+    learned = _telling_words(labelled, vocabulary_words)
     dealt = {f"learned_{number}": learned[number::_LEARNED_LEXICONS] for number in range(_LEARNED_LEXICONS)}
     voters = replace(voters, lexicons={**voters.lexicons, **dealt})
 
@@ -82,11 +84,11 @@ def fit_toxicity(
         return pa.array(label_model.posterior(voters.parse(votes)))
 
     chosen = within_bound(voted, sample).withColumn("target", sliced_udf(posterior, "double")("votes"))
-    vocabulary, features, targets = _examples(fetch_texts(docs, chosen), voters, vocabulary_words)
-    weights, bias = _fit_linear(features, targets, len(vocabulary) + len(voters.patterns))
-    word_weights, pattern_weights = np.split(weights, [len(vocabulary)])
-    used = word_weights > 0
-    return ToxicityModel(voters, label_model, vocabulary.filter(used), np.r_[word_weights[used], pattern_weights], bias)
+    weakly_labelled = fetch_texts(docs, chosen)
+    words = {*_unrefuted(voters.vocabulary, weakly_labelled), *_telling_words(weakly_labelled, vocabulary_words)}
+    vocabulary = pa.array(sorted(words), pa.string())
+    weights, bias = _fit_linear(*_examples(weakly_labelled, vocabulary, voters), len(words) + 1 + len(voters.patterns))
+    return ToxicityModel(voters, label_model, vocabulary, weights, bias)
 
 
 def score_toxicity(
@@ -109,8 +111,8 @@ def _fit_label_model(voted: DataFrame, labelled: DataFrame, voters: Voters) -> L
     return LabelModel.fit(votes, counts["count"].to_numpy(), counts["label"].to_numpy(), voters.says)
 
 
-def _examples(sample: DataFrame, voters: Voters, most_words: int) -> tuple[pa.Array, SparseRows, np.ndarray]:
-    """The words found mostly in a sample's toxic texts, most telling first, and its features and targets."""
+def _telling_words(sample: DataFrame, most_words: int) -> list[str]:
+    """The words that mark a sample's toxic texts, most telling first."""
     # Whole thousandths add up to the same sum in any order.
     toxic = F.sum(F.round(F.col("target") * 1000).cast("bigint")) / 1000
     telling = (
@@ -121,13 +123,23 @@ def _examples(sample: DataFrame, voters: Voters, most_words: int) -> tuple[pa.Ar
         .where(f"toxic > clean AND round(toxic) >= {_LEAST_DOCUMENTS}")
         .orderBy(F.expr("-toxic / (clean + 1)"), "word")
     )
-    vocabulary = pa.array([row.word for row in telling.take(most_words)], pa.string())
+    candidates = pa.array([row.word for row in telling.take(most_words)], pa.string())
+    return _independent_words(candidates, *_examples(sample, candidates))
 
+
+def _unrefuted(words: pa.Array, sample: DataFrame) -> list[str]:
+    """The words, less those that this corpus uses mostly in clean texts, such as in another language."""
+    features, targets = _examples(sample, words)
+    leaning = np.bincount(features.columns, targets[features.rows] - 0.5, len(words))
+    return words.filter(leaning[: len(words)] >= 0).to_pylist()
+
+
+def _examples(sample: DataFrame, vocabulary: pa.Array, voters: Voters = _NO_VOTERS) -> tuple[SparseRows, np.ndarray]:
     def features(texts: pa.Array) -> pa.Array:
         return _features(texts, vocabulary, voters).to_arrow()
 
     rows, targets = gather_examples(sample, sliced_udf(features, SPARSE_ROW)("text"))
-    return vocabulary, SparseRows.from_arrow(rows), targets
+    return SparseRows.from_arrow(rows), targets
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
@@ -139,35 +151,42 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 
 def _features(texts: pa.Array, vocabulary: pa.Array, voters: Voters) -> SparseRows:
     rows, columns = Words.of(texts).find(vocabulary)
-    patterns, matched = np.nonzero(np.reshape(voters.match_patterns(texts), (len(voters.patterns), len(texts))))
-    counts = SparseRows.counting(np.r_[rows, matched], np.r_[columns, len(vocabulary) + patterns], len(texts))
+    pooled = [rows, *map(np.flatnonzero, voters.match_patterns(texts))]
+    pools = len(vocabulary) + np.repeat(np.arange(len(pooled)), [len(hits) for hits in pooled])
+    counts = SparseRows.counting(np.concatenate([rows, *pooled]), np.r_[columns, pools], len(texts))
     return replace(counts, values=np.log2(1 + counts.values))
 
 
-def _learn_lexicon(vocabulary: pa.Array, features: SparseRows, targets: np.ndarray) -> list[str]:
-    """Take each word that marks toxic texts which better words do not yet explain.
+def _independent_words(vocabulary: pa.Array, features: SparseRows, targets: np.ndarray) -> list[str]:
+    """Take each word that marks toxic texts, beyond those which it shares with any one better word.
 
     Without that test, every rare word of a much-copied toxic text would pass for abuse.
     """
     by_word = np.argsort(features.columns, kind="stable")
     texts_of = np.split(features.rows[by_word], np.searchsorted(features.columns[by_word], range(len(vocabulary) + 1)))
-    explained, lexicon = np.zeros(len(targets), int), []
+    taken_from, lexicon = defaultdict(list), []
     for word, texts in zip(vocabulary.to_pylist(), texts_of[1:-1], strict=True):
-        gained, wrong = targets[texts] @ (explained[texts] < _WORDS_THAT_EXPLAIN), (1 - targets[texts]).sum()
+        toxic = texts[targets[texts] > 0.5].tolist()
+        shared = Counter(better for text in toxic for better in taken_from[text])
+        own, clean = len(toxic) - max(shared.values(), default=0), len(texts) - len(toxic)
+        independent = own >= max(_FEW_TEXTS, clean) or (len(toxic) > _FEW_TEXTS and own >= _OWN_SHARE * len(toxic))
         # One imagined clean text keeps words out that met only toxic texts by chance.
-        if gained and targets[texts].sum() >= _LEXICON_PRECISION * (len(texts) + 1) and gained > wrong:
+        if independent and len(toxic) >= _LEXICON_PRECISION * (len(texts) + 1):
             lexicon.append(word)
-            explained[texts] += 1
+            for text in toxic:
+                taken_from[text].append(word)
     return lexicon
 
 
 def _fit_linear(features: SparseRows, targets: np.ndarray, width: int) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets, with sparse non-negative weights and one imagined clean, empty text."""
     weights, bias, rows = np.zeros(width), np.array([-3.0]), features.rows
-    optimiser = Adam([weights, bias], _RATE, _STEPS)
-    for _ in range(_STEPS):
-        errors = sigmoid(bias + features.reduce(features.values * weights[features.columns])) - targets
-        slopes = np.bincount(features.columns, errors[rows] * features.values, width)
-        optimiser.step([slopes + _L1, errors.sum() + sigmoid(bias)])
-        np.maximum(weights, 0, out=weights)
+    # Adam remembers its first large slopes and then hardly shrinks a needless weight, so it starts afresh a few times.
+    for _ in range(_RESTARTS):
+        optimiser = Adam([weights, bias], _RATE, _STEPS)
+        for _ in range(_STEPS):
+            errors = sigmoid(bias + features.reduce(features.values * weights[features.columns])) - targets
+            slopes = np.bincount(features.columns, errors[rows] * features.values, width)
+            optimiser.step([slopes + _L1, errors.sum() + sigmoid(bias)])
+            np.maximum(weights, 0, out=weights)
     return weights, bias.item()

@@ -48,10 +48,14 @@ class Voters:
         """1 for each voter that votes toxic, and 0 for each that votes clean."""
         return np.array([1] * (len(self.names) - 2) + [0, 0])
 
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The words of all lexicons."""
+        return pa.array(sorted(set().union(*self.lexicons.values())), pa.string())
+
     def vote(self, texts: pa.Array) -> pa.Array:
         """For each text, a digit for each voter: 1 if it fires and 0 if it abstains."""
-        words = Words.of(texts)
-        vocabulary = pa.array(sorted(set().union(*self.lexicons.values())), pa.string())
+        words, vocabulary = Words.of(texts), self.vocabulary
         rows, places = words.find(vocabulary)
         found = vocabulary.take(places)
         fired = []

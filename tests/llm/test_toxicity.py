@@ -76,3 +76,12 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(frame):
     model = fit_toxicity(frame(DOCS, *rows), frame(LABELS))
     scored = score_toxicity(frame(DOCS, (1, "grobnak grobnak"), (2, prose("new", 30))), model)
     assert rows_of(scored, "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
+def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(frame):
+    copied = f"{prose('copied', 200)} zanzibar quokka"
+    rows = [(n, prose(n, 40) + " grobnak grobnak" * (n % 8 == 0)) for n in range(160)]
+    rows += [(n, f"{copied} {n} grobnak") for n in range(200, 280)]
+    model = fit_toxicity(frame(DOCS, *rows), frame(LABELS, *((n, int("grobnak" in text)) for n, text in rows)))
+    scored = score_toxicity(frame(DOCS, (1, copied), (2, f"{copied} grobnak")), model)
+    assert rows_of(scored, "doc_id", "predicted") == [(1, 0), (2, 1)]
