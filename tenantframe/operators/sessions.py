@@ -52,7 +52,10 @@ def merge_grants(sessions: DataFrame, grants: DataFrame) -> DataFrame:
 
 def record_grants(sessions: Table, grants: DataFrame) -> DataFrame:
     """Upsert ``grants`` into a stored session table, in one commit, and return its rows."""
-    merged = merge_grants(sessions.read(), grants)
+    if sessions.snapshot().segments:
+        merged = merge_grants(sessions.read(), grants)
+    else:
+        merged = grants.select("session_id", *GRANT_COLUMNS, F.lit("inserted").alias("merge_action"))
     return publish(sessions, sessions.draft(merged, sessions.snapshot().including(*fields_of(merged.schema))))
 
 
