@@ -3,15 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantframe.llm.batches import prefer_small_batches
-
 FOLDS = 4
 HELD_OUT_FOLD = 2
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """One table of the corpus. Also readies the session for long texts."""
-    prefer_small_batches(spark)
     return spark.read.parquet(f"{str(corpus_dir).rstrip('/')}/{name}.parquet")
 
 

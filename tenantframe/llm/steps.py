@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantframe.llm.batches import prefer_small_batches
 from tenantframe.llm.corpus import training_labels
 from tenantframe.llm.packing import cut_pieces, pack_pieces
 from tenantframe.llm.quality_classifier import fit_quality, score_quality
@@ -15,11 +16,13 @@ GOOD_FROM = 0.7
 
 def judge_toxicity(docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Add ``score`` and ``predicted`` from a model fitted to these documents and the corpus's training labels."""
+    prefer_small_batches(docs.sparkSession)
     return score_toxicity(docs, fit_toxicity(docs, training_labels(docs.sparkSession, corpus_dir, "toxic")), TOXIC_FROM)
 
 
 def judge_quality(docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Like ``judge_toxicity``. The only metadata is ``n_chars``: language and source must not sway a score."""
+    prefer_small_batches(docs.sparkSession)
     labels = training_labels(docs.sparkSession, corpus_dir, "quality")
     metadata = ["n_chars"] if "n_chars" in docs.columns else []
     return score_quality(docs, fit_quality(docs, labels, metadata), GOOD_FROM)
