@@ -3,20 +3,20 @@
 Everything here runs in the JVM.
 """
 
+from collections.abc import Callable, Iterator
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantframe.llm.urls import url_host, url_path, url_tokens
-from tenantframe.operators.joins import lookup
+from tenantframe.operators.joins import lookup, union_all
 from tenantframe.session import shuffle_partitions, small_frame
 from tenantframe.sources.workspace import materialize
 
 LISTED_RULES = "verdict string, host string, path string"
 MINED_RULES = "anchor string, tokens array<string>, confidence double, support double"
 
-_BLOCKED = "label:block"
-
 
 def mine_block_rules(
     labelled: DataFrame,
@@ -32,48 +32,50 @@ def mine_block_rules(
     ``min_support`` of all labelled rows and ``min_confidence`` of those with its tokens. A rule that contains a
     shorter one is dropped. Its ``anchor`` is its rarest token. Rows with a null label are ignored.
 
-    Every labelled row is mined. Frequent sets double with each token that URLs share, so a URL with more than
-    ``basket_tokens`` frequent tokens is described by those that are most often blocked. That also bounds the
-    number of rules, by ``2 ** basket_tokens / min_support``.
+    Every token of every labelled row counts. FP-growth lists frequent sets of all sizes, and they double with each
+    token that URLs share, so the sets in URLs with more than ``basket_tokens`` frequent tokens are grown one token
+    at a time instead. Sets of either origin are then counted over all rows: ``basket_tokens`` never changes a rule.
     """
     spark = labelled.sparkSession
     examples = labelled.select(url_tokens("url").alias("tokens"), F.col("blocked").cast("boolean"))
-    kinds = materialize(examples.where("blocked IS NOT NULL").groupBy("tokens", "blocked").count())
-    total = kinds.agg(F.sum("count")).first()[0] or 0
-    least = max(min_urls, min_support * total)
-    if total < least:
-        return small_frame(spark, [], MINED_RULES)
+    counts = F.count("blocked").alias("urls"), F.count_if("blocked").alias("blocked_urls")
+    kinds = materialize(examples.groupBy("tokens").agg(*counts))
+    total = kinds.agg(F.sum("urls")).first()[0] or 0
+    least = max(min_urls, min_support * total, 1)
 
     occurrences = kinds.withColumn("token", F.explode("tokens"))
-    frequent = materialize(
-        occurrences.groupBy("token")
-        .agg(F.sum("count").alias("urls"), F.expr("sum(if(blocked, count, 0))").alias("blocked_urls"))
-        .where(F.col("blocked_urls") >= least)
-    )
-    telling = F.sort_array(F.collect_list(F.struct(F.expr("-blocked_urls / urls"), "token")))["token"]
+    frequent = _tally(occurrences, "token").where(F.col("blocked_urls") >= least)
+    frequent = materialize(frequent.selectExpr("token", "urls AS token_urls"))
     baskets = materialize(
         lookup(occurrences, frequent, "token", "inner")
-        .groupBy("tokens", "blocked")
-        .agg(F.slice(telling, 1, basket_tokens).alias("items"))
-        .withColumn("items", F.when(F.col("blocked"), F.array_append("items", _BLOCKED)).otherwise(F.col("items")))
-    )
-    # FP-growth takes no weights, so each row fetches its basket again.
-    transactions = lookup(examples.where("blocked IS NOT NULL"), baskets, ["tokens", "blocked"])
-    # The count is lowered by a hair, since FP-growth rounds the product of support and rows upwards.
-    growth = FPGrowth(
-        minSupport=(least - 1e-6) / total, minConfidence=min_confidence, numPartitions=shuffle_partitions(spark)
-    )
-    model = growth.fit(materialize(transactions.selectExpr("coalesce(items, array()) AS items")))
-    rules = materialize(
-        model.associationRules.where((F.col("consequent")[0] == _BLOCKED) & (F.size("antecedent") <= rule_tokens))
-        .select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
-        .withColumn("token", F.explode("tokens"))
-        .join(frequent, "token")
-        .groupBy("tokens", "confidence", "support")
-        .agg(F.min_by("token", F.struct("urls", "token")).alias("anchor"))
+        .groupBy(*kinds.columns)
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
     )
+    distinct_baskets = _tally(baskets, "items").withColumnRenamed("items", "tokens")
+
+    def measured(sets: DataFrame) -> DataFrame:
+        members = lookup(sets.select("tokens", F.explode("tokens").alias("token")), frequent, "token", "inner")
+        anchored = members.groupBy("tokens").agg(F.min_by("token", F.struct("token_urls", "token")).alias("anchor"))
+        tallied = _tally(_matches(distinct_baskets, anchored), "rule.anchor", "rule.tokens")
+        shares = {"confidence": F.expr("blocked_urls / urls"), "support": F.col("blocked_urls") / total}
+        return materialize(tallied.where(F.col("blocked_urls") >= least).withColumns(shares))
+
+    blocked, fits, found = baskets.where("blocked_urls > 0"), F.size("items") <= basket_tokens, []
+    if (mined_urls := blocked.where(fits).agg(F.sum("blocked_urls")).first()[0] or 0) >= least:
+        # FP-growth takes no weights, so each row fetches its basket again.
+        transactions = lookup(examples.where("blocked"), blocked.where(fits), "tokens", "inner").select("items")
+        # The count is lowered by a hair, since FP-growth rounds the product of support and rows upwards.
+        growth = FPGrowth(minSupport=(least - 1e-6) / mined_urls, numPartitions=shuffle_partitions(spark))
+        sets = growth.fit(materialize(transactions)).freqItemsets.selectExpr("sort_array(items) AS tokens")
+        found.append(measured(sets.where(F.size("tokens") <= rule_tokens)))
+    if not (long_baskets := blocked.where(~fits).selectExpr("items AS tokens")).isEmpty():
+        found += _grown_sets(long_baskets.distinct(), measured, rule_tokens, min_confidence)
+    if not found:
+        return small_frame(spark, [], MINED_RULES)
+
+    rules = union_all(found).where(F.col("confidence") >= min_confidence).distinct()
     longer = _matches(rules.select("tokens"), rules).where("size(rule.tokens) < size(tokens)")
-    return rules.join(longer, "tokens", "anti").select("anchor", "tokens", "confidence", "support")
+    return materialize(rules.join(longer, "tokens", "anti").select("anchor", "tokens", "confidence", "support"))
 
 
 def apply_listed_rules(pages: DataFrame, rules: DataFrame, url_column: str = "url") -> DataFrame:
@@ -104,7 +106,8 @@ def apply_mined_rules(pages: DataFrame, rules: DataFrame, url_column: str = "url
     Ties go to the greater support and then to the last tokens in the alphabet. All of a URL's tokens count.
     """
     rows = pages.drop("mined_rule", "confidence").select(url_tokens(url_column), F.struct("*")).toDF("tokens", "row")
-    best = _matches(rows.select("tokens").distinct(), rules).groupBy("tokens").agg(F.max("rule").alias("best"))
+    ranked = rules.select("confidence", "support", "tokens", "anchor")
+    best = _matches(rows.select("tokens").distinct(), ranked).groupBy("tokens").agg(F.max("rule").alias("best"))
     return lookup(rows, best, "tokens").select(
         "row.*", F.array_join("best.tokens", " ").alias("mined_rule"), "best.confidence"
     )
@@ -116,8 +119,33 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, url_colum
     return judged.withColumn("verdict", F.expr("coalesce(verdict, if(mined_rule IS NULL, 'allow', 'block'))"))
 
 
+def _grown_sets(
+    baskets: DataFrame, measured: Callable[[DataFrame], DataFrame], most_tokens: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """Size by size, the frequent sets within ``baskets`` that could be, or begin, a rule without a shorter one.
+
+    A set grows no further once it is a rule, or if its last token ruled out no URL.
+    """
+    level = measured(baskets.selectExpr("explode(tokens) AS token").selectExpr("array(token) AS tokens").distinct())
+    yield level
+    for _ in range(1, most_tokens):
+        grown = materialize(
+            _matches(baskets, level.where(F.col("confidence") < min_confidence))
+            .selectExpr("rule", "explode(tokens) AS token")
+            .where("token > array_max(rule.tokens)")
+            .selectExpr("array_append(rule.tokens, token) AS tokens", "rule.urls AS urls_before")
+            .distinct()
+        )
+        level = measured(grown).join(grown, "tokens").where("urls < urls_before").drop("urls_before")
+        yield level
+
+
+def _tally(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("urls", "blocked_urls")))
+
+
 def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(tokens, rule)`` for each rule contained in a set, through an index of the rules by their rarest token."""
-    index = rules.select("anchor", F.struct("confidence", "support", "tokens").alias("rule"))
-    probes = token_sets.select("tokens", F.explode("tokens").alias("anchor"))
+    """Each row with each ``rule`` that its ``tokens`` contain, through an index of the rules by their rarest token."""
+    index = rules.select("anchor", F.struct("*").alias("rule"))
+    probes = token_sets.withColumn("anchor", F.explode("tokens"))
     return probes.join(index, "anchor").where(F.size(F.array_except("rule.tokens", "tokens")) == 0).drop("anchor")

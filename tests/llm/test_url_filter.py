@@ -36,7 +36,8 @@ def test_hosts_paths_and_the_longest_listed_rule(frame):
     assert rows_of(judged, "n", "host", "path", "rule", "verdict", "tokens") == expected
 
 
-def test_mined_rules_equal_brute_force(frame):
+@pytest.mark.parametrize("basket_tokens", [10, 3])
+def test_mined_rules_equal_brute_force(frame, basket_tokens):
     draw, words = random.Random(4), "a b c d e f g".split()
     sets = [set(draw.sample(words, draw.randint(0, 5))) for _ in range(400)]
     labels = [({"a", "b"} <= held or {"c", "d", "e"} <= held or "g" in held) and draw.random() < 0.97 for held in sets]
@@ -48,7 +49,8 @@ def test_mined_rules_equal_brute_force(frame):
 
     urls = [f"http://1/{'-'.join(held)}" for held in sets]
     labelled = frame("url string, blocked boolean", *zip(urls, labels), ("http://1/a-b", None))
-    rules = mine_block_rules(labelled, min_support=0.02, min_confidence=0.9).collect()
+    rules = mine_block_rules(labelled, min_support=0.02, min_confidence=0.9, basket_tokens=basket_tokens).collect()
+    assert len(rules) == len(expected)
     assert {len(rule.tokens) for rule in rules} == {1, 2, 3}
     assert {tuple(token[-1] for token in rule.tokens): rule[2:] for rule in rules} == expected
 
@@ -58,3 +60,11 @@ def test_a_repeated_url_of_very_many_tokens_is_mined_in_bounded_work(frame):
     labelled = frame("url string, blocked boolean", *[(long_url, True), ("http://ham.test/", False), (None, False)] * 9)
     judged = filter_urls(labelled, frame(LISTED_RULES), mine_block_rules(labelled))
     assert set(rows_of(judged, "blocked", "verdict")) == {(True, "block"), (False, "allow")}
+
+
+def test_a_rule_is_found_among_the_least_telling_tokens_of_a_long_url(frame):
+    filler = "http://1/" + "/".join(map("".join, itertools.product("abcdefg", repeat=2)))
+    allowed = [f"{filler}/free", f"{filler}/spins", *["http://1/free", "http://1/spins"] * 3]
+    rows = [(f"{filler}/free/spins", True), *((url, False) for url in allowed)] * 4
+    rules = mine_block_rules(frame("url string, blocked boolean", *rows)).collect()
+    assert [(rule.tokens, rule.confidence) for rule in rules] == [(["path:free", "path:spins"], 1.0)]
