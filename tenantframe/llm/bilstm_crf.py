@@ -108,7 +108,12 @@ class BiLstmCrf:
 
     def scores(self, symbols: np.ndarray) -> np.ndarray:
         """The score of each tag as (position, tag, window), for symbols as (position, window)."""
-        return self._emit(self._read(symbols))
+        symbols = np.ascontiguousarray(symbols, np.intp)
+        scores = np.zeros((len(symbols), len(self.tag_bias), symbols.shape[1]), self.gates.dtype)
+        self._add_scores(0, symbols, scores)
+        self._add_scores(1, symbols[::-1], scores[::-1])
+        scores += self.tag_bias
+        return scores
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
         """The best tags of each window, by the Viterbi algorithm."""
@@ -126,8 +131,7 @@ class BiLstmCrf:
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray, leak: float = _LEAK) -> list[np.ndarray]:
         """The slopes of the tags' negative log likelihood for each array of the model, in their order."""
-        trace = []
-        inputs = self._read(symbols, trace)
+        inputs, trace = self._read(symbols)
         d_scores, d_transitions = self._crf_gradients(self._emit(inputs), tags)
         d_both = np.stack([d_scores, d_scores[::-1]], axis=1)
         d_outputs = (d_both @ inputs[1:, :, :_HIDDEN].swapaxes(2, 3)).sum(axis=0)
@@ -168,15 +172,32 @@ class BiLstmCrf:
         gains[:-1] += leave
         return gains.max(axis=0)
 
-    def _read(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """Run both directions, and return each step's input, which begins with the hidden state before it."""
+    def _add_scores(self, direction: int, symbols: np.ndarray, scores: np.ndarray) -> None:
+        """Run one direction. Unlike ``_read`` it keeps no history, so its arrays stay in the processor's cache."""
+        gates, outputs, embeddings = self.gates[direction], self.outputs[direction], self.embeddings.T.copy()
+        active, inputs, cell = (np.zeros((rows, symbols.shape[1]), gates.dtype) for rows in (*gates.shape, _HIDDEN))
+        enter, stay, show, candidate = np.split(active, 4)
+        # Numpy clips faster to arrays than to numbers.
+        floor, ceiling = np.zeros_like(active), np.ones_like(active)
+        floor[-_HIDDEN:], inputs[-1] = -1, 1
+        for read, score in zip(symbols, scores, strict=True):
+            inputs[_HIDDEN:-1] = embeddings.take(read, axis=0).T
+            np.matmul(gates, inputs, out=active)
+            np.minimum(np.maximum(active, floor, out=active), ceiling, out=active)
+            cell *= stay
+            cell += np.multiply(enter, candidate, out=candidate)
+            np.minimum(np.maximum(cell, floor[-_HIDDEN:], out=cell), ceiling[-_HIDDEN:], out=cell)
+            score += outputs @ np.multiply(show, cell, out=inputs[:_HIDDEN])
+
+    def _read(self, symbols: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """For training: each step's input, which begins with the hidden state before it, and its gates and cells."""
         length, windows = symbols.shape
         inputs = np.empty((length + 1, 2, _HIDDEN + _EMBEDDED + 1, windows), self.gates.dtype)
         inputs[0, :, :_HIDDEN], inputs[:, :, -1] = 0, 1
         symbols = np.ascontiguousarray(symbols, np.intp)
         for feature, values in enumerate(self.embeddings, _HIDDEN):
             inputs[:-1, 0, feature] = inputs[-2::-1, 1, feature] = values.take(symbols)
-        cell = np.zeros((2, _HIDDEN, windows), inputs.dtype)
+        cell, trace = np.zeros((2, _HIDDEN, windows), inputs.dtype), []
         for at in range(length):
             active = (self.gates @ inputs[at]).reshape(2, 4, _HIDDEN, windows)
             enter, stay, show, candidate = active.swapaxes(0, 1)
@@ -185,9 +206,8 @@ class BiLstmCrf:
             cell = stay * cell
             cell += enter * candidate
             np.multiply(show, cell.clip(-1, 1, out=cell), out=inputs[at + 1, :, :_HIDDEN])
-            if trace is not None:
-                trace.append((active, cell))
-        return inputs
+            trace.append((active, cell))
+        return inputs, trace
 
     def _emit(self, inputs: np.ndarray) -> np.ndarray:
         scores = self.outputs[0] @ inputs[1:, 0, :_HIDDEN]
