@@ -12,6 +12,7 @@ from tenantframe.sources.layout import FolderPerKey
 from tenantframe.sources.snapshot import Batch
 from tenantframe.sources.table import Table
 from tenantframe.sources.workspace import briefly_stored
+from tenantframe.streaming.upserts import FAN_IN, append_layer
 
 type BatchHandler = Callable[[DataFrame, Batch], object]
 
@@ -49,10 +50,12 @@ class ArrivalLedger(NamedTuple):
     """The ids that a stream has delivered, by the day of their arrival. None is ever forgotten.
 
     A copy carries the ``received_at`` of its original, so a micro-batch reads only the ids of its own days.
+    Earlier batches are folded together, so each day lies in few folders however long the stream has run.
     """
 
     table: Table
     key: str
+    fan_in: int = FAN_IN
 
     def unseen(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """The distinct rows that no earlier batch had; the same ones if this batch comes again."""
@@ -64,7 +67,7 @@ class ArrivalLedger(NamedTuple):
         return rows.join(known, self.key, "anti").distinct()
 
     def record(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(self._entries(rows), FolderPerKey(_DAY), batch)
+        append_layer(self.table, self._entries(rows), batch, self.fan_in, FolderPerKey(_DAY))
 
     def _entries(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.key, F.unix_date(F.col("received_at").cast("date")).alias(_DAY))

@@ -1,4 +1,4 @@
-"""A keyed table of aggregates that takes frequent small upserts."""
+"""Tables that take frequent small writes, such as a keyed table of aggregates."""
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -6,39 +6,28 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 
 from tenantframe.sources.files import discard
-from tenantframe.sources.snapshot import Batch
+from tenantframe.sources.layout import AS_COMPUTED, Layout
+from tenantframe.sources.snapshot import Batch, Snapshot
 from tenantframe.sources.table import Table
 
+FAN_IN = 8
+
 
 class UpsertTable(NamedTuple):
     """An upsert appends its own rows as a layer, and readers combine the layers of each key.
 
     ``merges`` gives each value column an aggregate that may be applied in any order and grouping, such as a
-    sum or a maximum. A micro-batch thus costs what it changes rather than what the table holds. Every
-    ``fan_in`` layers of like age are folded into one, so their number grows only logarithmically. Folded layers
-    that this run wrote are removed at the next fold, which gives running readers time to finish.
+    sum or a maximum. A micro-batch thus costs what it changes rather than what the table holds.
     """
 
     table: Table
     keys: Sequence[str]
     merges: Mapping[str, Callable[[str], Column]]
-    fan_in: int = 8
+    fan_in: int = FAN_IN
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge ``rows`` into the table, unless ``batch`` was already applied."""
-        current = self.table.snapshot()
-        if current.has_applied(batch):
-            return
-        kept, turn = len(current.segments), current.version + 1
-        while turn % self.fan_in == 0:
-            kept, turn = max(kept - (self.fan_in - 1), 0), turn // self.fan_in
-        base = current.changed(segments=current.segments[:kept])
-        if folded := current.segments[kept:]:
-            rows = rows.unionByName(self.table.read(current.changed(segments=folded)))
-            base = base.with_properties(folded=[layer.folder for layer in folded])
-        self.table.commit(self.table.draft(self._merged(rows), base, append=True), batch)
-        for folder in current.properties.get("folded", ()) if folded else ():
-            discard(self.table.spark, folder)
+        append_layer(self.table, rows, batch, self.fan_in, combine=self._merged)
 
     def read(self) -> DataFrame:
         """One row for each key."""
@@ -48,3 +37,36 @@ class UpsertTable(NamedTuple):
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*(merge(name).alias(name) for name, merge in self.merges.items()))
+
+
+def append_layer(
+    table: Table,
+    rows: DataFrame,
+    batch: Batch | None = None,
+    fan_in: int = FAN_IN,
+    layout: Layout = AS_COMPUTED,
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Add ``rows`` to ``table`` as one more layer, unless ``batch`` was already applied.
+
+    Every ``fan_in`` layers of like age are folded into one, so their number grows only logarithmically. Folded
+    layers that this run wrote are removed at the next fold, which gives running readers time to finish.
+    """
+    current = table.snapshot()
+    if current.has_applied(batch):
+        return
+    layers = list(dict.fromkeys(segment.folder for segment in current.segments))
+    kept, turn = len(layers), current.version + 1
+    while turn % fan_in == 0:
+        kept, turn = max(kept - (fan_in - 1), 0), turn // fan_in
+
+    def only(folders: Sequence[str]) -> Snapshot:
+        return current.changed(segments=tuple(segment for segment in current.segments if segment.folder in folders))
+
+    base = only(layers[:kept])
+    if folded := layers[kept:]:
+        rows = rows.unionByName(table.read(only(folded)))
+        base = base.with_properties(folded=folded)
+    table.commit(table.draft(combine(rows), base, layout, append=True), batch)
+    for folder in current.properties.get("folded", ()) if folded else ():
+        discard(table.spark, folder)
