@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenantframe.llm.batches import prefer_small_batches
 from tenantframe.llm.corpus import training_labels
-from tenantframe.llm.packing import cut_pieces, pack_pieces
+from tenantframe.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tenantframe.llm.quality_classifier import fit_quality, score_quality
 from tenantframe.llm.toxicity import fit_toxicity, score_toxicity
 from tenantframe.llm.vocabulary import tokenizer_path
@@ -13,6 +13,8 @@ from tenantframe.llm.vocabulary import tokenizer_path
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
 
+_PIECE_ORDER = ("doc_id", "piece", "ids_crc32")
+
 
 def judge_toxicity(docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Add ``score`` and ``predicted`` from a model fitted to these documents and the corpus's training labels."""
@@ -30,6 +32,14 @@ def judge_quality(docs: DataFrame, corpus_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
+    return pack_pieces(_summed_pieces(docs, capacity, tokenizer_dir).drop("ids"), capacity, _PIECE_ORDER)
+
+
+def packed_ids(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences of ``packing_layout``, each with its ids."""
+    return assemble_sequences(pack_pieces(_summed_pieces(docs, capacity, tokenizer_dir), capacity, _PIECE_ORDER))
+
+
+def _summed_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str | None) -> DataFrame:
     pieces = cut_pieces(docs, tokenizer_path("byte_bpe_50k.json", tokenizer_dir), capacity)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(summed, capacity, order=["doc_id", "piece", "ids_crc32"])
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
