@@ -1,10 +1,11 @@
-"""Turns a corpus into the layout of its training sequences: filter, deduplicate, redact and pack.
+"""Turns a corpus into training sequences, or just their layout: filter, deduplicate, redact and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
 return the columns they were given. A null text counts as empty, and an empty table passes through every stage.
 """
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,17 +56,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    _, last = STAGES[-1]
+    with cleaned_documents(spark, sf_dir) as docs:
+        return materialize(last(spark, docs, sf_dir))
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that ``run`` lays out, with their token ids: ``sequence_id``, ``ids``, ``length``, ``offsets``."""
+    with cleaned_documents(spark, sf_dir) as docs:
+        return materialize(steps.packed_ids(docs))
+
+
+@contextmanager
+def cleaned_documents(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
+    """The documents after every stage but the packing, stored until the block ends.
 
     A stage's files are removed once the next stage's are complete, so at most two copies of the corpus are held.
     """
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, last = (stage for _, stage in STAGES)
     with ExitStack() as latest:
-        for stage in earlier:
+        for _, stage in STAGES[:-1]:
             with latest.pop_all():
                 docs = latest.enter_context(briefly_stored(stage(spark, docs, sf_dir)))
-        return materialize(last(spark, docs, sf_dir))
+        yield docs
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
