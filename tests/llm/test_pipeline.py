@@ -1,10 +1,13 @@
 """Each stage's decisions take effect on what the stage before it kept. The abuse and addresses are made up."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tenantframe.llm.corpus import read_table
+from tenantframe.llm.vocabulary import ID_TYPE, tokenizer_path
 from tenantframe.sources.workspace import materialize
 from tests.llm.support import prose, write_corpus
 from tests.support import rows_of
@@ -39,6 +42,18 @@ def test_the_stages_remove_what_was_planted_and_keep_the_rest(spark, corpus):
     assert rows_of(changed, "doc_id", "text", "n_chars", "score") == [(PRIVATE, redacted, len(redacted), "own")]
 
 
+def test_training_sequences_decode_to_the_cleaned_documents(spark, corpus):
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    sequences = corpus_pipeline.training_sequences(spark, corpus).collect()
+    pieces = [ids for row in sequences for ids in np.split(np.frombuffer(row.ids, ID_TYPE), row.offsets[1:])]
+    assert max(row.length for row in sequences) <= 2048
+    assert {ids[-1] for ids in pieces} == {0}
+
+    kept = {*range(200), "no id"} - {*TOXIC, *JUNK}
+    texts = (tokenizer.decode(ids[:-1].tolist()) for ids in pieces)
+    assert sorted(filter(None, texts)) == sorted(prose(n, 300) + " [EMAIL]" * (n == PRIVATE) for n in kept)
+
+
 def test_an_empty_corpus_gives_an_empty_layout(spark, sample_dir, tmp_path):
     layout = corpus_pipeline.run(spark, write_corpus(tmp_path, sample_dir, documents=[], labels=[]))
     assert (layout.columns[-2:], layout.count()) == (["sequence_id", "offset"], 0)
