@@ -46,8 +46,10 @@ def apply_quality_rules(
     host and text count as one document, and all rows with a null host as one host.
     """
     text = F.coalesce(text_column, F.lit(""))
-    rows = docs.select(id_column, F.xxhash64(host_column, text), F.xxhash64(host_column), text, F.struct("*"))
-    rows = rows.toDF(*_DOCUMENT, "host", "text", "row")
+    # Columns pass under numbered names rather than in a struct, so that Spark prunes them before the join's shuffle.
+    given = {f"given_{place}": name for place, name in enumerate(docs.columns)}
+    rows = docs.select(id_column, F.xxhash64(host_column, text), F.xxhash64(host_column), text, "*")
+    rows = rows.toDF(*_DOCUMENT, "host", "text", *given)
     measured = rows.withColumns(
         {"counts": text_statistics("text"), "chars": F.length(F.replace("text", F.lit("\n"), F.lit("")))}
     )
@@ -64,8 +66,9 @@ def apply_quality_rules(
         "depleted": depleted,
         "kept": ~base_failed & ~depleted,
     }
-    both = judged.select("row", F.struct(*(value.alias(name) for name, value in added.items())).alias("added"))
-    return both.select(*(F.col("row")[name].alias(name) for name in docs.drop(*added).columns), "added.*")
+    unreplaced = docs.drop(*added).columns
+    passed = {numbered: name for numbered, name in given.items() if name in unreplaced}
+    return judged.select(*passed, *added.values()).toDF(*passed.values(), *added)
 
 
 def normalise_line(line: Column) -> Column:

@@ -6,9 +6,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tenantframe.llm.jobs import quality_rule_verdicts
 from tenantframe.llm.quality_rules import Limits, apply_quality_rules
 from tenantframe.llm.text_statistics import text_statistics
-from tests.llm.support import DOCS, ODD_TEXTS, prose
+from tests.llm.support import DOCS, ODD_TEXTS, prose, write_corpus
 from tests.support import executed_plan, rows_of
 
 HOSTED = f"{DOCS}, source string"
@@ -59,3 +60,11 @@ def test_no_text_is_shuffled_unless_it_is_selected(strained, sample_dir):
     above_the_shuffle = executed_plan(verdicts).partition("Exchange")[0]
     assert "Join" in above_the_shuffle
     assert "text#" not in above_the_shuffle
+
+
+def test_the_report_shuffles_no_text_for_any_of_its_columns(strained, sample_dir, tmp_path):
+    docs = [{"doc_id": n, "text": f"{prose(n, 30)}\nAll rights reserved", "source": "a"} for n in range(20)]
+    report = quality_rule_verdicts(strained, write_corpus(tmp_path, sample_dir, documents=docs))
+    above_the_shuffle = executed_plan(report).partition("Exchange")[0]
+    assert "Join" in above_the_shuffle
+    assert "text#" not in above_the_shuffle
