@@ -5,16 +5,16 @@ entropy and belong to the site's template; what varies is the page's own. The me
 hashes, so a host's pages never have to meet in one task.
 """
 
-import functools
-import json
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantframe.llm.batches import sliced_udf, whole_text
-from tenantframe.llm.dom import ROOT, Page, hash_text
+from tenantframe.llm.batches import PerWorker, sliced_udf, whole_text
+from tenantframe.llm.dom import Page, hash_text
 from tenantframe.llm.page_pruning import SiteNode, main_text, names_furniture
 from tenantframe.llm.urls import url_host
 from tenantframe.operators.joins import lookup
@@ -24,17 +24,17 @@ BROADCAST_BYTES = 32 << 20
 
 _FEATURES = pa.list_(pa.struct({"node": pa.int64(), "feature": pa.int64(), "chars": pa.int32()}))
 _NUMBER = re.compile("[0-9]+")
+# About what one entry of a tree takes in a Python worker.
+_ENTRY_BYTES = 400
 
 
-def build_style_trees(
-    pages: DataFrame, min_share: float = 0.01, url_column: str = "url", html_column: str = "html"
-) -> DataFrame:
+def build_style_trees(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """One stored row for each ``host`` and ``node``: ``pages``, ``presentation``, ``content`` and ``mean_chars``.
 
     ``presentation`` is the entropy of the node's layouts, and ``content`` one less the mean entropy with which its
     blocks of text spread over pages, numbers aside. Both are 0 if all pages agree and 1 if no two do. All pages
-    are counted. A node belongs to the site if it is on two pages and on ``min_share`` of the host's, which bounds
-    a tree by the size of a mean page over that share. Pages without a host belong to no site.
+    are counted. A node belongs to the site if it is on two or more pages, however large the host is. Pages without
+    a host belong to no site.
     """
     features = sliced_udf(_page_features, "array<struct<node bigint, feature bigint, chars int>>")
     hosted = pages.select(url_host(url_column).alias("host"), F.col(html_column).alias("html")).where("host != ''")
@@ -52,9 +52,7 @@ def build_style_trees(
         )
         .where("pages > 1")
     )
-    sizes = sums.where(F.col("node") == ROOT).selectExpr("host", "pages AS host_pages")
-    shared = lookup(sums, sizes, "host", "inner").where(F.col("pages") >= min_share * F.col("host_pages"))
-    return shared.selectExpr(
+    return sums.selectExpr(
         "host",
         "node",
         "pages",
@@ -77,26 +75,61 @@ def extract_main_text(
 
     Entropy cannot expose adverts and reader comments that differ on every page, nor anything on a host's only
     page. With ``trust_markup``, elements that name themselves as such, or lie outside a marked article, therefore
-    have no importance. Trees of up to ``broadcast_bytes`` in all are broadcast, and larger ones joined by host.
+    have no importance. Trees of up to ``broadcast_bytes`` in all are broadcast. Of larger ones each page fetches just
+    its own nodes, so no task holds a host's whole tree; the text is the same either way.
     """
-    node = F.struct("node", F.array(*SiteNode._fields))
-    sites = materialize(trees.groupBy("host").agg(F.to_json(F.map_from_entries(F.collect_list(node))).alias("site")))
-    if (sites.selectExpr("sum(octet_length(host) + octet_length(site))").first()[0] or 0) <= broadcast_bytes:
-        sites = F.broadcast(sites)
 
-    def extract(markups: pa.Array, sites: pa.Array) -> pa.Array:
-        site_of = functools.cache(lambda site: {int(key): SiteNode(*node) for key, node in json.loads(site).items()})
+    def extract(markups: pa.Array, sites: Iterable[dict[int, SiteNode]]) -> pa.Array:
         texts = (
-            main_text(Page(markup, names_furniture), site_of(site or "{}"), threshold, trust_markup)
-            for markup, site in zip(markups.to_pylist(), sites.to_pylist(), strict=True)
+            main_text(Page(markup, names_furniture), site, threshold, trust_markup)
+            for markup, site in zip(markups.to_pylist(), sites, strict=True)
         )
         return pa.array(texts, pa.string())
 
-    rows = lookup(pages.select(url_host(url_column).alias("host"), F.struct("*").alias("row")), sites, "host")
-    text = sliced_udf(extract, "string")(whole_text(F.col("row")[html_column]), "site")
+    def extract_by_host(markups: pa.Array, hosts: pa.Array) -> pa.Array:
+        return extract(markups, (sites.get().get(host, {}) for host in hosts.to_pylist()))
+
+    def extract_by_nodes(markups: pa.Array, nodes: pa.Array) -> pa.Array:
+        return extract(markups, (_site_of(own.as_py() or ()) for own in nodes))
+
+    # Hosts pass as bytes, since Python cannot decode a malformed one.
+    trees = trees.select(F.col("host").cast("binary"), "node", *SiteNode._fields)
+    rows = pages.select(url_host(url_column).cast("binary").alias("host"), F.struct("*").alias("row"))
+    markup = whole_text(F.col("row")[html_column])
+    if (trees.agg(F.sum(F.length("host") + _ENTRY_BYTES)).first()[0] or 0) <= broadcast_bytes:
+        sites = PerWorker(pages.sparkSession, _sites_by_host, trees.toArrow())
+        text = sliced_udf(extract_by_host, "string")(markup, "host")
+    else:
+        rows = _with_own_nodes(rows, markup, trees)
+        text = sliced_udf(extract_by_nodes, "string")(markup, "nodes")
     return rows.select(*(F.col("row")[name].alias(name) for name in pages.drop("text").columns), text.alias("text"))
 
 
+def _with_own_nodes(rows: DataFrame, markup: Column, trees: DataFrame) -> DataFrame:
+    """Add the ``nodes`` of its host's tree that each page has. Pages whose digests collide only get spare ones."""
+    rows = rows.withColumn("digest", F.xxhash64(markup))
+    keyed = rows.select("host", "digest", sliced_udf(_node_keys, "array<bigint>")(markup).alias("keys"))
+    found = lookup(keyed.select("host", "digest", F.explode("keys").alias("node")), trees, ["host", "node"], "inner")
+    nodes = found.groupBy("host", "digest").agg(F.collect_set(F.struct("node", *SiteNode._fields)).alias("nodes"))
+    return lookup(rows, nodes, ["host", "digest"])
+
+
+def _site_of(nodes: Iterable[dict]) -> dict[int, SiteNode]:
+    return {node["node"]: SiteNode(*map(node.get, SiteNode._fields)) for node in nodes}
+
+
+def _sites_by_host(trees: pa.Table) -> dict[bytes, dict[int, SiteNode]]:
+    hosted = defaultdict(list)
+    for node in trees.to_pylist():
+        hosted[node["host"]].append(node)
+    return {host: _site_of(nodes) for host, nodes in hosted.items()}
+
+
+def _node_keys(markups: pa.Array) -> pa.Array:
+    pages = (Page(markup, names_furniture) for markup in markups.to_pylist())
+    return pa.array([list({element.key for element in page.elements}) for page in pages], pa.list_(pa.int64()))
+
+
 def _page_features(markups: pa.Array) -> pa.Array:
     """For each page, one layout for each of its nodes, with no characters, and each node's distinct blocks of text."""
 

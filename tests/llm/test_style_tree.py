@@ -81,6 +81,22 @@ def test_entropy_alone_removes_a_template_that_names_nothing(frame, broadcast_by
     assert rows_of(extracted, "page_id", "text") == [*expected, (8, "No host")]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_small_section_of_a_large_host_loses_its_template(frame, broadcast_bytes):
+    def page(n):
+        boxes = [prose("welcome", 80), f"<h1>{prose(-n, 4)}</h1><p>{prose(n, 20)}</p>", prose("legal", 60)]
+        return "".join(f"<div>{box}</div>" for box in boxes)
+
+    section = [(n, f"http://a.test/{n}", page(n)) for n in range(1, 7)]
+    others = [(n, f"http://a.test/{n}", f"<section><p>{prose(n, 9)}</section>") for n in range(7, 707)]
+    pages = frame(PAGES, *section, *others)
+    extracted = extract_main_text(pages, build_style_trees(pages), broadcast_bytes=broadcast_bytes)
+    assert rows_of(extracted, "page_id", "text") == [
+        *((n, f"{prose(-n, 4)} {prose(n, 20)}") for n in range(1, 7)),
+        *((n, prose(n, 9)) for n in range(7, 707)),
+    ]
+
+
 def test_a_headline_that_varies_is_kept_even_in_the_sites_header(frame):
     def page(n):
         return f"<header><a href=/>Home</a><h1>{prose(-n, 3)}</h1></header><article><p>{prose(n, 9)}</article>"
