@@ -1,11 +1,12 @@
 """Removes from one page the branches that its site's style tree shows to be unimportant."""
 
+import string
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tenantframe.llm.dom import FURNITURE, PARAGRAPHS, PROSE, TABLES, Element, Page
+from tenantframe.llm.dom import FURNITURE, PARAGRAPHS, PROSE, TABLES, Element, Page, hash_text
 
 # Words in classes, ids and roles with which sites name what is not their article.
 FURNITURE_NAMES = frozenset(
@@ -14,7 +15,11 @@ FURNITURE_NAMES = frozenset(
     navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor
     sponsored subscribe toolbar""".split()
 )
+# The share of a site's articles in which a block must stand word for word to be part of the template.
+SITE_WIDE_SHARE = 0.9
 
+# Headings, terms and cells give meaning to the text around them, however often they recur.
+_LABELS = TABLES | frozenset("caption dd dt h1 h2 h3 h4 h5 h6".split())
 _PRESENTATION_WEIGHT = 0.1
 _LINK_WEIGHT = 0.2
 # Even text that never varies keeps a trace of importance, so that a site of identical pages loses none of it.
@@ -31,6 +36,9 @@ class SiteNode(NamedTuple):
     presentation: float
     content: float
     mean_chars: float
+    pages: int = 0
+    fixed_blocks: Sequence[Mapping[str, int]] = ()
+    """The ``verbatim_key`` of each ``block`` that nearly all the node's pages have, and the number of its ``pages``."""
 
 
 @dataclass
@@ -56,12 +64,18 @@ def names_furniture(names: Iterable[str]) -> bool:
     return not FURNITURE_NAMES.isdisjoint(names)
 
 
+def verbatim_key(text: str) -> int:
+    """A hash of a block as it is written. That of a block with numbers never equals one with its numbers masked."""
+    return hash_text(f"\n{text}" if any(digit in text for digit in string.digits) else text)
+
+
 def main_text(page: Page, site: Mapping[int, SiteNode], threshold: float, trust_markup: bool = True) -> str:
     """The page's blocks outside unimportant branches, joined by spaces.
 
     A branch is unimportant if nothing in it reaches ``threshold`` times the importance of the page's most
     informative text, or if it is a lesser box beside the main branch, which holds the title and much of the
     information or else most of it. An element that the site's tree lacks counts as unique to the page.
+    A marked article also loses the notices that the site puts into its articles.
     """
     branches = {element: _Branch() for element in page.elements}
     _summarise(page, branches)
@@ -86,11 +100,42 @@ def main_text(page: Page, site: Mapping[int, SiteNode], threshold: float, trust_
             kept.add(element)
             if parent in in_body or branch.in_article:
                 in_body.add(element)
-    return " ".join(
-        text
+    blocks = [
+        (element, text)
         for element, text in page.blocks
         if element in kept and branches[element].weight and (element in in_body or branches[element].own >= floor)
-    )
+    ]
+    notices = _notices(blocks, branches, site)
+    return " ".join(text for element, text in blocks if (element, text) not in notices)
+
+
+def _notices(
+    blocks: Sequence[tuple[Element, str]], branches: Mapping[Element, _Branch], site: Mapping[int, SiteNode]
+) -> set[tuple[Element, str]]:
+    """The blocks of a marked article that stand word for word in nearly all its counterparts on the site.
+
+    Paragraphs share one node, whose entropy cannot tell them apart, so each is judged by its own count. A page with
+    neither a headline of its own nor mostly text of its own is a copy of the others, and what they share is content.
+    """
+    articles: dict[Element, Element] = {}
+    for element, branch in branches.items():
+        if branch.in_article and element.key in site:
+            articles[element] = articles.get(element.parent, element)
+    nodes = {element.key for element in articles}
+    counts = {(node, fixed["block"]): fixed["pages"] for node in nodes for fixed in site[node].fixed_blocks}
+    shared = {
+        (element, text)
+        for element, text in (blocks if counts else ())
+        if element in articles
+        and counts.get((element.key, verbatim_key(text)), 0) >= SITE_WIDE_SHARE * site[articles[element].key].pages
+    }
+    if not shared:
+        return shared
+    own = [block for block in blocks if block not in shared]
+    titled = any(e.tag == "h1" and (e in articles or e.key not in site or site[e.key].content > 0.5) for e, _ in own)
+    if titled or sum(len(text) for _, text in own) > sum(len(text) for _, text in shared):
+        return {(element, text) for element, text in shared if element.tag not in _LABELS}
+    return set()
 
 
 def _is_article(element: Element) -> bool:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenantframe.llm.batches import PerWorker, sliced_udf, whole_text
 from tenantframe.llm.dom import Page, hash_text
-from tenantframe.llm.page_pruning import SiteNode, main_text, names_furniture
+from tenantframe.llm.page_pruning import SITE_WIDE_SHARE, SiteNode, main_text, names_furniture, verbatim_key
 from tenantframe.llm.urls import url_host
 from tenantframe.operators.joins import lookup
 from tenantframe.sources.workspace import materialize
@@ -34,16 +34,19 @@ def build_style_trees(pages: DataFrame, url_column: str = "url", html_column: st
     ``presentation`` is the entropy of the node's layouts, and ``content`` one less the mean entropy with which its
     blocks of text spread over pages, numbers aside. Both are 0 if all pages agree and 1 if no two do. All pages
     are counted. A node belongs to the site if it is on two or more pages, however large the host is. Pages without
-    a host belong to no site.
+    a host belong to no site. ``fixed_blocks`` lists each ``block`` of text that stands word for word on nearly all
+    the node's pages, with the number of those ``pages``.
     """
     features = sliced_udf(_page_features, "array<struct<node bigint, feature bigint, chars int>>")
     hosted = pages.select(url_host(url_column).alias("host"), F.col(html_column).alias("html")).where("host != ''")
-    sums = materialize(
+    counts = materialize(
         hosted.select("host", features(whole_text("html")).alias("features"))
         .select("host", F.inline("features"))
         .groupBy("host", "node", "feature")
         .agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
-        .groupBy("host", "node")
+    )
+    sums = materialize(
+        counts.groupBy("host", "node")
         .agg(
             F.expr("sum(n) FILTER (WHERE chars = 0)").alias("pages"),
             F.expr("sum(n * ln(n)) FILTER (WHERE chars = 0)").alias("layout_repeats"),
@@ -52,13 +55,20 @@ def build_style_trees(pages: DataFrame, url_column: str = "url", html_column: st
         )
         .where("pages > 1")
     )
-    return sums.selectExpr(
+    fixed = materialize(
+        lookup(counts.where("n > 1 AND feature >= 0"), sums, ["host", "node"], "inner")
+        .where(F.col("n") >= SITE_WIDE_SHARE * F.col("pages"))
+        .groupBy("host", "node")
+        .agg(F.expr("sort_array(collect_list(struct(feature AS block, n AS pages)))").alias("fixed_blocks"))
+    )
+    return lookup(sums, fixed, ["host", "node"]).selectExpr(
         "host",
         "node",
         "pages",
         "round(1 - layout_repeats / (pages * ln(pages)), 4) AS presentation",
         "round(1 - text_repeats / (greatest(all_chars, 1) * ln(pages)), 4) AS content",
         "round(all_chars / pages, 4) AS mean_chars",
+        "coalesce(fixed_blocks, array()) AS fixed_blocks",
     )
 
 
@@ -96,7 +106,8 @@ def extract_main_text(
     trees = trees.select(F.col("host").cast("binary"), "node", *SiteNode._fields)
     rows = pages.select(url_host(url_column).cast("binary").alias("host"), F.struct("*").alias("row"))
     markup = whole_text(F.col("row")[html_column])
-    if (trees.agg(F.sum(F.length("host") + _ENTRY_BYTES)).first()[0] or 0) <= broadcast_bytes:
+    node_bytes = F.length("host") + _ENTRY_BYTES * (1 + F.size("fixed_blocks").cast("bigint"))
+    if (trees.agg(F.sum(node_bytes)).first()[0] or 0) <= broadcast_bytes:
         sites = PerWorker(pages.sparkSession, _sites_by_host, trees.toArrow())
         text = sliced_udf(extract_by_host, "string")(markup, "host")
     else:
@@ -131,14 +142,18 @@ def _node_keys(markups: pa.Array) -> pa.Array:
 
 
 def _page_features(markups: pa.Array) -> pa.Array:
-    """For each page, one layout for each of its nodes, with no characters, and each node's distinct blocks of text."""
+    """For each page, one layout for each of its nodes, with no characters, and each node's distinct blocks of text.
+
+    A block with numbers also comes as it is written, with null characters, so that it is counted but adds no entropy.
+    """
 
     def features(page: Page) -> list[tuple[int, int, int]]:
         layouts = {e.key: " ".join(dict.fromkeys(child.label for child in e.children)) for e in page.elements}
         blocks = {(element.key, hash_text(_NUMBER.sub("0", text))): len(text) for element, text in page.blocks}
+        verbatim = dict.fromkeys((element.key, verbatim_key(text)) for element, text in page.blocks)
         return [
             *((node, ~hash_text(layout), 0) for node, layout in layouts.items()),
-            *((node, feature, chars) for (node, feature), chars in blocks.items()),
+            *((node, feature, chars) for (node, feature), chars in (verbatim | blocks).items()),
         ]
 
     return pa.array([features(Page(markup, names_furniture)) for markup in markups.to_pylist()], _FEATURES)

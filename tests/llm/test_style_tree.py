@@ -97,6 +97,23 @@ def test_a_small_section_of_a_large_host_loses_its_template(frame, broadcast_byt
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_marked_article_loses_its_sites_notice_and_nothing_else(frame, broadcast_bytes):
+    def story(n):
+        quote = f"<blockquote>{prose('quote', 9)}</blockquote>" * (n < 3)
+        return f"<h1>{prose(-n, 4)}</h1><h2>Summary</h2><p>{prose(n, 20)}</p><p>Price: {n - 1}</p>{quote}"
+
+    notices = f"<p>{prose('legal', 60)}</p><p>Printed since 1990</p>"
+    cases = [("a", story(n), notices * (n < 12)) for n in range(1, 13)]
+    cases += [("copies", story(1), "")] * 2
+    cases += [("revised", f"{story(1)}<p>{ending}</p>", "") for ending in ("Draft", "Final")]
+    rows = [(f"http://{host}.test/", f"<article>{own}{added}</article>") for host, own, added in cases]
+    pages = frame(PAGES, *((n, *row) for n, row in enumerate(rows)))
+    extracted = extract_main_text(pages, build_style_trees(pages), broadcast_bytes=broadcast_bytes)
+    expected = [" ".join(re.sub("<[^>]*>", " ", own).split()) for _, own, _ in cases]
+    assert rows_of(extracted, "page_id", "text") == list(enumerate(expected))
+
+
 def test_a_headline_that_varies_is_kept_even_in_the_sites_header(frame):
     def page(n):
         return f"<header><a href=/>Home</a><h1>{prose(-n, 3)}</h1></header><article><p>{prose(n, 9)}</article>"
