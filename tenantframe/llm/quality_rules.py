@@ -21,7 +21,8 @@ class Limits:
 
     line_documents: int = 10
     """A line goes if it is in more documents of its host than this and in more than ``line_share`` of them."""
-    line_share: float = 0.001
+    line_share: float = 0.0
+    """At 0 the limit is the same for hosts of every size. Above it, larger hosts may repeat a line more often."""
     line_ceiling: int = 1000
     """A line in more documents of its host than this goes however large the host is."""
     remaining_share: float = 0.2

@@ -55,6 +55,14 @@ def test_a_large_host_may_repeat_a_line_up_to_the_ceiling(frame):
     assert rows_of(judged, "doc_id", "clean_text") == [(n, text.removesuffix("\noften")) for n, text, _ in rows]
 
 
+def test_the_default_line_limit_is_the_same_on_a_host_of_any_size(frame):
+    notice, sizes = prose("notice", 30), {"large": 12_000, "small": 20}
+    rows = [(n, notice if n < 11 else "", host) for host, size in sizes.items() for n in range(size)]
+    judged = apply_quality_rules(frame(HOSTED, *rows)).where("doc_id < 11")
+    expected = [(host, 1, True, False) for host in sizes for _ in range(11)]
+    assert rows_of(judged, "source", "n_removed_lines", "depleted", "kept") == expected
+
+
 def test_no_text_is_shuffled_unless_it_is_selected(strained, sample_dir):
     verdicts = apply_quality_rules(strained.read.parquet(f"{sample_dir}/documents.parquet"), Limits(2)).select("kept")
     above_the_shuffle = executed_plan(verdicts).partition("Exchange")[0]
