@@ -23,12 +23,11 @@ def mine_block_rules(
     min_support: float = 0.001,
     min_urls: int = 3,
     min_confidence: float = 0.95,
-    rule_tokens: int = 3,
     basket_tokens: int = 10,
 ) -> DataFrame:
     """Find by FP-growth the token combinations that predict blocking, from ``(url, blocked)`` rows.
 
-    A rule has at most ``rule_tokens`` tokens and holds in at least ``min_urls`` blocked URLs, which make up
+    A rule has any number of tokens and holds in at least ``min_urls`` blocked URLs, which make up
     ``min_support`` of all labelled rows and ``min_confidence`` of those with its tokens. A rule that contains a
     shorter one is dropped. Its ``anchor`` is its rarest token. Rows with a null label are ignored.
 
@@ -67,9 +66,9 @@ def mine_block_rules(
         # The count is lowered by a hair, since FP-growth rounds the product of support and rows upwards.
         growth = FPGrowth(minSupport=(least - 1e-6) / mined_urls, numPartitions=shuffle_partitions(spark))
         sets = growth.fit(materialize(transactions)).freqItemsets.selectExpr("sort_array(items) AS tokens")
-        found.append(measured(sets.where(F.size("tokens") <= rule_tokens)))
+        found.append(measured(sets))
     if not (long_baskets := blocked.where(~fits).selectExpr("items AS tokens")).isEmpty():
-        found += _grown_sets(long_baskets.distinct(), measured, rule_tokens, min_confidence)
+        found += _grown_sets(long_baskets.distinct(), measured, min_confidence)
     if not found:
         return small_frame(spark, [], MINED_RULES)
 
@@ -120,21 +119,30 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, url_colum
 
 
 def _grown_sets(
-    baskets: DataFrame, measured: Callable[[DataFrame], DataFrame], most_tokens: int, min_confidence: float
+    baskets: DataFrame, measured: Callable[[DataFrame], DataFrame], min_confidence: float
 ) -> Iterator[DataFrame]:
     """Size by size, the frequent sets within ``baskets`` that could be, or begin, a rule without a shorter one.
 
-    A set grows no further once it is a rule, or if its last token ruled out no URL.
+    A set grows no further once it is a rule, or if one of its tokens rules out no URL, since any rule that contained
+    it would hold without that token. It is counted only if all its subsets grew, and growth ends when none is left.
     """
     level = measured(baskets.selectExpr("explode(tokens) AS token").selectExpr("array(token) AS tokens").distinct())
     yield level
-    for _ in range(1, most_tokens):
-        grown = materialize(
-            _matches(baskets, level.where(F.col("confidence") < min_confidence))
+    while not (growing := level.where(F.col("confidence") < min_confidence)).isEmpty():
+        subsets = (
+            _matches(baskets, growing)
             .selectExpr("rule", "explode(tokens) AS token")
             .where("token > array_max(rule.tokens)")
-            .selectExpr("array_append(rule.tokens, token) AS tokens", "rule.urls AS urls_before")
+            .selectExpr("array_append(rule.tokens, token) AS tokens")
             .distinct()
+            .selectExpr("tokens", "explode(transform(tokens, token -> array_remove(tokens, token))) AS subset")
+        )
+        grown = materialize(
+            lookup(subsets, growing.selectExpr("tokens AS subset", "urls"), "subset", "inner")
+            .groupBy("tokens")
+            .agg(F.count("*").alias("subsets"), F.min("urls").alias("urls_before"))
+            .where("subsets = size(tokens)")
+            .drop("subsets")
         )
         level = measured(grown).join(grown, "tokens").where("urls < urls_before").drop("urls_before")
         yield level

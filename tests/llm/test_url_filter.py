@@ -55,6 +55,16 @@ def test_mined_rules_equal_brute_force(frame, basket_tokens):
     assert {tuple(token[-1] for token in rule.tokens): rule[2:] for rule in rules} == expected
 
 
+@pytest.mark.parametrize(("words", "basket_tokens"), [("abcd", 10), ("abcde", 3)])
+def test_a_rule_takes_as_many_tokens_as_it_needs(frame, words, basket_tokens):
+    allowed = [("http://1/" + "-".join(words.replace(word, "")), False) for word in words]
+    labelled = frame("url string, blocked boolean", *[("http://1/" + "-".join(words), True), *allowed] * 3)
+    rules = mine_block_rules(labelled, basket_tokens=basket_tokens)
+    assert [rule.tokens for rule in rules.collect()] == [[f"path:{word}" for word in words]]
+    judged = filter_urls(labelled, frame(LISTED_RULES), rules)
+    assert set(rows_of(judged, "blocked", "verdict")) == {(True, "block"), (False, "allow")}
+
+
 def test_a_repeated_url_of_very_many_tokens_is_mined_in_bounded_work(frame):
     long_url = "http://spam.test/" + "/".join(map("".join, itertools.product("abcdefghij", repeat=2)))
     labelled = frame("url string, blocked boolean", *[(long_url, True), ("http://ham.test/", False), (None, False)] * 9)
