@@ -82,14 +82,14 @@ def bootstrap_tagger(
     docs: DataFrame,
     sample: SampleBound = SampleBound(rows=2_000, bytes=2 << 20),
     steps: int = TRAINING_STEPS,
-    shortest: int = 10,
+    shortest: int = 3,
     text_column: str = "text",
 ) -> Tagger:
     """Train without labels, on spans that are planted in a ``sample`` of the corpus's own prose.
 
     It learns passwords and access keys (``secret``), ``iban``, and forms that the base patterns miss: disguised
     e-mail addresses (``mailbox``), IPv6 (``host``), mistyped card numbers (``account``) and national phone numbers
-    (``telephone``). It does not learn names.
+    (``telephone``). It does not learn names, and ignores spans under ``shortest`` characters.
     """
     rows = with_draw(docs.select(F.col(text_column).alias("text")))
     texts = sorted({text for (text,) in within_bound(rows, sample).select(whole_text("text")).collect()})

@@ -16,6 +16,7 @@ FORMS = {
     "host": (
         "[{d1-3}.{d1-3}.{d1-3}.{d1-3}]", "[{d2-3}.{d2-3}.{d2-3}.{d2-3}]", "[{h4}:{h3-4}::{h2-4}:{h1-4}:{h2-4}]",
         "[{h4}:{h3-4}:{h1-4}:{h1-4}:{h1-4}:{h4}:{h3-4}:{h4}]",
+        "[{h4}::{h1-4}]", "[fe80::{h1-4}]", "[{h4}:{h1-4}::{h1-4}]", "[::{d1}]",
     ),
     "account": ("[{d16}]", "[{d15-16}]", "[{d4} {d4} {d4} {d4}]", "[{d4}-{d4}-{d4}-{d4}]", "[{d4} {d6} {d5}]"),
     "telephone": (
@@ -25,6 +26,8 @@ FORMS = {
     "secret": (
         "password=[{h12-24}]", "password=[{m10-20}]", "password: [{m10-20}]", 'token = "[{h32-40}]"', "token=[{h32}]",
         "api_key=[{m20-36}]", 'secret = "[{m20-36}]"', "[AKIA{k16}]", "[AKIA{k16}]", "[AKIA{u16}]", "Bearer [{m24-40}]",
+        "password=[{m3-9}]", "password=[{m6-9}]", "password=[{h6-11}]", "password: [{m3-9}]", "token=[{m6-19}]",
+        "api_key=[{m6-19}]", 'secret = "[{m3-19}]"',
     ),
 }
 # Numbers, codes and symbols that are nobody's personal data.
@@ -36,6 +39,8 @@ LOOK_ALIKES = (
     "{l1-8}={d1-3}", "{l2-8}={l3-9}", '{l3-8} = "{l3-12}"', "@{l3-9}", "{l3-9}.{l2-4}", "{l3-9}_{l3-9}", "({l2-9})",
     "https://www.{l4-9}.{l2-3}/{l2-9}/{d0-5}", "{l3-9}: {l3-12}", '"{l3-9}"', "{l2-8}-{l2-8}", "{l2-8}'s", "{p1-4}",
     "{l2-9}{p1-3}", "{l3-8}{u1}{l3-8}", "{l12-30}", "{u1}{l2-9} {u1}{l2-9}", "password", "token", "at",
+    "{u1}{l2-8}: {u1}{l2-9}", "{l3-9}: {u1}{l2-9}", "{u1}{l2-8}: {d1-4}", "{u1}{l2-8}: {u2-5}", "{l2-6}={u1}{l2-8}",
+    "{l3-8}::{l3-8}", "{x3-8}", "{x3-8}.", "{x3-8}:",
 )
 ALPHABETS = {
     "d": string.digits,
@@ -45,6 +50,7 @@ ALPHABETS = {
     "m": string.ascii_letters + string.digits,
     "p": string.punctuation + "–“”…€",
     "u": string.ascii_uppercase,
+    "x": "abcdef",
 }
 # Mixed into the corpus's prose, so that even a tiny corpus teaches what ordinary words look like.
 PLAIN_WORDS = """The committee met on Tuesday, and after a long discussion about international responsibilities it
@@ -63,6 +69,7 @@ def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> Iterato
     """
     chance = random.Random(seed)
     words = [word for text in texts for word in text.split() if len(word) < 60 and not _MIGHT_BE_PERSONAL.search(word)]
+    vocabulary = sorted({*words, *PLAIN_WORDS})
 
     def fill(form: str) -> str:
         def characters(match: re.Match) -> str:
@@ -75,11 +82,14 @@ def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> Iterato
         source = words if words and chance.random() < 0.8 else PLAIN_WORDS
         start = chance.randrange(len(source))
         passage = source[start : start + chance.randint(0, 7)]
+        if chance.random() < 0.4:
+            # Rare words are the nearest thing to a short password, and only what precedes one tells them apart.
+            passage += chance.choices(vocabulary, k=chance.randint(1, 4))
         if chance.random() < 0.15:
             # Long words in capitals are the nearest thing to an access key that prose has.
             passage = [word.upper() for word in (*passage, max(chance.choices(source, k=40), key=len))]
         if chance.random() < 0.05:
-            passage += [chance.choice([source[start], fill("{l1-2}")])] * chance.randint(2, 12)
+            passage += [chance.choice([source[start], fill("{l1-2}"), fill("{u1}{l0-1}")])] * chance.randint(2, 12)
         if chance.random() < 0.6:
             passage.insert(chance.randint(0, len(passage)), fill(chance.choice(LOOK_ALIKES)))
         return passage

@@ -119,6 +119,18 @@ def test_redaction_replaces_personal_data_and_nothing_else(frame, tagger):
     assert [size for _, size in rows_of(counted)] == [0] * len(clean) + [1, 2, 2, 1, 2]
 
 
+def test_short_secrets_and_addresses_are_redacted(frame, tagger):
+    # These passwords and addresses are made up for the test.
+    cases = {
+        "use password=Xk3p9Qz2 there": "use password=[SECRET] there",
+        "use password=q7Rt2m there": "use password=[SECRET] there",
+        "the router at fe80::1 answers": "the router at [HOST] answers",
+    }
+    cases |= {text: text for text in ["Note: This one is on page=12 now", "Year: 2024 and more", "use std::vector here"]}
+    redacted = pii.redact_personal_data(frame(DOCS, *enumerate(cases)), tagger)
+    assert rows_of(redacted) == list(enumerate(cases.values()))
+
+
 def test_a_new_kind_is_learned_from_labelled_spans(frame):
     def example(n):
         before, name = f"{prose(n, 6)} Dr. ", prose(-n, 1).strip(".") + "son"
