changes_since_version: stop reading the new extract back

Symptom: The job spent 875 CPU seconds a GB to extract 121,861 rows of 2,001 shards.
Evidence: It listed the one-file-per-shard extract and scanned it twice, for the marks and for the result; that was 3,005 of 3,047 tasks and over half of the task CPU.
Fix: The numbered rows and each shard's newest version are stored compactly once and feed the extract, the marks and the result; only a restart reads the shard folders.
Effect: at 1 GB of input CPU 807 -> 696 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.32 GB, longest task 40 -> 65 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 2884 -> 2236 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 1.93 GB, longest task 216 -> 227 s, peak JVM execution memory of a task 125 -> 125 MB; with hot keys, at 1 GB of input CPU 874 -> 568 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.32 GB, longest task 54 -> 44 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -18,7 +18,8 @@ def changed_since(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """
     marked = lookup(rows, marks.select("shard_id", "synced_version"), "shard_id")
     changed = materialize(marked.where("(row_version <= synced_version) IS NOT TRUE").drop("synced_version"))
-    newest = changed.groupBy("shard_id").agg(F.max("row_version").alias("next_synced_version"))
+    # Stored, its size is known in time to spare the rows a shuffle for the lookup.
+    newest = materialize(changed.groupBy("shard_id").agg(F.max("row_version").alias("next_synced_version")))
     return lookup(number_rows(changed, ["row_version", "row_id"], "change_no", ["shard_id"]), newest, "shard_id")
 
 
@@ -30,7 +31,12 @@ def extract_changes(rows: DataFrame, first_marks: DataFrame, extract: Table, mar
     """
     reached = (marks.read() if marks.exists() else first_marks).select("shard_id", "synced_version")
     batch = Batch(marks.path, marks.snapshot().version)
-    stored = extract.replace(changed_since(rows, reached), FolderPerKey("shard_id", "change_no"), batch)
+    if extract.has_applied(batch):
+        stored = extract.read()
+    else:
+        # The extract has a file for every shard, however small, so the marks and the caller read a compact copy.
+        changed = materialize(changed_since(rows, reached))
+        stored = extract.replace(changed, FolderPerKey("shard_id", "change_no"), batch, read_back=False)
     advanced = reached.union(stored.select("shard_id", "next_synced_version"))
     marks.replace(advanced.groupBy("shard_id").agg(F.max("synced_version").alias("synced_version")))
     return stored

@@ -157,11 +157,18 @@ class Table:
         self._last_seen = published
         return published
 
-    def replace(self, rows: DataFrame, layout: Layout = AS_COMPUTED, batch: Batch | None = None) -> DataFrame:
-        """Start the table afresh from ``rows``, unless ``batch`` already did. Returns the stored rows."""
+    def replace(
+        self, rows: DataFrame, layout: Layout = AS_COMPUTED, batch: Batch | None = None, read_back: bool = True
+    ) -> DataFrame:
+        """Start the table afresh from ``rows``, unless ``batch`` already did. Returns the stored rows.
+
+        Without ``read_back``, newly stored ``rows`` are returned as given, so that no file is listed or opened.
+        """
         if not self.has_applied(batch):
             self._require_ungoverned()
             self.commit(self.draft(rows, self.blank(rows.schema), layout), batch)
+            if not read_back:
+                return rows
         return self.read()
 
     def append(self, rows: DataFrame, layout: Layout = AS_COMPUTED, batch: Batch | None = None) -> None:

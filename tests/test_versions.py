@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantframe.operators.comparison import compare_tables
+from tenantframe.operators.extracts import extract_changes
 from tenantframe.operators.versioning import VersionedTable, assign_identity, stamp_versions, update_where
 from tenantframe.plans.versions import jobs
-from tenantframe.sources.layout import Bucketed
+from tenantframe.sources.layout import BUCKET, Bucketed
 from tenantframe.sources.table import Outputs
-from tests.support import add_file, at, rows_of, stopped_before_commit, write_export
+from tests.support import add_file, at, rows_of, stopped_before_commit, write_export, written_plans
 
 WRITING_JOBS = [
     jobs.versioned_insert_and_update,
@@ -180,6 +181,32 @@ def test_extracts_neither_skip_nor_repeat_across_a_stop(spark, tmp_path):
     assert [extract(), extract(), extract()] == [[(2, 1), (3, 2)], [(4, 1)], []]
 
 
+def test_a_new_extract_is_not_read_back_folder_by_folder(spark, frame, tmp_path):
+    extract, marks = map(Outputs(spark, tmp_path).table, ["extract", "marks"])
+    rows = spark.range(40).selectExpr("id AS row_id", "id % 20 AS shard_id", "id AS row_version")
+    with written_plans(spark) as plans:
+        changed = extract_changes(rows, frame("shard_id bigint, synced_version bigint"), extract, marks)
+    assert len(extract.snapshot().segments) == 20
+    assert not [text for text in [*plans, *changed.inputFiles()] if f"/{BUCKET}=" in text]
+    assert not [plan for plan in plans if "SortMergeJoin" in plan]
+
+
+def test_an_extract_returns_what_it_stored_despite_nulls_and_repeats(spark, frame, tmp_path):
+    extract, marks = map(Outputs(spark, tmp_path).table, ["extract", "marks"])
+    rows = [(1, 1, 5, "a"), (2, 1, 6, None), (2, 1, 6, None), (3, None, 7, ""), (4, 2, None, "b"), (None, 9, 1, "c")]
+    changed = extract_changes(
+        frame("row_id bigint, shard_id bigint, row_version bigint, content_text string", *rows),
+        frame("shard_id bigint, synced_version bigint", (1, 5), (2, 3), (3, None)),
+        extract,
+        marks,
+    )
+    assert changed.schema == extract.read().schema
+    assert rows_of(changed) == rows_of(extract.read())
+    numbered = [(None, 1, 1), (2, 1, 6), (2, 2, 6), (3, 1, None), (4, 1, None)]
+    assert rows_of(changed, "row_id", "change_no", "next_synced_version") == numbered
+    assert rows_of(marks.read()) == [(None, None), (1, 6), (2, 3), (3, None), (9, 1)]
+
+
 def test_any_two_keyed_tables_can_be_compared(frame):
     schema = "k int, j string, a int, b string"
     champion = frame(schema, (1, None, None, "x"), (2, "", 1, None), (3, "", 1, "x"))
