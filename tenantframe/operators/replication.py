@@ -33,9 +33,10 @@ def commit_run(table: Table, queued: DataFrame, run_no: int = 1) -> None:
         return
     run_no = max(run_no, last_run + 1)
     original = F.col("row_id") <= table.snapshot_before(Batch(_RUNS)).properties["highest_id"]
-    edits = queue.fresh.where("write_kind = 'delete' OR (write_kind = 'update' AND content_text IS NOT NULL)")
+    fresh = queue.stored()
+    edits = fresh.where("write_kind = 'delete' OR (write_kind = 'update' AND content_text IS NOT NULL)")
     changes = last_writes(edits.where(original), "write_kind", "content_text")
-    inserts = queue.fresh.where("write_kind = 'insert'").selectExpr("write_id last_write_id", *REPLICATED[1:3])
+    inserts = fresh.where("write_kind = 'insert'").selectExpr("write_id last_write_id", *REPLICATED[1:3])
 
     def records(changed: DataFrame) -> dict[str, DataFrame]:
         feed = changed.selectExpr(
@@ -47,7 +48,7 @@ def commit_run(table: Table, queued: DataFrame, run_no: int = 1) -> None:
             f"if({IS_DELETE}, NULL, content_text) AS content_text",
             "row_version",
         )
-        return {FEED: feed, HANDLED: queue.fresh.select("write_id")}
+        return {FEED: feed, HANDLED: fresh.select("write_id")}
 
     versioned.merge(
         changes.selectExpr("row_id", "content_text", "write_id last_write_id", f"write_kind = 'delete' {IS_DELETE}"),
@@ -55,6 +56,7 @@ def commit_run(table: Table, queued: DataFrame, run_no: int = 1) -> None:
         insert_order=["last_write_id"],
         batch=Batch(_RUNS, run_no),
         records=records,
+        overwrite=["content_text"],
     )
 
 

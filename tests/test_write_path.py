@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tenantframe.operators import constraints, replication
 from tenantframe.operators.extracts import changed_since
-from tenantframe.operators.grants import AccessDenied, BoundPolicy, Caller, bind_policy
+from tenantframe.operators.grants import AccessDenied, BoundPolicy, Caller, Guard, bind_policy
 from tenantframe.operators.security import Policy
 from tenantframe.operators.versioning import REFUSED_CHANGES, VersionedTable
 from tenantframe.operators.write_queue import REJECTED
@@ -20,10 +20,11 @@ from tenantframe.sources.fleet import Fleet
 from tenantframe.sources.schemas import schema_of
 from tenantframe.sources.snapshot import ConstraintViolation
 from tenantframe.sources.table import GovernedTable, Outputs, Table
-from tests.support import add_file, at, rows_of, stopped_before_commit, write_export
+from tests.support import add_file, at, rows_of, stopped_before_commit, write_export, written_plans
 
 CALLER = Caller(1, 1)
 NEW_ROW = "tenant_id bigint, shard_id bigint, content_text string"
+REPLICATED_ROW = "row_id bigint, tenant_id bigint, content_text string, row_version bigint"
 DIRECTORY = {"shards": [{}], "tenants": [{"shard_id": 1}], "session_details": [{"login_id": 1, "tenant_id": 1}]}
 ROWS = [{"content_text": "mine", "row_version": 7}, {"tenant_id": 2, "row_version": 8}]
 
@@ -199,3 +200,41 @@ def test_a_stopped_replication_neither_skips_nor_repeats_a_change(spark, frame,
     replica.replace(replica.read().replace("a", "tampered"))
     with pytest.raises(replication.ReplicaDiverged):
         replication.verify_replica(table, replica)
+
+
+def test_a_run_reads_the_queue_and_the_stored_texts_once(spark, tmp_path):
+    queue = [write(1, "update", "a"), write(2, "insert", "b")]
+    fleet = Fleet(spark, write_export(tmp_path / "export", tenant_rows=ROWS, row_writes=queue))
+    add_file(tmp_path / "export", "tenant_rows", [{"row_id": 3}])
+    table = fleet.checkout("tenant_rows", Outputs(spark, tmp_path / "out"), replication.REPLICATED)
+    files = set(table.read().inputFiles())
+    with written_plans(spark) as plans:
+        replication.commit_run(table, fleet["row_writes"])
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("row_writes.parquet" in scan for scan in scans) == 1
+    assert sum("tenant_rows.parquet" in scan and "content_text" in scan for scan in scans) == 1
+    assert (len(files), len(files & set(table.read().inputFiles()))) == (2, 1)
+
+
+def test_a_run_changes_every_copy_of_a_row_and_passes_over_null_ids_and_texts(frame, table):
+    rows = [(1, 7, "twice", 1), (1, 7, "twice", 1), (2, None, None, 2), (3, 8, "x", 3), (None, 9, "", 4)]
+    table.replace(frame(REPLICATED_ROW, *rows))
+    queue = [("update", 1, "a"), ("update", 1, None), ("update", 2, "b"), ("delete", 3, None)]
+    queue += [("update", None, "c"), ("delete", 0, None)]
+    schema = "write_id bigint, write_at timestamp_ntz, tenant_id bigint, write_kind string, row_id bigint"
+    queued = frame(f"{schema}, content_text string", *((n, at(n), 5, *rest) for n, rest in enumerate(queue)))
+    replication.commit_run(table, queued)
+    columns, updated = replication.REPLICATED[:3], [(1, 7, "a"), (1, 7, "a"), (2, None, "b")]
+    assert rows_of(table.read(), *columns) == [(None, 9, ""), *updated]
+    assert rows_of(table.read_companion(replication.FEED), *columns) == [*updated, (3, 8, None)]
+    assert table.read().select("version_bytes").dropna().distinct().count() == 4
+
+
+def test_a_guard_still_sees_the_values_that_a_merge_overwrites(frame, table):
+    table.replace(frame(REPLICATED_ROW, (1, 1, "open", 1), (2, 1, "locked", 2)))
+    versioned = VersionedTable(table, guard=Guard(reach=F.col("content_text") == "open"))
+    changes = frame("row_id bigint, content_text string", (1, None), (2, None))
+    with pytest.raises(ValueError, match="tenant_id"):
+        versioned.merge(changes, overwrite=["tenant_id"])
+    versioned.merge(changes, overwrite=["content_text"])
+    assert rows_of(table.read(), "row_id", "content_text") == [(1, None), (2, "locked")]
